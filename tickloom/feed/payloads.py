@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.feed.messages import MESSAGE_ID, payload_text, with_tick_fields
-from tickloom.functions.json_text import top_level_fields
+from tickloom.functions.json_text import describe_fields, tag_strings
 from tickloom.functions.market import valid_price
+from tickloom.operators.records import parse_documents
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
@@ -44,8 +45,8 @@ def field_census(messages: DataFrame) -> DataFrame:
     Producers send few layouts, so messages are counted per layout before it is split into fields.
     """
     layouts = (
-        messages.select(top_level_fields(payload_text()).alias("fields"), "broker_ts")
-        .groupBy("fields")
+        parse_documents(messages, "tagged", tag_strings(payload_text()), "MAP<STRING, STRING>")
+        .groupBy(describe_fields(F.col("tagged")).alias("fields"))
         .agg(
             F.count("*").alias("messages"),
             F.min("broker_ts").alias("first_seen"),

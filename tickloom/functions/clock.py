@@ -95,10 +95,13 @@ def age_hours(time: Column | str, as_of: datetime) -> Column:
     return seconds_between(time, instant(as_of)) / HOUR
 
 
+def _wall_clock_epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'")
+
+
 def iso_timestamp(time: Column | str) -> Column:
     """ISO 8601 text in UTC without a zone; six fraction digits unless all are zero."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch)
+    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), _wall_clock_epoch())
     text = F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     return F.replace(text, F.lit(".000000"))
 
@@ -114,8 +117,6 @@ def parse_iso_timestamp(text: Column) -> Column:
         return F.coalesce(found, F.lit(default))
 
     completed = F.concat(F.regexp_extract(text, _ISO_PARTS, 1), part(2, ":00"), part(3, "Z"))
-    return (
-        F.when(text.rlike(_ISO_PLAIN), F.concat(text, F.lit("Z")))
-        .when(text.rlike(_ISO_PARTS), completed)
-        .try_cast("timestamp")
-    )
+    micros = F.timestamp_diff("MICROSECOND", _wall_clock_epoch(), text.try_cast("timestamp_ntz"))
+    plain = F.when(text.rlike(_ISO_PLAIN), F.timestamp_micros(micros))
+    return plain.when(text.rlike(_ISO_PARTS), completed.try_cast("timestamp"))

@@ -16,18 +16,14 @@ _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_TAG = "s"
 
 
-def parse_document(text: Column, schema: str) -> Column:
-    """Parse text that must be one complete JSON value of the schema's kind; otherwise null.
+def parse_wrapped(text: Column, schema: str) -> Column:
+    """Parse ``[text, null]``. Inside an object, a mistyped field is null and the others survive."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"ARRAY<{schema}>", _STRICT)
 
-    Inside an object, a field of the wrong type is null and the other fields survive.
-    """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"ARRAY<{schema}>", _STRICT)
 
-    def only_item(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
-
-    # The lambda names the parsed value, so the text is parsed once although it is used thrice.
-    return F.get(F.transform(F.array(wrapped), only_item), 0)
+def unwrap(items: Column) -> Column:
+    """The value in the result of ``parse_wrapped``, or null if the text was not one such value."""
+    return F.when((F.size(items) == 2) & F.isnull(F.get(items, 1)), F.get(items, 0))
 
 
 def blank_quoted_non_finite(text: Column) -> Column:
@@ -40,13 +36,13 @@ def to_json_text(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
-def top_level_fields(text: Column) -> Column:
-    """The ``(name, type)`` of each field of a JSON object, in order; null for anything else.
+def tag_strings(text: Column) -> Column:
+    """Mark every string literal, since a map of strings would not tell 1 from "1"."""
+    return F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_TAG}$1"')
+
 
-    Parsing into a map of strings would lose the difference between 1 and "1", so every string
-    literal is tagged first. The first character of a value then tells its type.
-    """
-    tagged = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_TAG}$1"')
+def describe_fields(tagged_object: Column) -> Column:
+    """The ``(name, type)`` of each entry, in order, of a map parsed from ``tag_strings`` text."""
 
     def describe(entry: Column) -> Column:
         first = F.substring(entry["value"], 1, 1)
@@ -60,4 +56,4 @@ def top_level_fields(text: Column) -> Column:
         )
         return F.struct(F.substr(entry["key"], F.lit(2)).alias("name"), json_type.alias("type"))
 
-    return F.transform(F.map_entries(parse_document(tagged, "MAP<STRING, STRING>")), describe)
+    return F.transform(F.map_entries(tagged_object), describe)

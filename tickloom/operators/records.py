@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_text import blank_quoted_non_finite, parse_document
+from tickloom.functions.json_text import blank_quoted_non_finite, parse_wrapped, unwrap
 from tickloom.functions.numbers import is_finite
 from tickloom.schemas import field_types
 
@@ -17,15 +17,26 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
+def parse_documents(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+    """Add the parsed text, or null unless it is one complete JSON value of the schema's kind."""
+    parsed = evaluate_once(rows, name, parse_wrapped(text, schema))
+    return parsed.withColumn(name, unwrap(F.col(name)))
+
+
+def _without_quoted_numbers(text: Column, schema: str) -> Column:
+    return F.get(parse_wrapped(blank_quoted_non_finite(text), schema), 0)
+
+
 def _typed_fields(record: Column, bare_record: Column, schema: str) -> list[Column]:
     """The record's fields. A non-finite number is looked up again, as it may have been quoted."""
 
     def field(name: str, data_type: str) -> Column:
-        if data_type != "DOUBLE":
-            return record[name]
-        return F.when(~is_finite(record[name]), bare_record[name]).otherwise(record[name])
+        value = record[name]
+        if data_type == "DOUBLE":
+            value = F.when(~is_finite(value), bare_record[name]).otherwise(value)
+        return value.alias(name)
 
-    return [field(name, data_type).alias(name) for name, data_type in field_types(schema).items()]
+    return [field(name, data_type) for name, data_type in field_types(schema).items()]
 
 
 def parse_objects(rows: DataFrame, text: Column, schema: str) -> DataFrame:
@@ -33,29 +44,25 @@ def parse_objects(rows: DataFrame, text: Column, schema: str) -> DataFrame:
 
     The added column ``is_object`` says whether it was. If not, all the fields are null.
     """
-    struct = f"STRUCT<{schema}>"
-    record = F.col("_record")
-    bare_record = parse_document(blank_quoted_non_finite(text), struct)
-    return evaluate_once(rows, "_record", parse_document(text, struct)).select(
+    struct, record = f"STRUCT<{schema}>", F.col("_record")
+    return parse_documents(rows, "_record", text, struct).select(
         *rows.columns,
-        *_typed_fields(record, bare_record, schema),
+        *_typed_fields(record, _without_quoted_numbers(text, struct), schema),
         record.isNotNull().alias("is_object"),
     )
 
 
 def parse_object_arrays(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     """Add ``records``, read from text that should be one JSON array of objects; null if not."""
-    array = f"ARRAY<STRUCT<{schema}>>"
-    records, bare_text = F.col("records"), blank_quoted_non_finite(text)
+    array, records = f"ARRAY<STRUCT<{schema}>>", F.col("records")
     corrected = F.zip_with(
         records,
-        parse_document(bare_text, array),
+        _without_quoted_numbers(text, array),
         lambda record, bare_record: F.struct(*_typed_fields(record, bare_record, schema)),
     )
     checked = (
         F.when(records.isNull() | F.exists(records, F.isnull), None)
-        .when(bare_text == text, records)
+        .when(blank_quoted_non_finite(text) == text, records)
         .otherwise(corrected)
     )
-    parsed = evaluate_once(rows, "records", parse_document(text, array))
-    return evaluate_once(parsed, "records", checked)
+    return evaluate_once(parse_documents(rows, "records", text, array), "records", checked)

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, seconds_between, utc_date
-from tickloom.functions.json_text import parse_document
-from tickloom.operators.records import evaluate_once
+from tickloom.operators.records import parse_documents
 from tickloom.operators.series import Series, find_runs
 from tickloom.quality.rules import FAIL, PASS
 
@@ -22,7 +21,7 @@ _GATE_ERRORS = {
 
 def parse_reports(objects: DataFrame) -> DataFrame:
     """Stored reports with their ``site``, ``status``, ``errors`` and ``checks``, as far as given."""
-    parsed = evaluate_once(objects, "report", parse_document(F.col("body"), _ANY_REPORT))
+    parsed = parse_documents(objects, "report", F.col("body"), _ANY_REPORT)
     site = F.substring_index("object_key", "/", 1)
     return parsed.select(site.alias("site"), "object_key", "written_at", "report.*")
 

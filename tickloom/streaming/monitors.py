@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.feed.bars import BAR_LENGTH, flatten_window
-from tickloom.feed.messages import priced_ticks
+from tickloom.feed.messages import decode_messages, priced_ticks
 from tickloom.functions.market import DIRECTIONS, direction, valid_price
 from tickloom.marts.sectors import with_sector
 from tickloom.quality.rules import bad_price, negative_volume, null_symbol, status, violations
@@ -18,7 +18,7 @@ from tickloom.streaming.runner import StreamSettings, run_to_log
 
 
 def sliding_prices(
-    settings: StreamSettings, ticks: DataFrame, length: str = "5 minutes", step: str = BAR_LENGTH
+    ticks: DataFrame, settings: StreamSettings, length: str = "5 minutes", step: str = BAR_LENGTH
 ) -> DataFrame:
     """Mean, high and low price per symbol over overlapping windows."""
     return (
@@ -33,7 +33,7 @@ def sliding_prices(
     )
 
 
-def sector_breadth(settings: StreamSettings, ticks: DataFrame, symbol_list: DataFrame) -> DataFrame:
+def sector_breadth(ticks: DataFrame, settings: StreamSettings, symbol_list: DataFrame) -> DataFrame:
     """Distinct symbols and ticks by direction, per sector and minute.
 
     A stream cannot count distinct values, and a set of symbols per sector could grow without
@@ -55,7 +55,7 @@ def sector_breadth(settings: StreamSettings, ticks: DataFrame, symbol_list: Data
 
 
 def feed_crosscheck(
-    settings: StreamSettings, ticks: DataFrame, quotes: DataFrame, tolerance: float = 0.01
+    ticks: DataFrame, settings: StreamSettings, quotes: DataFrame, tolerance: float = 0.01
 ) -> DataFrame:
     """The mean polled and published price of each symbol and minute that both feeds cover.
 
@@ -83,7 +83,7 @@ def feed_crosscheck(
 
 
 def message_quality(
-    settings: StreamSettings, ticks: DataFrame, length: str = "5 minutes"
+    ticks: DataFrame, settings: StreamSettings, length: str = "5 minutes"
 ) -> DataFrame:
     """Rule violations per window of arrival. A failing window is reported and stops nothing."""
     timed = F.col("event_time").isNotNull()
@@ -118,10 +118,10 @@ class Monitor:
         return f"{self.keys}, {self.figures}"
 
     def start(
-        self, target: str, settings: StreamSettings, *inputs: DataFrame, **options
+        self, messages: DataFrame, target: str, settings: StreamSettings, **arguments
     ) -> StreamingQuery:
-        """Start the stream. The inputs and options are those of the aggregate."""
-        windows = flatten_window(self.aggregate(settings, *inputs, **options))
+        """Start the stream. Further inputs and options of the aggregate are passed by name."""
+        windows = flatten_window(self.aggregate(decode_messages(messages), settings, **arguments))
         return run_to_log(windows.select(*field_types(self.schema)), target, settings)
 
     def read(self, spark: SparkSession, target: str) -> DataFrame:

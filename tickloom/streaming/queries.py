@@ -7,7 +7,6 @@ returns what it stored there.
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.feed.messages import decode_messages
 from tickloom.marts.revisions import latest_revision
 from tickloom.operators.keyed import latest_by
 from tickloom.sources.tables import load, load_stream, read_table_if_present
@@ -93,11 +92,10 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_monitor(
-    monitor: monitors.Monitor, spark: SparkSession, data_dir: str, *other_inputs: DataFrame
+    monitor: monitors.Monitor, spark: SparkSession, data_dir: str, **other_inputs: DataFrame
 ) -> DataFrame:
     target, settings = _new_run(spark, "monitor")
-    decoded = decode_messages(_messages(spark, data_dir))
-    await_stream(monitor.start(target, settings, decoded, *other_inputs))
+    await_stream(monitor.start(_messages(spark, data_dir), target, settings, **other_inputs))
     return monitor.read(spark, target)
 
 
@@ -109,13 +107,13 @@ def stream_sliding_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sector_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's active symbols and its up, down and flat ticks, minute by minute."""
     symbol_list = load(spark, data_dir, "symbol_list")
-    return _run_monitor(monitors.SECTOR_BREADTH, spark, data_dir, symbol_list)
+    return _run_monitor(monitors.SECTOR_BREADTH, spark, data_dir, symbol_list=symbol_list)
 
 
 def stream_feed_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polled quotes against published ticks, minute by minute."""
     quotes = load_stream(spark, data_dir, "vendor_quotes")
-    return _run_monitor(monitors.FEED_CROSSCHECK, spark, data_dir, quotes)
+    return _run_monitor(monitors.FEED_CROSSCHECK, spark, data_dir, quotes=quotes)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
