@@ -1,11 +1,11 @@
 """What is wrong with the messages themselves: faulty payloads and drifting fields."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.feed.messages import MESSAGE_ID, payload_text, with_tick_fields
-from tickloom.functions.json_text import describe_fields, tag_strings
+from tickloom.functions.json_text import json_type, tag_strings, untag
 from tickloom.functions.market import valid_price
 from tickloom.operators.records import parse_documents
 
@@ -30,41 +30,31 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     )
 
 
-def _last_of_each_name(fields: Column) -> Column:
-    def is_last(field: Column, index: Column) -> Column:
-        later = F.slice(fields["name"], index + 2, F.size(fields))
-        return ~F.array_contains(later, field["name"])
-
-    repeats = F.size(F.array_distinct(fields["name"])) < F.size(fields)
-    return F.when(repeats, F.filter(fields, is_last)).otherwise(fields)
-
-
 def field_census(messages: DataFrame) -> DataFrame:
     """Which top-level fields and JSON types occur, how often and when, and whether as expected.
 
-    Producers send few layouts, so messages are counted per layout before it is split into fields.
+    A name that is repeated within an object counts once, by its last value.
     """
-    layouts = (
-        parse_documents(messages, "tagged", tag_strings(payload_text()), "MAP<STRING, STRING>")
-        .groupBy(describe_fields(F.col("tagged")).alias("fields"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("broker_ts").alias("first_seen"),
-            F.max("broker_ts").alias("last_seen"),
-        )
+    names = F.map_keys("object")
+    names_if_repeated = F.when(F.size(F.array_distinct(names)) < F.size(names), names)
+    later_names = F.slice("repeats", F.col("pos") + 2, F.size("repeats"))
+    objects = parse_documents(messages, "object", tag_strings(payload_text()), "MAP<STRING, STRING>")
+    fields = (
+        objects.withColumn("repeats", names_if_repeated)
+        .select("broker_ts", "repeats", F.posexplode("object"))
+        .where(F.col("repeats").isNull() | ~F.array_contains(later_names, F.col("key")))
+    )
+    counts = fields.groupBy("key", json_type("value").alias("json_type")).agg(
+        F.count("*").alias("messages"),
+        F.min("broker_ts").alias("first_seen"),
+        F.max("broker_ts").alias("last_seen"),
     )
     expected = [
         f"{'string' if data_type == 'STRING' else 'number'} {name}"
         for name, data_type in schemas.field_types(schemas.TICK).items()
     ]
-    fields = F.inline(_last_of_each_name(F.col("fields"))).alias("field_name", "json_type")
-    return (
-        layouts.select("*", fields)
-        .groupBy("field_name", "json_type")
-        .agg(
-            F.sum("messages").alias("messages"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-        .withColumn("expected", F.concat_ws(" ", "json_type", "field_name").isin(expected))
+    return counts.select(
+        untag("key").alias("field_name"),
+        *counts.columns[1:],
+        F.concat_ws(" ", "json_type", untag("key")).isin(expected).alias("expected"),
     )

@@ -10,7 +10,7 @@ from tickloom.sources.tables import load
 
 def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broker message as a typed tick with its event time."""
-    return decode_messages(load(spark, data_dir, "tick_messages"))
+    return decode_messages(load(spark, data_dir, "tick_messages", spread=True))
 
 
 def rejected_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def late_tick_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that producers really send, against the tick schema."""
-    return payloads.field_census(load(spark, data_dir, "tick_messages"))
+    return payloads.field_census(load(spark, data_dir, "tick_messages", spread=True))
 
 
 def fallback_tick_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ _STRICT = {"allowSingleQuotes": "false"}
 # Quoted words that Spark would take for numbers.
 _QUOTED_NON_FINITE = r'"(?:NaN|[+-]?Infinity|[+-]INF)"'
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_TAG = "s"
 
 
 def parse_wrapped(text: Column, schema: str) -> Column:
@@ -37,23 +36,29 @@ def to_json_text(*columns: Column | str) -> Column:
 
 
 def tag_strings(text: Column) -> Column:
-    """Mark every string literal, since a map of strings would not tell 1 from "1"."""
-    return F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_TAG}$1"')
-
-
-def describe_fields(tagged_object: Column) -> Column:
-    """The ``(name, type)`` of each entry, in order, of a map parsed from ``tag_strings`` text."""
-
-    def describe(entry: Column) -> Column:
-        first = F.substring(entry["value"], 1, 1)
-        json_type = (
-            F.when(first.isNull(), "null")
-            .when(first == _STRING_TAG, "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("name"), json_type.alias("type"))
-
-    return F.transform(F.map_entries(tagged_object), describe)
+    """Start every string literal with a blank, since a map of strings would not tell 1 from "1".
+
+    In text without escapes, every quote opens or closes a string, and a blank after a closing one
+    does no harm. That spares most texts the regular expression.
+    """
+    by_literal = F.regexp_replace(text, _STRING_LITERAL, '" $1"')
+    by_quote = F.replace(text, F.lit('"'), F.lit('" '))
+    return F.when(text.contains("\\"), by_literal).otherwise(by_quote)
+
+
+def untag(string: Column | str) -> Column:
+    """The original of a name or string that was parsed from ``tag_strings`` text."""
+    return F.substr(string, F.lit(2))
+
+
+def json_type(value: Column | str) -> Column:
+    """The JSON type of a value that was parsed as a string from ``tag_strings`` text."""
+    first = F.substring(value, 1, 1)
+    return (
+        F.when(first.isNull(), "null")
+        .when(first == " ", "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )

@@ -44,9 +44,8 @@ def describe_ticks(ticks: DataFrame) -> DataFrame:
         *(level.alias(name) for name, level in levels.items()),
     )
     measured = materialize(measured.distinct(), "tick-levels")
-    usual = measured.groupBy("symbol", "day").agg(
-        F.struct(*(F.mode(name, deterministic=True).alias(name) for name in levels)).alias("usual")
-    )
+    modes = F.struct(*(F.mode(name, deterministic=True).alias(name) for name in levels))
+    usual = materialize(measured.groupBy("symbol", "day").agg(modes.alias("usual")), "usual-levels")
     distances = (F.abs(F.col(name) - F.col("usual")[name]) for name in levels)
     features = F.array(*(squash(distance, _CLEARLY_DIFFERENT) for distance in distances))
     return salted_lookup(measured, usual, ["symbol", "day"], spread_by="msg_offset").select(
@@ -69,10 +68,12 @@ def train_and_score(ticks: DataFrame, holdout_start: datetime, root: str) -> Dat
     """
     described, label = describe_ticks(ticks), F.col("is_fallback")
     held_out = F.col("broker_ts") >= instant(holdout_start)
-    training = described.where(~held_out & label.isNotNull())
-    fallbacks, genuine = training.agg(F.count_if(label), F.count_if(~label)).first()
-    weight = F.when(label, (genuine + 1) / (fallbacks + 1)).otherwise(1.0)
-    fit_classifier(training, label, len(_levels()), f"{root}/model", weight)
+    # The features take few distinct values, so the optimiser passes over counts, not over ticks.
+    tagged = described.where(~held_out & label.isNotNull())
+    training = materialize(tagged.groupBy("features", label).count(), "training")
+    totals = dict(training.groupBy(label).sum("count").collect())
+    balance = F.when(label, totals.get(False, 1) / totals.get(True, 1)).otherwise(1.0)
+    fit_classifier(training, label, len(_levels()), f"{root}/model", balance * F.col("count"))
 
     scored = score_ticks(described.where(held_out), root)
     correct = (F.col("predicted_fallback") == label).cast("double")

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.feed.messages import decode_messages
+from tickloom.feed.queries import decode_ticks
 from tickloom.learning import (
     anomalies,
     fallback_ticks,
@@ -36,7 +36,7 @@ def fallback_tick_classifier(
     spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START
 ) -> DataFrame:
     """Whether each tick of the held-out time looks made up, judged without its source tag."""
-    ticks = decode_messages(load(spark, data_dir, "tick_messages"))
+    ticks = decode_ticks(spark, data_dir)
     return fallback_ticks.train_and_score(ticks, holdout_start, scratch_folder(spark, "fallbacks"))
 
 

@@ -45,7 +45,16 @@ def in_layout(metrics: DataFrame, delivery: str) -> DataFrame:
     )
 
 
+def _write(metrics: DataFrame, path: str, delivery: str, scope: str) -> None:
+    writer = in_layout(metrics, delivery).write.partitionBy(*LAYOUT)
+    writer.mode("overwrite").option("partitionOverwriteMode", scope).parquet(path)
+
+
 def append_metrics(metrics: DataFrame, path: str, delivery: str) -> None:
     """Add stamped rows to the table as the named delivery."""
-    writer = in_layout(metrics, delivery).write.partitionBy(*LAYOUT)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    _write(metrics, path, delivery, "dynamic")
+
+
+def replace_metrics(metrics: DataFrame, path: str, delivery: str) -> None:
+    """Make stamped rows the table's only delivery."""
+    _write(metrics, path, delivery, "static")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.feed.messages import decode_messages
+from tickloom.feed.queries import decode_ticks
 from tickloom.marts import boards, charts, daily, revisions, staging
 from tickloom.sources.tables import load
 
@@ -53,7 +53,7 @@ def sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candles of 1, 5 and 60 minutes, from the ticks themselves."""
-    return charts.candles(decode_messages(load(spark, data_dir, "tick_messages")))
+    return charts.candles(decode_ticks(spark, data_dir))
 
 
 def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.feed.messages import MESSAGE_ID, decode_messages, payload_text
+from tickloom.feed.messages import MESSAGE_ID, payload_text
+from tickloom.feed.queries import decode_ticks
 from tickloom.marts.daily import DAILY_MART, daily_summary
 from tickloom.marts.metric_table import LAYOUT, in_layout
 from tickloom.marts.staging import stage_metrics
@@ -29,7 +30,8 @@ from tickloom.storage import runs_in_one_process, scratch_folder
 def publish_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the vendor quotes to a folder that stands in for the topic, and read them back."""
     root = scratch_folder(spark, "publish")
-    publishing.publish(load(spark, data_dir, "vendor_quotes"), f"{root}/topic", f"{root}/rejected")
+    quotes = load(spark, data_dir, "vendor_quotes", spread=True)
+    publishing.publish(quotes, f"{root}/topic", f"{root}/rejected")
     messages = read_table(spark, f"{root}/topic", schemas.OUTGOING_MESSAGE)
     ticks = parse_objects(messages, payload_text("value"), schemas.TICK)
     return ticks.select(F.col("key").cast("string").alias("msg_key"), *schemas.TICK_COLUMNS)
@@ -38,7 +40,8 @@ def publish_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the faulty messages, and list them with their reasons."""
     target = f"{scratch_folder(spark, 'dead-letters')}/messages"
-    letters = publishing.set_aside_dead_letters(load(spark, data_dir, "tick_messages"), target)
+    messages = load(spark, data_dir, "tick_messages", spread=True)
+    letters = publishing.set_aside_dead_letters(messages, target)
     return letters.select(*MESSAGE_ID, "broker_ts", "reason", "value_bytes")
 
 
@@ -141,14 +144,14 @@ def quotes_to_daily_mart(
     spark: SparkSession, data_dir: str, as_of: datetime = NIGHTLY_RUN
 ) -> DataFrame:
     """Take the vendor quotes through messages, bars and metric rows to the daily mart."""
-    quotes = load(spark, data_dir, "vendor_quotes")
+    quotes = load(spark, data_dir, "vendor_quotes", spread=True)
     daily = rebuilds.rebuild_history(quotes, scratch_folder(spark, "history"), as_of)
     return daily.drop("last_updated")
 
 
 def backfill_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute all minute bars from the stored messages and write them by date."""
-    ticks = decode_messages(load(spark, data_dir, "tick_messages"))
+    ticks = decode_ticks(spark, data_dir)
     return rebuilds.backfill_bars(ticks, f"{scratch_folder(spark, 'backfill')}/bars")
 
 
@@ -158,7 +161,7 @@ def repair_missing_bars(
     """Heal a copy of the metric table from the stored messages, and list the repairs."""
     copy = f"{scratch_folder(spark, 'repair')}/stock_metrics"
     overwrite_table(in_layout(load(spark, data_dir, "stock_metrics"), "copy"), copy, *LAYOUT)
-    repairs = rebuilds.repair_bars(load(spark, data_dir, "tick_messages"), copy, as_of)
+    repairs = rebuilds.repair_bars(load(spark, data_dir, "tick_messages", spread=True), copy, as_of)
     return repairs.select(
         "symbol", "event_time", *schemas.MEASURE_COLUMNS, "repair_reason", "superseded_id"
     )

@@ -12,13 +12,7 @@ from tickloom.feed.quotes import normalize_quotes, split_quotes
 from tickloom.functions.clock import as_utc, from_epoch_micros, utc_date
 from tickloom.marts import recovery
 from tickloom.marts.daily import DAILY_MART, daily_summary
-from tickloom.marts.metric_table import (
-    LAYOUT,
-    append_metrics,
-    in_layout,
-    read_metrics,
-    stamp_metrics,
-)
+from tickloom.marts.metric_table import append_metrics, read_metrics, replace_metrics, stamp_metrics
 from tickloom.marts.staging import stage_metrics
 from tickloom.plans.checking import run_suite
 from tickloom.sinks.files import overwrite_table, replace_partitions
@@ -39,7 +33,7 @@ def rebuild_history(quotes: DataFrame, root: str, as_of: datetime) -> DataFrame:
 
     ticks = with_tick_fields(encode_ticks(normalize_quotes(accepted)), "value")
     rows = stamp_metrics(to_metric_rows(aggregate_bars(ticks)), 1, as_of)
-    overwrite_table(in_layout(rows, "rebuild"), metrics_path, *LAYOUT)
+    replace_metrics(rows, metrics_path, "rebuild")
     metrics = read_metrics(spark, metrics_path)
 
     overwrite_table(daily_summary(stage_metrics(metrics)), mart_path)

@@ -29,6 +29,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of a file or folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """The number of files and folders that a wildcard pattern matches."""
     file_system, location = _resolve(spark, pattern)

@@ -18,12 +18,13 @@ from tickloom.feed.bars import (
 )
 from tickloom.feed.messages import decode_messages
 from tickloom.functions.clock import date_path, from_epoch_micros, iso_timestamp
-from tickloom.marts.metric_table import append_metrics, stamp_metrics
+from tickloom.marts.metric_table import BAR_KEY, append_metrics, stamp_metrics
+from tickloom.marts.revisions import REVISION_ORDER
 from tickloom.plans.exports import load_database
 from tickloom.sinks.batch_log import read_current
 from tickloom.sinks.files import write_records
 from tickloom.sources.database import Database
-from tickloom.sources.tables import empty_table
+from tickloom.sources.tables import empty_table, read_table_if_present
 from tickloom.streaming.runner import StreamSettings, fan_out, run_stream, run_to_files, run_to_log
 
 # Each batch numbers its rows within a range of its own, so later revisions have greater ids.
@@ -31,7 +32,7 @@ _IDS_PER_BATCH = 2**36
 
 
 def _processed_at(bars: DataFrame) -> datetime:
-    return from_epoch_micros(bars.agg(F.max(F.unix_micros("processed_at"))).first()[0])
+    return from_epoch_micros(bars.select(F.unix_micros("processed_at")).first()[0])
 
 
 @dataclass(frozen=True)
@@ -95,6 +96,25 @@ def start_ingest(
     return run_stream(stamped, fan_out(archive, table), settings)
 
 
+def read_ingested(spark: SparkSession, archive: BarArchive, table: MetricSink) -> DataFrame:
+    """Each bar's newest metric row, with the ``event_count`` of its newest archived line."""
+    values = (*schemas.MEASURE_COLUMNS, "source")
+    stored = read_table_if_present(spark, table.path, schemas.METRIC).select(
+        *BAR_KEY, F.struct(*REVISION_ORDER, *values).alias("row")
+    )
+    archived = archive.read(spark).select(
+        F.col("window_start").alias("event_time"),
+        "symbol",
+        F.struct("batch_id", "event_count").alias("line"),
+    )
+    return (
+        stored.unionByName(archived, allowMissingColumns=True)
+        .groupBy(*BAR_KEY)
+        .agg(F.max("row").alias("row"), F.max("line").alias("line"))
+        .select("symbol", "event_time", *(f"row.{name}" for name in values), "line.event_count")
+    )
+
+
 def start_bar_revisions(
     messages: DataFrame, target: str, settings: StreamSettings, duration: str = BAR_LENGTH
 ) -> StreamingQuery:

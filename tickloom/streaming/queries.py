@@ -7,8 +7,6 @@ returns what it stored there.
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.marts.revisions import latest_revision
-from tickloom.operators.keyed import latest_by
 from tickloom.sources.tables import load, load_stream, read_table_if_present
 from tickloom.storage import scratch_folder
 from tickloom.streaming import alerts, ingest, live_daily, monitors, sessions, ticks
@@ -23,7 +21,7 @@ def _new_run(
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_stream(spark, data_dir, "tick_messages")
+    return load_stream(spark, data_dir, "tick_messages", spread=True)
 
 
 def ingest_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,14 +29,7 @@ def ingest_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     root, settings = _new_run(spark, "ingest")
     archive, table = ingest.BarArchive(root), ingest.MetricSink(f"{root}/stock_metrics")
     await_stream(ingest.start_ingest(_messages(spark, data_dir), archive, table, settings))
-
-    stored = latest_revision(read_table_if_present(spark, table.path, schemas.METRIC))
-    lines = archive.read(spark).select("window_start", "symbol", "batch_id", "event_count")
-    counts = latest_by(lines, ["window_start", "symbol"], ["batch_id"])
-    same_bar = (stored.event_time == counts.window_start) & stored.symbol.eqNullSafe(counts.symbol)
-    return stored.join(counts, same_bar, "left").select(
-        stored.symbol, "event_time", *schemas.MEASURE_COLUMNS, "source", "event_count"
-    )
+    return ingest.read_ingested(spark, archive, table)
 
 
 def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
