@@ -46,7 +46,7 @@ def test_from_messages_to_mart_reports_export_and_restore(spark, root, capsys):
 
 
 def test_ready_made_queries_run_by_name(spark, sample_dir, root):
-    assert run(f"query --name quality_gate --data-dir {sample_dir} --target {root}") == 0
-    assert spark.read.parquet(root).columns == ["total_rows", "errors", "status"]
+    assert run(f"query --name quality_gate --data-dir {sample_dir} --target {root}/out") == 0
+    assert spark.read.parquet(f"{root}/out").columns == ["total_rows", "errors", "status"]
     with pytest.raises(ValueError, match="choose from"):
         run(f"query --name nothing --data-dir {sample_dir}")

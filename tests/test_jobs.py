@@ -17,6 +17,7 @@ from tickloom.marts.metric_table import append_metrics, read_metrics
 from tickloom.marts.revisions import latest_revision
 from tickloom.marts.staging import stage_metrics
 from tickloom.plans import exports, publishing, rebuilds, refresh
+from tickloom.session import temporary_setting
 from tickloom.sinks import merge
 from tickloom.sources.database import Database
 from tickloom.sources.tables import load
@@ -47,13 +48,24 @@ def crash_while_publishing(monkeypatch):
     return lambda: monkeypatch.setattr(merge, "replace_partitions", crash)
 
 
-def test_publishing_counts_messages_and_quarantines_the_rest(spark, root):
-    sent = publishing.publish(table(spark, schemas.QUOTE, QUOTES), f"{root}/topic", f"{root}/bad")
-    topic = spark.read.parquet(f"{root}/topic")
-    assert (sent, topic.count()) == (3, 3)
-    assert topic.dtypes == [("key", "binary"), ("value", "binary")]
+def test_published_messages_are_counted_and_can_be_consumed(spark, root):
+    quotes = table(spark, schemas.QUOTE, QUOTES)
+    sent = [publishing.publish(quotes, f"{root}/topic", f"{root}/bad") for _ in range(2)]
+    consumed = decode_messages(spark.read.parquet(f"{root}/topic"))
+    assert sent == [3, 3]
+    assert rows(consumed, "price") == [(10.0,)] * 4 + [(12.0,)] * 2
+    assert len(set(rows(consumed, "msg_partition", "msg_offset"))) == 6
     rejected = spark.read.parquet(f"{root}/bad")
-    assert rows(rejected, "symbol", "reject_reason") == [("B", "missing_price")]
+    assert rows(rejected, "symbol", "reject_reason") == [("B", "missing_price")] * 2
+
+
+def test_a_path_with_other_content_is_never_replaced(worked_metrics, root):
+    notes = Path(root, "notes.txt")
+    notes.write_text("keep me")
+    for path in (root, str(notes)):
+        with pytest.raises(ValueError, match="left untouched"):
+            refresh.refresh_models(worked_metrics, path)
+    assert notes.read_text() == "keep me"
 
 
 def test_the_snapshot_is_one_document_in_list_order(spark, root):
@@ -125,11 +137,8 @@ def test_merged_revisions_survive_a_crash_and_ignore_older_rows(spark, root, cra
 
 
 def test_export_files_keep_event_order_and_write_nulls(spark, odd_dir, root):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
+    with temporary_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
         exports.export_recent(load(spark, odd_dir, "stock_metrics"), root, AS_OF)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     records = json_lines(f"{root}/processed/2024/01/03")
     times = [record["event_time"] for record in records]
     assert len(data_files(root)) > 1 and times[-1] is None
@@ -197,9 +206,13 @@ def test_a_backfill_replaces_the_dates_it_covers(spark, root):
     assert rows(bars, "symbol", "window_start") == [("A", at("10:00")), ("B", at("01-03 10:05"))]
 
 
-def test_repairs_become_the_newest_revisions_and_are_made_once(spark, root):
+@pytest.mark.parametrize("plain_files", [False, True])
+def test_repairs_become_the_newest_revisions_and_are_made_once(spark, root, plain_files):
     stored = [metric("A", "10:00", 1.0), metric("B", "10:00", 1.0), metric("B", "10:00", -1.0)]
-    append_metrics(metrics_of(spark, *stored), root, "load")
+    if plain_files:
+        metrics_of(spark, *stored).write.mode("append").parquet(root)
+    else:
+        append_metrics(metrics_of(spark, *stored), root, "load")
     ticks = [tick("A", "10:00", 5.0), tick("B", "10:00", 6.0), tick("TINY", "10:00", 0.001)]
     messages = table(spark, schemas.MESSAGE, ticks)
 

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from tests.builders import at, rows, table
 from tickloom.operators.asof import asof_join
 from tickloom.operators.components import connected_components
-from tickloom.operators.keyed import latest_by, salted_lookup, with_serial_ids
+from tickloom.operators.keyed import latest_by, lookup, with_serial_ids
 from tickloom.operators.quantiles import count_values, exact_medians, lower_tails
 from tickloom.operators.series import Series, accumulate, earlier, find_runs, slide, so_far
 from tickloom.operators.smoothing import Decayed, decayed_sums
 from tickloom.operators.tiles import DOT_PRODUCT, prepare_vectors, reduce_blocks
+from tickloom.session import temporary_setting
 
 POINT = "key STRING, step BIGINT, value BIGINT"
 
@@ -166,11 +167,14 @@ def test_latest_row_keeps_its_own_nulls_and_null_keys(spark):
     assert rows(latest) == [(None, 1, 6, 2), ("a", 2, None, 2)]
 
 
-def test_salted_lookup_is_a_plain_join(spark, points):
+@pytest.mark.parametrize("threshold, strategy", [("10MB", "BroadcastHashJoin"), ("-1", "_salt")])
+def test_lookup_is_a_plain_join_whether_broadcast_or_salted(spark, points, threshold, strategy):
     data = table(spark, POINT, points)
     labels = table(spark, "key STRING, label INT", [("dense", 1), ("absent", 2)])
-    salted = salted_lookup(data, labels, ["key"], "step", how="left")
-    assert rows(salted) == rows(data.join(labels, "key", "left"))
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+        joined = lookup(data, labels, ["key"], "step", how="left")
+        assert rows(joined) == rows(data.join(labels, "key", "left"))
+        assert strategy in joined._jdf.queryExecution().executedPlan().toString()
 
 
 def test_serial_ids_are_unique_and_independent_of_partitioning(spark, points):

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import Inbox, at, json_lines, lose_last_commit, message, metric, rows, table, tick
 from tickloom import schemas
 from tickloom.marts.metric_table import read_metrics
+from tickloom.session import temporary_setting
 from tickloom.streaming import alerts, ingest, live_daily, monitors, sessions, ticks
 from tickloom.streaming.runner import StreamSettings, await_stream
 
@@ -44,11 +45,8 @@ def run_twice(spark, run, settings):
     """Run one batch, lose its commit as in a crash, and let the restarted stream replay it."""
 
     def replay(start, batch, **arguments) -> None:
-        spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
-        try:
+        with temporary_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", False):
             run(start, batch, **arguments)
-        finally:
-            spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
         lose_last_commit(settings.checkpoint)
         run(start, **arguments)
 

@@ -15,7 +15,7 @@ from tickloom.functions.numbers import is_finite
 from tickloom.marts.sectors import listed_sectors
 from tickloom.operators.components import connected_components
 from tickloom.operators.eigen import DIRECT_LIMIT, leading_eigenvector
-from tickloom.operators.keyed import salted_lookup
+from tickloom.operators.keyed import lookup
 from tickloom.operators.tiles import (
     DOT_PRODUCT,
     PEARSON_SUMS,
@@ -154,7 +154,7 @@ def clusters(
     sizes = components.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return (
         vectors.members.select(F.col("member").alias("symbol"))
-        .join(salted_lookup(components, sizes, ["cluster_id"], "symbol"), "symbol", "left")
+        .join(lookup(components, sizes, ["cluster_id"], "symbol"), "symbol", "left")
         .join(edges.groupBy("symbol").agg(F.sum("links").alias("links")), "symbol", "left")
         .withColumn("cluster_id", F.coalesce("cluster_id", "symbol"))
         .fillna({"cluster_size": 1, "links": 0})

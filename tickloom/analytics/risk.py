@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.analytics.returns import bar_series, minute_returns
 from tickloom.functions.clock import utc_date
-from tickloom.operators.keyed import salted_lookup
+from tickloom.operators.keyed import lookup
 from tickloom.operators.quantiles import count_values, lower_tails
 from tickloom.operators.series import accumulate
 
@@ -35,7 +35,7 @@ def worst_drawdowns(bars: DataFrame) -> DataFrame:
         .agg(F.min(fall).alias("worst"))
         .select("symbol", "worst.*")
     )
-    at_peak = salted_lookup(bars, troughs, ["symbol"], spread_by="event_time").where(
+    at_peak = lookup(bars, troughs, ["symbol"], spread_by="event_time").where(
         price >= F.col("peak_price")
     )
     timed = at_peak.groupBy(*troughs.columns).agg(

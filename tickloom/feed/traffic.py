@@ -10,7 +10,7 @@ from tickloom.feed.bars import TRIGGER_SECONDS
 from tickloom.feed.messages import MESSAGE_ID
 from tickloom.functions.clock import DAY, MINUTE, as_utc, floor_time, seconds_between, utc_date
 from tickloom.functions.numbers import round_to, rounded_quotient
-from tickloom.operators.keyed import salted_lookup
+from tickloom.operators.keyed import lookup
 from tickloom.operators.series import Series, accumulate, slide
 from tickloom.storage import materialize
 
@@ -87,7 +87,7 @@ def hot_keys(messages: DataFrame, min_percent: int = 5) -> DataFrame:
     )
     totals = counts.groupBy("msg_partition").agg(F.sum("approx_rows").alias("partition_rows"))
     return (
-        salted_lookup(counts, totals, ["msg_partition"], spread_by="msg_key")
+        lookup(counts, totals, ["msg_partition"], spread_by="msg_key")
         .where(F.col("approx_rows") * 100 >= F.col("partition_rows") * min_percent)
         .select("msg_partition", F.hex("msg_key").alias("key_hex"), "approx_rows", "partition_rows")
     )

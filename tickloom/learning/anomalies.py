@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.analytics.returns import bar_series
 from tickloom.functions.numbers import array_median, finite_or_null
-from tickloom.operators.keyed import salted_lookup
+from tickloom.operators.keyed import lookup
 from tickloom.operators.series import slide
 from tickloom.sinks.files import overwrite_table
 from tickloom.sources.tables import read_table
@@ -73,7 +73,7 @@ def score_residuals(residuals: DataFrame, root: str, threshold: float = 10.0) ->
     worst = F.greatest(*(score(name, least) for name, least in _MIN_USUAL.items()))
     is_anomaly = F.col("worst.anomaly_score") > threshold
     return (
-        salted_lookup(residuals, profiles, ["symbol"], spread_by="event_time", how="left")
+        lookup(residuals, profiles, ["symbol"], spread_by="event_time", how="left")
         .withColumn("worst", worst)
         .select(
             "symbol",

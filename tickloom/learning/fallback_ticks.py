@@ -15,7 +15,7 @@ from tickloom.functions.clock import instant, utc_date
 from tickloom.functions.numbers import truncate
 from tickloom.learning.linear import fit_classifier, squash, with_probability
 from tickloom.learning.reports import save_evaluation
-from tickloom.operators.keyed import salted_lookup
+from tickloom.operators.keyed import lookup
 from tickloom.storage import materialize
 
 # A value this many levels away from the usual one counts as clearly different.
@@ -48,7 +48,7 @@ def describe_ticks(ticks: DataFrame) -> DataFrame:
     usual = materialize(measured.groupBy("symbol", "day").agg(modes.alias("usual")), "usual-levels")
     distances = (F.abs(F.col(name) - F.col("usual")[name]) for name in levels)
     features = F.array(*(squash(distance, _CLEARLY_DIFFERENT) for distance in distances))
-    return salted_lookup(measured, usual, ["symbol", "day"], spread_by="msg_offset").select(
+    return lookup(measured, usual, ["symbol", "day"], spread_by="msg_offset").select(
         *MESSAGE_ID, "broker_ts", "is_fallback", features.alias("features")
     )
 

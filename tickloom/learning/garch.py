@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics.returns import bar_series, minute_returns
-from tickloom.operators.keyed import salted_lookup
+from tickloom.operators.keyed import lookup
 from tickloom.operators.series import accumulate
 from tickloom.storage import materialize
 
@@ -55,7 +55,7 @@ def fit_garch(bars: DataFrame, min_returns: int = 30, segment_rows: int = 16_384
     numbered = accumulate(returns, bar_series(), sums={"position": F.lit(1)})
     own, warmed = (F.floor((F.col("position") + ahead) / segment_rows) for ahead in (0, _WARM_UP))
     segments = (
-        salted_lookup(numbered, symbols, ["symbol"], spread_by="event_time")
+        lookup(numbered, symbols, ["symbol"], spread_by="event_time")
         .withColumn("segment", F.explode(F.sequence(own, warmed)))
         .withColumn("warms_up", F.col("segment") != own)
         .select("symbol", "segment", "position", "square", "mean_square", "warms_up")

@@ -10,12 +10,11 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.analytics.returns import plausible_returns
 from tickloom.functions.clock import DAY, MINUTE, period_number
-from tickloom.operators.keyed import salted_lookup
 from tickloom.sinks.files import write_document
 from tickloom.storage import materialize
 
@@ -28,10 +27,10 @@ _MODEL = "calm_variance DOUBLE, turbulent_variance DOUBLE, onset DOUBLE, relief
 
 @dataclass(frozen=True)
 class RegimeModel:
-    """The states' variances in typical moves, and the chances per minute of leaving each."""
+    """The states' variances relative to the usual one, and the chances per minute of leaving each."""
 
-    calm_variance: float = 1.0
-    turbulent_variance: float = 4.0
+    calm_variance: float = 0.5
+    turbulent_variance: float = 2.0
     onset: float = 0.05
     relief: float = 0.2
 
@@ -71,22 +70,39 @@ class RegimeModel:
         return forward * backward, moves[gaps == 1].sum(axis=0), likelihood
 
 
+def _relative_to(squares: DataFrame, usual: Column) -> DataFrame:
+    """Divide each ``power`` by an aggregate of its symbol and time of day, unless that is zero."""
+    group = ["symbol", "half_hour"]
+    norms = squares.groupBy(*group).agg(usual.alias("usual")).where(F.col("usual") > 0)
+    return squares.join(norms, group).withColumn("power", F.col("power") / F.col("usual"))
+
+
 def market_days(bars: DataFrame) -> DataFrame:
     """One row per day with arrays over its minutes, of which there are at most 1,440.
 
-    Symbols move together, so a minute's ``evidence`` grows only with the root of their number.
+    Squared returns are capped relative to their geometric mean, which outliers barely move, and
+    scaled to a mean of 1 per symbol and time of day. Otherwise the states would merely tell the
+    session from the night. Symbols move together, so a minute's ``evidence`` grows only with the
+    root of their number.
     """
-    returns = plausible_returns(bars).select("symbol", "event_time", "log_return")
-    geometric_mean = F.exp(F.avg(F.log(F.abs("log_return"))))
-    typical = returns.groupBy("symbol").agg(geometric_mean.alias("typical_move"))
-    moves = F.least(F.abs("log_return") / F.col("typical_move"), F.lit(_MAX_MOVES))
+    squares = plausible_returns(bars).select(
+        "symbol",
+        "event_time",
+        F.pmod(period_number("event_time", 30 * MINUTE), F.lit(48)).alias("half_hour"),
+        (F.col("log_return") ** 2).alias("power"),
+    )
+    capped = (
+        _relative_to(materialize(squares, "squares"), F.exp(F.avg(F.log("power"))))
+        .withColumn("power", F.least("power", F.lit(_MAX_MOVES**2)))
+        .drop("usual")
+    )
     minutes = (
-        salted_lookup(returns, typical.dropna(), ["symbol"], spread_by="event_time")
+        _relative_to(capped, F.avg("power"))
         .groupBy(period_number("event_time", MINUTE).alias("minute"))
         .agg(
             F.count("*").alias("returns"),
             F.sqrt(F.count("*")).alias("evidence"),
-            F.avg(moves**2).alias("power"),
+            F.avg("power").alias("power"),
         )
     )
     in_order = F.sort_array(F.collect_list(F.struct(*minutes.columns)))

@@ -1,12 +1,14 @@
 """Forecast each symbol's volatility for its next trading day.
 
-A single bad print can multiply a day's volatility by a thousand. The forecast is therefore
-anchored on the median of recent days, and the model only learns a bounded correction to it.
+In logarithms, a day's volatility is the symbol's usual level, plus the day's market-wide excess,
+plus a residual of its own. The market's part persists and is measured precisely, as a median over
+all symbols, so it is carried forward. The residual is mostly noise, and the model learns how much
+of it lasts. Medians also keep out bad prints, which can multiply a day's figure by a thousand.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.analytics.risk import daily_volatility
@@ -14,49 +16,56 @@ from tickloom.functions.clock import as_utc
 from tickloom.functions.numbers import array_median
 from tickloom.learning.linear import fit_regression, with_prediction
 from tickloom.learning.reports import save_evaluation
+from tickloom.operators.keyed import lookup
+from tickloom.operators.quantiles import count_values, exact_medians
 from tickloom.storage import materialize
 
-_SHORT_DAYS = 5
-_LONG_DAYS = 20
+_USUAL_DAYS = 20
+# The features are the mean residuals of so many preceding days.
+_MEMORY_DAYS = (1, 5)
+# A larger residual comes from a bad print or a frozen price and says nothing about the next day.
+_MAX_RESIDUAL = 1.0
 # Keeps the logarithm finite on days without any move.
 _FLOOR = 1e-9
-_RECENT = ("previous", "short_median")
-
-
-def _log_surprise(name: str) -> Column:
-    return F.log((F.col(name) + _FLOOR) / (F.col("anchor") + _FLOOR))
-
-
-def _is_ordinary(name: str) -> Column:
-    return F.abs(_log_surprise(name)) < 1
 
 
 def describe_days(bars: DataFrame) -> DataFrame:
-    """The days that have five before them, with ``features`` made from earlier days only."""
-    actual = F.col("realized_volatility") / F.sqrt("return_count")
-    days = daily_volatility(bars).select("symbol", "trade_day", actual.alias("actual_volatility"))
-    history = Window.partitionBy("symbol").orderBy("trade_day").rowsBetween(-_LONG_DAYS, -1)
-    features = (F.when(_is_ordinary(name), _log_surprise(name)).otherwise(0.0) for name in _RECENT)
+    """The days that have five before them, with an ``anchor`` and ``features`` from those only."""
+    history = Window.partitionBy("symbol").orderBy("trade_day")
+    actual = (F.col("realized_volatility") / F.sqrt("return_count")).alias("actual_volatility")
+    level = F.log(F.col("actual_volatility") + _FLOOR)
+    days = materialize(
+        daily_volatility(bars)
+        .select("symbol", "trade_day", actual)
+        .withColumn("recent", F.collect_list(level).over(history.rowsBetween(1 - _USUAL_DAYS, 0)))
+        .withColumn("excess", level - array_median("recent"))
+        .drop("recent"),
+        "daily-volatility",
+    )
+    market = exact_medians(count_values(days, ["trade_day"], F.col("excess")), ["trade_day"])
+    own_excess = F.col("excess") - F.col("median")
+    residual = F.coalesce("residual", F.lit(0.0))
+    memories = (F.avg(residual).over(history.rowsBetween(-span, -1)) for span in _MEMORY_DAYS)
     return (
-        days.withColumn("past", F.collect_list("actual_volatility").over(history))
-        .where(F.size("past") >= _SHORT_DAYS)
+        lookup(days, market, ["trade_day"], spread_by="symbol")
+        .withColumn("residual", F.when(F.abs(own_excess) < _MAX_RESIDUAL, own_excess))
         .withColumns(
             {
-                "anchor": array_median("past"),
-                "short_median": array_median(F.slice("past", -_SHORT_DAYS, _SHORT_DAYS)),
-                "previous": F.element_at("past", -1),
+                "anchor": F.lag(level - own_excess).over(history),
+                "features": F.array(*memories),
+                "previous_volatility": F.lag("actual_volatility").over(history),
+                "day_no": F.row_number().over(history),
             }
         )
-        .withColumn("features", F.array(*features))
-        .drop("past")
+        .where(F.col("day_no") > max(_MEMORY_DAYS))
+        .drop("excess", "size", "median", "day_no")
     )
 
 
 def forecast_days(described: DataFrame, root: str) -> DataFrame:
     """Add the ``forecast_volatility`` under the model saved at the root."""
-    correction = F.least(F.greatest("prediction", F.lit(-1.0)), F.lit(1.0))
     predicted = with_prediction(described, f"{root}/model")
-    return predicted.withColumn("forecast_volatility", F.col("anchor") * F.exp(correction))
+    return predicted.withColumn("forecast_volatility", F.exp(F.col("anchor") + F.col("prediction")))
 
 
 def train_and_forecast(bars: DataFrame, holdout_start: datetime, root: str) -> DataFrame:
@@ -66,17 +75,14 @@ def train_and_forecast(bars: DataFrame, holdout_start: datetime, root: str) -> D
     """
     days = materialize(describe_days(bars), "volatility-days")
     held_out = F.col("trade_day") >= F.lit(as_utc(holdout_start).date())
-    training = days.where(~held_out & _is_ordinary("actual_volatility"))
-    fit_regression(training, _log_surprise("actual_volatility"), len(_RECENT), f"{root}/model")
+    training = days.where(~held_out & F.col("residual").isNotNull())
+    fit_regression(training, F.col("residual"), len(_MEMORY_DAYS), f"{root}/model")
     forecasts = forecast_days(days.where(held_out), root)
 
-    def median_error(guess: str) -> Column:
-        return F.percentile_approx(F.abs(F.col(guess) - F.col("actual_volatility")), 0.5)
-
-    errors = forecasts.agg(
-        F.count("*").alias("days"),
-        median_error("forecast_volatility").alias("model_error"),
-        median_error("previous").alias("baseline_error"),
+    guesses = {"model_error": "forecast_volatility", "baseline_error": "previous_volatility"}
+    errors = (
+        F.percentile_approx(F.abs(F.col(guess) - F.col("actual_volatility")), 0.5).alias(name)
+        for name, guess in guesses.items()
     )
-    save_evaluation(errors, root)
+    save_evaluation(forecasts.agg(F.count("*").alias("days"), *errors), root)
     return forecasts.select("symbol", "trade_day", "actual_volatility", "forecast_volatility")

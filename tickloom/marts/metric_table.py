@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.functions.clock import as_utc, instant, utc_date
 from tickloom.operators.keyed import with_serial_ids
+from tickloom.sinks.files import replacing_all, replacing_partitions
 from tickloom.sources.tables import read_table
 
 BAR_KEY = ("event_time", "symbol")
@@ -23,9 +24,14 @@ def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.METRIC)
 
 
+def has_layout(metrics: DataFrame) -> bool:
+    """Whether the rows were read from a table in this layout."""
+    return set(LAYOUT) <= set(metrics.columns)
+
+
 def processed_since(metrics: DataFrame, cutoff: datetime) -> DataFrame:
     """The rows processed at or after the cutoff, without opening the files of earlier dates."""
-    if "processed_date" in metrics.columns:
+    if has_layout(metrics):
         metrics = metrics.where(F.col("processed_date") >= F.lit(as_utc(cutoff).date()))
     return metrics.where(F.col("processed_at") >= instant(cutoff))
 
@@ -36,7 +42,7 @@ def stamp_metrics(rows: DataFrame, first_id: int, processed_at: datetime) -> Dat
     return numbered.withColumn("processed_at", instant(processed_at))
 
 
-def in_layout(metrics: DataFrame, delivery: str) -> DataFrame:
+def _in_layout(metrics: DataFrame, delivery: str) -> DataFrame:
     """The table's ten columns followed by its partition columns."""
     return metrics.select(
         *schemas.METRIC_COLUMNS,
@@ -45,16 +51,12 @@ def in_layout(metrics: DataFrame, delivery: str) -> DataFrame:
     )
 
 
-def _write(metrics: DataFrame, path: str, delivery: str, scope: str) -> None:
-    writer = in_layout(metrics, delivery).write.partitionBy(*LAYOUT)
-    writer.mode("overwrite").option("partitionOverwriteMode", scope).parquet(path)
-
-
 def append_metrics(metrics: DataFrame, path: str, delivery: str) -> None:
     """Add stamped rows to the table as the named delivery."""
-    _write(metrics, path, delivery, "dynamic")
+    writer = replacing_partitions(_in_layout(metrics, delivery), path)
+    writer.partitionBy(*LAYOUT).save(format="parquet")
 
 
 def replace_metrics(metrics: DataFrame, path: str, delivery: str) -> None:
     """Make stamped rows the table's only delivery."""
-    _write(metrics, path, delivery, "static")
+    replacing_all(_in_layout(metrics, delivery), path).partitionBy(*LAYOUT).save(format="parquet")

@@ -1,6 +1,8 @@
 """An as-of join without range conditions."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,19 +24,19 @@ def asof_join(
     """Give each row the greatest ``fact`` of its key known at or before its time, however old.
 
     ``fact`` is usually a struct that leads with the fields that rank it. Rows without a fact get
-    null. Both sides are reduced to one timeline entry per key and instant, a running maximum
+    null. Each side is reduced to one timeline entry per key and instant, a running maximum
     answers each instant once, and an equi-join hands the answers back to the rows.
     """
+    questions = rows.select(*keys, row_time, F.lit(True).alias("_asked"))
+    news = facts.select(
+        *keys, F.col(known_at).alias(row_time), F.lit(False).alias("_asked"), fact.alias(name)
+    )
     timeline = (
-        rows.select(*keys, row_time, F.lit(True).alias("_asked"))
-        .unionByName(
-            facts.select(*keys, F.col(known_at).alias(row_time), fact.alias("_fact")),
-            allowMissingColumns=True,
-        )
-        .dropna(subset=[*keys, row_time])
-        .groupBy(row_time, *keys)
-        .agg(F.max(F.struct("_fact")).alias("_best"), F.max("_asked").alias("_asked"))
+        questions.unionByName(news, allowMissingColumns=True)
+        .where(reduce(and_, map(F.isnotnull, [*keys, row_time])))
+        .groupBy(row_time, *keys, "_asked")
+        .agg(F.max(name).alias(name))
     )
-    series = Series.by_time(keys, [row_time], block_seconds)
-    answers = accumulate(timeline, series, maxima={name: "_best._fact"}).where("_asked")
-    return rows.join(answers.select(*keys, row_time, name), [*keys, row_time], "left")
+    series = Series.by_time(keys, [row_time, "_asked"], block_seconds)
+    answers = accumulate(timeline, series, maxima={name: name}).where("_asked").drop("_asked")
+    return rows.join(answers, [*keys, row_time], "left")

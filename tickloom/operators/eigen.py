@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.keyed import salted_lookup
+from tickloom.operators.keyed import lookup
 from tickloom.operators.tiles import DOT_PRODUCT, Block, Vectors, reduce_blocks
 from tickloom.storage import materialize
 
@@ -54,7 +54,7 @@ def _solve_directly(vectors: Vectors) -> tuple[float, DataFrame]:
 
 def _with_image(cells: DataFrame, state: DataFrame, direction: str) -> DataFrame:
     """Add the matrix times one direction, by summing first per step and then per member."""
-    weighted = salted_lookup(cells, state.select("member", direction), ["member"], "step")
+    weighted = lookup(cells, state.select("member", direction), ["member"], "step")
     per_step = weighted.groupBy("step").agg(F.sum(F.col("value") * F.col(direction)).alias("mix"))
     image = (
         cells.join(per_step, "step")

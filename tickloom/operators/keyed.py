@@ -23,7 +23,13 @@ def latest_by(
     return latest.select(*columns, *aggregates)
 
 
-def salted_lookup(
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within the session's broadcast threshold."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def lookup(
     rows: DataFrame,
     summaries: DataFrame,
     keys: Sequence[str],
@@ -31,11 +37,14 @@ def salted_lookup(
     how: str = "inner",
     salts: int = 32,
 ) -> DataFrame:
-    """Join rows to a table with one row per key, spreading each key over several tasks.
+    """Join rows to a table with one row per key, without sending a hot key to a single task.
 
-    ``spread_by`` names a column that varies within a key. The salt is its hash, so a retried task
-    sends every row to the same place.
+    A table within the broadcast threshold is broadcast. A larger one is copied once per salt, and
+    the rows are salted by the hash of ``spread_by``, a column that varies within a key. Unlike a
+    random salt, that sends every row to the same place when a task is retried.
     """
+    if _fits_broadcast(summaries):
+        return rows.join(F.broadcast(summaries), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     copies = summaries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.keyed import salted_lookup
+from tickloom.operators.keyed import lookup
 from tickloom.storage import materialize
 
 TILE_SIZE = 256
@@ -92,7 +92,7 @@ def prepare_vectors(cells: DataFrame, chunk_steps: int, keep: Column, value: Col
         F.count("*").alias("size"), F.min("first").alias("first"), F.max("last").alias("last")
     )
     size, first, last = families.agg(F.max("size"), F.min("first"), F.max("last")).first()
-    scaled = salted_lookup(cells, members, ["family", "member"], spread_by="step").select(
+    scaled = lookup(cells, members, ["family", "member"], spread_by="step").select(
         "family", "member", "chunk", "step", value.alias("value")
     )
     return Vectors(scaled, members.select("family", "member"), size or 0, first == last)

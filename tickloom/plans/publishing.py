@@ -11,7 +11,7 @@ from tickloom.feed.payloads import dead_letters
 from tickloom.feed.quotes import normalize_quotes, split_quotes
 from tickloom.functions.clock import instant, iso_timestamp
 from tickloom.sinks.files import overwrite_table, write_document
-from tickloom.sources.kafka import KafkaTopic
+from tickloom.sources.kafka import KafkaTopic, append_to_folder
 from tickloom.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ def publish(quotes: DataFrame, target: KafkaTopic | str, quarantine: str) -> int
     if isinstance(target, KafkaTopic):
         target.send(messages)
     else:
-        messages.write.mode("append").parquet(target)
+        append_to_folder(messages, target)
     sent = meter.get["sent"]
     logger.info("Sent %d messages to %s.", sent, target)
     return sent

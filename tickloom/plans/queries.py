@@ -13,7 +13,6 @@ from tickloom import schemas
 from tickloom.feed.messages import MESSAGE_ID, payload_text
 from tickloom.feed.queries import decode_ticks
 from tickloom.marts.daily import DAILY_MART, daily_summary
-from tickloom.marts.metric_table import LAYOUT, in_layout
 from tickloom.marts.staging import stage_metrics
 from tickloom.operators.records import parse_objects
 from tickloom.plans import checking, exports, publishing, rebuilds, refresh
@@ -21,7 +20,6 @@ from tickloom.quality.checks import report_rows
 from tickloom.quality.coverage import roll_up_sketches
 from tickloom.quality.suite import consistency_checks
 from tickloom.reporting_period import LAST_GATE_RUN, NIGHTLY_RUN, PREVIOUS_MART_RUN, SNAPSHOT_RUN
-from tickloom.sinks.files import overwrite_table
 from tickloom.sources.database import Database
 from tickloom.sources.tables import load, read_as_stored, read_table, table_path
 from tickloom.storage import runs_in_one_process, scratch_folder
@@ -32,9 +30,9 @@ def publish_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "publish")
     quotes = load(spark, data_dir, "vendor_quotes", spread=True)
     publishing.publish(quotes, f"{root}/topic", f"{root}/rejected")
-    messages = read_table(spark, f"{root}/topic", schemas.OUTGOING_MESSAGE)
-    ticks = parse_objects(messages, payload_text("value"), schemas.TICK)
-    return ticks.select(F.col("key").cast("string").alias("msg_key"), *schemas.TICK_COLUMNS)
+    messages = read_table(spark, f"{root}/topic", schemas.MESSAGE)
+    ticks = parse_objects(messages, payload_text(), schemas.TICK)
+    return ticks.select(F.col("msg_key").cast("string"), *schemas.TICK_COLUMNS)
 
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +158,7 @@ def repair_missing_bars(
 ) -> DataFrame:
     """Heal a copy of the metric table from the stored messages, and list the repairs."""
     copy = f"{scratch_folder(spark, 'repair')}/stock_metrics"
-    overwrite_table(in_layout(load(spark, data_dir, "stock_metrics"), "copy"), copy, *LAYOUT)
+    load(spark, data_dir, "stock_metrics").write.parquet(copy)
     repairs = rebuilds.repair_bars(load(spark, data_dir, "tick_messages", spread=True), copy, as_of)
     return repairs.select(
         "symbol", "event_time", *schemas.MEASURE_COLUMNS, "repair_reason", "superseded_id"

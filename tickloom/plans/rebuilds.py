@@ -12,7 +12,13 @@ from tickloom.feed.quotes import normalize_quotes, split_quotes
 from tickloom.functions.clock import as_utc, from_epoch_micros, utc_date
 from tickloom.marts import recovery
 from tickloom.marts.daily import DAILY_MART, daily_summary
-from tickloom.marts.metric_table import append_metrics, read_metrics, replace_metrics, stamp_metrics
+from tickloom.marts.metric_table import (
+    append_metrics,
+    has_layout,
+    read_metrics,
+    replace_metrics,
+    stamp_metrics,
+)
 from tickloom.marts.staging import stage_metrics
 from tickloom.plans.checking import run_suite
 from tickloom.sinks.files import overwrite_table, replace_partitions
@@ -61,7 +67,10 @@ def repair_bars(messages: DataFrame, metrics_path: str, as_of: datetime) -> Data
 
     needed = recovery.needed_repairs(decode_messages(messages), metrics)
     repairs = materialize(stamp_metrics(needed, first_id, newest_moment), "repairs")
-    append_metrics(repairs, metrics_path, f"repair-{first_id}")
+    if last_id is None or has_layout(metrics):
+        append_metrics(repairs, metrics_path, f"repair-{first_id}")
+    else:
+        repairs.select(*schemas.METRIC_COLUMNS).write.mode("append").parquet(metrics_path)
     return repairs
 
 

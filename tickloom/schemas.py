@@ -7,8 +7,7 @@ QUOTE = (
     "three_month_average_volume DOUBLE, market_cap DOUBLE, observed_at TIMESTAMP"
 )
 
-# What a producer hands to the broker, and what a consumer gets from it.
-OUTGOING_MESSAGE = "key BINARY, value BINARY"
+# One broker record.
 MESSAGE = (
     "msg_offset BIGINT, msg_partition INT, msg_key BINARY, msg_value BINARY, broker_ts TIMESTAMP"
 )

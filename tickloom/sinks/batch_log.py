@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom import storage
 from tickloom.operators.keyed import latest_by
+from tickloom.sinks.files import replacing_partitions
 from tickloom.sources.tables import read_table_if_present
 
 
@@ -21,8 +22,8 @@ def batch_folders(path: str) -> str:
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Store the rows of one micro-batch. An empty batch adds no files."""
-    writer = rows.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer = replacing_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path)
+    writer.partitionBy("batch_id").save(format="parquet")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:

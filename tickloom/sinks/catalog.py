@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tickloom.sinks.files import overwrite_table
+from tickloom.sinks.files import overwrite_table, replacing_all
 from tickloom.sources.tables import read_table
 
 
@@ -23,5 +23,5 @@ def materialize_table(
     if database is None:
         overwrite_table(rows, path)
         return materialize_view(read_table(spark, path, rows.schema), name)
-    rows.write.saveAsTable(f"{database}.{name}", format="parquet", mode="overwrite", path=path)
+    replacing_all(rows, path).saveAsTable(f"{database}.{name}", format="parquet")
     return spark.table(f"{database}.{name}")

@@ -2,28 +2,47 @@
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from tickloom import storage
 
-def _overwriting(rows: DataFrame, scope: str, partition_by: tuple[str, ...]) -> DataFrameWriter:
-    if partition_by:
-        # Gathers each partition into few files, yet splits a large one over many tasks.
-        rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-    return writer.partitionBy(*partition_by) if partition_by else writer
+# All that Spark puts at the top of an output folder: data files, partitions and bookkeeping.
+_SPARK_OUTPUT = "{part-*,*=*,_*,.*}"
+
+
+def replacing_all(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output, but refuses a path that holds anything else."""
+    spark = rows.sparkSession
+    if storage.exists(spark, path):
+        entries, own = (storage.count_matches(spark, f"{path}/{p}") for p in ("*", _SPARK_OUTPUT))
+        if entries > own or storage.is_file(spark, path):
+            raise ValueError(f"{path} is not the output of an earlier run and is left untouched.")
+    return rows.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")
+
+
+def replacing_partitions(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces only the partitions that the rows fall into."""
+    return rows.write.mode("overwrite").options(path=path, partitionOverwriteMode="dynamic")
+
+
+def _gathered(rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Bring each partition together for few files, yet split a large one over many tasks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
 def overwrite_table(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace a whole Parquet table."""
-    _overwriting(rows, "static", partition_by).parquet(path)
+    writer = replacing_all(_gathered(rows, partition_by), path)
+    writer.partitionBy(*partition_by).save(format="parquet")
 
 
-def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
     """Replace the partitions that the rows fall into and leave all others as they are."""
-    _overwriting(rows, "dynamic", partition_by).parquet(path)
+    writer = replacing_partitions(_gathered(rows, (partition,)), path)
+    writer.partitionBy(partition).save(format="parquet")
 
 
 def write_records(rows: DataFrame, path: str, file_format: str = "json") -> None:
     """Replace a folder of JSON lines, with nulls written out, or of another Spark file format."""
-    rows.write.mode("overwrite").option("ignoreNullFields", False).format(file_format).save(path)
+    replacing_all(rows, path).save(format=file_format, ignoreNullFields=False)
 
 
 def write_document(document: DataFrame, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""A Kafka topic as the source and the target of tick messages.
+"""A Kafka topic, or a folder in its place, as the source and the target of tick messages.
 
-Spark's ``spark-sql-kafka-0-10`` package must be on the class path.
+For a topic, Spark's ``spark-sql-kafka-0-10`` package must be on the class path.
 """
 
 from collections.abc import Mapping
@@ -9,6 +9,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The low bits of Spark's monotonically increasing id count the rows of a task.
+_ROWS_PER_TASK = 2**33
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -57,3 +60,15 @@ def as_messages(records: DataFrame) -> DataFrame:
         F.col("value").alias("msg_value"),
         F.col("timestamp").alias("broker_ts"),
     )
+
+
+def append_to_folder(messages: DataFrame, path: str) -> None:
+    """Add ``key`` and ``value`` rows to a Parquet folder that consumers can read like a topic.
+
+    Each task is a partition. Its offsets count up from the time in nanoseconds, so they keep
+    rising from one run to the next.
+    """
+    now = F.current_timestamp()
+    offset = F.unix_micros(now) * 1000 + F.monotonically_increasing_id() % _ROWS_PER_TASK
+    delivery = {"offset": offset, "partition": F.spark_partition_id(), "timestamp": now}
+    as_messages(messages.withColumns(delivery)).write.mode("append").parquet(path)

@@ -13,7 +13,7 @@ from tickloom.feed.messages import TICK_ORDER, decode_messages, placed_ticks
 from tickloom.feed.quotes import LIVE
 from tickloom.functions.clock import DAY, HOUR
 from tickloom.functions.numbers import is_finite
-from tickloom.operators.keyed import latest_by, salted_lookup
+from tickloom.operators.keyed import latest_by, lookup
 from tickloom.operators.series import Series, accumulate, find_runs
 from tickloom.sinks.batch_log import append_batch, batch_folders, read_batches
 from tickloom.sinks.files import overwrite_table
@@ -76,7 +76,7 @@ def read_price_alerts(spark: SparkSession, target: str) -> DataFrame:
 def _runs_since(state: DataFrame, ticks: DataFrame) -> DataFrame:
     """The runs of large and of calm ticks after the state, and whether each ``fires`` an alert."""
     unjudged = (
-        salted_lookup(ticks.distinct(), state, ["symbol"], spread_by="msg_offset", how="left")
+        lookup(ticks.distinct(), state, ["symbol"], spread_by="msg_offset", how="left")
         .where(F.col("judged").isNull() | (F.struct(*TICK_ORDER) > F.col("judged")))
         .fillna({"armed": True, "alerts": 0})
     )

@@ -93,22 +93,31 @@ def run_to_files(
     return settings.start(writer.partitionBy(*partition_by))
 
 
-def dropped_late(query: StreamingQuery) -> int:
-    """How many partial aggregates the watermark dropped in the query's recent batches.
+def dropped_late(query: StreamingQuery) -> dict[int, int]:
+    """For each recent batch in which the watermark dropped input, the number of rows dropped.
 
-    Spark counts after each task has combined its rows, so every one stands for at least one tick.
+    Spark counts after each task has combined its rows, so every row stands for at least one tick.
     """
-    operators = (state for batch in query.recentProgress for state in batch.stateOperators)
-    return sum(state.numRowsDroppedByWatermark for state in operators)
+    counts = (
+        (batch.batchId, sum(state.numRowsDroppedByWatermark for state in batch.stateOperators))
+        for batch in query.recentProgress
+    )
+    return {batch_id: rows for batch_id, rows in counts if rows}
 
 
-def await_stream(query: StreamingQuery) -> int:
-    """Wait until the stream ends, raising its error if it fails, and report late input."""
+def await_stream(query: StreamingQuery, report_seconds: int = 10) -> int:
+    """Wait for a stream to end, logging late input as it occurs, and return the rows dropped.
+
+    If the stream fails, its error is raised.
+    """
+    reported: dict[int, int] = {}
+    ended = False
     try:
-        query.awaitTermination()
+        while not ended:
+            ended = query.awaitTermination(report_seconds)
+            for batch_id, rows in sorted(dropped_late(query).items() - reported.items()):
+                logger.warning("Batch %d dropped %d or more rows as too late.", batch_id, rows)
+                reported[batch_id] = rows
     finally:
         query.stop()
-    dropped = dropped_late(query)
-    if dropped:
-        logger.warning("Dropped at least %d rows that arrived behind the watermark.", dropped)
-    return dropped
+    return sum(reported.values())

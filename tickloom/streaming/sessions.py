@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import storage
 from tickloom.feed.messages import decode_messages, placed_ticks
+from tickloom.session import temporary_setting
 from tickloom.sources.tables import read_table_if_present
 from tickloom.streaming.runner import StreamSettings, run_to_files
 
@@ -30,13 +31,8 @@ def start_feed_sessions(
         .drop("session_window")
     )
     # A stream copies the session's settings when it starts, so the change need not outlast that.
-    conf = messages.sparkSession.conf
-    previous = conf.get(_MERGE_BEFORE_SHUFFLE)
-    conf.set(_MERGE_BEFORE_SHUFFLE, True)
-    try:
+    with temporary_setting(messages.sparkSession, _MERGE_BEFORE_SHUFFLE, True):
         return run_to_files(sessions, target, settings)
-    finally:
-        conf.set(_MERGE_BEFORE_SHUFFLE, previous)
 
 
 def read_feed_sessions(spark: SparkSession, target: str, checkpoint: str) -> DataFrame:
