@@ -3,7 +3,6 @@
 import json
 import math
 import shutil
-import uuid
 from pathlib import Path
 
 import pytest
@@ -19,7 +18,6 @@ from tickloom.marts.staging import stage_metrics
 from tickloom.plans import exports, publishing, rebuilds, refresh
 from tickloom.session import temporary_setting
 from tickloom.sinks import merge
-from tickloom.sources.database import Database
 from tickloom.sources.tables import load
 
 AS_OF = at("01-03 12:00")
@@ -167,13 +165,6 @@ def test_cold_storage_replaces_only_the_dates_it_is_given(spark, worked_metrics,
     ]
 
 
-@pytest.fixture
-def database(spark, root):
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{root}/derby.log")
-    # Made-up credentials for an in-process database.
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "tester", "not-a-secret")
-
-
 def test_a_database_load_is_exact_and_adds_each_row_once(spark, worked_metrics, database):
     odd = metric(" Öl ", "10:00:00.000001", math.nan, change_pct=-math.inf, source=None, id=99)
     exports.load_database(worked_metrics.where("id < 4"), database)

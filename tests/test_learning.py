@@ -166,6 +166,17 @@ def test_planted_regimes_are_recovered(spark, root):
     assert model.turbulent_variance > 5 * model.calm_variance and model.onset < model.relief
 
 
+def test_a_busy_time_of_day_is_not_a_regime(spark, root):
+    minute = np.arange(8 * 1440)
+    busy_hour, wild_day = minute % 1440 < 60, minute // 1440 == 5
+    scale = np.where(busy_hour, 5e-4, 1e-4) * np.where(wild_day, 3, 1)
+    walks = 50 * np.exp((np.random.default_rng(13).normal(size=(3, len(minute))) * scale).cumsum(1))
+    prices = {s: list(np.where(minute % 1440 < 120, walk, None)) for s, walk in zip("ABC", walks)}
+    labelled = rows(regimes.find_regimes(bars(spark, prices), root))
+    by_day = np.reshape([row[-1] == "turbulent" for row in labelled], (8, 119)).mean(axis=1)
+    assert by_day == pytest.approx([0, 0, 0, 0, 0, 1, 0, 0], abs=0.05)
+
+
 def test_state_probabilities_equal_the_sum_over_all_paths():
     model = regimes.RegimeModel(1.0, 5.0, onset=0.1, relief=0.3)
     minute, evidence, power = np.array([0, 1, 4, 5]), np.array([1, 2, 1, 3]), np.array([1, 6, 0, 2])

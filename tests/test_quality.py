@@ -7,7 +7,7 @@ from tickloom import schemas
 from tickloom.marts.daily import daily_summary
 from tickloom.marts.staging import stage_metrics
 from tickloom.plans import checking, queries
-from tickloom.quality import gate, history, profile, suite
+from tickloom.quality import duplicates, gate, history, profile, suite
 from tickloom.quality.checks import Check, report_rows, run_checks
 from tickloom.sources.objects import read_objects
 from tickloom.sources.tables import load
@@ -122,6 +122,24 @@ def test_the_profile_tells_apart_integers_that_share_a_double(spark):
     assert rows(profiled, "column_name", "distinct_count") == [("price", 1), ("volume", 2)]
 
 
+def test_a_replay_must_repeat_every_row_of_a_batch(spark):
+    def batch(stored, **changes):
+        return [metric(s, "10:00", processed_at=at(stored)) | changes for s in ("A", "B", None)]
+
+    moved_null = batch("10:04", price=None, previous_close=10.0)
+    records = batch("10:01") + batch("10:02")[::-1] + batch("10:03")[:2] + moved_null
+    found = duplicates.replayed_batches(table(spark, schemas.METRIC, records), min_rows=2)
+    assert rows(found) == [(at("10:02"), at("10:01"), 3)]
+
+
+def test_misspelt_symbols_are_matched_to_the_list(spark):
+    listed = table(spark, schemas.SYMBOL_LIST, [(1, "AB.C", None), (2, "AB.C", "x")])
+    symbols = ["AB.C", " ab.c", "ＡＢ．Ｃ", "ABC", None]
+    metrics = table(spark, schemas.METRIC, [metric(symbol, "10:00") for symbol in symbols])
+    found = rows(duplicates.unlisted_symbols(metrics, listed), "symbol", "listed_symbol")
+    assert found == [(" ab.c", "AB.C"), ("ABC", None), ("ＡＢ．Ｃ", "AB.C")]
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_coverage_estimates_are_close_to_the_exact_counts(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

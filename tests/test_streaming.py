@@ -9,7 +9,7 @@ from tests.builders import Inbox, at, json_lines, lose_last_commit, message, met
 from tickloom import schemas
 from tickloom.marts.metric_table import read_metrics
 from tickloom.session import temporary_setting
-from tickloom.streaming import alerts, ingest, live_daily, monitors, sessions, ticks
+from tickloom.streaming import alerts, ingest, live_daily, monitors, producer, sessions, ticks
 from tickloom.streaming.runner import StreamSettings, await_stream
 
 
@@ -53,8 +53,8 @@ def run_twice(spark, run, settings):
     return replay
 
 
-def consumer(messages, target, settings):
-    archive, metrics = ingest.BarArchive(target), ingest.MetricSink(f"{target}/metrics")
+def consumer(messages, target, settings, **options):
+    archive, metrics = ingest.BarArchive(target), ingest.MetricSink(f"{target}/metrics", **options)
     return ingest.start_ingest(messages, archive, metrics, settings)
 
 
@@ -86,6 +86,34 @@ def test_every_revision_reaches_both_outputs_once(spark, run, run_twice, target)
     }
 
 
+def test_the_database_gets_the_same_rows_as_the_table(spark, run, run_twice, target, database):
+    run(consumer, [tick("A", "10:00"), tick(None, "10:00")], database=database)
+    run_twice(consumer, [tick("A", "10:00", 20.0)], database=database)
+    served = rows(database.read(spark, "stock_metrics"))
+    assert served == rows(read_metrics(spark, f"{target}/metrics"), *schemas.METRIC_COLUMNS)
+    assert len(served) == 3
+
+
+def test_a_restarted_producer_sends_only_new_quotes(spark, inbox, run, target, root):
+    inbox.schema = schemas.QUOTE
+    for price in (1.0, None, 2.0):
+        quote = {"symbol": "A", "last_price": price, "previous_close": 1.0, "observed_at": at("10:00")}
+        run(producer.start_publishing, [quote], quarantine=f"{root}/rejected")
+    assert spark.read.parquet(target).count() == 2
+    assert spark.read.parquet(f"{root}/rejected").count() == 1
+
+
+def test_a_small_backlog_gets_no_more_state_partitions_than_cores(spark, inbox, target, root):
+    inbox.deliver(tick("A", "10:00"))
+    with temporary_setting(spark, "spark.sql.shuffle.partitions", "5000"):
+        sized = StreamSettings.for_backlog(spark, inbox.path, f"{root}/checkpoint")
+        query = ingest.start_bar_revisions(inbox.stream(), target, sized)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    await_stream(query)
+    [state] = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+
+
 def test_a_failed_write_fails_the_batch_and_the_retry_completes_it(spark, inbox, target, settings):
     class UnreachableTable(ingest.MetricSink):
         def __call__(self, *_):

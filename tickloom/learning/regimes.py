@@ -10,16 +10,17 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.analytics.returns import plausible_returns
-from tickloom.functions.clock import DAY, MINUTE, period_number
+from tickloom.functions.clock import DAY, MINUTE, period_number, utc_date
 from tickloom.sinks.files import write_document
 from tickloom.storage import materialize
 
 # One return counts as at most this many typical moves, so that no single symbol sets the state.
 _MAX_MOVES = 6.0
+_MIN_DAYS = 5
 _MIN_VARIANCE = 1e-3
 _STATISTICS = 9
 _MODEL = "calm_variance DOUBLE, turbulent_variance DOUBLE, onset DOUBLE, relief DOUBLE"
@@ -70,11 +71,22 @@ class RegimeModel:
         return forward * backward, moves[gaps == 1].sum(axis=0), likelihood
 
 
-def _relative_to(squares: DataFrame, usual: Column) -> DataFrame:
-    """Divide each ``power`` by an aggregate of its symbol and time of day, unless that is zero."""
-    group = ["symbol", "half_hour"]
-    norms = squares.groupBy(*group).agg(usual.alias("usual")).where(F.col("usual") > 0)
-    return squares.join(norms, group).withColumn("power", F.col("power") / F.col("usual"))
+def _with_usual(squares: DataFrame, value: Column) -> DataFrame:
+    """Add the ``usual`` value of the row's symbol at that time of day.
+
+    A time of day that was seen on only a few days says more about those days than about the time,
+    and gets the symbol's overall mean instead.
+    """
+    group, symbol = ["symbol", "half_hour"], Window.partitionBy("symbol")
+    times_of_day = squares.groupBy(*group).agg(
+        F.sum(value).alias("total"),
+        F.count(value).alias("count"),
+        F.count_distinct(utc_date("event_time")).alias("days"),
+    )
+    overall = F.try_divide(F.sum("total").over(symbol), F.sum("count").over(symbol))
+    habitual = F.when(F.col("days") >= _MIN_DAYS, F.try_divide("total", "count"))
+    norms = times_of_day.select(*group, F.coalesce(habitual, overall).alias("usual"))
+    return squares.join(norms, group)
 
 
 def market_days(bars: DataFrame) -> DataFrame:
@@ -92,17 +104,19 @@ def market_days(bars: DataFrame) -> DataFrame:
         (F.col("log_return") ** 2).alias("power"),
     )
     capped = (
-        _relative_to(materialize(squares, "squares"), F.exp(F.avg(F.log("power"))))
-        .withColumn("power", F.least("power", F.lit(_MAX_MOVES**2)))
+        _with_usual(materialize(squares, "squares"), F.log("power"))
+        .where(F.col("usual").isNotNull())
+        .withColumn("power", F.least("power", F.exp("usual") * _MAX_MOVES**2))
         .drop("usual")
     )
     minutes = (
-        _relative_to(capped, F.avg("power"))
+        _with_usual(capped, F.col("power"))
+        .where(F.col("usual") > 0)
         .groupBy(period_number("event_time", MINUTE).alias("minute"))
         .agg(
             F.count("*").alias("returns"),
             F.sqrt(F.count("*")).alias("evidence"),
-            F.avg("power").alias("power"),
+            F.avg(F.col("power") / F.col("usual")).alias("power"),
         )
     )
     in_order = F.sort_array(F.collect_list(F.struct(*minutes.columns)))

@@ -16,7 +16,7 @@ from tickloom.marts.daily import (
     with_daily_means,
 )
 from tickloom.marts.metric_table import BAR_KEY, processed_since
-from tickloom.marts.revisions import REVISION_ORDER
+from tickloom.marts.revisions import REVISION_ORDER, latest_revision
 from tickloom.marts.staging import publish_staging, stage_metrics
 from tickloom.sinks.catalog import materialize_table
 from tickloom.sinks.merge import (
@@ -30,11 +30,16 @@ from tickloom.sources.tables import read_table
 from tickloom.storage import materialize
 
 
-def refresh_models(metrics: DataFrame, target: str, database: str | None = None) -> DataFrame:
+def refresh_models(
+    metrics: DataFrame, target: str, database: str | None = None, newest_only: bool = False
+) -> DataFrame:
     """Publish the staging view, rebuild the daily mart from it in full, and return the mart.
 
-    The mart is computed before the stored one is touched, so a failed build leaves that in place.
+    Every revision counts, unless ``newest_only`` asks for each minute to count once. The mart is
+    computed before the stored one is touched, so a failed build leaves that in place.
     """
+    if newest_only:
+        metrics = latest_revision(metrics.select(*schemas.METRIC_COLUMNS))
     daily = materialize(daily_summary(publish_staging(metrics)), DAILY_MART)
     return order_daily(materialize_table(daily, DAILY_MART, target, database))
 

@@ -3,9 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, seconds_between, utc_date
+from tickloom.functions.clock import (
+    DAY,
+    HOUR,
+    WEEK,
+    add_seconds,
+    floor_time,
+    seconds_between,
+    utc_date,
+)
 from tickloom.operators.records import parse_documents
-from tickloom.operators.series import Series, find_runs
+from tickloom.operators.series import Series, find_runs, slide
 from tickloom.quality.rules import FAIL, PASS
 
 # Fits gate and suite reports alike. A check may be any JSON value without spoiling the others.
@@ -63,13 +71,36 @@ def failure_trends(objects: DataFrame) -> DataFrame:
     )
 
 
+def _gate_reports(objects: DataFrame) -> DataFrame:
+    is_gate = F.col("errors").isNotNull() & F.col("status").isin(PASS, FAIL)
+    return parse_reports(objects).where(is_gate)
+
+
+def skipped_runs(objects: DataFrame) -> DataFrame:
+    """The stretches of hours, between a site's first and last gate report, that have none.
+
+    A gate that does not run raises no alarm. These are the periods to catch up on.
+    """
+    hours = _gate_reports(objects).select("site", floor_time("written_at", HOUR).alias("hour"))
+    successive = slide(
+        hours.distinct(),
+        Series.by_time(["site"], ["hour"], WEEK),
+        lambda w: {"first_skipped": add_seconds(F.lag("hour").over(w), HOUR)},
+        before=1,
+    )
+    skipped = (seconds_between("first_skipped", "hour") / HOUR).cast("bigint")
+    return successive.where(skipped > 0).select(
+        "site",
+        "first_skipped",
+        add_seconds("hour", -HOUR).alias("last_skipped"),
+        skipped.alias("skipped_runs"),
+    )
+
+
 def incidents(objects: DataFrame, block_seconds: int = DAY) -> DataFrame:
     """Each site's runs of failed gate reports, with the time until the gate passed again."""
-    gates = parse_reports(objects).where(
-        F.col("errors").isNotNull() & F.col("status").isin(PASS, FAIL)
-    )
     series = Series.by_time(["site"], ["written_at", "object_key"], block_seconds)
-    failures = find_runs(gates, series, "status").where(F.col("status") == FAIL)
+    failures = find_runs(_gate_reports(objects), series, "status").where(F.col("status") == FAIL)
     started, recovered = F.col("first.written_at"), F.col("following.written_at")
     return failures.select(
         "site",

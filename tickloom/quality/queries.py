@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.marts.recovery import parse_archive
-from tickloom.quality import coverage, gate, history, profile
+from tickloom.quality import coverage, duplicates, gate, history, profile
 from tickloom.reporting_period import LAST_GATE_RUN, NIGHTLY_RUN, PERIOD_START
 from tickloom.sources.tables import load
 
@@ -52,3 +52,19 @@ def quality_report_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of failed gate reports, with their time to recovery."""
     return history.incidents(load(spark, data_dir, "quality_reports"))
+
+
+def skipped_gate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a site's gate left no readable report."""
+    return history.skipped_runs(load(spark, data_dir, "quality_reports"))
+
+
+def replayed_metric_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches that were written to the metric table a second time under new ids."""
+    return duplicates.replayed_batches(load(spark, data_dir, "stock_metrics"))
+
+
+def symbol_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unlisted symbols of the metric table, matched to the listed ones that they misspell."""
+    metrics = load(spark, data_dir, "stock_metrics")
+    return duplicates.unlisted_symbols(metrics, load(spark, data_dir, "symbol_list"))

@@ -1 +1 @@
-"""Structured Streaming jobs. Each resumes from its checkpoint, and a replayed batch is harmless."""
+"""Structured Streaming jobs. Each consumer resumes from its checkpoint and survives a replay."""

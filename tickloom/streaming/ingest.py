@@ -75,6 +75,10 @@ class MetricSink:
         if self.database is not None:
             load_database(metrics, self.database)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Every stored revision."""
+        return read_table_if_present(spark, self.path, schemas.METRIC)
+
     def batch_folders(self) -> str:
         """The pattern that matches the deliveries of a stream."""
         return f"{self.path}/*/delivery=batch-*"
@@ -99,9 +103,7 @@ def start_ingest(
 def read_ingested(spark: SparkSession, archive: BarArchive, table: MetricSink) -> DataFrame:
     """Each bar's newest metric row, with the ``event_count`` of its newest archived line."""
     values = (*schemas.MEASURE_COLUMNS, "source")
-    stored = read_table_if_present(spark, table.path, schemas.METRIC).select(
-        *BAR_KEY, F.struct(*REVISION_ORDER, *values).alias("row")
-    )
+    stored = table.read(spark).select(*BAR_KEY, F.struct(*REVISION_ORDER, *values).alias("row"))
     archived = archive.read(spark).select(
         F.col("window_start").alias("event_time"),
         "symbol",

@@ -5,6 +5,8 @@ aggregate can do. So the newest revisions are kept in a table, and the days that
 are summarised from it again.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,7 @@ from tickloom.functions.market import valid_price
 from tickloom.marts.metric_table import BAR_KEY
 from tickloom.marts.revisions import REVISION_ORDER, names_a_bar
 from tickloom.schemas import field_types
-from tickloom.sinks.files import replace_partitions
+from tickloom.sinks.files import overwrite_table, replace_partitions
 from tickloom.sinks.merge import in_partitions, partitions_of, upsert_latest
 from tickloom.sources.tables import read_table, read_table_if_present
 from tickloom.streaming.runner import StreamSettings, run_stream
@@ -26,22 +28,28 @@ _SUMMARY = (
 
 
 def _summarise(newest: DataFrame) -> DataFrame:
-    """A symbol's day whose bars are all invalid gives a ``bar_count`` of 0, which removes it."""
-    valid = {name: F.when(valid_price(), F.col(name)) for name in ("price", "volume", "event_time")}
-    return (
-        newest.withColumns(valid)
-        .groupBy("symbol", "trade_day")
-        .agg(
-            F.avg("price").alias("avg_price"),
-            F.max("price").alias("high_price"),
-            F.min("price").alias("low_price"),
-            F.max_by("price", "event_time").alias("last_price"),
-            F.sum("volume").alias("total_volume"),
-            F.count("price").alias("bar_count"),
-        )
+    days = newest.where(valid_price()).groupBy("symbol", "trade_day")
+    return days.agg(
+        F.avg("price").alias("avg_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max_by("price", "event_time").alias("last_price"),
+        F.sum("volume").alias("total_volume"),
+        F.count("*").alias("bar_count"),
     )
 
 
+def _replace_days(summaries: DataFrame, path: str, days: list[date]) -> None:
+    """Store the summaries of the days, and empty those that no longer have a valid bar."""
+    summaries.persist()
+    try:
+        replace_partitions(summaries, path, "trade_day")
+        for day in set(days) - set(partitions_of(summaries, "trade_day")):
+            overwrite_table(summaries.drop("trade_day").limit(0), f"{path}/trade_day={day}")
+    finally:
+        summaries.unpersist()
+
+
 def start_live_daily(metrics: DataFrame, root: str, settings: StreamSettings) -> StreamingQuery:
     """Keep ``root/bars`` and ``root/daily`` current. No revision is ever dropped as late."""
 
@@ -52,7 +60,7 @@ def start_live_daily(metrics: DataFrame, root: str, settings: StreamSettings) ->
         upsert_latest(revisions, f"{root}/bars", BAR_KEY, REVISION_ORDER, "trade_day")
         newest = read_table(revisions.sparkSession, f"{root}/bars", revisions.schema)
         summaries = _summarise(newest.where(in_partitions("trade_day", days)))
-        replace_partitions(summaries, f"{root}/daily", "trade_day")
+        _replace_days(summaries, f"{root}/daily", days)
 
     narrow = metrics.where(names_a_bar()).select(
         *BAR_KEY, *REVISION_ORDER, "price", "volume", utc_date("event_time").alias("trade_day")
@@ -62,5 +70,4 @@ def start_live_daily(metrics: DataFrame, root: str, settings: StreamSettings) ->
 
 def read_live_daily(spark: SparkSession, root: str) -> DataFrame:
     """The current figures of every symbol and day that has a valid bar."""
-    stored = read_table_if_present(spark, f"{root}/daily", _SUMMARY)
-    return stored.where(F.col("bar_count") > 0).select(*field_types(_SUMMARY))
+    return read_table_if_present(spark, f"{root}/daily", _SUMMARY).select(*field_types(_SUMMARY))

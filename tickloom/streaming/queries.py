@@ -7,17 +7,27 @@ returns what it stored there.
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.sources.tables import load, load_stream, read_table_if_present
+from tickloom.marts.daily import DAILY_MART
+from tickloom.plans.refresh import refresh_models
+from tickloom.sources.tables import (
+    load,
+    load_stream,
+    read_table_if_present,
+    stream_table,
+    table_path,
+)
 from tickloom.storage import scratch_folder
-from tickloom.streaming import alerts, ingest, live_daily, monitors, sessions, ticks
+from tickloom.streaming import alerts, ingest, live_daily, monitors, producer, sessions, ticks
 from tickloom.streaming.runner import WATERMARK, StreamSettings, await_stream
 
 
 def _new_run(
-    spark: SparkSession, label: str, watermark: str | None = None
+    spark: SparkSession, data_dir: str, table: str = "tick_messages", watermark: str | None = None
 ) -> tuple[str, StreamSettings]:
-    root = scratch_folder(spark, label)
-    return f"{root}/output", StreamSettings.backlog(f"{root}/checkpoint", watermark)
+    """An output folder and the settings for streaming one of the tables as a backlog."""
+    root, source = scratch_folder(spark, "stream"), table_path(data_dir, table)
+    settings = StreamSettings.for_backlog(spark, source, f"{root}/checkpoint", watermark)
+    return f"{root}/output", settings
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,43 +36,59 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer, and return each bar's newest metric row with its archived tick count."""
-    root, settings = _new_run(spark, "ingest")
+    root, settings = _new_run(spark, data_dir)
     archive, table = ingest.BarArchive(root), ingest.MetricSink(f"{root}/stock_metrics")
     await_stream(ingest.start_ingest(_messages(spark, data_dir), archive, table, settings))
     return ingest.read_ingested(spark, archive, table)
 
 
+def stream_quotes_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run producer, consumer and model refresh in a row, and return the mart of the final bars."""
+    root, producing = _new_run(spark, data_dir, "vendor_quotes")
+    quotes = load_stream(spark, data_dir, "vendor_quotes", spread=True)
+    topic = scratch_folder(spark, "topic")
+    await_stream(producer.start_publishing(quotes, topic, producing, f"{root}/rejected_quotes"))
+
+    root, consuming = _new_run(spark, data_dir, "vendor_quotes")
+    archive, table = ingest.BarArchive(root), ingest.MetricSink(f"{root}/stock_metrics")
+    messages = stream_table(spark, topic, schemas.MESSAGE)
+    await_stream(ingest.start_ingest(messages, archive, table, consuming))
+
+    mart = refresh_models(table.read(spark), f"{root}/{DAILY_MART}", newest_only=True)
+    return mart.drop("last_updated")
+
+
 def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute bar exactly once, as far as the watermark has closed them."""
-    target, settings = _new_run(spark, "closed-bars", WATERMARK)
+    target, settings = _new_run(spark, data_dir, watermark=WATERMARK)
     await_stream(ingest.start_closed_bars(_messages(spark, data_dir), target, settings))
     return read_table_if_present(spark, target, schemas.BAR)
 
 
 def archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every tick by date, and return the archive's inventory."""
-    target, settings = _new_run(spark, "tick-archive")
+    target, settings = _new_run(spark, data_dir)
     await_stream(ticks.start_tick_archive(_messages(spark, data_dir), target, settings))
     return ticks.archive_inventory(ticks.read_tick_archive(spark, target))
 
 
 def stream_dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks without resends and redeliveries."""
-    target, settings = _new_run(spark, "distinct-ticks")
+    target, settings = _new_run(spark, data_dir)
     await_stream(ticks.start_distinct_ticks(_messages(spark, data_dir), target, settings))
     return ticks.read_distinct_ticks(spark, target)
 
 
 def stream_latest_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest tick."""
-    target, settings = _new_run(spark, "latest-ticks")
+    target, settings = _new_run(spark, data_dir)
     await_stream(ticks.start_latest_ticks(_messages(spark, data_dir), target, settings))
     return ticks.read_latest_ticks(spark, target)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures kept from the stream of revisions, each replacing the one before."""
-    root, settings = _new_run(spark, "live-daily")
+    root, settings = _new_run(spark, data_dir, "stock_metrics")
     metrics = load_stream(spark, data_dir, "stock_metrics")
     await_stream(live_daily.start_live_daily(metrics, root, settings))
     return live_daily.read_live_daily(spark, root)
@@ -70,14 +96,14 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each two-percent move of a symbol that had calmed down since its last one."""
-    target, settings = _new_run(spark, "alerts")
+    target, settings = _new_run(spark, data_dir)
     await_stream(alerts.start_price_alerts(_messages(spark, data_dir), target, settings))
     return alerts.read_price_alerts(spark, target)
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's stretches of feed, split by silences of more than two minutes."""
-    target, settings = _new_run(spark, "sessions", WATERMARK)
+    target, settings = _new_run(spark, data_dir, watermark=WATERMARK)
     await_stream(sessions.start_feed_sessions(_messages(spark, data_dir), target, settings))
     return sessions.read_feed_sessions(spark, target, settings.checkpoint)
 
@@ -85,7 +111,7 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_monitor(
     monitor: monitors.Monitor, spark: SparkSession, data_dir: str, **other_inputs: DataFrame
 ) -> DataFrame:
-    target, settings = _new_run(spark, "monitor")
+    target, settings = _new_run(spark, data_dir)
     await_stream(monitor.start(_messages(spark, data_dir), target, settings, **other_inputs))
     return monitor.read(spark, target)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom import storage
+from tickloom.session import temporary_setting
 from tickloom.sinks.batch_log import append_batch, batch_folders
 
 logger = logging.getLogger(__name__)
@@ -15,6 +16,9 @@ logger = logging.getLogger(__name__)
 WATERMARK = "30 seconds"
 TRIGGER = "10 seconds"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_PARTITION = 8 * 2**20
+
 BatchSink = Callable[[DataFrame, int], None]
 
 
@@ -23,27 +27,41 @@ class StreamSettings:
     """The defaults suit live input.
 
     Without a ``trigger`` the stream works off what has arrived and stops. Without a ``watermark``
-    nothing is ever late, but no state is released either. A checkpoint keeps the number of shuffle
-    partitions of its first run, so size that setting before starting.
+    nothing is ever late, but no state is released either. A checkpoint keeps the number of state
+    ``partitions`` of its first run, by default the session's number of shuffle partitions.
     """
 
     checkpoint: str
     watermark: str | None = WATERMARK
     trigger: str | None = TRIGGER
+    partitions: int | None = None
 
     @classmethod
-    def backlog(cls, checkpoint: str, watermark: str | None = None) -> "StreamSettings":
-        """Settings for stored input, which is in no particular order and has an end."""
-        return cls(checkpoint, watermark, trigger=None)
+    def for_backlog(
+        cls, spark: SparkSession, source: str, checkpoint: str, watermark: str | None = None
+    ) -> "StreamSettings":
+        """Settings for stored input, which is in no particular order and has an end.
+
+        Spark cannot merge small state partitions at run time, and each one costs files in every
+        batch. So a small source gets only as many as its size or the number of cores calls for.
+        """
+        by_size = storage.size_in_bytes(spark, source) // _INPUT_BYTES_PER_PARTITION
+        needed = max(by_size, spark.sparkContext.defaultParallelism)
+        fewer = needed < int(spark.conf.get(_SHUFFLE_PARTITIONS))
+        return cls(checkpoint, watermark, trigger=None, partitions=needed if fewer else None)
 
     def with_watermark(self, rows: DataFrame, time: str = "event_time") -> DataFrame:
         """Apply the watermark, if there is one."""
         return rows if self.watermark is None else rows.withWatermark(time, self.watermark)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream on the checkpoint with the trigger."""
         when = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**when).start()
+        writer = writer.option("checkpointLocation", self.checkpoint).trigger(**when)
+        if self.partitions is None:
+            return writer.start()
+        with temporary_setting(spark, _SHUFFLE_PARTITIONS, str(self.partitions)):
+            return writer.start()
 
     def refuse_foreign_output(self, spark: SparkSession, batches: str) -> None:
         """Batch ids restart with a new checkpoint, which would overwrite the stored batches."""
@@ -76,7 +94,8 @@ def run_stream(
     rows: DataFrame, sink: BatchSink, settings: StreamSettings, output_mode: str = "update"
 ) -> StreamingQuery:
     """Start sending each micro-batch to a sink."""
-    return settings.start(rows.writeStream.outputMode(output_mode).foreachBatch(sink))
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(sink)
+    return settings.start(rows.sparkSession, writer)
 
 
 def run_to_log(rows: DataFrame, target: str, settings: StreamSettings) -> StreamingQuery:
@@ -90,7 +109,7 @@ def run_to_files(
 ) -> StreamingQuery:
     """Start appending final rows to a Parquet table, exactly once."""
     writer = rows.writeStream.format("parquet").option("path", target)
-    return settings.start(writer.partitionBy(*partition_by))
+    return settings.start(rows.sparkSession, writer.partitionBy(*partition_by))
 
 
 def dropped_late(query: StreamingQuery) -> dict[int, int]:
