@@ -24,7 +24,8 @@ def prices():
 
 @pytest.fixture(scope="module")
 def returns(prices):
-    return np.log(pd.DataFrame({s: p for s, p in prices.items() if s[1].isdigit()}, dtype=float)).diff()
+    walks = {symbol: series for symbol, series in prices.items() if symbol not in ("FLAT", "SHORT")}
+    return np.log(pd.DataFrame(walks, dtype=float)).diff()
 
 
 def test_nearest_peers_are_the_true_ones(spark, prices, returns):
@@ -52,12 +53,14 @@ def test_correlations_use_shared_times_only(spark, prices, returns):
     listed = table(spark, schemas.SYMBOL_LIST, [*sectors, (20, "HALTED", "y"), (21, "LATE", "y")])
     found = comovement.sector_correlations(bars(spark, prices | more), listed, tile_size=5)
     matrix = returns.corr()
-    expected = [(a, b, pytest.approx(matrix[a][b])) for a in matrix for b in matrix if a < b]
-    assert rows(found, "symbol_a", "symbol_b", "correlation") == [("HALTED", "LATE", None), *expected]
+    expected = [("HALTED", "LATE", None)]
+    expected += [(a, b, pytest.approx(matrix[a][b])) for a in matrix for b in matrix if a < b]
+    assert rows(found, "symbol_a", "symbol_b", "correlation") == expected
 
 
 def test_clusters_follow_chains_across_tiles(spark):
-    # Each wave is linked only to those one step out of phase with it.
+    # Each wave is linked only to those one step out of phase with it. D's outlier is on a day
+    # that it shares with no other symbol.
     phases = {"E": 0, "B": 1, "D": 2, "A": 3, "C": 4, "LONE": 8}
     changes = [
         (symbol, date(2024, 1, 1) + timedelta(days=day), math.sin((day + phase) * math.pi / 6))
@@ -65,6 +68,7 @@ def test_clusters_follow_chains_across_tiles(spark):
         for day in range(12)
     ]
     changes += [("FLAT", day, None) for _, day, _ in changes[:12]]
+    changes += [("D", date(2024, 2, 1), 1e12)]
     closes = table(spark, "symbol STRING, trade_day DATE, change_pct DOUBLE", changes)
     assert rows(comovement.clusters(closes, tile_size=2)) == [
         ("A", "A", 5, 2),

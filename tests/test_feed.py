@@ -1,5 +1,7 @@
+import itertools
 import json
 import math
+from datetime import timedelta
 
 from tests.builders import at, message, ordered_rows, rows, table, tick
 from tests.comparing import definitions, run_sql
@@ -97,7 +99,8 @@ def test_dead_letters_keep_their_bytes_and_count_once(spark):
 def test_field_census_tells_text_from_values_and_keeps_the_last_repeat(spark):
     text = r'{"price": 1, "price": "1", "a": "{", "b": {"c": 1}, "n": NaN, "\"": "true", "z": null}'
     long_text = json.dumps({"note": '\\"é' * 20_000})
-    census = payloads.field_census(table(spark, schemas.MESSAGE, [*map(message, [text, long_text])]))
+    messages = table(spark, schemas.MESSAGE, [message(text), message(long_text)])
+    census = payloads.field_census(messages)
     assert dict(rows(census.where("messages = 1 AND NOT expected"), "field_name", "json_type")) == {
         '"': "string",
         "a": "string",
@@ -137,6 +140,18 @@ def test_metric_rows_store_zero_as_null_by_default(spark):
     assert rows(kept, *columns) == [(0.0, 0.0, 0, "spark_stream")]
 
 
+def test_offset_gaps_within_and_between_words(spark):
+    top = 2**63 - 1
+    offsets = [-70, -1, 0, 0, 62, *range(64, 256), *range(320, 384), 385, 2**22, top - 2, top]
+    arrival = {offset: at("10:00") + timedelta(seconds=offset % 997) for offset in offsets}
+    messages = [message(None, msg_offset=offset, broker_ts=arrival[offset]) for offset in offsets]
+    assert rows(traffic.missing_offsets(table(spark, schemas.MESSAGE, messages))) == [
+        (0, lower + 1, upper - 1, upper - lower - 1, arrival[lower], arrival[upper])
+        for lower, upper in itertools.pairwise(offsets)
+        if upper - lower > 1
+    ]
+
+
 def test_overall_rate(spark):
     events = spark.range(5)
     assert rows(traffic.overall_rate(events, at("10:00"), at("10:02"))) == [(5, 120.0, 3)]
@@ -155,8 +170,8 @@ def test_latency_percentiles_stay_within_their_rank_error(spark, sample_dir):
         GROUP BY ALL ORDER BY ALL"""
     expected = [tuple(row.values()) for row in run_sql(sample_dir, latencies).to_pylist()]
     result = rows(queries.latency_percentiles(spark, sample_dir))
-    for (*key, samples, p50, p95, p99, longest), (*day, exact) in zip(result, expected, strict=True):
-        assert (key, samples, longest) == (day, len(exact), exact[-1])
+    for (*key, samples, p50, p95, p99, top), (*day, exact) in zip(result, expected, strict=True):
+        assert (key, samples, top) == (day, len(exact), exact[-1])
         for level, value in ((0.5, p50), (0.95, p95), (0.99, p99)):
             low = max(math.floor((level - 0.001) * samples) - 1, 0)
             high = min(math.ceil((level + 0.001) * samples), samples - 1)

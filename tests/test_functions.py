@@ -113,7 +113,8 @@ def test_only_iso_dates_with_a_time_are_read(spark):
         "2024-01-02T12:00:00.5+02:00": at("10:00:00.5"),
         "2024-01-02T04:30:00-0530": at("10:00"),
     }
-    unreadable = ["2024", "2024-01-02", "10:00", "now", "", "2024-02-30T10:00:00", "2024-01-02T10:00\n"]
+    unreadable = ["2024", "2024-01-02", "10:00", "now", ""]
+    unreadable += ["2024-02-30T10:00:00", "2024-01-02T10:00\n"]
     parsed = evaluate(spark, "STRING", [*cases, *unreadable], clock.parse_iso_timestamp(F.col("x")))
     assert parsed == [*cases.values(), *[None] * len(unreadable)]
 

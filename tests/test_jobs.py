@@ -74,7 +74,7 @@ def test_the_snapshot_is_one_document_in_list_order(spark, root):
     assert json_lines(f"{root}/config") == [expected]
 
 
-def test_a_refresh_publishes_both_models_and_a_failed_one_keeps_the_mart(spark, worked_metrics, root):
+def test_a_refresh_publishes_the_models_or_keeps_the_old_mart(spark, worked_metrics, root):
     refresh.refresh_models(worked_metrics.limit(1), root)
     refresh.refresh_models(worked_metrics, root)
     assert spark.table("stg_stock_metrics").count() == 7
@@ -116,7 +116,7 @@ def test_an_interrupted_mart_update_neither_loses_nor_doubles(
     assert rows(mart, *schemas.DAILY_COLUMNS) == rows(daily_summary(stage_metrics(worked_metrics)))
 
 
-def test_merged_revisions_survive_a_crash_and_ignore_older_rows(spark, root, crash_while_publishing):
+def test_a_merge_survives_a_crash_and_ignores_older_rows(spark, root, crash_while_publishing):
     target = f"{root}/latest"
     first = [metric("A", "10:00", 1.0), metric("B", "10:00", 2.0), metric(None, None, 3.0)]
     other_day = metric("A", "01-03 10:00", 4.0)
@@ -134,6 +134,15 @@ def test_merged_revisions_survive_a_crash_and_ignore_older_rows(spark, root, cra
     assert untouched and untouched == data_files(f"{target}/event_date=2024-01-03")
 
 
+def test_a_merge_reads_only_its_own_dates_however_odd(spark, root):
+    mistyped = metric("A", "10:00", 1.0, event_time=at("10:00").replace(year=24))
+    refresh.merge_revisions(metrics_of(spark, mistyped, metric("A", "10:00")), f"{root}/latest")
+    for unrelated in data_files(f"{root}/latest/event_date=2024-01-02"):
+        unrelated.write_text("corrupted on purpose")
+    refresh.merge_revisions(metrics_of(spark, mistyped | {"id": 10**9}), f"{root}/latest")
+    assert rows(spark.read.parquet(f"{root}/latest/event_date=0024-01-02"), "id") == [(10**9,)]
+
+
 def test_export_files_keep_event_order_and_write_nulls(spark, odd_dir, root):
     with temporary_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
         exports.export_recent(load(spark, odd_dir, "stock_metrics"), root, AS_OF)

@@ -80,7 +80,8 @@ def test_volatility_forecasts_beat_repeating_the_last_day(sample_bars, sample_di
 
     other = volatility.train_and_forecast(with_another_future(sample_bars), HOLDOUT_START, root)
     first, second = (
-        [row[-1] for row in rows(result) if row[1] <= MIDWEEK.date()] for result in (forecasts, other)
+        [row[-1] for row in rows(result) if row[1] <= MIDWEEK.date()]
+        for result in (forecasts, other)
     )
     assert first == pytest.approx(second, rel=1e-9)
 

@@ -1,3 +1,6 @@
+import itertools
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from tickloom import schemas
 from tickloom.marts.daily import daily_summary
 from tickloom.marts.staging import stage_metrics
 from tickloom.plans import checking, queries
-from tickloom.quality import duplicates, gate, history, profile, suite
+from tickloom.quality import coverage, duplicates, gate, history, profile, suite
 from tickloom.quality.checks import Check, report_rows, run_checks
 from tickloom.sources.objects import read_objects
 from tickloom.sources.tables import load
@@ -122,6 +125,19 @@ def test_the_profile_tells_apart_integers_that_share_a_double(spark):
     assert rows(profiled, "column_name", "distinct_count") == [("price", 1), ("volume", 2)]
 
 
+def test_gaps_count_the_minutes_in_which_no_symbol_was_present(spark):
+    generator = random.Random(1)
+    present = {"A": sorted(generator.sample(range(1440), 30)), "B": range(100, 700)}
+    live = {*present["A"], *present["B"]}
+    records = [metric(s, f"{m // 60:02}:{m % 60:02}") for s in present for m in present[s]]
+    gaps = coverage.minute_gaps(table(spark, schemas.METRIC, records))
+    assert [row[3:] for row in rows(gaps)] == [
+        (end - start - 1, len(set(range(start, end)) - live))
+        for start, end in itertools.pairwise(present["A"])
+        if end - start > 1
+    ]
+
+
 def test_a_replay_must_repeat_every_row_of_a_batch(spark):
     def batch(stored, **changes):
         return [metric(s, "10:00", processed_at=at(stored)) | changes for s in ("A", "B", None)]
@@ -149,8 +165,9 @@ def test_coverage_estimates_are_close_to_the_exact_counts(spark, request, folder
         FROM (SELECT *, unnest(['day', 'week', 'month']) AS kind FROM stock_metrics)
         WHERE symbol IS NOT NULL AND event_time IS NOT NULL
         GROUP BY ALL ORDER BY ALL"""
+    periods = [row.values() for row in run_sql(data_dir, exact).to_pylist()]
     expected = [
         (kind, start, count, pytest.approx(symbols, rel=0.03), pytest.approx(bars, rel=0.03))
-        for kind, start, count, symbols, bars in map(dict.values, run_sql(data_dir, exact).to_pylist())
+        for kind, start, count, symbols, bars in periods
     ]
     assert rows(queries.approx_coverage_rollup(spark, data_dir)) == expected

@@ -5,10 +5,22 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import Inbox, at, json_lines, lose_last_commit, message, metric, rows, table, tick
+from tests.builders import (
+    Inbox,
+    at,
+    json_lines,
+    lose_last_commit,
+    message,
+    metric,
+    rows,
+    table,
+    tick,
+)
+from tests.comparing import assert_matches_sql, definitions
 from tickloom import schemas
 from tickloom.marts.metric_table import read_metrics
 from tickloom.session import temporary_setting
+from tickloom.sources.tables import TABLES, stream_table, table_path
 from tickloom.streaming import alerts, ingest, live_daily, monitors, producer, sessions, ticks
 from tickloom.streaming.runner import StreamSettings, await_stream
 
@@ -58,6 +70,35 @@ def consumer(messages, target, settings, **options):
     return ingest.start_ingest(messages, archive, metrics, settings)
 
 
+def read_consumed(spark, target):
+    metrics = ingest.MetricSink(f"{target}/metrics")
+    return ingest.read_ingested(spark, ingest.BarArchive(target), metrics)
+
+
+@pytest.mark.parametrize(
+    "definition, start, read",
+    [
+        ("backfill_minute_bars", ingest.start_bar_revisions, ingest.read_current_bars),
+        ("ingest_minute_metrics", consumer, read_consumed),
+        ("stream_dedup_ticks", ticks.start_distinct_ticks, ticks.read_distinct_ticks),
+        ("stream_latest_tick", ticks.start_latest_ticks, ticks.read_latest_ticks),
+        ("stream_sliding_prices", monitors.SLIDING_PRICES.start, monitors.SLIDING_PRICES.read),
+        ("stream_daily_summary", live_daily.start_live_daily, live_daily.read_live_daily),
+    ],
+    ids=lambda value: value if isinstance(value, str) else "",
+)
+def test_a_shuffled_backlog_gives_the_same_result_in_several_batches(
+    spark, odd_dir, root, target, definition, start, read
+):
+    name = "stock_metrics" if start is live_daily.start_live_daily else "tick_messages"
+    source = table_path(odd_dir, name)
+    backlog = StreamSettings.for_backlog(spark, source, f"{root}/checkpoint")
+    query = start(stream_table(spark, source, TABLES[name], files_per_batch=1), target, backlog)
+    await_stream(query)
+    assert len(query.recentProgress) == 3
+    assert_matches_sql(read(spark, target), odd_dir, definitions()[definition])
+
+
 def test_live_defaults():
     assert StreamSettings("anywhere") == StreamSettings("anywhere", "30 seconds", "10 seconds")
 
@@ -67,7 +108,8 @@ def test_every_revision_reaches_both_outputs_once(spark, run, run_twice, target)
     run_twice(consumer, [tick("A", "10:00:40", 60.0)])
     run(consumer, [message("no tick")])
 
-    stored = rows(read_metrics(spark, f"{target}/metrics"), "id", "processed_at", "price", "change_pct")
+    metrics = read_metrics(spark, f"{target}/metrics")
+    stored = rows(metrics, "id", "processed_at", "price", "change_pct")
     assert [row[2:] for row in stored] == [(15.0, None), (30.0, None)]
     assert stored[0][1] < stored[1][1]
     assert len(list(Path(target).glob("raw/*/*/*/epoch_*"))) == 2
@@ -97,7 +139,7 @@ def test_the_database_gets_the_same_rows_as_the_table(spark, run, run_twice, tar
 def test_a_restarted_producer_sends_only_new_quotes(spark, inbox, run, target, root):
     inbox.schema = schemas.QUOTE
     for price in (1.0, None, 2.0):
-        quote = {"symbol": "A", "last_price": price, "previous_close": 1.0, "observed_at": at("10:00")}
+        quote = ("A", price, 1.0, None, None, at("10:00"))
         run(producer.start_publishing, [quote], quarantine=f"{root}/rejected")
     assert spark.read.parquet(target).count() == 2
     assert spark.read.parquet(f"{root}/rejected").count() == 1

@@ -1,4 +1,4 @@
-"""Day-to-day figures. A symbol has one close per day, so its series is short enough for a window."""
+"""Day-to-day figures. A symbol has one close per day, so its series fits a plain window."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

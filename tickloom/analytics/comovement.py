@@ -42,8 +42,12 @@ def _return_vectors(returns: DataFrame, family: Column, keep: Column, value: Col
     return prepare_vectors(cells, WEEK * MICROS_PER_SECOND, keep, value)
 
 
-def _centred() -> Column:
-    return F.col("value") - F.col("mean")
+def _shifted() -> Column:
+    """Values moved towards zero, which leaves correlations as they are but keeps sums accurate.
+
+    The mean would not do: one outlier drags it away from all the other values.
+    """
+    return F.col("value") - F.col("nearest_zero")
 
 
 def _best_peers(block: Block, peers: int) -> pd.DataFrame:
@@ -109,7 +113,7 @@ def sector_correlations(
 
     sectors = listed_sectors(symbol_list).where(F.col("sector").isNotNull())
     returns = minute_returns(bars).join(sectors, "symbol")
-    vectors = _return_vectors(returns, F.col("sector"), F.col("count") >= min_shared, _centred())
+    vectors = _return_vectors(returns, F.col("sector"), F.col("count") >= min_shared, _shifted())
     schema = (
         "sector STRING, symbol_a STRING, symbol_b STRING, shared_returns BIGINT, correlation DOUBLE"
     )
@@ -146,7 +150,7 @@ def clusters(
 
     changes = closes.where(is_finite(stored_change()))
     cells = _cells(changes, F.lit(_WHOLE_MARKET), F.unix_date("trade_day"), stored_change())
-    vectors = prepare_vectors(cells, _DAYS_PER_CHUNK, F.col("count") >= min_days, _centred())
+    vectors = prepare_vectors(cells, _DAYS_PER_CHUNK, F.col("count") >= min_days, _shifted())
     schema = "symbol STRING, leader STRING, links BIGINT"
     edges = materialize(reduce_blocks(vectors, PEARSON_SUMS, link, schema, tile_size), "edges")
 
@@ -169,7 +173,7 @@ def factor_loadings(
         minute_returns(bars),
         F.lit(_WHOLE_MARKET),
         keep=(F.col("count") >= min_returns) & F.col("varies"),
-        value=_centred() / F.col("centred_length"),
+        value=(F.col("value") - F.col("mean")) / F.col("centred_length"),
     )
     eigenvalue, entries = leading_eigenvector(vectors, direct_limit)
     explained_share = F.lit(eigenvalue / max(vectors.largest_family, 1))

@@ -1,10 +1,12 @@
 """Technical indicators over each symbol's whole history of final bars."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.analytics.returns import bar_series
-from tickloom.operators.series import find_runs, slide
+from tickloom.operators.series import accumulate, find_runs, slide
 from tickloom.operators.smoothing import Decayed, decayed_sums
 
 
@@ -47,29 +49,31 @@ def crossovers(bars: DataFrame, short: int = 5, long: int = 20) -> DataFrame:
     """Where the short mean crosses the long one, and the price's growth until the next crossing.
 
     Whether two means are equal must not depend on rounding noise, so each price is split into two
-    integers: whole cents, and the rest in units of 1e-18.
+    integers: whole cents, and the rest in the finest decimal unit whose sums fit 64 bits.
     """
+    units_per_cent = 10 ** int(math.log10(2**62 / (short * long + 1)))
     price = F.col("price")
     cents = F.rint(price * 100).cast("bigint")
     fraction_of_cent = (price.cast("decimal(25,18)") * 100 - cents).cast("decimal(17,16)")
-    rest = F.when(cents / 100 == price, 0).otherwise((fraction_of_cent * 10**16).cast("bigint"))
-
-    def compare(window: WindowSpec) -> dict[str, Column]:
-        def total(part: str, length: int) -> Column:
-            return F.sum(part).over(_trailing(window, length))
-
-        def lead(part: str, number_type: str) -> Column:
-            short_sum, long_sum = (total(part, n).cast(number_type) for n in (short, long))
-            return short_sum * long - long_sum * short
+    rest = F.when(cents / 100 != price, (fraction_of_cent * units_per_cent).cast("bigint"))
 
-        in_cents = lead("cents", "bigint")
-        in_full = in_cents.cast("decimal(20,0)") * 10**16 + lead("rest", "decimal(20,0)")
-        whole = (total("rest", short) == 0) & (total("rest", long) == 0)
-        side = F.when(whole, F.signum(in_cents)).otherwise(F.signum(in_full))
-        return {"side": F.when(F.row_number().over(window) >= long, side)}
-
-    split = bars.withColumns({"cents": cents, "rest": rest})
-    sided = slide(split, bar_series(), compare, before=long - 1).where(F.col("side") != 0)
+    def leads(window: WindowSpec) -> dict[str, Column]:
+        """By how much the short mean exceeds the long one in each part, times both lengths."""
+        return {
+            f"{part}_lead": F.sum(part).over(_trailing(window, short)) * long
+            - F.sum(part).over(_trailing(window, long)) * short
+            for part in ("cents", "rest")
+        } | {"complete": F.row_number().over(window) >= long}
+
+    # Beyond this many cents the rests cannot change the sign, and clamping avoids an overflow.
+    decisive = F.lit(short * long + 1)
+    clamped = F.greatest(F.least("cents_lead", decisive), -decisive)
+    split = bars.withColumns({"cents": cents, "rest": rest.otherwise(0)})
+    sided = (
+        slide(split, bar_series(), leads, before=long - 1)
+        .withColumn("side", F.signum(clamped * units_per_cent + F.col("rest_lead")))
+        .where(F.col("complete") & (F.col("side") != 0))
+    )
     crossings = find_runs(sided, bar_series(), "side", carry=["price"])
     return crossings.where(~F.col("opens_series")).select(
         "symbol",
@@ -81,16 +85,17 @@ def crossovers(bars: DataFrame, short: int = 5, long: int = 20) -> DataFrame:
     )
 
 
-def _with_steps(bars: DataFrame, count_up_to: int = 1) -> DataFrame:
-    """Add the ``step`` from the previous price, and ``bars_before``, counted up to a limit."""
-
-    def steps(window: WindowSpec) -> dict[str, Column]:
-        return {
-            "step": F.coalesce(F.col("price") - F.lag("price").over(window), F.lit(0.0)),
-            "bars_before": F.least(F.row_number().over(window) - 1, F.lit(count_up_to)),
-        }
-
-    return slide(bars, bar_series(), steps, before=count_up_to)
+def _with_steps(bars: DataFrame) -> DataFrame:
+    """Add the ``step`` from the previous price and the number of ``bars_before``, both from 0."""
+    history = accumulate(
+        bar_series().cut(bars),
+        bar_series(),
+        sums={"bars_before": F.lit(1)},
+        maxima={"previous": F.struct("event_time", "price")},
+        inclusive=False,
+    )
+    stepped = history.withColumn("step", F.col("price") - F.col("previous.price"))
+    return stepped.fillna(0, ["step", "bars_before"]).drop("previous")
 
 
 def macd_lines(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
@@ -124,14 +129,14 @@ def strength_index(bars: DataFrame, length: int = 14) -> DataFrame:
     """Wilder's relative strength index, from the first bar that has ``length`` steps behind it."""
     decay = (length - 1) / length
     # The first steps are scaled up by what they will decay, so that they start as a plain mean.
-    weight = F.pow(F.lit(decay), F.col("bars_before") - length) / length
+    weight = F.pow(F.lit(decay), F.least(F.col("bars_before") - length, F.lit(0))) / length
     averages = {
         "gain": Decayed(F.greatest("step", F.lit(0.0)) * weight, decay),
         "loss": Decayed(F.greatest(-F.col("step"), F.lit(0.0)) * weight, decay),
     }
     rsi = F.try_divide("gain", F.col("gain") + F.col("loss")) * 100
     return (
-        decayed_sums(_with_steps(bars, length), bar_series(), averages)
-        .where(F.col("bars_before") == length)
+        decayed_sums(_with_steps(bars), bar_series(), averages)
+        .where(F.col("bars_before") >= length)
         .select("symbol", "event_time", rsi.alias("rsi"))
     )

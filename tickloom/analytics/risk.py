@@ -8,6 +8,7 @@ from tickloom.functions.clock import utc_date
 from tickloom.operators.keyed import lookup
 from tickloom.operators.quantiles import count_values, lower_tails
 from tickloom.operators.series import accumulate
+from tickloom.storage import materialize
 
 
 def daily_volatility(bars: DataFrame) -> DataFrame:
@@ -22,6 +23,7 @@ def daily_volatility(bars: DataFrame) -> DataFrame:
 
 def worst_drawdowns(bars: DataFrame) -> DataFrame:
     """Each symbol's worst fall from an earlier peak, and when it first got back there."""
+    bars = materialize(bars, "bars")
     price, time = F.col("price"), F.col("event_time")
     fall = F.struct(
         (price / F.col("peak_price")).alias("remaining"),

@@ -38,9 +38,9 @@ def field_census(messages: DataFrame) -> DataFrame:
     names = F.map_keys("object")
     names_if_repeated = F.when(F.size(F.array_distinct(names)) < F.size(names), names)
     later_names = F.slice("repeats", F.col("pos") + 2, F.size("repeats"))
-    objects = parse_documents(messages, "object", tag_strings(payload_text()), "MAP<STRING, STRING>")
     fields = (
-        objects.withColumn("repeats", names_if_repeated)
+        parse_documents(messages, "object", tag_strings(payload_text()), "MAP<STRING, STRING>")
+        .withColumn("repeats", names_if_repeated)
         .select("broker_ts", "repeats", F.posexplode("object"))
         .where(F.col("repeats").isNull() | ~F.array_contains(later_names, F.col("key")))
     )

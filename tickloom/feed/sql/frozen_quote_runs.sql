@@ -1,9 +1,9 @@
 WITH islands AS (
     SELECT
         *,
-        row_number() OVER (PARTITION BY symbol, observed_at::DATE ORDER BY observed_at, last_price)
-        - row_number() OVER (PARTITION BY symbol, observed_at::DATE, last_price ORDER BY observed_at)
-            AS island
+        observed_at::DATE AS day,
+        row_number() OVER (PARTITION BY symbol, day ORDER BY observed_at, last_price)
+        - row_number() OVER (PARTITION BY symbol, day, last_price ORDER BY observed_at) AS island
     FROM (SELECT DISTINCT symbol, observed_at, last_price FROM vendor_quotes)
     WHERE isfinite(last_price)
 )
@@ -14,5 +14,5 @@ SELECT
     last_price,
     count(*) AS quotes
 FROM islands
-GROUP BY symbol, observed_at::DATE, last_price, island
+GROUP BY symbol, day, last_price, island
 HAVING quotes >= 3 AND run_end >= run_start + INTERVAL 120 SECOND

@@ -10,6 +10,7 @@ from tickloom.feed.bars import TRIGGER_SECONDS
 from tickloom.feed.messages import MESSAGE_ID
 from tickloom.functions.clock import DAY, MINUTE, as_utc, floor_time, seconds_between, utc_date
 from tickloom.functions.numbers import round_to, rounded_quotient
+from tickloom.operators import bitsets
 from tickloom.operators.keyed import lookup
 from tickloom.operators.series import Series, accumulate, slide
 from tickloom.storage import materialize
@@ -28,17 +29,11 @@ def overall_rate(ticks: DataFrame, started_at: datetime, as_of: datetime) -> Dat
     )
 
 
-def _deliveries(messages: DataFrame) -> DataFrame:
-    return messages.select(*MESSAGE_ID, "broker_ts").distinct()
-
-
 def rate_by_minute(messages: DataFrame) -> DataFrame:
     """Distinct messages per minute of arrival, their running total and the mean rate so far."""
-    minutes = (
-        _deliveries(messages)
-        .groupBy(floor_time("broker_ts", MINUTE).alias("minute_start"))
-        .agg(F.count("*").alias("events"))
-    )
+    minute_start = floor_time("broker_ts", MINUTE).alias("minute_start")
+    offsets = bitsets.pack(messages, [minute_start, "msg_partition"], F.col("msg_offset"))
+    minutes = offsets.groupBy("minute_start").agg(F.sum(F.bit_count("bits")).alias("events"))
     start = F.unix_seconds("minute_start")
     running = accumulate(
         minutes,
@@ -56,21 +51,35 @@ def rate_by_minute(messages: DataFrame) -> DataFrame:
     )
 
 
-def missing_offsets(messages: DataFrame, block_bits: int = 20) -> DataFrame:
-    """The ranges of offsets that never arrived, with the arrival times on either side."""
-    series = Series(["msg_partition"], ["msg_offset"], F.shiftright("msg_offset", block_bits))
-    received = F.struct("msg_offset", "broker_ts")
-    neighbours = slide(
-        _deliveries(messages), series, lambda w: {"lower": F.lag(received).over(w)}, before=1
+def _offsets_around_gaps(messages: DataFrame) -> DataFrame:
+    """The ``lower`` and ``upper`` received offset on either side of each gap in a partition."""
+    received = bitsets.pack(messages, ["msg_partition"], F.col("msg_offset"))
+    runs = slide(
+        received.select("msg_partition", F.inline(bitsets.runs())),
+        Series(["msg_partition"], ["first"], F.shiftright("first", 22)),
+        lambda w: {"lower": F.lag("last").over(w), "upper": F.col("first")},
+        before=1,
     )
-    first_missing = F.col("lower.msg_offset") + 1
-    return neighbours.where(first_missing < F.col("msg_offset")).select(
-        "msg_partition",
-        first_missing.alias("first_missing"),
-        (F.col("msg_offset") - 1).alias("last_missing"),
-        (F.col("msg_offset") - first_missing).alias("missing_count"),
-        F.col("lower.broker_ts").alias("before_ts"),
-        F.col("broker_ts").alias("after_ts"),
+    return runs.where(F.col("lower") + 1 < F.col("upper")).drop("first", "last")
+
+
+def missing_offsets(messages: DataFrame) -> DataFrame:
+    """The ranges of offsets that never arrived, with the arrival times on either side."""
+    gaps = materialize(_offsets_around_gaps(messages), "offset-gaps")
+    lower, upper, offset = F.col("lower"), F.col("upper"), F.col("msg_offset")
+    neighbours = gaps.withColumn("msg_offset", F.explode(F.array(lower, upper)))
+    return (
+        messages.join(neighbours, list(MESSAGE_ID))
+        .groupBy(
+            "msg_partition",
+            (lower + 1).alias("first_missing"),
+            (upper - 1).alias("last_missing"),
+            (upper - lower - 1).alias("missing_count"),
+        )
+        .agg(
+            F.min_by("broker_ts", offset).alias("before_ts"),
+            F.max_by("broker_ts", offset).alias("after_ts"),
+        )
     )
 
 

@@ -16,7 +16,8 @@ from tickloom.sinks.files import overwrite_table
 from tickloom.sources.tables import read_table
 from tickloom.storage import materialize
 
-# The least usual size of each residual, as a fraction, so that a frozen series is not oversensitive.
+# The least usual size of each residual, as a fraction. Without it, a frozen series would find any
+# move infinitely unusual.
 _MIN_USUAL = {
     "price": 0.0005,
     "previous_close": 0.0005,

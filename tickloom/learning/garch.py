@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.analytics.returns import bar_series, minute_returns
 from tickloom.operators.keyed import lookup
 from tickloom.operators.series import accumulate
+from tickloom.schemas import field_types
 from tickloom.storage import materialize
 
 # After this many returns, even the longest memory has decayed to 1e-23 of its size.
@@ -27,7 +28,7 @@ _SCORES = "symbol STRING, segment BIGINT, alpha DOUBLE, beta DOUBLE, loss DOUBLE
 
 
 def _score_segment(key: tuple, returns: pd.DataFrame) -> pd.DataFrame:
-    """For each pair of the grid, the segment's summed loss and the variance after its last return."""
+    """Per pair of the grid, the segment's summed loss and the variance after its last return."""
     squares = returns.sort_values("position")["square"].to_numpy()
     mean_square, warm_up = returns["mean_square"].iloc[0], int(returns["warms_up"].sum())
     excess = pd.Series(np.concatenate([[0.0], squares - mean_square]))
@@ -36,9 +37,9 @@ def _score_segment(key: tuple, returns: pd.DataFrame) -> pd.DataFrame:
         memory = excess.ewm(alpha=1 - beta, adjust=False).mean().to_numpy() / (1 - beta)
         variances = mean_square + np.outer(alphas, memory[warm_up:])
         during, after = variances[:, :-1], variances[:, -1]
-        losses = (np.log(during) + squares[warm_up:] / during).sum(axis=1)
-        scores += [(*key, alpha, beta, *score) for alpha, *score in zip(alphas, losses, after)]
-    return pd.DataFrame(scores)
+        losses = np.log(during).sum(axis=1) + (1 / during) @ squares[warm_up:]
+        scores.append([alphas, np.full_like(alphas, beta), losses, after])
+    return pd.DataFrame(dict(zip(field_types(_SCORES), [*key, *np.hstack(scores)])))
 
 
 def fit_garch(bars: DataFrame, min_returns: int = 30, segment_rows: int = 16_384) -> DataFrame:

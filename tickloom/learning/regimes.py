@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.analytics.returns import plausible_returns
 from tickloom.functions.clock import DAY, MINUTE, period_number, utc_date
+from tickloom.schemas import field_types
 from tickloom.sinks.files import write_document
 from tickloom.storage import materialize
 
@@ -24,11 +25,12 @@ _MIN_DAYS = 5
 _MIN_VARIANCE = 1e-3
 _STATISTICS = 9
 _MODEL = "calm_variance DOUBLE, turbulent_variance DOUBLE, onset DOUBLE, relief DOUBLE"
+_LABELS = "minute BIGINT, return_count BIGINT, power DOUBLE, turbulent_probability DOUBLE"
 
 
 @dataclass(frozen=True)
 class RegimeModel:
-    """The states' variances relative to the usual one, and the chances per minute of leaving each."""
+    """Each state's variance relative to the usual one, and the chance per minute of leaving it."""
 
     calm_variance: float = 0.5
     turbulent_variance: float = 2.0
@@ -48,7 +50,8 @@ class RegimeModel:
     def smooth(self, day: tuple) -> tuple[np.ndarray, np.ndarray, float]:
         """A day's state probabilities per minute, expected one-minute moves and log-likelihood."""
         variances = np.array([self.calm_variance, self.turbulent_variance])
-        log_fit = -0.5 * day.evidence[:, None] * (np.log(variances) + day.power[:, None] / variances)
+        evidence, power = day.evidence[:, None], day.power[:, None]
+        log_fit = -0.5 * evidence * (np.log(variances) + power / variances)
         fit = np.exp(log_fit - log_fit.max(axis=1, keepdims=True))
 
         # Over a gap of several minutes, the chain relaxes towards its long-run shares.
@@ -168,11 +171,11 @@ def label_minutes(days: DataFrame, model: RegimeModel) -> DataFrame:
         for frame in frames:
             for day in frame.itertuples():
                 turbulent = np.clip(model.smooth(day)[0][:, 1], 0, 1)
-                yield pd.DataFrame(dict(enumerate([day.minute, day.returns, day.power, turbulent])))
+                columns = (day.minute, day.returns, day.power, turbulent)
+                yield pd.DataFrame(dict(zip(field_types(_LABELS), columns)))
 
-    schema = "minute BIGINT, return_count BIGINT, power DOUBLE, turbulent_probability DOUBLE"
     regime = F.when(F.col("turbulent_probability") > 0.5, "turbulent").otherwise("calm")
-    return days.mapInPandas(label, schema).select(
+    return days.mapInPandas(label, _LABELS).select(
         F.timestamp_seconds(F.col("minute") * MINUTE).alias("event_time"),
         "return_count",
         F.sqrt("power").alias("relative_volatility"),

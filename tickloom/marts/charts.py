@@ -35,7 +35,7 @@ def _combined_range(order: str) -> list[Column]:
 
 
 def candles(ticks: DataFrame, interval_minutes: Sequence[int] = (1, 5, 60)) -> DataFrame:
-    """True candles from ticks, with redeliveries counted once. Longer ones are built from minutes."""
+    """True candles from ticks, counting redeliveries once. Longer ones are built from minutes."""
     minutes = (
         priced_ticks(ticks)
         .select("symbol", *TICK_ORDER, "price")

@@ -11,7 +11,7 @@ from tickloom.storage import materialize
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """Label each ``node`` that has an edge to another with the smallest node of its ``component``."""
+    """Label each ``node`` that has a neighbour with the smallest node of its ``component``."""
     links = edges.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
     )

@@ -77,7 +77,7 @@ def _projections(state: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _best_mix(overlaps: np.ndarray, energies: np.ndarray) -> tuple[float, np.ndarray]:
-    """The greatest Rayleigh quotient in the span of the directions, and the weights that give it."""
+    """The greatest Rayleigh quotient in the span of the directions, with its weights."""
     lengths = np.sqrt(np.diag(overlaps))
     scale = np.divide(1, lengths, out=np.zeros(3), where=lengths > 0)
     spread, axes = np.linalg.eigh(overlaps * np.outer(scale, scale))

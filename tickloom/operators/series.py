@@ -34,11 +34,13 @@ class Series:
         return cls(keys, order, period_number(order[0], block_seconds))
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        """Add the block column.
+        """Add the block column. Rows that are cut beforehand stay in place after ``accumulate``.
 
         It is declared non-null, or joins on it would push a null filter into only some branches
         of the plan, which could then no longer share their scan.
         """
+        if BLOCK in rows.columns:
+            return rows
         return rows.withColumn(BLOCK, F.coalesce(self.block, F.lit(0)))
 
     def within_block(self) -> WindowSpec:
@@ -82,11 +84,11 @@ def accumulate(
         fold, value = folds[name]
         local, before = fold(value).over(frame), F.col("_carry")[name]
         if name in maxima:
-            return F.greatest(local, before)
-        return F.coalesce(local + before, local, before)
+            return F.greatest(local, before).alias(name)
+        return F.coalesce(local + before, local, before).alias(name)
 
-    joined = blocks.join(carried, block_key)
-    return joined.withColumns({name: running(name) for name in folds}).drop(BLOCK, "_carry")
+    kept = [name for name in rows.columns if name not in folds]
+    return blocks.join(carried, block_key).select(*kept, *map(running, folds))
 
 
 def slide(

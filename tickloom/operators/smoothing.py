@@ -52,22 +52,27 @@ def decayed_sums(rows: DataFrame, series: Series, sums: Mapping[str, Decayed]) -
     carried = _carry_between_stretches(stretches, series, sums, memory_rows)
 
     in_stretch = so_far(Window.partitionBy(*stretch_key).orderBy(step))
+    carry = F.col("_carries")[F.col("_stretch")]
     results = {
         name: term.weight(step)
         * (F.sum(F.col("_scaled")[name]).over(in_stretch) + term.decay * F.col("_carry")[name])
         for name, term in sums.items()
     }
     return (
-        stretches.join(carried, stretch_key)
+        stretches.join(carried, [*series.keys, BLOCK])
+        .withColumn("_carry", carry)
         .withColumns(results)
-        .drop(BLOCK, "_stretch", "_step", "_scaled", "_carry")
+        .drop(BLOCK, "_stretch", "_step", "_scaled", "_carries", "_carry")
     )
 
 
 def _carry_between_stretches(
     stretches: DataFrame, series: Series, sums: Mapping[str, Decayed], memory_rows: int
 ) -> DataFrame:
-    """The totals that enter each stretch. Beyond ``memory_rows`` back, weights are exactly zero."""
+    """Per block, the array of the totals that enter its stretches.
+
+    Nothing beyond ``memory_rows`` back is looked at, because its weight is exactly zero.
+    """
     stretch_key = [*series.keys, BLOCK, "_stretch"]
     last_step = F.max("_step")
     closing = [
@@ -91,4 +96,6 @@ def _carry_between_stretches(
         return F.aggregate("past", F.lit(0.0), add).alias(name)
 
     carry = F.struct(*(entering(name, term) for name, term in sums.items()))
-    return summaries.select(*stretch_key, carry.alias("_carry"))
+    in_order = F.sort_array(F.collect_list(F.struct("_stretch", "carry")))["carry"]
+    blocks = summaries.withColumn("carry", carry).groupBy(*series.keys, BLOCK)
+    return blocks.agg(in_order.alias("_carries"))

@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from tickloom.operators.keyed import lookup
 from tickloom.storage import materialize
 
-TILE_SIZE = 256
+TILE_SIZE = 512
 
 # Powers (p, q) of the sums of x^p * y^q over the steps at which both vectors have a value.
 DOT_PRODUCT = ((1, 1),)
 PEARSON_SUMS = ((0, 0), (1, 0), (0, 1), (2, 0), (0, 2), (1, 1))
 
-_STEPS_PER_PRODUCT = 8192
+_STEPS_PER_PRODUCT = 4096
 # A variance below this share of the mean square is rounding noise around a constant.
 _CONSTANT_TOLERANCE = 1e-13
 _BLOCK_KEY = ["family", "left_tile", "right_tile"]
@@ -74,13 +74,14 @@ class Vectors:
 def prepare_vectors(cells: DataFrame, chunk_steps: int, keep: Column, value: Column) -> Vectors:
     """Choose and rescale vectors given as a ``value`` per ``family``, ``member`` and ``step``.
 
-    Both expressions may use a member's ``count``, ``mean``, ``length``, ``centred_length`` and
-    whether it ``varies``.
+    Both expressions may use a member's ``count``, ``mean``, ``length`` and ``centred_length``, its
+    value ``nearest_zero``, and whether it ``varies``.
     """
     cells = materialize(cells, "cells").withColumn("chunk", F.floor(F.col("step") / chunk_steps))
     described = cells.groupBy("family", "member").agg(
         F.count("*").alias("count"),
         F.avg("value").alias("mean"),
+        F.min_by("value", F.abs("value")).alias("nearest_zero"),
         F.sqrt(F.sum(F.col("value") ** 2)).alias("length"),
         F.sqrt(F.var_pop("value") * F.count("*")).alias("centred_length"),
         (F.min("value") < F.max("value")).alias("varies"),
@@ -147,17 +148,20 @@ def reduce_blocks(
     return partial_blocks.groupBy(*_BLOCK_KEY).applyInPandas(finish, schema)
 
 
-def _dense_slabs(strips: pd.DataFrame, steps: np.ndarray) -> Iterator[np.ndarray]:
-    """The strips as members-by-steps matrices of bounded width, with NaN for a missing value."""
+def _dense_slabs(
+    strips: pd.DataFrame, steps: np.ndarray, powers: set[int]
+) -> Iterator[dict[int, np.ndarray]]:
+    """Each power of the strips as members-by-steps matrices of bounded width; 0 where missing."""
     rows = np.repeat(np.arange(len(strips)), strips["steps"].map(len))
     columns = pd.Index(steps).get_indexer(np.concatenate(strips["steps"].tolist()))
     entries = np.concatenate(strips["entries"].tolist())
     for start in range(0, len(steps), _STEPS_PER_PRODUCT):
         end = min(start + _STEPS_PER_PRODUCT, len(steps))
         inside = (columns >= start) & (columns < end)
-        slab = np.full((len(strips), end - start), np.nan)
-        slab[rows[inside], columns[inside] - start] = entries[inside]
-        yield slab
+        slabs = {power: np.zeros((len(strips), end - start)) for power in powers}
+        for power, slab in slabs.items():
+            slab[rows[inside], columns[inside] - start] = entries[inside] ** power
+        yield slabs
 
 
 def _multiply_strips(
@@ -166,13 +170,12 @@ def _multiply_strips(
     sums = np.zeros((len(powers), len(left), len(right)))
     if left.empty or right.empty:
         return sums
-
-    def raised(slab: np.ndarray, power: int) -> np.ndarray:
-        return np.where(np.isnan(slab), 0.0, slab**power)
-
-    shared = np.intersect1d(*(np.concatenate(side["steps"].tolist()) for side in (left, right)))
-    for x, y in zip(_dense_slabs(left, shared), _dense_slabs(right, shared)):
-        sums += [raised(x, p) @ raised(y, q).T for p, q in powers]
+    steps = (pd.unique(np.concatenate(side["steps"].tolist())) for side in (left, right))
+    shared = np.intersect1d(*steps, assume_unique=True)
+    needed = {power for pair in powers for power in pair}
+    for x, y in zip(_dense_slabs(left, shared, needed), _dense_slabs(right, shared, needed)):
+        for total, (p, q) in zip(sums, powers):
+            total += x[p] @ y[q].T
     return sums
 
 

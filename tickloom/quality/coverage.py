@@ -2,19 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import (
-    DAY,
-    MINUTE,
-    age_hours,
-    calendar_periods,
-    period_number,
-    utc_date,
-)
+from tickloom.functions.clock import MINUTE, age_hours, calendar_periods, period_number, utc_date
 from tickloom.marts.metric_table import BAR_KEY
 from tickloom.marts.revisions import names_a_bar
+from tickloom.operators import bitsets
+from tickloom.operators.series import earlier
 from tickloom.quality.rules import MAX_AGE_HOURS
 from tickloom.storage import materialize
 
@@ -28,31 +23,31 @@ def minute_gaps(metrics: DataFrame) -> DataFrame:
     The minutes in which any symbol is present are numbered per day. The numbers at a gap's two
     ends then tell how many of its minutes were live, without listing them.
     """
-    present = (
-        metrics.where(names_a_bar())
-        .select("symbol", period_number("event_time", MINUTE).alias("minute"))
-        .distinct()
-    )
-    minute = F.col("minute")
-    day = F.floor(minute / (DAY // MINUTE))
-    live_no = F.row_number().over(Window.partitionBy(day).orderBy(minute))
-    live_minutes = present.select(minute).distinct().withColumn("live_no", live_no)
-
-    series = Window.partitionBy("symbol", day).orderBy(minute)
-    steps = present.join(live_minutes, "minute").withColumns(
-        {
-            "missing_minutes": minute - F.lag(minute).over(series) - 1,
-            "live_between": F.col("live_no") - F.lag("live_no").over(series) - 1,
-        }
+    day, minute = utc_date("event_time").alias("day"), period_number("event_time", MINUTE)
+    present = bitsets.pack(metrics.where(names_a_bar()), ["symbol", day], minute)
+    present = materialize(present, "present-minutes")
+    earlier_words = earlier(Window.partitionBy("day").orderBy("word"))
+    live = (
+        present.groupBy("day", "word")
+        .agg(F.bit_or("bits").alias("live_bits"))
+        .withColumn("live_before", F.sum(F.bit_count("live_bits")).over(earlier_words))
     )
-    missing = F.col("missing_minutes")
-    return steps.where(missing > 0).select(
+
+    def live_no(end: str) -> Column:
+        return F.coalesce("live_before", F.lit(0)) + bitsets.count_below("live_bits", F.col(end))
+
+    series = Window.partitionBy("symbol", "day").orderBy("first")
+    gap_start = F.lag("last").over(series) + 1
+    live_between = live_no("first") - F.lag(live_no("last")).over(series) - 1
+    runs = present.join(live, ["day", "word"]).select("*", F.inline(bitsets.runs()))
+    gaps = runs.select(
         "symbol",
-        F.timestamp_seconds((minute - missing) * MINUTE).alias("gap_start"),
-        F.timestamp_seconds(minute * MINUTE).alias("gap_end"),
-        missing,
-        (missing - F.col("live_between")).alias("feed_down_minutes"),
+        F.timestamp_seconds(gap_start * MINUTE).alias("gap_start"),
+        F.timestamp_seconds(F.col("first") * MINUTE).alias("gap_end"),
+        (F.col("first") - gap_start).alias("missing_minutes"),
+        (F.col("first") - gap_start - live_between).alias("feed_down_minutes"),
     )
+    return gaps.where(F.col("missing_minutes") > 0)
 
 
 def freshness_by_symbol(
@@ -91,7 +86,7 @@ def daily_sketches(metrics: DataFrame) -> DataFrame:
 
 
 def roll_up_sketches(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct symbols and bars per day, week and month, from the daily sketches alone."""
+    """Estimated distinct symbols and bars per day, week and month, from the daily sketches."""
     return (
         sketches.select("*", F.inline(calendar_periods(F.col("day"), "day", "week", "month")))
         .groupBy("period_type", "period_start")

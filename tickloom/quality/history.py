@@ -28,7 +28,7 @@ _GATE_ERRORS = {
 
 
 def parse_reports(objects: DataFrame) -> DataFrame:
-    """Stored reports with their ``site``, ``status``, ``errors`` and ``checks``, as far as given."""
+    """Stored reports with their ``site``, ``status``, ``errors`` and ``checks``, where given."""
     parsed = parse_documents(objects, "report", F.col("body"), _ANY_REPORT)
     site = F.substring_index("object_key", "/", 1)
     return parsed.select(site.alias("site"), "object_key", "written_at", "report.*")

@@ -43,13 +43,6 @@ DAILY = (
 
 EXPORT_RECORD = f"symbol STRING, {MEASURES}, event_time STRING, source STRING"
 
-SUITE_REPORT = (
-    "run_time STRING, summary STRING, status STRING, "
-    "checks ARRAY<STRUCT<check: STRING, value: STRING, status: STRING, msg: STRING>>"
-)
-GATE_REPORT = "total_rows BIGINT, errors ARRAY<STRING>, status STRING"
-SYMBOL_SNAPSHOT = "symbols ARRAY<STRING>, updated STRING"
-
 # Files of an object store, whole or line by line.
 STORED_OBJECT = "object_key STRING, body STRING, written_at TIMESTAMP"
 STORED_LINE = "object_key STRING, line_no BIGINT, line_text STRING, written_at TIMESTAMP"
@@ -62,7 +55,6 @@ def field_types(flat_schema: str) -> dict[str, str]:
 
 MEASURE_COLUMNS = tuple(field_types(MEASURES))
 TICK_COLUMNS = tuple(field_types(TICK))
-BAR_COLUMNS = tuple(field_types(BAR))
 METRIC_COLUMNS = tuple(field_types(METRIC))
 DAILY_COLUMNS = tuple(field_types(DAILY))
 EXPORT_COLUMNS = tuple(field_types(EXPORT_RECORD))

@@ -18,14 +18,15 @@ from tickloom.sinks.files import overwrite_table, replace_partitions
 from tickloom.sources.tables import read_table, read_table_if_present
 
 
-def partitions_of(rows: DataFrame, partition: str) -> list:
-    """The distinct values of a partition column, one per folder that the rows will go to."""
-    return [row[0] for row in rows.select(partition).distinct().collect()]
+def partitions_of(rows: DataFrame, partition: str) -> set[str | None]:
+    """The values of a partition column as text, one per folder that the rows will go to."""
+    values = rows.select(partition).distinct().select(F.col(partition).cast("string"))
+    return {row[0] for row in values.collect()}
 
 
-def in_partitions(partition: str, values: Sequence) -> Column:
+def in_partitions(partition: str, values: set[str | None]) -> Column:
     """A filter of literals, with which a scan skips all other partitions. Null is a value."""
-    listed = F.col(partition).isin([value for value in values if value is not None])
+    listed = F.col(partition).cast("string").isin(values - {None})
     return listed | F.col(partition).isNull() if None in values else listed
 
 

@@ -5,8 +5,6 @@ aggregate can do. So the newest revisions are kept in a table, and the days that
 are summarised from it again.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,12 +37,12 @@ def _summarise(newest: DataFrame) -> DataFrame:
     )
 
 
-def _replace_days(summaries: DataFrame, path: str, days: list[date]) -> None:
+def _replace_days(summaries: DataFrame, path: str, days: set[str]) -> None:
     """Store the summaries of the days, and empty those that no longer have a valid bar."""
     summaries.persist()
     try:
         replace_partitions(summaries, path, "trade_day")
-        for day in set(days) - set(partitions_of(summaries, "trade_day")):
+        for day in days - partitions_of(summaries, "trade_day"):
             overwrite_table(summaries.drop("trade_day").limit(0), f"{path}/trade_day={day}")
     finally:
         summaries.unpersist()
