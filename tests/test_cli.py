@@ -1,13 +1,16 @@
 """A day of operations, run the way a scheduler would run it."""
 
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import json_lines, message, rows, tick, write_table
+from tests.builders import data_files, json_lines, message, rows, tick, write_table
 from tickloom import schemas
 from tickloom.cli import main
 from tickloom.commands import COMMANDS
+from tickloom.sources.tables import TABLES, table_path
 
 
 def run(command_line: str) -> int:
@@ -45,6 +48,69 @@ def test_from_messages_to_mart_reports_export_and_restore(spark, root, capsys):
     assert spark.read.parquet(f"{root}/bad").isEmpty()
 
 
+_STREAM = "--target {out} --checkpoint {root}/checkpoint --trigger none"
+_MESSAGE_STREAMS = (
+    "closed-bars",
+    "tick-archive",
+    "distinct-ticks",
+    "latest-ticks",
+    "price-alerts",
+    "feed-sessions",
+    "sliding-prices",
+    "message-quality",
+    "sector-breadth --second-source {symbol_list}",
+    "feed-crosscheck --second-source {vendor_quotes}",
+)
+
+
+@pytest.mark.parametrize(
+    "command_line",
+    [
+        "publish --quotes {vendor_quotes} --target {out} --quarantine {root}/bad",
+        "publish --quotes {vendor_quotes} --quarantine {root}/bad " + _STREAM,
+        "update-mart --metrics {stock_metrics} --target {out} --as-of 2026-01-21",
+        "merge-revisions --delivery {stock_metrics} --target {out}",
+        "quarantine-rows --metrics {stock_metrics} --clean {root}/clean --quarantine {out}",
+        "dead-letters --messages {tick_messages} --target {out}",
+        "backfill --source {tick_messages} --target {out}",
+        "stream --name live-daily --source {stock_metrics} " + _STREAM,
+        *(f"stream --name {job} --source {{tick_messages}} {_STREAM}" for job in _MESSAGE_STREAMS),
+    ],
+    ids=lambda line: line.split()[2 if line.startswith("stream") else 0],
+)
+def test_a_job_fills_its_target(spark, odd_dir, root, command_line):
+    tables = {name: table_path(odd_dir, name) for name in TABLES}
+    assert run(command_line.format(root=root, out=f"{root}/out", **tables)) == 0
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(f"{root}/out")) > 0
+
+
+def test_from_quotes_to_cold_storage_and_a_database(spark, odd_dir, root, database, monkeypatch):
+    metrics = f"--metrics {root}/stock_metrics"
+    monkeypatch.setenv("SERVING_PASSWORD", database.password)
+    login = f"--url {database.url} --user {database.user} --password-variable SERVING_PASSWORD"
+    for command_line in (
+        f"rebuild --quotes {table_path(odd_dir, 'vendor_quotes')} --root {root}",
+        f"repair --messages {table_path(odd_dir, 'tick_messages')} {metrics}",
+        f"cold-storage {metrics} --mart {root}/mart_symbol_daily --root {root}/cold",
+        f"load-database {metrics} {login}",
+        f"snapshot-symbols --symbols {table_path(odd_dir, 'symbol_list')} --root {root}",
+    ):
+        assert run(command_line) == 0
+    stored = rows(spark.read.parquet(f"{root}/cold/metrics"), *schemas.METRIC_COLUMNS)
+    assert {row[-1] for row in stored} == {"spark_stream", "repair"}
+    assert rows(database.read(spark, "stock_metrics")) == stored
+    assert len(json_lines(f"{root}/config")[0]["symbols"]) == 8
+
+
+def test_array_exports_are_loaded_from_their_files(spark, root):
+    for site in ("north", "south"):
+        export = Path(root, "lake", site, "processed/2024/01/02/daily_export.json")
+        export.parent.mkdir(parents=True)
+        export.write_text('[{"symbol": "A", "price": 2.5}]')
+    assert run(f"load-exports --root {root}/lake --target {root}/out --quarantine {root}/bad") == 0
+    assert rows(spark.read.parquet(f"{root}/out"), "price", "copies") == [(2.5, 2)]
+
+
 def test_ready_made_queries_run_by_name(spark, sample_dir, root):
     assert run(f"query --name quality_gate --data-dir {sample_dir} --target {root}/out") == 0
     assert spark.read.parquet(f"{root}/out").columns == ["total_rows", "errors", "status"]

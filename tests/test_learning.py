@@ -134,6 +134,15 @@ def test_segments_are_compact_and_can_take_new_symbols(spark, sample_dir, root):
     assert rows(segments.assign_segments(newcomer.drop("segment"), root)) == rows(newcomer)
 
 
+@pytest.mark.parametrize("distinct", [1, 3, 5])
+def test_each_distinct_point_gets_a_segment_while_there_are_enough(spark, root, distinct):
+    levels = [0.0] * 200 + [0.001, 0.002, 50.0, 9000.0][: distinct - 1]
+    schema = "symbol STRING, log_price DOUBLE, abs_change DOUBLE, log_volume DOUBLE"
+    symbols = table(spark, schema, [(f"S{n}", level, 0.1, 7.0) for n, level in enumerate(levels)])
+    segments.fit_segments(symbols, root)
+    assert len(set(rows(segments.assign_segments(symbols, root), "segment"))) == distinct
+
+
 def test_planted_faults_score_high_but_a_split_and_a_jumpy_symbol_do_not(spark, root):
     generator = np.random.default_rng(11)
     faults = {20: ("price", 1.03), 40: ("volume", 3), 60: ("change_pct", -9)}

@@ -170,6 +170,20 @@ def test_a_failed_write_fails_the_batch_and_the_retry_completes_it(spark, inbox,
     assert read_metrics(spark, path).count() == 1
 
 
+def test_a_batch_that_is_lost_between_two_sinks_is_recomputed_exactly(spark, run, target):
+    class ForgetfulArchive(ingest.BarArchive):
+        def __call__(self, bars, batch_id):
+            super().__call__(bars, batch_id)
+            bars.unpersist(blocking=True)
+
+    def start(messages, target, settings):
+        metrics = ingest.MetricSink(f"{target}/metrics")
+        return ingest.start_ingest(messages, ForgetfulArchive(target), metrics, settings)
+
+    run(start, *([tick("A", "10:00", price)] for price in (1.0, 3.0, 8.0)))
+    assert rows(read_metrics(spark, f"{target}/metrics"), "price") == [(1.0,), (2.0,), (4.0,)]
+
+
 def test_a_live_stream_keeps_running_between_deliveries(spark, inbox, target, root):
     live = StreamSettings(f"{root}/checkpoint", watermark=None, trigger="100 milliseconds")
     query = ingest.start_bar_revisions(inbox.stream(), target, live)

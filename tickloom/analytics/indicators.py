@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.analytics.returns import bar_series
+from tickloom.functions.numbers import clamp
 from tickloom.operators.series import accumulate, find_runs, slide
 from tickloom.operators.smoothing import Decayed, decayed_sums
 
@@ -45,35 +46,37 @@ def bollinger(
     )
 
 
-def crossovers(bars: DataFrame, short: int = 5, long: int = 20) -> DataFrame:
-    """Where the short mean crosses the long one, and the price's growth until the next crossing.
+def _with_side(bars: DataFrame, short: int, long: int) -> DataFrame:
+    """Add ``side``, the sign of the short mean less the long one; null until both exist.
 
     Whether two means are equal must not depend on rounding noise, so each price is split into two
     integers: whole cents, and the rest in the finest decimal unit whose sums fit 64 bits.
     """
-    units_per_cent = 10 ** int(math.log10(2**62 / (short * long + 1)))
+    # Beyond a lead of this many cents, the rests cannot change the sign.
+    decisive = short * long + 1
+    units_per_cent = 10 ** int(math.log10(2**62 / decisive))
+
     price = F.col("price")
     cents = F.rint(price * 100).cast("bigint")
     fraction_of_cent = (price.cast("decimal(25,18)") * 100 - cents).cast("decimal(17,16)")
     rest = F.when(cents / 100 != price, (fraction_of_cent * units_per_cent).cast("bigint"))
 
     def leads(window: WindowSpec) -> dict[str, Column]:
-        """By how much the short mean exceeds the long one in each part, times both lengths."""
-        return {
-            f"{part}_lead": F.sum(part).over(_trailing(window, short)) * long
-            - F.sum(part).over(_trailing(window, long)) * short
-            for part in ("cents", "rest")
-        } | {"complete": F.row_number().over(window) >= long}
-
-    # Beyond this many cents the rests cannot change the sign, and clamping avoids an overflow.
-    decisive = F.lit(short * long + 1)
-    clamped = F.greatest(F.least("cents_lead", decisive), -decisive)
+        def lead(part: str) -> Column:
+            short_sum, long_sum = (F.sum(part).over(_trailing(window, n)) for n in (short, long))
+            return F.when(F.row_number().over(window) >= long, short_sum * long - long_sum * short)
+
+        return {"cents_lead": lead("cents"), "rest_lead": lead("rest")}
+
     split = bars.withColumns({"cents": cents, "rest": rest.otherwise(0)})
-    sided = (
-        slide(split, bar_series(), leads, before=long - 1)
-        .withColumn("side", F.signum(clamped * units_per_cent + F.col("rest_lead")))
-        .where(F.col("complete") & (F.col("side") != 0))
-    )
+    total_lead = clamp("cents_lead", -decisive, decisive) * units_per_cent + F.col("rest_lead")
+    compared = slide(split, bar_series(), leads, before=long - 1)
+    return compared.select(*bars.columns, F.signum(total_lead).alias("side"))
+
+
+def crossovers(bars: DataFrame, short: int = 5, long: int = 20) -> DataFrame:
+    """Where the short mean crosses the long one, and the price's growth until the next crossing."""
+    sided = _with_side(bars, short, long).where(F.col("side") != 0)
     crossings = find_runs(sided, bar_series(), "side", carry=["price"])
     return crossings.where(~F.col("opens_series")).select(
         "symbol",

@@ -13,7 +13,7 @@ marked AS (
         ) AS mark
     FROM arrivals
 ),
-judged AS (
+outcomes AS (
     SELECT *, epoch(minute) + 60 <= epoch(mark) - delay_seconds AS dropped
     FROM (SELECT *, unnest([0, 30, 60, 300, 3600]) AS delay_seconds FROM marked)
 )
@@ -23,5 +23,5 @@ SELECT
     count(*) AS ticks,
     count(*) FILTER (dropped) AS dropped_ticks,
     count(DISTINCT (symbol, minute)) FILTER (dropped) AS bars_affected
-FROM judged
+FROM outcomes
 GROUP BY ALL

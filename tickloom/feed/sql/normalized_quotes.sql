@@ -1,5 +1,5 @@
 -- Accepted quotes, with prices in cents and the change in ten-thousandths of a percent.
--- uses: judged_quotes
+-- uses: screened_quotes
 SELECT
     symbol,
     observed_at,
@@ -8,5 +8,5 @@ SELECT
     round(((cents - close_cents) * 10000000 // close_cents) / 10)::HUGEINT AS change_units,
     trunc(coalesce(three_month_average_volume, 0))::BIGINT AS volume,
     trunc(coalesce(market_cap, 0))::BIGINT AS market_cap
-FROM judged_quotes
+FROM screened_quotes
 WHERE reject_reason IS NULL

@@ -1,4 +1,4 @@
--- uses: judged_quotes
+-- uses: screened_quotes
 SELECT symbol, observed_at, * EXCLUDE (symbol, observed_at)
-FROM judged_quotes
+FROM screened_quotes
 WHERE reject_reason IS NOT NULL

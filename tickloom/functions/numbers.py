@@ -40,6 +40,11 @@ def zero_to_null(value: Column) -> Column:
     return F.when(value != 0, value)
 
 
+def clamp(value: Column | str, low: Column | float, high: Column | float) -> Column:
+    """The value, limited to a range. Null becomes the lower limit."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def round_to(value: Column | str, places: int) -> Column:
     """Round the shortest decimal form, halves away from zero."""
     return F.round(value, places)

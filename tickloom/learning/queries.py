@@ -35,7 +35,7 @@ def next_move_classifier(
 def fallback_tick_classifier(
     spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START
 ) -> DataFrame:
-    """Whether each tick of the held-out time looks made up, judged without its source tag."""
+    """Whether each tick of the held-out time looks made up, going by its values alone."""
     ticks = decode_ticks(spark, data_dir)
     return fallback_ticks.train_and_score(ticks, holdout_start, scratch_folder(spark, "fallbacks"))
 

@@ -48,9 +48,11 @@ def fit_segments(symbols: DataFrame, root: str, segments: int = 5) -> None:
     )
     attainable = min(segments, write_document(scaling, f"{root}/scaling").first().distinct_points)
     points = _standardised(symbols, root)
-    # An unlucky start can leave a segment without members.
-    for seed in range(_MAX_STARTS):
-        model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
+    # A start can miss points that lie close together and leave a segment without members. Each
+    # further attempt samples the starting centres more thoroughly.
+    for attempt in range(1, _MAX_STARTS + 1):
+        k_means = KMeans(k=segments, seed=attempt, initSteps=2 * attempt, maxIter=100, tol=0.01)
+        model = k_means.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) >= attainable:
             break
     model.write().overwrite().save(f"{root}/model")

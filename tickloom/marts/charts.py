@@ -19,6 +19,7 @@ from tickloom.functions.clock import (
     utc_date,
 )
 from tickloom.functions.market import valid_price
+from tickloom.functions.numbers import clamp
 from tickloom.marts.daily import price_range
 from tickloom.marts.revisions import final_bars
 from tickloom.operators.series import Series, slide
@@ -114,5 +115,5 @@ def time_weighted_means(
         F.count("*").alias("observations"),
         (F.sum(held) / MICROS_PER_SECOND).alias("covered_seconds"),
         # Rounding must not carry the mean of a constant price outside the day's range.
-        F.least(F.greatest(mean, F.min("price")), F.max("price")).alias("twap"),
+        clamp(mean, F.min("price"), F.max("price")).alias("twap"),
     )

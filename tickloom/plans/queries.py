@@ -167,11 +167,13 @@ def repair_missing_bars(
 
 def restore_from_bar_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the metric table, one row per bar, from the JSON-lines archive."""
-    lines, root = load(spark, data_dir, "bar_archive"), scratch_folder(spark, "restore")
+    root = scratch_folder(spark, "restore")
+    lines = load(spark, data_dir, "bar_archive", spread=True)
     return rebuilds.restore_from_archive(lines, f"{root}/bars", f"{root}/unusable_lines")
 
 
 def load_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the nightly exports of all sites into one typed history without overlaps."""
-    files, root = load(spark, data_dir, "export_files"), scratch_folder(spark, "export-history")
+    root = scratch_folder(spark, "export-history")
+    files = load(spark, data_dir, "export_files", spread=True)
     return rebuilds.load_exports(files, f"{root}/history", f"{root}/unusable_files")

@@ -19,13 +19,7 @@ from tickloom.marts.metric_table import BAR_KEY, processed_since
 from tickloom.marts.revisions import REVISION_ORDER, latest_revision
 from tickloom.marts.staging import publish_staging, stage_metrics
 from tickloom.sinks.catalog import materialize_table
-from tickloom.sinks.merge import (
-    in_partitions,
-    open_for_merge,
-    partitions_of,
-    rewrite_partitions,
-    upsert_latest,
-)
+from tickloom.sinks.merge import in_partitions, open_for_merge, rewrite_partitions, upsert_latest
 from tickloom.sources.tables import read_table
 from tickloom.storage import materialize
 
@@ -49,8 +43,8 @@ def _stored_form(totals: DataFrame, read_through: Column) -> DataFrame:
     return with_daily_means(totals).withColumns(columns)
 
 
-def _greatest_micros(rows: DataFrame, column: str) -> int | None:
-    return rows.agg(F.max(F.unix_micros(column))).first()[0]
+def _greatest_micros(time: str) -> Column:
+    return F.max(F.unix_micros(time))
 
 
 def update_daily_mart(metrics: DataFrame, target: str, until: datetime | None = None) -> DataFrame:
@@ -66,16 +60,17 @@ def update_daily_mart(metrics: DataFrame, target: str, until: datetime | None =
         metrics = metrics.where(F.col("processed_at") < instant(until))
     schema = _stored_form(daily_totals(metrics), F.col("last_updated")).schema
     stored = open_for_merge(spark, target, schema, "trade_day")
-    position = _greatest_micros(stored, "read_through")
+    position = stored.agg(_greatest_micros("read_through")).first()[0]
     if position is not None:
         metrics = processed_since(metrics, from_epoch_micros(position + 1))
 
     fresh = materialize(daily_totals(stage_metrics(metrics)), "new-totals")
-    touched = partitions_of(fresh.select(utc_date("trade_date").alias("day")), "day")
-    if not touched:
+    day = utc_date("trade_date").cast("string")
+    latest_by_day = dict(fresh.groupBy(day).agg(_greatest_micros("last_updated")).collect())
+    if not latest_by_day:
         return stored
-    earlier = stored.where(in_partitions("trade_day", touched)).select(*fresh.columns)
-    read_through = F.timestamp_micros(F.lit(_greatest_micros(fresh, "last_updated")))
+    earlier = stored.where(in_partitions("trade_day", set(latest_by_day))).select(*fresh.columns)
+    read_through = instant(from_epoch_micros(max(latest_by_day.values())))
     merged = _stored_form(merge_daily_totals(fresh.union(earlier)), read_through)
     rewrite_partitions(merged, target, "trade_day")
     return read_table(spark, target, schema)

@@ -1,4 +1,4 @@
-"""A daily profile of the numeric columns, for setting and reviewing thresholds."""
+"""A daily profile of the numeric columns, for setting and tuning thresholds."""
 
 from collections.abc import Sequence
 

@@ -25,7 +25,7 @@ def symbol_freshness(
 
 def reconcile_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that either the archive or the metric table has lost."""
-    archived = parse_archive(load(spark, data_dir, "bar_archive"))
+    archived = parse_archive(load(spark, data_dir, "bar_archive", spread=True))
     return coverage.compare_sinks(archived, load(spark, data_dir, "stock_metrics"))
 
 

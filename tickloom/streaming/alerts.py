@@ -23,7 +23,7 @@ from tickloom.streaming.runner import StreamSettings, run_stream
 _ALERT = "symbol STRING, alert_no BIGINT, event_time TIMESTAMP, price DOUBLE, change_pct DOUBLE"
 _STATE = (
     "symbol STRING, armed BOOLEAN, alerts BIGINT, "
-    "judged STRUCT<event_time: TIMESTAMP, msg_partition: INT, msg_offset: BIGINT>"
+    "place STRUCT<event_time: TIMESTAMP, msg_partition: INT, msg_offset: BIGINT>"
 )
 
 
@@ -36,7 +36,7 @@ def start_price_alerts(
 ) -> StreamingQuery:
     """Append an alert whenever an armed symbol's live change reaches ``alert_at`` percent.
 
-    A batch's ticks are judged in event order. An alert cannot be taken back, so a tick from before
+    A batch's ticks are taken in event order. An alert cannot be taken back, so a tick from before
     the last one that armed or disarmed its symbol in an earlier batch is ignored.
     """
     settings.refuse_foreign_output(messages.sparkSession, batch_folders(target))
@@ -52,7 +52,7 @@ def start_price_alerts(
         # Batches alternate between two folders, so a replay finds its starting state untouched.
         return f"{settings.checkpoint}/alert_state/{batch_id % 2}"
 
-    def judge(ticks: DataFrame, batch_id: int) -> None:
+    def raise_alerts(ticks: DataFrame, batch_id: int) -> None:
         spark = ticks.sparkSession
         if batch_id == 0:
             state = empty_table(spark, _STATE)
@@ -65,7 +65,7 @@ def start_price_alerts(
         finally:
             runs.unpersist()
 
-    return run_stream(deciding, judge, settings, "append")
+    return run_stream(deciding, raise_alerts, settings, "append")
 
 
 def read_price_alerts(spark: SparkSession, target: str) -> DataFrame:
@@ -75,13 +75,13 @@ def read_price_alerts(spark: SparkSession, target: str) -> DataFrame:
 
 def _runs_since(state: DataFrame, ticks: DataFrame) -> DataFrame:
     """The runs of large and of calm ticks after the state, and whether each ``fires`` an alert."""
-    unjudged = (
+    unseen = (
         lookup(ticks.distinct(), state, ["symbol"], spread_by="msg_offset", how="left")
-        .where(F.col("judged").isNull() | (F.struct(*TICK_ORDER) > F.col("judged")))
+        .where(F.col("place").isNull() | (F.struct(*TICK_ORDER) > F.col("place")))
         .fillna({"armed": True, "alerts": 0})
     )
     series = Series.by_time(["symbol"], TICK_ORDER, HOUR)
-    runs = find_runs(unjudged, series, "large", carry=["price", "change_pct", "armed", "alerts"])
+    runs = find_runs(unseen, series, "large", carry=["price", "change_pct", "armed", "alerts"])
     armed_before = ~F.col("opens_series") | F.col("first.armed")
     return runs.select(
         "symbol", "large", "first", "last", (F.col("large") & armed_before).alias("fires")
@@ -100,7 +100,7 @@ def _next_state(state: DataFrame, runs: DataFrame) -> DataFrame:
         "symbol",
         (~F.col("large")).alias("armed"),
         F.col("fires").cast("bigint").alias("alerts"),
-        F.struct(*(F.col("last")[name].alias(name) for name in TICK_ORDER)).alias("judged"),
+        F.struct(*(F.col("last")[name].alias(name) for name in TICK_ORDER)).alias("place"),
     )
-    merged = latest_by(state.unionByName(changes), ["symbol"], ["judged"], total=F.sum("alerts"))
+    merged = latest_by(state.unionByName(changes), ["symbol"], ["place"], total=F.sum("alerts"))
     return merged.withColumn("alerts", F.col("total")).drop("total")
