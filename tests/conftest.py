@@ -19,6 +19,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.session.timeZone": "Pacific/Chatham",

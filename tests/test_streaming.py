@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import (
     Inbox,
     at,
+    data_files,
     json_lines,
     lose_last_commit,
     message,
@@ -128,6 +129,11 @@ def test_every_revision_reaches_both_outputs_once(spark, run, run_twice, target)
     }
 
 
+def test_a_small_batch_is_one_file_in_each_output(run, target):
+    run(consumer, [tick(f"S{number}", "10:00") for number in range(50)])
+    assert [len(data_files(f"{target}/{output}")) for output in ("raw", "metrics")] == [1, 1]
+
+
 def test_the_database_gets_the_same_rows_as_the_table(spark, run, run_twice, target, database):
     run(consumer, [tick("A", "10:00"), tick(None, "10:00")], database=database)
     run_twice(consumer, [tick("A", "10:00", 20.0)], database=database)
@@ -172,9 +178,9 @@ def test_a_failed_write_fails_the_batch_and_the_retry_completes_it(spark, inbox,
 
 def test_a_batch_that_is_lost_between_two_sinks_is_recomputed_exactly(spark, run, target):
     class ForgetfulArchive(ingest.BarArchive):
-        def __call__(self, bars, batch_id):
-            super().__call__(bars, batch_id)
-            bars.unpersist(blocking=True)
+        def __call__(self, batch):
+            super().__call__(batch)
+            batch.rows.unpersist(blocking=True)
 
     def start(messages, target, settings):
         metrics = ingest.MetricSink(f"{target}/metrics")

@@ -25,14 +25,21 @@ from tickloom.sinks.batch_log import read_current
 from tickloom.sinks.files import write_records
 from tickloom.sources.database import Database
 from tickloom.sources.tables import empty_table, read_table_if_present
-from tickloom.streaming.runner import StreamSettings, fan_out, run_stream, run_to_files, run_to_log
+from tickloom.streaming.runner import (
+    Batch,
+    StreamSettings,
+    fan_out,
+    run_stream,
+    run_to_files,
+    run_to_log,
+)
 
 # Each batch numbers its rows within a range of its own, so later revisions have greater ids.
 _IDS_PER_BATCH = 2**36
 
 
-def _processed_at(bars: DataFrame) -> datetime:
-    return from_epoch_micros(bars.select(F.unix_micros("processed_at")).first()[0])
+def _processed_at(batch: Batch) -> datetime:
+    return from_epoch_micros(batch.rows.select(F.unix_micros("processed_at")).first()[0])
 
 
 @dataclass(frozen=True)
@@ -42,9 +49,10 @@ class BarArchive:
     root: str
     file_format: str = "json"
 
-    def __call__(self, bars: DataFrame, batch_id: int) -> None:
-        folder = date_path(self.root, f"raw/%Y/%m/%d/epoch_{batch_id}_%H%M%S", _processed_at(bars))
-        records = in_bar_schema(bars)
+    def __call__(self, batch: Batch) -> None:
+        pattern = f"raw/%Y/%m/%d/epoch_{batch.id}_%H%M%S"
+        folder = date_path(self.root, pattern, _processed_at(batch))
+        records = batch.in_few_files(in_bar_schema(batch.rows))
         if self.file_format == "json":
             bounds = {name: iso_timestamp(name) for name in ("window_start", "window_end")}
             records = records.withColumns(bounds)
@@ -68,10 +76,10 @@ class MetricSink:
     zero_as_null: bool = True
     database: Database | None = None
 
-    def __call__(self, bars: DataFrame, batch_id: int) -> None:
-        rows = to_metric_rows(bars, zero_as_null=self.zero_as_null)
-        metrics = stamp_metrics(rows, batch_id * _IDS_PER_BATCH + 1, _processed_at(bars))
-        append_metrics(metrics, self.path, f"batch-{batch_id}")
+    def __call__(self, batch: Batch) -> None:
+        rows = to_metric_rows(batch.rows, zero_as_null=self.zero_as_null)
+        metrics = stamp_metrics(rows, batch.id * _IDS_PER_BATCH + 1, _processed_at(batch))
+        append_metrics(batch.in_few_files(metrics), self.path, f"batch-{batch.id}")
         if self.database is not None:
             load_database(metrics, self.database)
 

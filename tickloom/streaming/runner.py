@@ -1,6 +1,7 @@
 """How a stream is run: its checkpoint, trigger and watermark, and the sinks of its batches."""
 
 import logging
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ TRIGGER = "10 seconds"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INPUT_BYTES_PER_PARTITION = 8 * 2**20
+_MIN_ROWS_PER_FILE = 10_000
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -70,22 +72,35 @@ class StreamSettings:
             raise ValueError(f"{batches} was written from another checkpoint; use a new target.")
 
 
-def fan_out(*sinks: BatchSink) -> BatchSink:
+@dataclass(frozen=True)
+class Batch:
+    """A computed micro-batch with at least one row."""
+
+    rows: DataFrame
+    id: int
+    size: int
+
+    def in_few_files(self, rows: DataFrame) -> DataFrame:
+        """Rows made from the batch, merged so that a small batch is not written as many files."""
+        return rows.coalesce(math.ceil(self.size / _MIN_ROWS_PER_FILE))
+
+
+def fan_out(*sinks: Callable[[Batch], None]) -> BatchSink:
     """A sink that computes a batch once and hands it to each sink in turn, unless it is empty.
 
     An error in any sink fails the batch, which Spark then replays on the next start.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write(rows: DataFrame, batch_id: int) -> None:
+        rows.persist()
         try:
-            rows = batch.count()
-            if rows:
+            batch = Batch(rows, batch_id, rows.count())
+            if batch.size:
                 for sink in sinks:
-                    sink(batch, batch_id)
-                logger.info("Batch %d: wrote %d rows.", batch_id, rows)
+                    sink(batch)
+                logger.info("Batch %d: wrote %d rows.", batch.id, batch.size)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     return write
 
@@ -101,7 +116,16 @@ def run_stream(
 def run_to_log(rows: DataFrame, target: str, settings: StreamSettings) -> StreamingQuery:
     """Start storing the rows that each micro-batch adds or revises in a batch log."""
     settings.refuse_foreign_output(rows.sparkSession, batch_folders(target))
-    return run_stream(rows, lambda batch, batch_id: append_batch(batch, target, batch_id), settings)
+
+    def append_as_is(batch_rows: DataFrame, batch_id: int) -> None:
+        append_batch(batch_rows, target, batch_id)
+
+    def append_in_few_files(batch: Batch) -> None:
+        append_batch(batch.in_few_files(batch.rows), target, batch.id)
+
+    # A live stream has many small batches, so it pays to size each; a backlog has a few large ones.
+    sink = fan_out(append_in_few_files) if settings.trigger else append_as_is
+    return run_stream(rows, sink, settings)
 
 
 def run_to_files(

@@ -12,7 +12,14 @@ from tickloom.operators.keyed import latest_by
 from tickloom.sinks.batch_log import read_batches
 from tickloom.sinks.merge import upsert_latest
 from tickloom.sources.tables import read_table_if_present
-from tickloom.streaming.runner import StreamSettings, fan_out, run_stream, run_to_files, run_to_log
+from tickloom.streaming.runner import (
+    Batch,
+    StreamSettings,
+    fan_out,
+    run_stream,
+    run_to_files,
+    run_to_log,
+)
 
 # What a tick says, apart from how and when it was delivered.
 _CONTENT = f"symbol STRING, event_time TIMESTAMP, {schemas.MEASURES}, source STRING"
@@ -85,8 +92,8 @@ def start_latest_ticks(
     only those of its symbols.
     """
 
-    def upsert(newest: DataFrame, _batch_id: int) -> None:
-        upsert_latest(newest, target, ["symbol"], TICK_ORDER, "bucket")
+    def upsert(newest: Batch) -> None:
+        upsert_latest(newest.rows, target, ["symbol"], TICK_ORDER, "bucket")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         fan_out(upsert)(latest_by(batch, ["symbol"], TICK_ORDER), batch_id)
