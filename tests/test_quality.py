@@ -60,6 +60,12 @@ def test_a_missing_column_fails_only_the_checks_that_need_it(worked_metrics):
     }
 
 
+def test_a_column_that_the_files_lack_is_noticed(spark, worked_metrics, root):
+    worked_metrics.drop("price").write.parquet(f"{root}/stock_metrics.parquet")
+    results = dict(rows(queries.quality_suite(spark, root), "check_name", "value"))
+    assert (results["schema_columns"], results["price_range"]) == (3, None)
+
+
 def test_checks_share_one_scan(spark, sample_dir):
     checks = [suite.no_null_symbols(), suite.price_range(), suite.data_freshness(AS_OF)]
     results = run_checks(load(spark, sample_dir, "stock_metrics"), checks)

@@ -38,7 +38,7 @@ def target(root):
 
 @pytest.fixture
 def settings(root):
-    return StreamSettings(f"{root}/checkpoint", trigger=None)
+    return StreamSettings(f"{root}/checkpoint", trigger=None, partitions=2)
 
 
 @pytest.fixture
@@ -129,6 +129,16 @@ def test_every_revision_reaches_both_outputs_once(spark, run, run_twice, target)
     }
 
 
+def test_a_new_checkpoint_continues_the_table_with_higher_ids(spark, root, target):
+    for price in (2.0, 1.0):
+        source = Inbox(spark, f"{root}/inbox-{price}")
+        source.deliver(tick("A", "10:00", price))
+        fresh = StreamSettings(f"{root}/checkpoint-{price}", None, None, partitions=2)
+        await_stream(consumer(source.stream(), target, fresh))
+    stored = rows(read_metrics(spark, f"{target}/metrics"), "id", "price")
+    assert [price for _, price in stored] == [2.0, 1.0]
+
+
 def test_a_small_batch_is_one_file_in_each_output(run, target):
     run(consumer, [tick(f"S{number}", "10:00") for number in range(50)])
     assert [len(data_files(f"{target}/{output}")) for output in ("raw", "metrics")] == [1, 1]
@@ -216,13 +226,16 @@ def test_open_bars_and_the_watermark_survive_a_restart(spark, run, target, setti
     assert rows(state, "key.symbol") == [("A",)]
 
 
-def test_a_bar_is_appended_once_when_it_closes(spark, run, target):
+def test_a_bar_is_appended_once_when_it_closes(spark, inbox, run, target, root):
     run(ingest.start_closed_bars, [tick("A", "10:00:05", 10.0), tick("A", "10:01:29", 1.0)])
     assert spark.read.schema(schemas.BAR).parquet(target).isEmpty()
     run(ingest.start_closed_bars, [tick("A", "10:00:50", 20.0), tick("A", "10:01:30", 1.0)])
     run(ingest.start_closed_bars, [tick("A", "10:00:55", 90.0)])
     assert rows(spark.read.parquet(target), "window_start", "avg_price") == [(at("10:00"), 15.0)]
 
+    with pytest.raises(ValueError, match="another checkpoint"):
+        ingest.start_closed_bars(inbox.stream(), target, StreamSettings(f"{root}/new"))
+
 
 def test_the_tick_archive_neither_loses_nor_doubles(spark, run, run_twice, target):
     run(ticks.start_tick_archive, [tick("A", "10:00"), message("no tick")])

@@ -4,7 +4,7 @@ The layout is ``processed_date=YYYY-MM-DD/delivery=NAME``. Readers of recent row
 and a delivery that is written again replaces itself instead of adding rows.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,10 @@ from tickloom.sources.tables import read_table
 BAR_KEY = ("event_time", "symbol")
 LAYOUT = ("processed_date", "delivery")
 
+# At this rate, 64-bit ids last until the year 2159.
+_ID_EPOCH = datetime(2020, 1, 1, tzinfo=timezone.utc)
+_IDS_PER_MILLISECOND = 2**21
+
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     """A metric table, in this layout or as plain Parquet files."""
@@ -36,8 +40,17 @@ def processed_since(metrics: DataFrame, cutoff: datetime) -> DataFrame:
     return metrics.where(F.col("processed_at") >= instant(cutoff))
 
 
-def stamp_metrics(rows: DataFrame, first_id: int, processed_at: datetime) -> DataFrame:
-    """Give new rows, one per bar, their ``id`` and ``processed_at``."""
+def stamp_metrics(
+    rows: DataFrame, processed_at: datetime, first_id: int | None = None
+) -> DataFrame:
+    """Give new rows, one per bar, their ``id`` and ``processed_at``.
+
+    By default the ids follow from the time. No delivery is written faster than its ids accrue, so
+    they rise from one to the next without a counter that writers would have to share.
+    """
+    if first_id is None:
+        milliseconds = (as_utc(processed_at) - _ID_EPOCH) // timedelta(milliseconds=1)
+        first_id = milliseconds * _IDS_PER_MILLISECOND
     numbered = with_serial_ids(rows, BAR_KEY, first_id)
     return numbered.withColumn("processed_at", instant(processed_at))
 

@@ -38,7 +38,7 @@ def rebuild_history(quotes: DataFrame, root: str, as_of: datetime) -> DataFrame:
     overwrite_table(rejected, f"{root}/rejected_quotes")
 
     ticks = with_tick_fields(encode_ticks(normalize_quotes(accepted)), "value")
-    rows = stamp_metrics(to_metric_rows(aggregate_bars(ticks)), 1, as_of)
+    rows = stamp_metrics(to_metric_rows(aggregate_bars(ticks)), as_of, first_id=1)
     replace_metrics(rows, metrics_path, "rebuild")
     metrics = read_metrics(spark, metrics_path)
 
@@ -63,10 +63,10 @@ def repair_bars(messages: DataFrame, metrics_path: str, as_of: datetime) -> Data
     metrics = read_metrics(messages.sparkSession, metrics_path)
     last_id, last_micros = metrics.agg(F.max("id"), F.max(F.unix_micros("processed_at"))).first()
     first_id = (last_id or 0) + 1
-    newest_moment = max(as_utc(as_of), from_epoch_micros(last_micros or 0))
+    newest_moment = max(as_utc(as_of), from_epoch_micros((last_micros or 0) + 1))
 
     needed = recovery.needed_repairs(decode_messages(messages), metrics)
-    repairs = materialize(stamp_metrics(needed, first_id, newest_moment), "repairs")
+    repairs = materialize(stamp_metrics(needed, newest_moment, first_id), "repairs")
     if last_id is None or has_layout(metrics):
         append_metrics(repairs, metrics_path, f"repair-{first_id}")
     else:

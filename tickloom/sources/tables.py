@@ -43,14 +43,16 @@ def read_table_if_present(spark: SparkSession, path: str, schema: StructType | s
     return read_table(spark, path, schema)
 
 
-def read_as_stored(spark: SparkSession, path: str, schema_if_empty: str) -> DataFrame:
-    """A table with the columns that its files really have; a fixed schema would hide a lost one."""
+def read_as_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Only those columns of the schema that the files really have, so that a lost one shows."""
     try:
-        return spark.read.parquet(path)
+        stored = spark.read.parquet(path).columns
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return empty_table(spark, schema_if_empty)
+        return empty_table(spark, schema)
+    rows = read_table(spark, path, schema)
+    return rows.drop(*(name for name in rows.columns if name not in stored))
 
 
 def stream_table(

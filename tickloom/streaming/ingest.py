@@ -34,9 +34,6 @@ from tickloom.streaming.runner import (
     run_to_log,
 )
 
-# Each batch numbers its rows within a range of its own, so later revisions have greater ids.
-_IDS_PER_BATCH = 2**36
-
 
 def _processed_at(batch: Batch) -> datetime:
     return from_epoch_micros(batch.rows.select(F.unix_micros("processed_at")).first()[0])
@@ -59,13 +56,17 @@ class BarArchive:
         write_records(records, folder, self.file_format)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Every archived revision, with the ``batch_id`` that wrote it."""
+        """Every archived revision, with its ``written_at`` and ``batch_id``."""
         if not storage.exists(spark, f"{self.root}/raw"):
-            return empty_table(spark, f"{schemas.BAR}, batch_id BIGINT")
+            return empty_table(spark, f"{schemas.BAR}, written_at TIMESTAMP, batch_id BIGINT")
         reader = spark.read.options(recursiveFileLookup=True, timeZone="UTC")
         bars = reader.load(f"{self.root}/raw", self.file_format, schemas.BAR)
         folder_suffix = F.substring_index("_metadata.file_path", "/epoch_", -1)
-        return bars.withColumn("batch_id", F.substring_index(folder_suffix, "_", 1).cast("bigint"))
+        return bars.select(
+            "*",
+            F.col("_metadata.file_modification_time").alias("written_at"),
+            F.substring_index(folder_suffix, "_", 1).cast("bigint").alias("batch_id"),
+        )
 
 
 @dataclass(frozen=True)
@@ -78,8 +79,10 @@ class MetricSink:
 
     def __call__(self, batch: Batch) -> None:
         rows = to_metric_rows(batch.rows, zero_as_null=self.zero_as_null)
-        metrics = stamp_metrics(rows, batch.id * _IDS_PER_BATCH + 1, _processed_at(batch))
-        append_metrics(batch.in_few_files(metrics), self.path, f"batch-{batch.id}")
+        processed_at = _processed_at(batch)
+        metrics = stamp_metrics(rows, processed_at)
+        delivery = f"batch-{batch.id}-{processed_at:%H%M%S%f}"
+        append_metrics(batch.in_few_files(metrics), self.path, delivery)
         if self.database is not None:
             load_database(metrics, self.database)
 
@@ -87,10 +90,6 @@ class MetricSink:
         """Every stored revision."""
         return read_table_if_present(spark, self.path, schemas.METRIC)
 
-    def batch_folders(self) -> str:
-        """The pattern that matches the deliveries of a stream."""
-        return f"{self.path}/*/delivery=batch-*"
-
 
 def start_ingest(
     messages: DataFrame,
@@ -100,8 +99,11 @@ def start_ingest(
     duration: str = BAR_LENGTH,
     volume_agg: VolumeAggregate = "avg",
 ) -> StreamingQuery:
-    """Send every revision of every bar first to the archive and then to the metric table."""
-    settings.refuse_foreign_output(messages.sparkSession, table.batch_folders())
+    """Send every revision of every bar first to the archive and then to the metric table.
+
+    Both name a batch by its id and time, so a replay replaces itself, while a consumer with a new
+    checkpoint can carry on in the same outputs.
+    """
     bars = aggregate_bars(settings.with_watermark(decode_messages(messages)), duration, volume_agg)
     # Within a stream this is the batch's time from the checkpoint, so a replay gets the same one.
     stamped = bars.withColumn("processed_at", F.current_timestamp())
@@ -115,7 +117,7 @@ def read_ingested(spark: SparkSession, archive: BarArchive, table: MetricSink) -
     archived = archive.read(spark).select(
         F.col("window_start").alias("event_time"),
         "symbol",
-        F.struct("batch_id", "event_count").alias("line"),
+        F.struct("written_at", "batch_id", "event_count").alias("line"),
     )
     return (
         stored.unionByName(archived, allowMissingColumns=True)

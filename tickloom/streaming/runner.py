@@ -66,7 +66,7 @@ class StreamSettings:
             return writer.start()
 
     def refuse_foreign_output(self, spark: SparkSession, batches: str) -> None:
-        """Batch ids restart with a new checkpoint, which would overwrite the stored batches."""
+        """Batch ids restart with a new checkpoint, and would clash with the stored ones."""
         is_new = not storage.count_matches(spark, f"{self.checkpoint}/offsets/*")
         if is_new and storage.count_matches(spark, batches):
             raise ValueError(f"{batches} was written from another checkpoint; use a new target.")
@@ -132,6 +132,7 @@ def run_to_files(
     rows: DataFrame, target: str, settings: StreamSettings, *partition_by: str
 ) -> StreamingQuery:
     """Start appending final rows to a Parquet table, exactly once."""
+    settings.refuse_foreign_output(rows.sparkSession, f"{target}/_spark_metadata/*")
     writer = rows.writeStream.format("parquet").option("path", target)
     return settings.start(rows.sparkSession, writer.partitionBy(*partition_by))
 
