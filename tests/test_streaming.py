@@ -22,7 +22,16 @@ from tickloom import schemas
 from tickloom.marts.metric_table import read_metrics
 from tickloom.session import temporary_setting
 from tickloom.sources.tables import TABLES, stream_table, table_path
-from tickloom.streaming import alerts, ingest, live_daily, monitors, producer, sessions, ticks
+from tickloom.streaming import (
+    alerts,
+    breadth,
+    ingest,
+    live_daily,
+    monitors,
+    producer,
+    sessions,
+    ticks,
+)
 from tickloom.streaming.runner import StreamSettings, await_stream
 
 
@@ -306,16 +315,29 @@ def test_sliding_windows_are_revised(spark, run, run_twice, target):
 
 def test_a_symbol_counts_once_per_sector_minute_across_batches(spark, run, run_twice, target):
     listed = table(spark, schemas.SYMBOL_LIST, [(1, "A", "x"), (2, "A", "y"), (3, "B", "x")])
-    start = monitors.SECTOR_BREADTH.start
+    start = breadth.start_sector_breadth
     run(start, [tick("A", "10:00:50", change_pct=1.0), tick("Z", "10:00:55")], symbol_list=listed)
     behind_the_watermark = [tick("A", "10:00:01", change_pct=-1.0), tick("B", "10:00:02")]
     run_twice(start, behind_the_watermark, symbol_list=listed)
-    assert rows(monitors.SECTOR_BREADTH.read(spark, target)) == [
+    assert rows(breadth.read_sector_breadth(spark, target)) == [
         ("unknown", at("10:00"), 1, 0, 0, 1),
         ("x", at("10:00"), 2, 1, 1, 1),
     ]
 
 
+def test_symbol_counts_are_carried_exactly_as_long_as_their_minute_is_open(
+    spark, run, target, settings
+):
+    # Spark still accepts the third batch, because it filters with the watermark of the first.
+    times = {"A": "10:00:10", "B": "10:30:00", "C": "10:00:20", "D": "10:00:30"}
+    batches = ([tick(symbol, time)] for symbol, time in times.items())
+    run(breadth.start_sector_breadth, *batches, symbol_list=table(spark, schemas.SYMBOL_LIST, []))
+    counts = rows(breadth.read_sector_breadth(spark, target), "window_start", "symbols")
+    assert counts == [(at("10:00"), 2), (at("10:30"), 1)]
+    carried = spark.read.parquet(f"{settings.checkpoint}/carried_state/*")
+    assert set(rows(carried, "window_start")) == {(at("10:30"),)}
+
+
 def test_a_minute_waits_for_the_other_feed_across_a_restart(spark, run, target, root):
     quotes = Inbox(spark, f"{root}/quotes", schemas.QUOTE)
     quotes.deliver(*[{"symbol": "A", "last_price": 10.0, "observed_at": at("10:00:10")}] * 2)

@@ -112,7 +112,7 @@ def sector_correlations(
         )
 
     sectors = listed_sectors(symbol_list).where(F.col("sector").isNotNull())
-    returns = minute_returns(bars).join(sectors, "symbol")
+    returns = lookup(minute_returns(bars), sectors, ["symbol"], spread_by="event_time")
     vectors = _return_vectors(returns, F.col("sector"), F.col("count") >= min_shared, _shifted())
     schema = (
         "sector STRING, symbol_a STRING, symbol_b STRING, shared_returns BIGINT, correlation DOUBLE"

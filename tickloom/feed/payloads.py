@@ -25,7 +25,7 @@ def dead_letters(messages: DataFrame) -> DataFrame:
         with_tick_fields(messages)
         .select(*MESSAGE_ID, "broker_ts", "msg_key", "msg_value", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
-        .distinct()
+        .dropDuplicates(list(MESSAGE_ID))
         .withColumn("value_bytes", value_bytes)
     )
 

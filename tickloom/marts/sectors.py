@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.keyed import lookup
+
 UNKNOWN_SECTOR = "unknown"
 
 
@@ -12,9 +14,6 @@ def listed_sectors(symbol_list: DataFrame) -> DataFrame:
 
 
 def with_sector(rows: DataFrame, symbol_list: DataFrame) -> DataFrame:
-    """Add ``sector`` without dropping or doubling a row.
-
-    There is no hint: Spark broadcasts the list as long as its size allows.
-    """
-    joined = rows.join(listed_sectors(symbol_list), "symbol", "left")
+    """Add ``sector`` to rows that have an ``event_time``, without dropping or doubling any."""
+    joined = lookup(rows, listed_sectors(symbol_list), ["symbol"], "event_time", how="left")
     return joined.withColumn("sector", F.coalesce("sector", F.lit(UNKNOWN_SECTOR)))

@@ -5,7 +5,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE, age_hours, calendar_periods, period_number, utc_date
+from tickloom.functions.clock import (
+    DAY,
+    MINUTE,
+    age_hours,
+    calendar_periods,
+    period_number,
+    utc_date,
+)
 from tickloom.marts.metric_table import BAR_KEY
 from tickloom.marts.revisions import names_a_bar
 from tickloom.operators import bitsets
@@ -98,15 +105,23 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _on_the_days_of(bars: DataFrame) -> Column:
+    """A filter of literals, one per day of the bars, whose range lets a scan skip other times."""
+    day = period_number("event_time", DAY)
+    days = [row[0] for row in bars.select(day).distinct().collect()]
+    if not days:
+        return F.lit(False)
+    start, end = (F.timestamp_seconds(F.lit(number * DAY)) for number in (min(days), max(days) + 1))
+    return F.col("event_time").between(start, end) & day.isin(days)
+
+
 def compare_sinks(archived_bars: DataFrame, metrics: DataFrame) -> DataFrame:
     """Per symbol and archived day, the bars found in the archive, the metric table or both."""
     archived = archived_bars.select("symbol", F.col("window_start").alias("event_time"))
     archived = materialize(archived.where(names_a_bar()), "archived-bars")
     trade_day = utc_date("event_time").alias("trade_day")
-    stored = (
-        metrics.where(names_a_bar())
-        .select(trade_day, *BAR_KEY, F.lit(False).alias("archived"))
-        .join(archived.select(trade_day).distinct(), "trade_day", "left_semi")
+    stored = metrics.where(names_a_bar() & _on_the_days_of(archived)).select(
+        trade_day, *BAR_KEY, F.lit(False).alias("archived")
     )
     bars = (
         archived.select(trade_day, *BAR_KEY, F.lit(True).alias("archived"))

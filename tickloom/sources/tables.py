@@ -101,6 +101,4 @@ def _leaves_cores_idle(rows: DataFrame, path: str) -> bool:
 
 
 def _deal_out(rows: DataFrame) -> DataFrame:
-    """Hash on the table's time, which sends a row to the same task in any retry."""
-    time = next(name for name, data_type in rows.dtypes if data_type == "timestamp")
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, time)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

@@ -16,8 +16,8 @@ from tickloom.functions.numbers import is_finite
 from tickloom.operators.keyed import latest_by, lookup
 from tickloom.operators.series import Series, accumulate, find_runs
 from tickloom.sinks.batch_log import append_batch, batch_folders, read_batches
-from tickloom.sinks.files import overwrite_table
-from tickloom.sources.tables import empty_table, read_table
+from tickloom.storage import cached
+from tickloom.streaming.carried_state import CarriedState
 from tickloom.streaming.runner import StreamSettings, run_stream
 
 _ALERT = "symbol STRING, alert_no BIGINT, event_time TIMESTAMP, price DOUBLE, change_pct DOUBLE"
@@ -47,23 +47,13 @@ def start_price_alerts(
         .where((move >= alert_at) | (move < calm_below))
         .select("symbol", *TICK_ORDER, "price", "change_pct", (move >= alert_at).alias("large"))
     )
-
-    def state_after(batch_id: int) -> str:
-        # Batches alternate between two folders, so a replay finds its starting state untouched.
-        return f"{settings.checkpoint}/alert_state/{batch_id % 2}"
+    carried = CarriedState(settings.checkpoint, _STATE)
 
     def raise_alerts(ticks: DataFrame, batch_id: int) -> None:
-        spark = ticks.sparkSession
-        if batch_id == 0:
-            state = empty_table(spark, _STATE)
-        else:
-            state = read_table(spark, state_after(batch_id - 1), _STATE)
-        runs = _runs_since(state, ticks).persist()
-        try:
+        state = carried.before(ticks.sparkSession, batch_id)
+        with cached(_runs_since(state, ticks)) as runs:
             append_batch(_alerts(runs), target, batch_id)
-            overwrite_table(_next_state(state, runs), state_after(batch_id))
-        finally:
-            runs.unpersist()
+            carried.save(_next_state(state, runs), batch_id)
 
     return run_stream(deciding, raise_alerts, settings, "append")
 

@@ -17,6 +17,7 @@ from tickloom.schemas import field_types
 from tickloom.sinks.files import overwrite_table, replace_partitions
 from tickloom.sinks.merge import in_partitions, partitions_of, upsert_latest
 from tickloom.sources.tables import read_table, read_table_if_present
+from tickloom.storage import cached
 from tickloom.streaming.runner import StreamSettings, run_stream
 
 _SUMMARY = (
@@ -39,13 +40,10 @@ def _summarise(newest: DataFrame) -> DataFrame:
 
 def _replace_days(summaries: DataFrame, path: str, days: set[str]) -> None:
     """Store the summaries of the days, and empty those that no longer have a valid bar."""
-    summaries.persist()
-    try:
+    with cached(summaries):
         replace_partitions(summaries, path, "trade_day")
         for day in days - partitions_of(summaries, "trade_day"):
             overwrite_table(summaries.drop("trade_day").limit(0), f"{path}/trade_day={day}")
-    finally:
-        summaries.unpersist()
 
 
 def start_live_daily(metrics: DataFrame, root: str, settings: StreamSettings) -> StreamingQuery:

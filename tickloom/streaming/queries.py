@@ -17,7 +17,16 @@ from tickloom.sources.tables import (
     table_path,
 )
 from tickloom.storage import scratch_folder
-from tickloom.streaming import alerts, ingest, live_daily, monitors, producer, sessions, ticks
+from tickloom.streaming import (
+    alerts,
+    breadth,
+    ingest,
+    live_daily,
+    monitors,
+    producer,
+    sessions,
+    ticks,
+)
 from tickloom.streaming.runner import WATERMARK, StreamSettings, await_stream
 
 
@@ -123,8 +132,10 @@ def stream_sliding_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sector_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's active symbols and its up, down and flat ticks, minute by minute."""
-    symbol_list = load(spark, data_dir, "symbol_list")
-    return _run_monitor(monitors.SECTOR_BREADTH, spark, data_dir, symbol_list=symbol_list)
+    target, settings = _new_run(spark, data_dir)
+    messages, symbol_list = _messages(spark, data_dir), load(spark, data_dir, "symbol_list")
+    await_stream(breadth.start_sector_breadth(messages, target, settings, symbol_list))
+    return breadth.read_sector_breadth(spark, target)
 
 
 def stream_feed_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,15 +92,12 @@ def fan_out(*sinks: Callable[[Batch], None]) -> BatchSink:
     """
 
     def write(rows: DataFrame, batch_id: int) -> None:
-        rows.persist()
-        try:
+        with storage.cached(rows):
             batch = Batch(rows, batch_id, rows.count())
             if batch.size:
                 for sink in sinks:
                     sink(batch)
                 logger.info("Batch %d: wrote %d rows.", batch.id, batch.size)
-        finally:
-            rows.unpersist()
 
     return write
 
