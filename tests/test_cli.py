@@ -1,12 +1,13 @@
 """A day of operations, run the way a scheduler would run it."""
 
 import json
+import math
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import data_files, json_lines, message, rows, tick, write_table
+from tests.builders import data_files, json_lines, message, metric, rows, tick, write_table
 from tickloom import schemas
 from tickloom.cli import main
 from tickloom.commands import COMMANDS
@@ -102,13 +103,20 @@ def test_from_quotes_to_cold_storage_and_a_database(spark, odd_dir, root, databa
     assert len(json_lines(f"{root}/config")[0]["symbols"]) == 8
 
 
-def test_array_exports_are_loaded_from_their_files(spark, root):
-    for site in ("north", "south"):
-        export = Path(root, "lake", site, "processed/2024/01/02/daily_export.json")
-        export.parent.mkdir(parents=True)
-        export.write_text('[{"symbol": "A", "price": 2.5}]')
-    assert run(f"load-exports --root {root}/lake --target {root}/out --quarantine {root}/bad") == 0
-    assert rows(spark.read.parquet(f"{root}/out"), "price", "copies") == [(2.5, 2)]
+def test_exports_of_both_forms_are_loaded_back(spark, root):
+    lake = f"{root}/lake"
+    stored = write_table(f"{root}/rows.parquet", schemas.METRIC, [metric("A", "10:00", math.nan)])
+    assert run(f"export --metrics {stored} --root {lake} --as-of 2024-01-05") == 0
+
+    record = {"symbol": "A", "price": math.nan, "event_time": "2024-01-02T10:00:00"}
+    array = Path(lake, "north/processed/2024/01/05/daily_export.json")
+    array.parent.mkdir(parents=True)
+    array.write_text(json.dumps([record | {"source": "spark_stream"}], indent=2))
+
+    assert run(f"load-exports --root {lake} --target {root}/out --quarantine {root}/bad") == 0
+    history = spark.read.parquet(f"{root}/out")
+    [(price, copies, file)] = rows(history, "price", "copies", "first_file")
+    assert math.isnan(price) and copies == 2 and file.startswith("processed/2024/01/05/part-")
 
 
 def test_ready_made_queries_run_by_name(spark, sample_dir, root):

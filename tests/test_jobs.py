@@ -18,6 +18,7 @@ from tickloom.marts.staging import stage_metrics
 from tickloom.plans import exports, publishing, rebuilds, refresh
 from tickloom.session import temporary_setting
 from tickloom.sinks import merge
+from tickloom.sources.objects import read_lines
 from tickloom.sources.tables import load
 
 AS_OF = at("01-03 12:00")
@@ -251,6 +252,16 @@ def test_one_bad_element_makes_an_export_file_unusable(spark, root):
     assert rows(spark.read.parquet(f"{root}/bad"), "object_key") == [("3",), ("4",), ("5",)]
 
 
+def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, root):
+    texts = [f"line {number}" if number % 7 else "" for number in range(1, 300)]
+    file = Path(root, "a lake", "raw", "big.json")
+    file.parent.mkdir(parents=True)
+    file.write_text("\n".join(texts))
+    with temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
+        lines = rows(read_lines(spark, f"{root}/a lake").drop("written_at"))
+    assert lines == [("raw/big.json", number, text) for number, text in enumerate(texts, 1)]
+
+
 def test_scratch_space_lies_under_the_checkpoint_folder(spark):
     first, second = (storage.scratch_folder(spark, "test") for _ in range(2))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

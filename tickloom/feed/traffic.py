@@ -86,8 +86,8 @@ def missing_offsets(messages: DataFrame) -> DataFrame:
 def hot_keys(messages: DataFrame, min_percent: int = 5) -> DataFrame:
     """The keys that hold at least the given share of their broker partition.
 
-    Each task counts its own keys before the shuffle, so the hotter a key, the less it costs. That
-    makes exact counts about as cheap as a sketch.
+    Keys are symbols, and each task sends only one count per key, so no sketch is needed:
+    ``approx_rows`` is in fact exact.
     """
     counts = (
         messages.where(F.col("msg_key").isNotNull())

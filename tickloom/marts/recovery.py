@@ -19,6 +19,7 @@ from tickloom.operators.records import evaluate_once, parse_object_arrays, parse
 REPAIR_SOURCE = "repair"
 
 _ARCHIVE_ORDER = ("written_at", "object_key", "line_no")
+_QUOTED_MEASURE = r'("(?:price|previous_close|change_pct)":)"(NaN|-?Infinity)"'
 
 
 def needed_repairs(ticks: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -68,6 +69,16 @@ def restored_bars(archived: DataFrame) -> DataFrame:
     return to_metric_rows(last, "archived_lines")
 
 
+def lines_as_exports(lines: DataFrame) -> DataFrame:
+    """Each line of a JSON-lines export as an array export of one record.
+
+    Spark writes NaN and the infinities in quotes, which are taken off again here.
+    """
+    record = F.regexp_replace("line_text", _QUOTED_MEASURE, "$1$2")
+    body = F.concat(F.lit("["), record, F.lit("]"))
+    return lines.select("object_key", body.alias("body"), "written_at")
+
+
 def parse_exports(files: DataFrame) -> DataFrame:
     """Export files with their ``records``, which is null unless the whole file is readable."""
     return parse_object_arrays(files, F.col("body"), schemas.EXPORT_RECORD).drop("body")

@@ -65,7 +65,11 @@ def accumulate(
     maxima: Mapping[str, Column | str] | None = None,
     inclusive: bool = True,
 ) -> DataFrame:
-    """Add running sums and running maxima over the series, by default including the row itself."""
+    """Add running sums and running maxima over the series, by default including the row itself.
+
+    A series without keys spans the whole table. Its block totals, one row each, are then lined up
+    in a single partition, which Spark warns about; the rows themselves never are.
+    """
     sums, maxima = sums or {}, maxima or {}
     folds = {name: (F.sum, value) for name, value in sums.items()}
     folds |= {name: (F.max, value) for name, value in maxima.items()}
@@ -143,9 +147,15 @@ def find_runs(
             F.count("*").alias("members"),
         )
     )
+    return _join_pieces(pieces, series, value, min_members)
+
 
-    # Only a block's first and last piece can continue elsewhere. These share one lane per series;
-    # finished pieces keep a lane per block and pass through unchanged.
+def _join_pieces(pieces: DataFrame, series: Series, value: str, min_members: int) -> DataFrame:
+    """Whole runs from the pieces that each block holds.
+
+    Only a block's first and last piece can continue elsewhere. These share one lane per series,
+    while finished pieces keep a lane per block and pass through unchanged.
+    """
     on_border = (F.col("_piece") == 1) | F.col("following").isNull()
     lane = Window.partitionBy(*series.keys, "_lane").orderBy(BLOCK, "_piece")
     continues = (F.col("_piece") == 1) & F.col(value).eqNullSafe(F.lag(value).over(lane))

@@ -139,11 +139,12 @@ def reduce_blocks(
         if block.sums.size:
             yield reduce(block)
 
-    def both(key: tuple[Any, ...], chunk: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def at_once(key: tuple[Any, ...], chunk: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from finish(key, iter([multiply(key, pd.concat(chunk))]))
 
     if vectors.single_chunk:
-        return strips.groupBy(*_BLOCK_KEY).applyInPandas(both, schema)
+        # There is nothing to add up, so the blocks need not be shuffled.
+        return strips.groupBy(*_BLOCK_KEY).applyInPandas(at_once, schema)
     partial_blocks = strips.groupBy(*_BLOCK_KEY, "chunk").applyInPandas(multiply, _PARTIAL_BLOCK)
     return partial_blocks.groupBy(*_BLOCK_KEY).applyInPandas(finish, schema)
 

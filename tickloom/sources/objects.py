@@ -1,31 +1,45 @@
-"""Stored JSON files as tables, for the jobs that read archives, exports and reports back."""
+"""Stored JSON files as tables, for the jobs that read archives, exports and reports back.
 
-from pyspark.sql import DataFrame, SparkSession
+Both readers take a root, a pattern for folders below it and one for file names. A file's
+``object_key`` is its path below the root.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom import storage
 
 
-def read_objects(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
-    """One row per JSON file under ``root/pattern``, with its path below the root as the key."""
-    prefix = storage.qualified(spark, root).rstrip("/") + "/"
-    files = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter="*.json"
+def _read_text(spark: SparkSession, root: str, folders: str, names: str, whole: bool) -> DataFrame:
+    files = spark.read.text(
+        f"{root}/{folders}", wholetext=whole, pathGlobFilter=names, recursiveFileLookup=True
     )
-    return files.load(prefix + pattern).select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("object_key"),
-        F.col("content").cast("string").alias("body"),
-        F.col("modificationTime").alias("written_at"),
+    root_depth = storage.qualified(spark, root).rstrip("/").count("/") + 1
+    key = F.split("_metadata.file_path", "/", root_depth + 1)[root_depth]
+    return files.select(
+        key.alias("object_key"),
+        "value",
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
     )
 
 
-def split_lines(objects: DataFrame) -> DataFrame:
-    """One row per line of each stored file, numbered from 1."""
-    lines = F.split(F.regexp_replace("body", r"\n\z", ""), "\n")
-    numbered = objects.select("object_key", "written_at", F.posexplode(lines))
-    return numbered.select(
+def read_objects(
+    spark: SparkSession, root: str, folders: str = "", names: str = "*.json"
+) -> DataFrame:
+    """One row per file, for documents that are small enough to be parsed whole."""
+    files = _read_text(spark, root, folders, names, whole=True)
+    return files.select("object_key", F.col("value").alias("body"), "written_at")
+
+
+def read_lines(
+    spark: SparkSession, root: str, folders: str = "", names: str = "*.json"
+) -> DataFrame:
+    """One row per line of files of any size, numbered from 1 within each file."""
+    line_no = F.row_number().over(Window.partitionBy("object_key").orderBy("position"))
+    return _read_text(spark, root, folders, names, whole=False).select(
         "object_key",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.col("col").alias("line_text"),
+        line_no.cast("bigint").alias("line_no"),
+        F.col("value").alias("line_text"),
         "written_at",
     )
