@@ -71,6 +71,15 @@ def test_fallback_ticks_are_recognised_without_their_tag(spark, sample_dir, root
     assert first == pytest.approx(second, abs=1e-9)
 
 
+def test_genuine_ticks_are_not_flagged_when_a_symbol_has_several_sets_of_figures(
+    spark, sample_dir, root
+):
+    ticks = decode_messages(load(spark, sample_dir, "tick_messages"))
+    fallback_ticks.train_and_score(ticks.withColumn("symbol", F.lit("ALL")), HOLDOUT_START, root)
+    [report] = json_lines(f"{root}/evaluation")
+    assert min(report["fallback_recall"], report["live_recall"]) > 0.9
+
+
 def test_volatility_forecasts_beat_repeating_the_last_day(sample_bars, sample_dir, root):
     forecasts = volatility.train_and_forecast(sample_bars, HOLDOUT_START, f"{root}/real")
     days = definitions()["held_out_volatility"]

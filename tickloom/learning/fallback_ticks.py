@@ -2,6 +2,8 @@
 
 Within a day, a symbol's genuine ticks agree on the previous close, the average volume and the
 number of shares. Made-up ticks do not, so the features are distances from the day's usual values.
+A vendor may also revise its figures during the day, so distances count only for a tick whose exact
+figures are not repeated by others.
 """
 
 from datetime import datetime
@@ -20,6 +22,8 @@ from tickloom.storage import materialize
 
 # A value this many levels away from the usual one counts as clearly different.
 _CLEARLY_DIFFERENT = 3
+# Two ticks with the same figures may be one tick that was resent.
+_MIN_REPEATS = 3
 
 
 def _levels() -> dict[str, Column]:
@@ -31,6 +35,17 @@ def _levels() -> dict[str, Column]:
     }
 
 
+def _with_day_context(measured: DataFrame) -> DataFrame:
+    """Add the day's ``usual`` levels, and the ``count`` of a tick's figures if they repeat."""
+    day, same_figures = ["symbol", "day"], ["symbol", "day", "figures"]
+    modes = F.struct(*(F.mode(name, deterministic=True).alias(name) for name in _levels()))
+    usual = materialize(measured.groupBy(*day).agg(modes.alias("usual")), "usual-levels")
+    counts = measured.groupBy(*same_figures).count()
+    repeated = materialize(counts.where(F.col("count") >= _MIN_REPEATS), "repeated-figures")
+    with_usual = lookup(measured, usual, day, spread_by="msg_offset")
+    return lookup(with_usual, repeated, same_figures, spread_by="msg_offset", how="left")
+
+
 def describe_ticks(ticks: DataFrame) -> DataFrame:
     """Each distinct priced tick's ``features``, which use no source tag, and ``is_fallback``."""
     levels = _levels()
@@ -41,14 +56,14 @@ def describe_ticks(ticks: DataFrame) -> DataFrame:
         "symbol",
         utc_date("event_time").alias("day"),
         is_fallback.alias("is_fallback"),
+        F.xxhash64("previous_close", "volume").alias("figures"),
         *(level.alias(name) for name, level in levels.items()),
     )
     measured = materialize(measured.distinct(), "tick-levels")
-    modes = F.struct(*(F.mode(name, deterministic=True).alias(name) for name in levels))
-    usual = materialize(measured.groupBy("symbol", "day").agg(modes.alias("usual")), "usual-levels")
+    lone = F.col("count").isNull().cast("double")
     distances = (F.abs(F.col(name) - F.col("usual")[name]) for name in levels)
-    features = F.array(*(squash(distance, _CLEARLY_DIFFERENT) for distance in distances))
-    return lookup(measured, usual, ["symbol", "day"], spread_by="msg_offset").select(
+    features = F.array(lone, *(lone * squash(each, _CLEARLY_DIFFERENT) for each in distances))
+    return _with_day_context(measured).select(
         *MESSAGE_ID, "broker_ts", "is_fallback", features.alias("features")
     )
 
@@ -73,7 +88,7 @@ def train_and_score(ticks: DataFrame, holdout_start: datetime, root: str) -> Dat
     training = materialize(tagged.groupBy("features", label).count(), "training")
     totals = dict(training.groupBy(label).sum("count").collect())
     balance = F.when(label, totals.get(False, 1) / totals.get(True, 1)).otherwise(1.0)
-    fit_classifier(training, label, len(_levels()), f"{root}/model", balance * F.col("count"))
+    fit_classifier(training, label, len(_levels()) + 1, f"{root}/model", balance * F.col("count"))
 
     scored = score_ticks(described.where(held_out), root)
     correct = (F.col("predicted_fallback") == label).cast("double")
