@@ -71,11 +71,11 @@ def test_fallback_ticks_are_recognised_without_their_tag(spark, sample_dir, root
     assert first == pytest.approx(second, abs=1e-9)
 
 
-def test_genuine_ticks_are_not_flagged_when_a_symbol_has_several_sets_of_figures(
-    spark, sample_dir, root
-):
+def test_recall_holds_with_resends_and_several_sets_of_figures_per_symbol(spark, sample_dir, root):
+    resent = F.explode(F.array(*(F.col("msg_partition") + 100 * copy for copy in range(3))))
     ticks = decode_messages(load(spark, sample_dir, "tick_messages"))
-    fallback_ticks.train_and_score(ticks.withColumn("symbol", F.lit("ALL")), HOLDOUT_START, root)
+    muddled = ticks.withColumns({"symbol": F.lit("ALL"), "msg_partition": resent})
+    fallback_ticks.train_and_score(muddled, HOLDOUT_START, root)
     [report] = json_lines(f"{root}/evaluation")
     assert min(report["fallback_recall"], report["live_recall"]) > 0.9
 

@@ -3,7 +3,7 @@
 Within a day, a symbol's genuine ticks agree on the previous close, the average volume and the
 number of shares. Made-up ticks do not, so the features are distances from the day's usual values.
 A vendor may also revise its figures during the day, so distances count only for a tick whose exact
-figures are not repeated by others.
+figures occur at no other time. Mere copies prove nothing, as made-up ticks are resent too.
 """
 
 from datetime import datetime
@@ -22,8 +22,6 @@ from tickloom.storage import materialize
 
 # A value this many levels away from the usual one counts as clearly different.
 _CLEARLY_DIFFERENT = 3
-# Two ticks with the same figures may be one tick that was resent.
-_MIN_REPEATS = 3
 
 
 def _levels() -> dict[str, Column]:
@@ -36,14 +34,14 @@ def _levels() -> dict[str, Column]:
 
 
 def _with_day_context(measured: DataFrame) -> DataFrame:
-    """Add the day's ``usual`` levels, and the ``count`` of a tick's figures if they repeat."""
+    """Add the day's ``usual`` levels, and ``recurs``, which is null for figures seen only once."""
     day, same_figures = ["symbol", "day"], ["symbol", "day", "figures"]
     modes = F.struct(*(F.mode(name, deterministic=True).alias(name) for name in _levels()))
     usual = materialize(measured.groupBy(*day).agg(modes.alias("usual")), "usual-levels")
-    counts = measured.groupBy(*same_figures).count()
-    repeated = materialize(counts.where(F.col("count") >= _MIN_REPEATS), "repeated-figures")
+    recurs = (F.min("event_time") < F.max("event_time")).alias("recurs")
+    recurring = materialize(measured.groupBy(*same_figures).agg(recurs).where("recurs"), "figures")
     with_usual = lookup(measured, usual, day, spread_by="msg_offset")
-    return lookup(with_usual, repeated, same_figures, spread_by="msg_offset", how="left")
+    return lookup(with_usual, recurring, same_figures, spread_by="msg_offset", how="left")
 
 
 def describe_ticks(ticks: DataFrame) -> DataFrame:
@@ -54,13 +52,14 @@ def describe_ticks(ticks: DataFrame) -> DataFrame:
         *MESSAGE_ID,
         "broker_ts",
         "symbol",
+        "event_time",
         utc_date("event_time").alias("day"),
         is_fallback.alias("is_fallback"),
         F.xxhash64("previous_close", "volume").alias("figures"),
         *(level.alias(name) for name, level in levels.items()),
     )
     measured = materialize(measured.distinct(), "tick-levels")
-    lone = F.col("count").isNull().cast("double")
+    lone = F.col("recurs").isNull().cast("double")
     distances = (F.abs(F.col(name) - F.col("usual")[name]) for name in levels)
     features = F.array(lone, *(lone * squash(each, _CLEARLY_DIFFERENT) for each in distances))
     return _with_day_context(measured).select(
