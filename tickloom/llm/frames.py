@@ -68,20 +68,19 @@ def broadcast_if_short(rows: DataFrame, label: str) -> DataFrame:
 
 
 def salt_of(*values: Column | str) -> Column:
-    """A ``salt`` for ``join_salted``, from values that vary within a group."""
+    """A ``salt`` for ``salted``, from values that vary within a group."""
     return F.pmod(F.xxhash64(*values), F.lit(_SALTS)).cast("int").alias("salt")
 
 
 def salts_seen() -> Column:
-    """The aggregate ``salts`` for ``join_salted``: which values of ``salt`` a group's rows have."""
+    """The aggregate ``salts`` for ``salted``: which values of ``salt`` a group's rows have."""
     return F.expr("bit_or(shiftleft(1L, salt))").alias("salts")
 
 
-def join_salted(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Give each row the figures of its group, spreading a hot group over many tasks.
+def salted(groups: DataFrame) -> DataFrame:
+    """A copy of each group per ``salt`` that its rows have, to join on the key and the salt.
 
-    A group is copied only to the salts that its rows have, so small groups cost nothing extra.
+    A hot group is then spread over many tasks, while small groups cost nothing extra.
     """
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
-    copies = groups.withColumn("salt", every_salt).where(F.getbit("salts", "salt") == 1)
-    return rows.join(copies.drop("salts"), [key, "salt"], how).drop("salt")
+    return groups.withColumn("salt", every_salt).where(F.getbit("salts", "salt") == 1).drop("salts")

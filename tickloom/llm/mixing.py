@@ -166,13 +166,15 @@ class Mix:
             "shards",
         )
 
-    def documents(self) -> DataFrame:
-        """The mix itself: a row per copy with its ``mix_shard`` and ``mix_pass``, shuffled."""
+    def documents(self, labelled: bool = True) -> DataFrame:
+        """The mix itself: a row per copy, shuffled, if ``labelled`` with ``mix_shard`` and ``mix_pass``."""
         placed = self._placed(self._lined_up().where("copies > 0"))
         copies = placed.select("doc", "shard", "pass", F.xxhash64("ticket", "pass").alias("turn"))
-        shuffled = copies.repartition(self.shards, "shard").sortWithinPartitions("shard", "turn")
-        doc = F.col("doc").withField("mix_shard", F.col("shard"))
-        return shuffled.select(doc.withField("mix_pass", F.col("pass")).alias("doc")).select("doc.*")
+        shuffled = copies.repartitionById(self.shards, "shard").sortWithinPartitions("turn")
+        doc = F.col("doc")
+        if labelled:
+            doc = doc.withField("mix_shard", F.col("shard")).withField("mix_pass", F.col("pass"))
+        return shuffled.select(doc.alias("doc")).select("doc.*")
 
     def _source_sizes(self) -> dict[Source, int]:
         totals = self._stretches.groupBy("origin.name").sum("words").take(MAX_SOURCES + 1)

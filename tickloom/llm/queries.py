@@ -1,8 +1,19 @@
 """The corpus operators with production settings, on the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.llm import decontamination, mixing, sharding, token_files
+from tickloom.llm import (
+    decontamination,
+    embedding_dedup,
+    html_extraction,
+    jaccard_join,
+    language_id,
+    mixing,
+    ngram_model,
+    sharding,
+    token_files,
+)
 from tickloom.sources.tables import table_path
 from tickloom.storage import scratch_folder
 
@@ -13,22 +24,56 @@ END_ID = 0
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``pages``, ``embeddings`` or ``benchmark``.
+def limit_batches(spark: SparkSession) -> None:
+    """Give Python workers 4 MB of rows at a time, unless the session has a limit of its own.
 
-    Rows of text are wide, so unless the session has its own limit, this sets one of 4 MB on the
-    batches that Python workers get. It affects their memory and never a result.
+    Rows of text are wide. The limit affects the workers' memory and never a result.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "4m")
+
+
+def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``documents``, ``pages``, ``embeddings`` or ``benchmark``, after ``limit_batches``."""
+    limit_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of ``doc_id``, as text, leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a similarity of 0.8 on five-word shingles."""
+    return jaccard_join.jaccard_classes(load(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the third that is ``held_out``."""
+    docs = load(spark, data_dir, "documents").withColumn("held_out", _in_fold(1, 3))
+    model = language_id.train_language_model(docs.where("not held_out"))
+    identified = language_id.identify_languages(docs, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix by ``RECIPE`` takes, and for which of its shards."""
     return mixing.Mix(load(spark, data_dir, "documents"), RECIPE).ledger()
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by trigrams of all but the seventh that is ``held_out``."""
+    docs = load(spark, data_dir, "documents")
+    docs = docs.select("doc_id", "text", _in_fold(2, 7).alias("held_out"))
+    folder = scratch_folder(spark, "ngram-model")
+    model = ngram_model.train_ngram_model(docs.where("not held_out"), folder)
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return ngram_model.score_texts(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files; read back each document's place, length and checksum."""
     folder = scratch_folder(spark, "token-files")
@@ -36,12 +81,24 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, folder, with_ids=False)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and the container that it came from."""
+    pages = html_extraction.extract_main_text(load(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return pages.select("page_id", "url", "text", n_chars, "path", "by_consensus")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds a benchmark item, as it is or with other parameters."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
     return decontamination.flag_leaks(docs, load(spark, data_dir, "benchmark")).drop("text")
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's component and number of links, at a cosine of 0.9."""
+    return embedding_dedup.embedding_classes(load(spark, data_dir, "embeddings"))
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents to ``SHARDS``, and read them back with their slot and shard."""
     folder = f"{scratch_folder(spark, 'shards')}/documents"

@@ -72,13 +72,15 @@ def assign_shards(docs: DataFrame, shards: Sequence[str], slots: int = 65_537) -
     return slotted.join(F.broadcast(table), slotted["slot"] == table["slot"]).drop(table["slot"])
 
 
+def gather_shards(placed: DataFrame) -> DataFrame:
+    """Bring each shard's rows together. Adaptive execution spreads a large shard over many tasks."""
+    return placed.hint("rebalance", "shard").sortWithinPartitions("shard")
+
+
 def write_shards(
     docs: DataFrame, path: str, shards: Sequence[str], slots: int = 65_537
 ) -> DataFrame:
-    """Write the rows of ``assign_shards`` to a new Parquet folder per shard, and read them back.
-
-    Adaptive execution cuts a large shard into several files, so that no task has to hold one.
-    """
+    """Write the rows of ``assign_shards`` to a new Parquet folder per shard, and read them back."""
     placed = assign_shards(docs, shards, slots)
-    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path, compression="zstd")
+    gather_shards(placed).write.partitionBy("shard").parquet(path, compression="zstd")
     return docs.sparkSession.read.schema(placed.schema).parquet(path)
