@@ -64,12 +64,13 @@ class Matching:
 
 
 def _placeholder(token: Column, word: Column) -> Column:
-    listed = F.when(word.isin(UNITS), UNIT).otherwise(NUMBER)
+    mixed_case = (token != word) & (token != F.upper(token))
+    listed = F.when(word.isin(NUMBER_WORDS), NUMBER).when(mixed_case, NAME).otherwise(UNIT)
     return (
         F.when(word.isin(NUMBER_WORDS + UNITS), listed)
         # Of the remaining tokens, only those that start with a digit sort before a colon.
         .when(word < ":", NUMBER)
-        .when((token != word) & (token != F.upper(token)), NAME)
+        .when(mixed_case, NAME)
         .otherwise(word)
     )
 

@@ -92,17 +92,8 @@ def host_paths(pages: DataFrame, voting: Voting = Voting()) -> DataFrame:
 
 def _extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
-        extracts = []
-        for page in batch:
-            html, winners, fixed = page.as_py().values()
-            outline = Outline(html)
-            if agreed := next(filter(None, map(outline.at, winners or ())), None):
-                extracts.append((outline.text(agreed, set(fixed)), agreed[0].trail(), True))
-            elif best := outline.best():
-                alike = outline.at(best.path)
-                extracts.append((outline.text(alike if best in alike else [best]), best.trail(), False))
-            else:
-                extracts.append(("", None, False))
+        pages = (page.as_py().values() for page in batch)
+        extracts = [Outline(html).extract(won or (), set(fixed or ())) for html, won, fixed in pages]
         yield pa.array(extracts, _EXTRACT)
 
 

@@ -131,7 +131,21 @@ class Outline:
             wider = wider.parent
         return wider if wider.titled and wider.tag in _CONTAINERS else best
 
-    def at(self, path: int) -> list[Element]:
+    def extract(
+        self, winners: Sequence[int] = (), fixed: Collection[int] = ()
+    ) -> tuple[str, str | None, bool]:
+        """The main text, its path, and whether that is one of the winners or the page's own choice.
+
+        Within a winner, containers on the ``fixed`` paths are left out.
+        """
+        if agreed := next(filter(None, map(self._at, winners)), None):
+            return self._text(agreed, fixed), agreed[0].trail(), True
+        if best := self.best():
+            alike = self._at(best.path)
+            return self._text(alike if best in alike else [best]), best.trail(), False
+        return "", None, False
+
+    def _at(self, path: int) -> list[Element]:
         """The best container on a path, with its siblings there if a class marks them as alike."""
         found = [element for element in self.containers if element.path == path]
         best = max(found, key=lambda element: element.score, default=None)
@@ -139,13 +153,13 @@ class Outline:
             return [best]
         return [element for element in found if element.parent is best.parent]
 
-    def text(self, containers: Sequence[Element], without: Collection[int] = ()) -> str:
+    def _text(self, containers: Sequence[Element], without: Collection[int] = ()) -> str:
         """The blocks in the containers, a line each, but for furniture and the given inner paths."""
         left_out = set()
         for element in self._elements if without else ():
             if element.path in without or element.parent in left_out:
                 left_out.add(element)
-            if containers and element.path == containers[0].path:
+            if element.path == containers[0].path:
                 left_out.discard(element)
         return "\n".join(
             text
@@ -173,7 +187,8 @@ class Outline:
             _, closing, tag, attributes = markup.groups()
             if tag is None or (tag := tag.lower()) in _IGNORED:
                 continue
-            if tag in _BLOCKS or tag in ("br", "hr"):
+            is_stray = closing and not self._open_tags[tag, None]
+            if tag in ("p", "br", "hr") or tag in _BLOCKS and not is_stray:
                 self._end_block()
             if closing:
                 self._close(tag)
@@ -187,7 +202,7 @@ class Outline:
     def _add_text(self, text: str) -> None:
         _, _, muted, linked = self._open[-1]
         if not muted:
-            text = unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+            text = unescape(_OVERLONG_REFERENCE.sub("&#0;", text)) if "&" in text else text
             self._pending.append(text)
             self._pending_link_chars += len(text.strip()) * linked
 

@@ -70,8 +70,8 @@ def source_targets(sizes: Mapping[Source, int], recipe: Recipe) -> dict[Source,
     given = recipe.weights(list(sizes)) if callable(recipe.weights) else recipe.weights
     if min(recipe.scale, recipe.max_repeats, *given.values()) < 0:
         raise ValueError("weights, scale and max_repeats must not be negative")
-    weights = {source: Fraction(given[source]) for source in sizes if given.get(source)}
-    words, weight = Fraction(recipe.scale) * sum(sizes.values()), sum(weights.values())
+    weights = {source: Fraction(str(given[source])) for source in sizes if given.get(source)}
+    words, weight = Fraction(str(recipe.scale)) * sum(sizes.values()), sum(weights.values())
     targets = dict.fromkeys(sizes, 0.0)
     for source in sorted(weights, key=lambda source: sizes[source] / weights[source]):
         share = min(words * weights[source] / weight, recipe.max_repeats * sizes[source])
