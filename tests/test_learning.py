@@ -126,6 +126,17 @@ def test_garch_fits_agree_with_the_recursion_across_segments(spark):
         assert loss <= min(garch_by_hand(returns, *pair)[0] for pair in coarse_grid) + 1e-9
 
 
+def test_garch_forecasts_use_the_whole_history_wherever_it_ends(spark):
+    scale = np.where(np.arange(31_751) % 1500 < 700, 1e-3, 3e-3)
+    walk = 50 * np.exp((np.random.default_rng(14).normal(size=len(scale)) * scale).cumsum())
+    prices = {str(count): list(walk[: count + 1]) for count in (15_360, 15_365, 16_384, 31_750)}
+    fits = rows(garch.fit_garch(bars(spark, prices)))
+    assert len(fits) == len(prices)
+    for symbol, _, alpha, beta, *figures in fits:
+        expected = garch_by_hand(np.diff(np.log(prices[symbol])), alpha, beta)
+        assert figures == pytest.approx(expected, rel=1e-9)
+
+
 def test_segments_are_compact_and_can_take_new_symbols(spark, sample_dir, root):
     used = final_bars(load(spark, sample_dir, "stock_metrics"), "change_pct", "volume")
     segmented = segments.segment_symbols(used, root)
@@ -139,6 +150,8 @@ def test_segments_are_compact_and_can_take_new_symbols(spark, sample_dir, root):
     assert (distances.argmin(axis=1) == labels).all()
     assert distances.min(axis=1).sum() < 0.5 * (points**2).sum()
 
+    assert json_lines(f"{root}/evaluation") == [{"converged": True, "starts": 1, "segments": 5}]
+
     newcomer = segmented.where(F.col("symbol") == found[0][0]).withColumn("symbol", F.lit("NEW"))
     assert rows(segments.assign_segments(newcomer.drop("segment"), root)) == rows(newcomer)
 
@@ -185,6 +198,23 @@ def test_planted_regimes_are_recovered(spark, root):
     assert model.turbulent_variance > 5 * model.calm_variance and model.onset < model.relief
 
 
+def test_minutes_of_only_standstills_or_bad_prints_take_their_neighbours_state(spark, root, caplog):
+    walk = list(50 * np.exp(np.random.default_rng(15).normal(size=200).cumsum() / 1000))
+    prices = {
+        "A": walk[:50] + [None] * 3 + walk[53:150] + [None] * 3 + walk[153:],
+        "FLAT": [None] * 50 + [1.0, 1.0],
+        "BAD": [None] * 150 + [1.0, 100.0],
+    }
+    labelled = rows(regimes.find_regimes(bars(spark, prices), root))
+    assert len(labelled) == 199 - 8 + 2
+    unobserved = [number for number, row in enumerate(labelled) if row[2] is None]
+    assert unobserved == [49, 146] and all(0 < labelled[number][3] < 1 for number in unobserved)
+
+    assert regimes.RegimeModel.load(spark, root).converged
+    assert not regimes.fit_regimes(regimes.market_days(bars(spark, prices)), max_passes=1).converged
+    assert "still improving" in caplog.text
+
+
 def test_a_busy_time_of_day_is_not_a_regime(spark, root):
     minute = np.arange(8 * 1440)
     busy_hour, wild_day = minute % 1440 < 60, minute // 1440 == 5

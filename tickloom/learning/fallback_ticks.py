@@ -80,7 +80,7 @@ def train_and_score(ticks: DataFrame, holdout_start: datetime, root: str) -> Dat
     Fallbacks are rare, so they are weighted up to count as much as the genuine ticks. The saved
     evaluation gives the recall of each label.
     """
-    described, label = describe_ticks(ticks), F.col("is_fallback")
+    described, label = materialize(describe_ticks(ticks), "tick-features"), F.col("is_fallback")
     held_out = F.col("broker_ts") >= instant(holdout_start)
     # The features take few distinct values, so the optimiser passes over counts, not over ticks.
     tagged = described.where(~held_out & label.isNotNull())

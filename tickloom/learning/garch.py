@@ -54,7 +54,9 @@ def fit_garch(bars: DataFrame, min_returns: int = 30, segment_rows: int = 16_384
         .where((F.col("return_count") >= min_returns) & (F.col("mean_square") > 0))
     )
     numbered = accumulate(returns, bar_series(), sums={"position": F.lit(1)})
-    own, warmed = (F.floor((F.col("position") + ahead) / segment_rows) for ahead in (0, _WARM_UP))
+    # The last returns warm up nothing: a segment without returns of its own must not come to exist.
+    reach = F.least(F.col("position") + _WARM_UP, "return_count")
+    own, warmed = (F.floor(position / segment_rows) for position in (F.col("position"), reach))
     segments = (
         lookup(numbered, symbols, ["symbol"], spread_by="event_time")
         .withColumn("segment", F.explode(F.sequence(own, warmed)))

@@ -5,26 +5,32 @@ symbol's typical move. Days are independent sequences, so the forward-backward p
 run in parallel, and only nine sums per pass are brought together.
 """
 
+import logging
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.analytics.returns import plausible_returns
+from tickloom.analytics.returns import MAX_PLAUSIBLE_RETURN, minute_returns
 from tickloom.functions.clock import DAY, MINUTE, period_number, utc_date
 from tickloom.schemas import field_types
 from tickloom.sinks.files import write_document
 from tickloom.storage import materialize
 
+logger = logging.getLogger(__name__)
+
 # One return counts as at most this many typical moves, so that no single symbol sets the state.
 _MAX_MOVES = 6.0
 _MIN_DAYS = 5
 _MIN_VARIANCE = 1e-3
 _STATISTICS = 9
-_MODEL = "calm_variance DOUBLE, turbulent_variance DOUBLE, onset DOUBLE, relief DOUBLE"
+_MODEL = (
+    "calm_variance DOUBLE, turbulent_variance DOUBLE, onset DOUBLE, relief DOUBLE, "
+    "converged BOOLEAN"
+)
 _LABELS = "minute BIGINT, return_count BIGINT, power DOUBLE, turbulent_probability DOUBLE"
 
 
@@ -36,6 +42,7 @@ class RegimeModel:
     turbulent_variance: float = 2.0
     onset: float = 0.05
     relief: float = 0.2
+    converged: bool = False
 
     def save(self, spark: SparkSession, root: str) -> None:
         """Save the parameters as a JSON document under the root."""
@@ -98,28 +105,30 @@ def market_days(bars: DataFrame) -> DataFrame:
     Squared returns are capped relative to their geometric mean, which outliers barely move, and
     scaled to a mean of 1 per symbol and time of day. Otherwise the states would merely tell the
     session from the night. Symbols move together, so a minute's ``evidence`` grows only with the
-    root of their number.
+    root of their number. Bad prints and symbols that never move are no evidence; a minute of only
+    such returns stays in the chain and takes its state from its neighbours.
     """
-    squares = plausible_returns(bars).select(
+    plausible = F.abs("log_return") <= MAX_PLAUSIBLE_RETURN
+    squares = minute_returns(bars).select(
         "symbol",
         "event_time",
         F.pmod(period_number("event_time", 30 * MINUTE), F.lit(48)).alias("half_hour"),
-        (F.col("log_return") ** 2).alias("power"),
+        F.when(plausible, F.col("log_return") ** 2).alias("power"),
     )
+    cap = F.exp("usual") * _MAX_MOVES**2
     capped = (
         _with_usual(materialize(squares, "squares"), F.log("power"))
-        .where(F.col("usual").isNotNull())
-        .withColumn("power", F.least("power", F.exp("usual") * _MAX_MOVES**2))
+        .withColumn("power", F.when(F.col("power") > cap, cap).otherwise(F.col("power")))
         .drop("usual")
     )
+    relative = F.try_divide("power", "usual")
     minutes = (
         _with_usual(capped, F.col("power"))
-        .where(F.col("usual") > 0)
         .groupBy(period_number("event_time", MINUTE).alias("minute"))
         .agg(
             F.count("*").alias("returns"),
-            F.sqrt(F.count("*")).alias("evidence"),
-            F.avg(F.col("power") / F.col("usual")).alias("power"),
+            F.sqrt(F.count(relative)).alias("evidence"),
+            F.coalesce(F.avg(relative), F.lit(0.0)).alias("power"),
         )
     )
     in_order = F.sort_array(F.collect_list(F.struct(*minutes.columns)))
@@ -159,8 +168,9 @@ def fit_regimes(days: DataFrame, tolerance: float = 1e-4, max_passes: int = 50)
     for _ in range(max_passes):
         model, likelihood = _improve(days, model)
         if likelihood - best < tolerance:
-            break
+            return replace(model, converged=True)
         best = likelihood
+    logger.warning("The regime model was still improving after %d passes.", max_passes)
     return model
 
 
@@ -171,7 +181,8 @@ def label_minutes(days: DataFrame, model: RegimeModel) -> DataFrame:
         for frame in frames:
             for day in frame.itertuples():
                 turbulent = np.clip(model.smooth(day)[0][:, 1], 0, 1)
-                columns = (day.minute, day.returns, day.power, turbulent)
+                power = np.where(day.evidence > 0, day.power, np.nan)
+                columns = (day.minute, day.returns, power, turbulent)
                 yield pd.DataFrame(dict(zip(field_types(_LABELS), columns)))
 
     regime = F.when(F.col("turbulent_probability") > 0.5, "turbulent").otherwise("calm")
@@ -184,9 +195,13 @@ def label_minutes(days: DataFrame, model: RegimeModel) -> DataFrame:
     )
 
 
+def label_by_saved_model(days: DataFrame, root: str) -> DataFrame:
+    """``label_minutes`` under the model saved at the root."""
+    return label_minutes(days, RegimeModel.load(days.sparkSession, root))
+
+
 def find_regimes(bars: DataFrame, root: str) -> DataFrame:
     """Fit the model, save it under the root, and label every minute that has a return."""
-    spark = bars.sparkSession
     days = materialize(market_days(bars), "market-days")
-    fit_regimes(days).save(spark, root)
-    return label_minutes(days, RegimeModel.load(spark, root))
+    fit_regimes(days).save(bars.sparkSession, root)
+    return label_by_saved_model(days, root)

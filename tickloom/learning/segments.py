@@ -1,19 +1,25 @@
 """Segment symbols by their typical price, daily move and volume, with k-means."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite
+from tickloom.learning.reports import save_evaluation
 from tickloom.operators.quantiles import count_values, exact_medians
 from tickloom.sinks.files import write_document
 from tickloom.storage import materialize
 
+logger = logging.getLogger(__name__)
+
 TRAITS = ("log_price", "abs_change", "log_volume")
 
 _SCALING = "means ARRAY<DOUBLE>, deviations ARRAY<DOUBLE>, distinct_points BIGINT"
 _MAX_STARTS = 10
+_MAX_PASSES = 100
 
 
 def describe_symbols(bars: DataFrame, min_bars: int = 10) -> DataFrame:
@@ -51,11 +57,17 @@ def fit_segments(symbols: DataFrame, root: str, segments: int = 5) -> None:
     # A start can miss points that lie close together and leave a segment without members. Each
     # further attempt samples the starting centres more thoroughly.
     for attempt in range(1, _MAX_STARTS + 1):
-        k_means = KMeans(k=segments, seed=attempt, initSteps=2 * attempt, maxIter=100, tol=0.01)
-        model = k_means.fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) >= attainable:
+        k_means = KMeans(k=segments, seed=attempt, initSteps=2 * attempt, tol=0.01)
+        model = k_means.setMaxIter(_MAX_PASSES).fit(points)
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        converged = filled >= attainable and model.summary.numIter < _MAX_PASSES
+        if converged:
             break
+    else:
+        logger.warning("None of %d starts settled on %d segments.", _MAX_STARTS, attainable)
     model.write().overwrite().save(f"{root}/model")
+    outcome = {"converged": F.lit(converged), "starts": F.lit(attempt), "segments": F.lit(filled)}
+    save_evaluation(symbols.sparkSession.range(1).withColumns(outcome).drop("id"), root)
 
 
 def assign_segments(symbols: DataFrame, root: str) -> DataFrame:
