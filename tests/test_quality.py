@@ -144,14 +144,19 @@ def test_gaps_count_the_minutes_in_which_no_symbol_was_present(spark):
     ]
 
 
-def test_a_replay_must_repeat_every_row_of_a_batch(spark):
-    def batch(stored, **changes):
-        return [metric(s, "10:00", processed_at=at(stored)) | changes for s in ("A", "B", None)]
-
-    moved_null = batch("10:04", price=None, previous_close=10.0)
-    records = batch("10:01") + batch("10:02")[::-1] + batch("10:03")[:2] + moved_null
-    found = duplicates.replayed_batches(table(spark, schemas.METRIC, records), min_rows=2)
-    assert rows(found) == [(at("10:02"), at("10:01"), 3)]
+def test_a_replay_is_found_despite_a_damaged_row_and_however_small(spark):
+    def batch(stored, symbols, **changes):
+        return [metric(s, "10:00", processed_at=at(stored)) | changes for s in symbols]
+
+    damaged = batch("10:01:04", [None, "B", "C"]) + batch("10:01:04", "D", price=-1.0)
+    moved_null = batch("10:02", "BCD", price=None, previous_close=10.0)
+    one_of_three = batch("10:03", "BXY")
+    records = batch("10:01", [None, *"BCD"]) + damaged + moved_null + one_of_three
+    records += batch("10:05", "Z") + batch("10:06", "Z")
+    assert rows(duplicates.replayed_batches(table(spark, schemas.METRIC, records))) == [
+        (at("10:01:04"), at("10:01"), 4, 3, 0.75, 4.0, True),
+        (at("10:06"), at("10:05"), 1, 1, 1.0, 60.0, False),
+    ]
 
 
 def test_misspelt_symbols_are_matched_to_the_list(spark):

@@ -2,11 +2,12 @@
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.operators.keyed import lookup
+from tickloom.functions.clock import seconds_between
+from tickloom.operators.keyed import latest_by
 from tickloom.storage import materialize
 
 # Unicode keeps a full-width copy of each visible ASCII character at a fixed distance.
@@ -14,27 +15,43 @@ _ASCII = string.ascii_letters + string.digits + string.punctuation
 _FULL_WIDTH = "".join(chr(ord(character) + 0xFEE0) for character in _ASCII)
 
 
-def replayed_batches(metrics: DataFrame, min_rows: int = 5) -> DataFrame:
-    """The batches whose rows, apart from their ids, are exactly those of an earlier batch.
+def replayed_batches(metrics: DataFrame, min_share: float = 0.5, sure_rows: int = 3) -> DataFrame:
+    """The batches that mostly repeat the rows of one earlier batch under new ids.
 
     A consumer that crashes between its insert and its commit leaves such a copy, which the daily
-    mart then counts again. Batches are compared by a sum of row hashes, which ignores order and
-    needs no rows to be gathered. Smaller batches than ``min_rows`` can be equal by chance.
+    mart then counts again. Each row is traced to the last batch that held it, so a few damaged
+    rows do not hide a replay. ``repeated_share`` is taken of the larger of the two batches. A row
+    or two can repeat by chance, so a batch ``is_certain`` only from ``sure_rows`` repeated rows.
     """
     # The hash skips nulls, so it is told which fields are null.
-    content = [*schemas.EXPORT_COLUMNS, *map(F.isnull, schemas.EXPORT_COLUMNS)]
-    batches = metrics.groupBy("processed_at").agg(
-        F.count("*").alias("row_count"),
-        F.sum(F.xxhash64(*content).cast("decimal(20,0)")).alias("fingerprint"),
+    content = F.xxhash64(*schemas.EXPORT_COLUMNS, *map(F.isnull, schemas.EXPORT_COLUMNS))
+    copies = metrics.groupBy("event_time", content.alias("content"), "processed_at").count()
+    copies = materialize(copies, "row-copies")
+    sizes = copies.groupBy("processed_at").agg(F.sum("count").alias("row_count"))
+
+    history = Window.partitionBy("event_time", "content").orderBy("processed_at")
+    traced = copies.select(
+        "processed_at",
+        F.lag("processed_at").over(history).alias("first_written_at"),
+        F.least("count", F.lag("count").over(history)).alias("repeats"),
     )
-    batches = materialize(batches.where(F.col("row_count") >= min_rows), "batches")
-    same_rows = ["row_count", "fingerprint"]
-    originals = batches.groupBy(*same_rows).agg(F.min("processed_at").alias("first_written_at"))
-    return (
-        lookup(batches, originals, same_rows, spread_by="processed_at")
-        .where(F.col("processed_at") > F.col("first_written_at"))
-        .select("processed_at", "first_written_at", "row_count")
+    pairs = (
+        traced.groupBy("processed_at", "first_written_at")
+        .agg(F.sum("repeats").alias("repeated_rows"))
+        .join(sizes.toDF("first_written_at", "first_count"), "first_written_at")
+        .join(sizes, "processed_at")
+    )
+    share = F.col("repeated_rows") / F.greatest("row_count", "first_count")
+    replays = pairs.where(share >= min_share).select(
+        "processed_at",
+        "first_written_at",
+        "row_count",
+        "repeated_rows",
+        share.alias("repeated_share"),
+        seconds_between("first_written_at", "processed_at").alias("gap_seconds"),
+        (F.col("repeated_rows") >= sure_rows).alias("is_certain"),
     )
+    return latest_by(replays, ["processed_at"], ["repeated_rows", "first_written_at"])
 
 
 def plain_spelling(symbol: Column | str) -> Column:
