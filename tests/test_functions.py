@@ -3,7 +3,7 @@ from decimal import Decimal
 from fractions import Fraction
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -37,11 +37,13 @@ DOUBLES = st.one_of(
     st.integers(-3000, 3000).map(lambda n: n / 1000),
     st.integers(-(10**14), 10**14).map(lambda n: n / 10**5),
     st.floats(0.1, 1e6),
+    st.floats(1e9, 2.0**53),
+    st.floats(-1e14, -1e9),
     st.sampled_from([None, math.nan, math.inf, -math.inf]),
 )
 
 
-@settings(max_examples=4, deadline=None, database=None)
+@settings(max_examples=4, deadline=None, database=None, phases=[Phase.generate])
 @given(st.lists(st.lists(DOUBLES, min_size=1, max_size=4), min_size=30, max_size=60))
 def test_means_are_exact_in_one_step_or_merged(spark, groups):
     expected = [(number, mean_by_hand(group, 2)) for number, group in enumerate(groups)]
@@ -67,6 +69,24 @@ def test_means_of_ties_and_extremes(spark):
     assert rows(result) == list(enumerate(cases.values()))
 
 
+def test_ties_stay_exact_at_large_magnitudes(spark):
+    cents = [
+        sign * (10**power + n) for power in range(9, 16) for n in range(25) for sign in (1, -1)
+    ]
+    groups = [(value / 100, (value + 1) / 100) for value in cents]
+    groups += [(1e13, -1e13, 0.014999999999999), (-30000000000.015, 1e-12, 0.0)]
+    groups += [(1e30, -1e30, 0.015)]
+    result = grouped(spark, groups).groupBy("g").agg(means.exact_mean("x", 2))
+    assert rows(result) == [(number, mean_by_hand(group, 2)) for number, group in enumerate(groups)]
+
+    # Beyond 2 ** 53, Java 17 does not always find a double's shortest decimal form.
+    closes = [10**power for power in range(7, 16)]
+    pairs = [(close + close // 2_000_000 * n, close) for close in closes for n in range(-49, 50, 2)]
+    prices = table(spark, "price DOUBLE, close DOUBLE", [tuple(map(float, pair)) for pair in pairs])
+    changes = ordered_rows(prices.select(change_pct(F.col("price"), F.col("close"))))
+    assert changes == [(float(rounded(Fraction(new - old, old) * 100, 4)),) for new, old in pairs]
+
+
 def test_integer_means_neither_overflow_nor_lose_digits(spark):
     top = 2**63 - 1
     cases = {(1, 2): 2, (-1, -2): -2, (1, 1, 2): 1, (top, top - 1, top - 2): top - 1, (None,): None}

@@ -14,8 +14,8 @@ CHANGE_PLACES = 4
 
 DIRECTIONS = ("up", "down", "flat")
 
-# Below this, a price difference in cents times a million fits 64 bits.
-_EXACT_PRICE_LIMIT = 1e10
+# Below this, a price difference in cents times a million fits a double without loss.
+_INTEGER_PRICE_LIMIT = 1e7
 
 
 def valid_price(
@@ -38,10 +38,18 @@ def stored_change() -> Column:
 def change_pct(price: Column, previous_close: Column) -> Column:
     """The percent change between two prices in whole cents, exact to four places.
 
-    It is null if the previous close is zero.
+    It is null if the previous close is zero. Integers are quickest and serve for ordinary prices,
+    decimals for those up to 1e22, and doubles only for what no decimal holds.
     """
     cents, base = (F.rint(value * 100).cast("bigint") for value in (price, previous_close))
-    exact = rounded_quotient((cents - base) * 1_000_000, base) / 10_000
-    rough = round_to((price / previous_close - 1) * 100, CHANGE_PLACES)
-    ordinary = F.greatest(F.abs(price), F.abs(previous_close)) < _EXACT_PRICE_LIMIT
-    return F.when(previous_close == 0, None).when(ordinary, exact).otherwise(rough)
+    in_integers = rounded_quotient((cents - base) * 1_000_000, base) / 10_000
+    new, old = (value.try_cast("decimal(24,2)") for value in (price, previous_close))
+    gain = (new - old) * 100
+    cut_change = (gain - gain % (old * F.expr(f"1e-{CHANGE_PLACES + 1}BD"))) / old
+    in_decimals = round_to(cut_change, CHANGE_PLACES).cast("double")
+    in_doubles = round_to((price / previous_close - 1) * 100, CHANGE_PLACES)
+    return (
+        F.when(previous_close == 0, None)
+        .when(F.greatest(F.abs(price), F.abs(previous_close)) < _INTEGER_PRICE_LIMIT, in_integers)
+        .otherwise(F.coalesce(in_decimals, in_doubles))
+    )
