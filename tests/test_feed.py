@@ -192,3 +192,19 @@ def test_kafka_options_and_record_shape(spark, empty_dir):
     messages = as_messages(table(spark, schema, [(b"k", b"v", 1, 2, at("10:00"))]))
     assert messages.dtypes == load(spark, empty_dir, "tick_messages").dtypes
     assert rows(messages) == [(2, 1, b"k", b"v", at("10:00"))]
+
+
+def test_a_payload_cannot_talk_its_way_past_the_strict_reader(spark):
+    # Deliberately corrupted and unusual payloads, made up for the test.
+    cases = {
+        '{"symbol": "A", "price": 1},null] junk': (None, None),
+        '{"symbol": "A", "price": 1},null\n]': (None, None),
+        '{"symbol": "null]", "price": 1, "more": [NaN, null]}': ("null]", 1.0),
+        r'{"symbol": "A", "price": "N\u0061N"}': ("A", None),
+        r'{"symbol": "A", "price": "\u002DInfinit\u0079"}': ("A", None),
+        '{"symbol": 1.50, "price": 1.50}': ("1.50", 1.5),
+        r'{"a\"1": 2, "symbol": 1e3}': ("1e3", None),
+        '{"symbol": "1000.0"}': ("1000.0", None),
+    }
+    ticks = decoded(spark, *map(message, cases))
+    assert ordered_rows(ticks, "symbol", "price") == list(cases.values())

@@ -2,27 +2,43 @@
 
 On its own, ``from_json`` ignores whatever follows the first value and returns the same row of
 nulls for ``{}`` as for garbage. The text is therefore parsed as the first item of ``[text, null]``,
-which has exactly that shape only if the text is one complete value of the expected kind.
+which has exactly that shape only if the text is one complete value of the expected kind, or if it
+closes that array itself. Such a text is found out by its taking no notice of a third item.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false"}
 
-# Quoted words that Spark would take for numbers.
-_QUOTED_NON_FINITE = r'"(?:NaN|[+-]?Infinity|[+-]INF)"'
+# Quoted words that Spark would take for numbers. Any of their characters may be an escape.
+_NON_FINITE_WORDS = ("NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF")
+_QUOTED_NON_FINITE = "|".join(
+    '"' + "".join(rf"(?:{re.escape(sign)}|\\u(?i:{ord(sign):04x}))" for sign in word) + '"'
+    for word in _NON_FINITE_WORDS
+)
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
-def parse_wrapped(text: Column, schema: str) -> Column:
+def parse_wrapped(text: Column, schema: str, nulls: int = 1) -> Column:
     """Parse ``[text, null]``. Inside an object, a mistyped field is null and the others survive."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"ARRAY<{schema}>", _STRICT)
+    wrapped = F.concat(F.lit("["), text, F.lit(",null" * nulls + "]"))
+    return F.from_json(wrapped, f"ARRAY<{schema}>", _STRICT)
 
 
-def unwrap(items: Column) -> Column:
+def unwrap(items: Column, text: Column) -> Column:
     """The value in the result of ``parse_wrapped``, or null if the text was not one such value."""
-    return F.when((F.size(items) == 2) & F.isnull(F.get(items, 1)), F.get(items, 0))
+    may_close = text.contains("]") & text.rlike(r"null\s*\]")
+    is_whole = ~may_close | (F.size(parse_wrapped(text, "STRING", nulls=2)) == 3)
+    return F.when((F.size(items) == 2) & F.isnull(F.get(items, 1)) & is_whole, F.get(items, 0))
+
+
+def quote_numbers(text: Column) -> Column:
+    """Turn every number into a string, so that it can be read just as it is written."""
+    return F.regexp_replace(text, f"{_STRING_LITERAL}|({JSON_NUMBER})", '"$1$2"')
 
 
 def blank_quoted_non_finite(text: Column) -> Column:

@@ -3,10 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_text import blank_quoted_non_finite, parse_wrapped, unwrap
+from tickloom.functions.json_text import (
+    blank_quoted_non_finite,
+    parse_wrapped,
+    quote_numbers,
+    unwrap,
+)
 from tickloom.functions.numbers import is_finite
 from tickloom.schemas import field_types
 
+# How Spark spells a number that it finds in a text field, where that may differ from the original.
+_RESPELT_NUMBER = r'^(?:-?\d+\.\d+(?:E-?\d+)?|0|"-?Infinity")\z'
+
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters and projections must not compute again.
@@ -20,20 +28,27 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def parse_documents(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add the parsed text, or null unless it is one complete JSON value of the schema's kind."""
     parsed = evaluate_once(rows, name, parse_wrapped(text, schema))
-    return parsed.withColumn(name, unwrap(F.col(name)))
+    return parsed.withColumn(name, unwrap(F.col(name), text))
 
 
 def _without_quoted_numbers(text: Column, schema: str) -> Column:
     return F.get(parse_wrapped(blank_quoted_non_finite(text), schema), 0)
 
 
-def _typed_fields(record: Column, bare_record: Column, schema: str) -> list[Column]:
-    """The record's fields. A non-finite number is looked up again, as it may have been quoted."""
+def _typed_fields(
+    record: Column, bare_record: Column, schema: str, spelt_record: Column | None = None
+) -> list[Column]:
+    """The record's fields, of which two rare kinds are looked up again.
+
+    A non-finite number may have been quoted, and a number in a text field may have been respelt.
+    """
 
     def field(name: str, data_type: str) -> Column:
         value = record[name]
         if data_type == "DOUBLE":
             value = F.when(~is_finite(value), bare_record[name]).otherwise(value)
+        if data_type == "STRING" and spelt_record is not None:
+            value = F.when(value.rlike(_RESPELT_NUMBER), spelt_record[name]).otherwise(value)
         return value.alias(name)
 
     return [field(name, data_type) for name, data_type in field_types(schema).items()]
@@ -45,9 +60,10 @@ def parse_objects(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     The added column ``is_object`` says whether it was. If not, all the fields are null.
     """
     struct, record = f"STRUCT<{schema}>", F.col("_record")
+    spelt_record = F.get(parse_wrapped(quote_numbers(text), struct), 0)
     return parse_documents(rows, "_record", text, struct).select(
         *rows.columns,
-        *_typed_fields(record, _without_quoted_numbers(text, struct), schema),
+        *_typed_fields(record, _without_quoted_numbers(text, struct), schema, spelt_record),
         record.isNotNull().alias("is_object"),
     )
 
