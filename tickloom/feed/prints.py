@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tickloom.feed.messages import priced_ticks
 from tickloom.feed.quotes import FALLBACK
-from tickloom.functions.clock import HOUR, MINUTE, floor_time, seconds_between, utc_date
+from tickloom.functions.clock import MINUTE, floor_time, seconds_between, utc_date
 from tickloom.functions.numbers import array_median, is_finite
-from tickloom.operators.series import Series, find_runs, slide
+from tickloom.operators.series import BURST_SECONDS, Series, find_runs, slide
 
 
 def fallback_impact(ticks: DataFrame) -> DataFrame:
@@ -36,7 +36,10 @@ def fallback_impact(ticks: DataFrame) -> DataFrame:
 
 
 def frozen_runs(
-    quotes: DataFrame, min_quotes: int = 3, min_seconds: int = 120, block_seconds: int = HOUR
+    quotes: DataFrame,
+    min_quotes: int = 3,
+    min_seconds: int = 120,
+    block_seconds: int = BURST_SECONDS,
 ) -> DataFrame:
     """The stretches of a day in which the vendor kept returning exactly the same price."""
     polls = (
@@ -57,7 +60,10 @@ def frozen_runs(
 
 
 def spikes(
-    ticks: DataFrame, neighbours: int = 3, max_deviation: float = 0.1, block_seconds: int = HOUR
+    ticks: DataFrame,
+    neighbours: int = 3,
+    max_deviation: float = 0.1,
+    block_seconds: int = BURST_SECONDS,
 ) -> DataFrame:
     """The ticks whose log distance from the median of the day's surrounding ticks is too large."""
     prints = (

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tickloom.feed.messages import TICK_ORDER, priced_ticks
 from tickloom.functions.clock import (
     DAY,
-    HOUR,
     MICROS_PER_SECOND,
     MINUTE,
     add_seconds,
@@ -22,7 +21,7 @@ from tickloom.functions.market import valid_price
 from tickloom.functions.numbers import clamp
 from tickloom.marts.daily import price_range
 from tickloom.marts.revisions import final_bars
-from tickloom.operators.series import Series, slide
+from tickloom.operators.series import BURST_SECONDS, Series, slide
 
 
 def _combined_range(order: str) -> list[Column]:
@@ -90,7 +89,7 @@ def minute_grid(metrics: DataFrame) -> DataFrame:
 
 
 def time_weighted_means(
-    quotes: DataFrame, max_hold_seconds: int = MINUTE, block_seconds: int = HOUR
+    quotes: DataFrame, max_hold_seconds: int = MINUTE, block_seconds: int = BURST_SECONDS
 ) -> DataFrame:
     """The daily mean price weighted by how long each price held, so bursts of polls do not count.
 
@@ -102,8 +101,8 @@ def time_weighted_means(
         .agg((F.sum_distinct("last_price") / F.count_distinct("last_price")).alias("price"))
     )
     successive = slide(
-        observations,
-        Series.by_time(["symbol"], ["observed_at"], block_seconds),
+        observations.withColumn("trade_day", utc_date("observed_at")),
+        Series.by_time(["symbol", "trade_day"], ["observed_at"], block_seconds),
         lambda w: {"next_poll": F.lead("observed_at").over(w)},
         after=1,
     )
@@ -111,7 +110,7 @@ def time_weighted_means(
     until = F.least("next_poll", add_seconds("observed_at", max_hold_seconds), midnight)
     held = F.unix_micros(until) - F.unix_micros("observed_at")
     mean = F.sum(F.col("price") * held) / F.sum(held)
-    return successive.groupBy("symbol", utc_date("observed_at").alias("trade_day")).agg(
+    return successive.groupBy("symbol", "trade_day").agg(
         F.count("*").alias("observations"),
         (F.sum(held) / MICROS_PER_SECOND).alias("covered_seconds"),
         # Rounding must not carry the mean of a constant price outside the day's range.

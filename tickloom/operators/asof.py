@@ -7,8 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR
-from tickloom.operators.series import Series, accumulate
+from tickloom.functions.clock import DAY
+from tickloom.operators.series import BURST_SECONDS, Series, accumulate
 
 
 def asof_join(
@@ -19,7 +19,7 @@ def asof_join(
     known_at: str,
     fact: Column,
     name: str,
-    block_seconds: int = HOUR,
+    block_seconds: int = BURST_SECONDS,
 ) -> DataFrame:
     """Give each row the greatest ``fact`` of its key known at or before its time, however old.
 
@@ -37,6 +37,6 @@ def asof_join(
         .groupBy(row_time, *keys, "_asked")
         .agg(F.max(name).alias(name))
     )
-    series = Series.by_time(keys, [row_time, "_asked"], block_seconds)
+    series = Series.by_time(keys, [row_time, "_asked"], block_seconds, DAY)
     answers = accumulate(timeline, series, maxima={name: name}).where("_asked").drop("_asked")
     return rows.join(answers, [*keys, row_time], "left")

@@ -3,6 +3,9 @@
 A window partitioned by symbol sends the symbol's whole history to one task. These operators cut
 every series into blocks, do the work per block in parallel, and then settle what crosses block
 borders from a few rows per block. The results are those of the unsplit window.
+
+Ticks and quotes can crowd into any hour, so their blocks last only seconds. A long series then has
+very many blocks, and their borders are settled in two levels: within each span, then across spans.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,23 +18,31 @@ from tickloom.functions.clock import period_number
 
 BLOCK = "_block"
 
+# The block length for series of ticks or quotes. A crowded hour is then spread over 360 tasks.
+BURST_SECONDS = 10
+
 
 @dataclass(frozen=True)
 class Series:
     """How rows form series.
 
     ``keys`` name a series, and ``order`` sorts it without ties; neither may hold nulls. ``block``
-    is an integer that never falls along the order and cuts the series into pieces.
+    is an integer that never falls along the order and cuts the series into pieces. If there
+    is a ``span``, it is the number of blocks whose borders are settled together first.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     block: Column
+    span: int | None = None
 
     @classmethod
-    def by_time(cls, keys: Sequence[str], order: Sequence[str], block_seconds: int) -> "Series":
+    def by_time(
+        cls, keys: Sequence[str], order: Sequence[str], block_seconds: int, span_seconds: int = 0
+    ) -> "Series":
         """Series whose first order column is a time, cut into periods of the given length."""
-        return cls(keys, order, period_number(order[0], block_seconds))
+        block = period_number(order[0], block_seconds)
+        return cls(keys, order, block, span_seconds // block_seconds or None)
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add the block column. Rows that are cut beforehand stay in place after ``accumulate``.
@@ -78,9 +89,17 @@ def accumulate(
     totals = blocks.groupBy(*block_key).agg(
         *(fold(value).alias(name) for name, (fold, value) in folds.items())
     )
-    earlier_blocks = earlier(Window.partitionBy(*series.keys).orderBy(BLOCK))
-    carry = [fold(name).over(earlier_blocks).alias(name) for name, (fold, _) in folds.items()]
-    carried = totals.select(*block_key, F.struct(*carry).alias("_carry"))
+    if series.span is None:
+        frame = earlier(Window.partitionBy(*series.keys).orderBy(BLOCK))
+        carry = totals.withColumns(
+            {name: fold(name).over(frame) for name, (fold, _) in folds.items()}
+        )
+    else:
+        spans = Series(series.keys, ["_number"], F.floor(F.col("_number") / series.span))
+        totalled = ({name: name for name in names} for names in (sums, maxima))
+        carry = accumulate(totals.withColumnRenamed(BLOCK, "_number"), spans, *totalled, False)
+        carry = carry.withColumnRenamed("_number", BLOCK)
+    carried = carry.select(*block_key, F.struct(*folds).alias("_carry"))
 
     frame = (so_far if inclusive else earlier)(series.within_block())
 
@@ -147,21 +166,28 @@ def find_runs(
             F.count("*").alias("members"),
         )
     )
-    return _join_pieces(pieces, series, value, min_members)
+    runs = pieces.withColumn("_opens", F.col("_piece") == 1)
+    if series.span is not None:
+        runs = _join_pieces(runs, series, F.floor(F.col(BLOCK) / series.span), value, min_members)
+    runs = _join_pieces(runs, series, F.lit(0), value, min_members)
+    whole = runs.where(F.col("members") >= min_members)
+    return whole.withColumnRenamed("_opens", "opens_series").drop(BLOCK)
 
 
-def _join_pieces(pieces: DataFrame, series: Series, value: str, min_members: int) -> DataFrame:
-    """Whole runs from the pieces that each block holds.
+def _join_pieces(
+    pieces: DataFrame, series: Series, scope: Column, value: str, min_members: int
+) -> DataFrame:
+    """The longer pieces of each scope, from those of the blocks or spans within it.
 
-    Only a block's first and last piece can continue elsewhere. These share one lane per series,
+    Only a block's first and last piece can continue elsewhere. These share one lane per scope,
     while finished pieces keep a lane per block and pass through unchanged.
     """
-    on_border = (F.col("_piece") == 1) | F.col("following").isNull()
-    lane = Window.partitionBy(*series.keys, "_lane").orderBy(BLOCK, "_piece")
-    continues = (F.col("_piece") == 1) & F.col(value).eqNullSafe(F.lag(value).over(lane))
+    on_border = F.col("_opens") | F.col("following").isNull()
+    lane = Window.partitionBy(*series.keys, "_scope", "_lane").orderBy(BLOCK, "first")
+    continues = F.col("_opens") & F.col(value).eqNullSafe(F.lag(value).over(lane))
     return (
         pieces.where(on_border | (F.col("members") >= min_members))
-        .withColumn("_lane", F.when(~on_border, F.col(BLOCK)))
+        .withColumns({"_scope": scope, "_lane": F.when(~on_border, F.col(BLOCK))})
         .withColumns(
             {
                 "_starts": ~continues,
@@ -169,14 +195,14 @@ def _join_pieces(pieces: DataFrame, series: Series, value: str, min_members: int
             }
         )
         .withColumn("_run", F.count_if("_starts").over(so_far(lane)))
-        .groupBy(*series.keys, "_lane", "_run", value)
+        .groupBy(*series.keys, "_scope", "_lane", "_run", value)
         .agg(
+            F.min(BLOCK).alias(BLOCK),
             F.min("first").alias("first"),
             F.max("last").alias("last"),
             F.max_by("following", "last").alias("following"),
             F.sum("members").alias("members"),
         )
-        .where(F.col("members") >= min_members)
-        .withColumn("opens_series", F.col("_lane").isNull() & (F.col("_run") == 1))
-        .drop("_lane", "_run")
+        .withColumn("_opens", F.col("_lane").isNull() & (F.col("_run") == 1))
+        .drop("_scope", "_lane", "_run")
     )

@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.feed.messages import TICK_ORDER, decode_messages, placed_ticks
 from tickloom.feed.quotes import LIVE
-from tickloom.functions.clock import DAY, HOUR
+from tickloom.functions.clock import DAY
 from tickloom.functions.numbers import is_finite
 from tickloom.operators.keyed import latest_by, lookup
-from tickloom.operators.series import Series, accumulate, find_runs
+from tickloom.operators.series import BURST_SECONDS, Series, accumulate, find_runs
 from tickloom.sinks.batch_log import append_batch, batch_folders, read_batches
 from tickloom.storage import cached
 from tickloom.streaming.carried_state import CarriedState
@@ -63,6 +63,10 @@ def read_price_alerts(spark: SparkSession, target: str) -> DataFrame:
     return read_batches(spark, target, _ALERT).drop("batch_id")
 
 
+def _tick_series() -> Series:
+    return Series.by_time(["symbol"], TICK_ORDER, BURST_SECONDS, DAY)
+
+
 def _runs_since(state: DataFrame, ticks: DataFrame) -> DataFrame:
     """The runs of large and of calm ticks after the state, and whether each ``fires`` an alert."""
     unseen = (
@@ -70,8 +74,7 @@ def _runs_since(state: DataFrame, ticks: DataFrame) -> DataFrame:
         .where(F.col("place").isNull() | (F.struct(*TICK_ORDER) > F.col("place")))
         .fillna({"armed": True, "alerts": 0})
     )
-    series = Series.by_time(["symbol"], TICK_ORDER, HOUR)
-    runs = find_runs(unseen, series, "large", carry=["price", "change_pct", "armed", "alerts"])
+    runs = find_runs(unseen, _tick_series(), "large", ["price", "change_pct", "armed", "alerts"])
     armed_before = ~F.col("opens_series") | F.col("first.armed")
     return runs.select(
         "symbol", "large", "first", "last", (F.col("large") & armed_before).alias("fires")
@@ -80,7 +83,7 @@ def _runs_since(state: DataFrame, ticks: DataFrame) -> DataFrame:
 
 def _alerts(runs: DataFrame) -> DataFrame:
     fired = runs.where("fires").select("symbol", "first.*")
-    counted = accumulate(fired, Series.by_time(["symbol"], TICK_ORDER, DAY), sums={"nth": F.lit(1)})
+    counted = accumulate(fired, _tick_series(), sums={"nth": F.lit(1)})
     alert_no = (F.col("alerts") + F.col("nth")).alias("alert_no")
     return counted.select("symbol", alert_no, "event_time", "price", "change_pct")
 
