@@ -81,13 +81,12 @@ def test_clusters_follow_chains_across_tiles(spark):
     ]
 
 
-@pytest.mark.parametrize("direct_limit", [100, 0], ids=["direct", "iterative"])
-def test_factor_loadings_are_the_leading_eigenvector(spark, prices, returns, direct_limit):
+def test_factor_loadings_are_the_leading_eigenvector(spark, prices, returns):
     centred = (returns - returns.mean()).fillna(0)
     unit = centred / np.sqrt((centred**2).sum())
     values, vectors = np.linalg.eigh(unit.T @ unit)
     leading = vectors[:, -1] * np.sign(vectors[:, -1].sum())
-    assert rows(comovement.factor_loadings(bars(spark, prices), direct_limit=direct_limit)) == [
+    assert rows(comovement.factor_loadings(bars(spark, prices))) == [
         (symbol, pytest.approx(loading, abs=1e-9), pytest.approx(values[-1] / 12, abs=1e-9))
         for symbol, loading in zip(returns, leading)
     ]

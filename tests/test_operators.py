@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, rows, table
 from tickloom.operators.asof import asof_join
 from tickloom.operators.components import connected_components
+from tickloom.operators.eigen import block_lanczos
 from tickloom.operators.keyed import latest_by, lookup, with_serial_ids
 from tickloom.operators.quantiles import count_values, exact_medians, lower_tails
 from tickloom.operators.series import Series, accumulate, earlier, find_runs, slide, so_far
@@ -34,20 +35,24 @@ def points():
     return sorted(varied + [("flat", step, 4) for step in range(70)])
 
 
-def series(block_steps: int = 16) -> Series:
-    return Series(["key"], ["step"], F.floor(F.col("step") / block_steps))
+def series(block_steps: int = 16, span: int | None = None) -> Series:
+    return Series(["key"], ["step"], F.floor(F.col("step") / block_steps), span)
+
+
+LEVELS = pytest.mark.parametrize("cuts", [(16,), (5, 4)], ids=["one level", "two levels"])
 
 
 def unsplit():
     return Window.partitionBy("key").orderBy("step")
 
 
+@LEVELS
 @pytest.mark.parametrize("inclusive", [True, False])
-def test_running_totals_cross_blocks_and_skip_nulls(spark, points, inclusive):
+def test_running_totals_cross_blocks_and_skip_nulls(spark, points, inclusive, cuts):
     data = table(spark, POINT, points).withColumn("value", F.nullif("value", F.lit(1)))
     frame = so_far(unsplit()) if inclusive else earlier(unsplit())
     expected = data.select("*", F.sum("value").over(frame), F.max("value").over(frame))
-    result = accumulate(data, series(), {"total": "value"}, {"peak": "value"}, inclusive)
+    result = accumulate(data, series(*cuts), {"total": "value"}, {"peak": "value"}, inclusive)
     assert rows(result) == rows(expected)
 
 
@@ -61,8 +66,9 @@ def test_sliding_frames_cross_blocks(spark, points, before, after):
     assert rows(slide(data, series(), frame, before, after)) == rows(expected)
 
 
+@LEVELS
 @pytest.mark.parametrize("min_members", [1, 3])
-def test_runs_are_joined_across_blocks(spark, points, min_members):
+def test_runs_are_joined_across_blocks(spark, points, min_members, cuts):
     expected = []
     for key, own in itertools.groupby(points, lambda point: point[0]):
         runs = [list(run) for _, run in itertools.groupby(own, lambda point: point[2])]
@@ -70,7 +76,7 @@ def test_runs_are_joined_across_blocks(spark, points, min_members):
             next_step = following and following[0][1]
             expected.append((key, run[0][1], run[-1][1], next_step, len(run), run is runs[0]))
 
-    found = find_runs(table(spark, POINT, points), series(), "value", min_members=min_members)
+    found = find_runs(table(spark, POINT, points), series(*cuts), "value", min_members=min_members)
     ends = (F.col(name)["step"].alias(name) for name in ("first", "last", "following"))
     result = rows(found.select("key", *ends, "members", "opens_series"))
     assert result == [run for run in expected if run[4] >= min_members]
@@ -161,6 +167,16 @@ def test_blocks_cover_each_pair_of_a_family_once(spark, chunk_steps):
     ]
 
 
+@pytest.mark.parametrize("size, steps", [(1, 1), (17, 3), (40, 400), (1500, 2000)])
+def test_the_leading_eigenvector_is_found_even_in_pure_noise(size, steps):
+    noise = np.random.default_rng(7).normal(size=(size, steps))
+    matrix = noise @ noise.T
+    values, vectors = np.linalg.eigh(matrix)
+    value, vector = block_lanczos(lambda trials: trials @ matrix, size)
+    assert value == pytest.approx(values[-1], rel=1e-12)
+    np.testing.assert_allclose(vector * (vector @ vectors[:, -1]), vectors[:, -1], atol=1e-8)
+
+
 def test_latest_row_keeps_its_own_nulls_and_null_keys(spark):
     data = table(spark, POINT, [("a", 1, 5), ("a", 2, None), (None, 1, 6), (None, 0, 9)])
     latest = latest_by(data, ["key"], ["step"], copies=F.count("*"))

@@ -1,6 +1,6 @@
 """Which symbols move together: peers, correlations, clusters and the common factor.
 
-All four are exact and rest on the tiled matrix products of ``operators.tiles``.
+All four are exact. The first three rest on the tiled matrix products of ``operators.tiles``.
 """
 
 import numpy as np
@@ -14,7 +14,7 @@ from tickloom.functions.market import stored_change
 from tickloom.functions.numbers import is_finite
 from tickloom.marts.sectors import listed_sectors
 from tickloom.operators.components import connected_components
-from tickloom.operators.eigen import DIRECT_LIMIT, leading_eigenvector
+from tickloom.operators.eigen import leading_eigenvector
 from tickloom.operators.keyed import lookup
 from tickloom.operators.tiles import (
     DOT_PRODUCT,
@@ -165,9 +165,7 @@ def clusters(
     )
 
 
-def factor_loadings(
-    bars: DataFrame, min_returns: int = MIN_RETURNS, direct_limit: int = DIRECT_LIMIT
-) -> DataFrame:
+def factor_loadings(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     """Each symbol's loading on the first principal component of standardised minute returns."""
     vectors = _return_vectors(
         minute_returns(bars),
@@ -175,6 +173,6 @@ def factor_loadings(
         keep=(F.col("count") >= min_returns) & F.col("varies"),
         value=(F.col("value") - F.col("mean")) / F.col("centred_length"),
     )
-    eigenvalue, entries = leading_eigenvector(vectors, direct_limit)
+    eigenvalue, entries = leading_eigenvector(vectors)
     explained_share = F.lit(eigenvalue / max(vectors.largest_family, 1))
     return entries.toDF("symbol", "loading").withColumn("explained_share", explained_share)

@@ -1,120 +1,103 @@
-"""The leading eigenvector of the matrix of dot products between sparse vectors."""
+"""The leading eigenvector of the matrix of dot products between sparse vectors.
+
+The matrix is never formed. It is a sum of one outer product per step, so the cells are grouped by
+step once, and each pass multiplies it with a few trial vectors where those groups lie. Restarted
+block Lanczos iteration chooses the trials. Only they, one number per member, leave the cluster.
+"""
+
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.keyed import lookup
-from tickloom.operators.tiles import DOT_PRODUCT, Block, Vectors, reduce_blocks
+from tickloom.operators.tiles import Vectors
 from tickloom.storage import materialize
 
-# Up to this many members, the finished matrix takes at most 32 MB and is solved directly.
-DIRECT_LIMIT = 2048
+# The trial vectors of one pass hold at most this many numbers, which bounds their broadcast.
+MAX_TRIAL_ENTRIES = 2**21
 
-_RELATIVE_RESIDUAL = 1e-10
+_MAX_TRIALS = 16
+_PASSES_PER_RESTART = 12
+_RELATIVE_RESIDUAL = 1e-11
 _MAX_PASSES = 500
-_DIRECTIONS = ("estimate", "residual", "momentum")
 
 
-def leading_eigenvector(
-    vectors: Vectors, direct_limit: int = DIRECT_LIMIT
-) -> tuple[float, DataFrame]:
+def leading_eigenvector(vectors: Vectors) -> tuple[float, DataFrame]:
     """The greatest eigenvalue and its unit eigenvector, as one ``entry`` per ``member``.
 
-    The vectors must form one family. The entries' sum is not negative. Beyond ``direct_limit``
-    members the matrix is never formed.
+    The vectors must form one family. The entries' sum is not negative.
     """
     if vectors.largest_family == 0:
         return 0.0, vectors.members.select("member", F.lit(0.0).alias("entry"))
-    if vectors.largest_family <= direct_limit:
-        return _solve_directly(vectors)
-    return _solve_iteratively(materialize(vectors.cells, "cells"))
-
-
-def _solve_directly(vectors: Vectors) -> tuple[float, DataFrame]:
-    def pack(block: Block) -> pd.DataFrame:
-        return pd.DataFrame([(list(block.left), list(block.right), block.sums.tobytes())])
-
-    schema = "left ARRAY<STRING>, right ARRAY<STRING>, products BINARY"
-    blocks = reduce_blocks(vectors, DOT_PRODUCT, pack, schema).collect()
-    names = pd.Index(sorted({name for block in blocks for name in block.left}))
-    matrix = np.zeros((len(names), len(names)))
-    for block in blocks:
-        rows, columns = names.get_indexer(block.left), names.get_indexer(block.right)
-        products = np.frombuffer(block.products).reshape(len(rows), len(columns))
-        matrix[np.ix_(rows, columns)] = products
-        matrix[np.ix_(columns, rows)] = products.T
-    values, axes = np.linalg.eigh(matrix)
-    leading = axes[:, -1] * np.copysign(1, axes[:, -1].sum())
-    entries = pa.table({"member": list(names), "entry": leading})
-    return float(values[-1]), vectors.cells.sparkSession.createDataFrame(entries)
-
-
-def _with_image(cells: DataFrame, state: DataFrame, direction: str) -> DataFrame:
-    """Add the matrix times one direction, by summing first per step and then per member."""
-    weighted = lookup(cells, state.select("member", direction), ["member"], "step")
-    per_step = weighted.groupBy("step").agg(F.sum(F.col("value") * F.col(direction)).alias("mix"))
-    image = (
-        cells.join(per_step, "step")
-        .groupBy("member")
-        .agg(F.sum(F.col("value") * F.col("mix")).alias(f"{direction}_image"))
-    )
-    return materialize(state.join(image, "member"), "eigenvector")
-
-
-def _projections(state: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The dot products of the three directions with each other and with their images."""
-    dots = [
-        F.sum(F.col(a) * F.col(b + suffix))
-        for suffix in ("", "_image")
-        for a in _DIRECTIONS
-        for b in _DIRECTIONS
-    ]
-    overlaps, energies = np.reshape(state.agg(*dots).first(), (2, 3, 3))
-    return overlaps, energies
-
-
-def _best_mix(overlaps: np.ndarray, energies: np.ndarray) -> tuple[float, np.ndarray]:
-    """The greatest Rayleigh quotient in the span of the directions, with its weights."""
-    lengths = np.sqrt(np.diag(overlaps))
-    scale = np.divide(1, lengths, out=np.zeros(3), where=lengths > 0)
-    spread, axes = np.linalg.eigh(overlaps * np.outer(scale, scale))
-    independent = spread > 1e-10
-    basis = scale[:, None] * axes[:, independent] / np.sqrt(spread[independent])
-    values, vectors = np.linalg.eigh(basis.T @ energies @ basis)
-    return float(values[-1]), basis @ vectors[:, -1]
-
-
-def _mix(weights: np.ndarray, suffix: str = "") -> Column:
-    return sum(F.col(name + suffix) * float(w) for name, w in zip(_DIRECTIONS, weights))
-
-
-def _solve_iteratively(cells: DataFrame) -> tuple[float, DataFrame]:
-    """Locally optimal conjugate gradients (Knyazev, 2001) with every vector left in Spark.
-
-    A pass is linear in the cells, and only two 3 x 3 matrices come back from it.
-    """
-    start = 1.0 + F.xxhash64("member") / 2.0**64
-    blank = ("estimate", "estimate_image", "momentum", "momentum_image")
-    state = cells.select("member").distinct()
-    state = state.select("member", start.alias("residual"), *(F.lit(0.0).alias(c) for c in blank))
+    if vectors.largest_family > MAX_TRIAL_ENTRIES:
+        raise ValueError(f"Cannot solve for more than {MAX_TRIAL_ENTRIES} members.")
+    spark = vectors.cells.sparkSession
+    names = vectors.members.select("member").toArrow().sort_by("member")["member"]
+    places = spark.createDataFrame(pa.table({"member": names, "place": np.arange(len(names))}))
+    placed = lookup(vectors.cells, places, ["member"], spread_by="step")
+    steps = placed.groupBy("step").agg(F.collect_list(F.struct("place", "value")).alias("cells"))
+    steps = materialize(steps.select("cells.place", "cells.value"), "steps")
+
+    value, entries = block_lanczos(lambda trials: _multiply(steps, trials), len(names))
+    signed = pa.table({"member": names, "entry": entries * np.copysign(1, entries.sum())})
+    return value, spark.createDataFrame(signed)
+
+
+def _multiply(steps: DataFrame, trials: np.ndarray) -> np.ndarray:
+    """The matrix times each row of ``trials``."""
+    shared = steps.sparkSession.sparkContext.broadcast(trials)
+    columns = [f"image_{number}" for number in range(len(trials))]
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        images = np.zeros_like(shared.value)
+        for batch in batches:
+            step = pc.list_parent_indices(batch["place"]).to_numpy()
+            place, value = (column.flatten().to_numpy() for column in batch.columns)
+            for trial, image in zip(shared.value, images):
+                mixes = np.bincount(step, value * trial[place])
+                image += np.bincount(place, value * mixes[step], len(image))
+        touched = np.flatnonzero(images.any(axis=0))
+        yield pa.record_batch([touched, *images[:, touched]], ["place", *columns])
+
+    schema = ", ".join(["place BIGINT", *(f"{name} DOUBLE" for name in columns)])
+    totals = steps.mapInArrow(multiply, schema).groupBy("place").sum(*columns)
+    place, *sums = totals.toArrow().columns
+    shared.unpersist()
+    images = np.zeros_like(trials)
+    images[:, place.to_numpy()] = [column.to_numpy() for column in sums]
+    return images
+
+
+def _new_directions(candidates: np.ndarray, basis: np.ndarray, noise: float) -> np.ndarray:
+    """Orthonormal rows that span what the candidates add to the basis."""
+    for least in (noise, 0.5):
+        remainders = candidates - candidates @ basis.T @ basis
+        _, lengths, directions = np.linalg.svd(remainders, full_matrices=False)
+        candidates = directions[lengths > least]
+    return candidates
+
+
+def block_lanczos(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int
+) -> tuple[float, np.ndarray]:
+    """The greatest eigenvalue and its eigenvector, for a symmetric matrix given by its products."""
+    width = min(_MAX_TRIALS, size, MAX_TRIAL_ENTRIES // size)
+    basis = images = np.empty((0, size))
+    trials = _new_directions(np.random.default_rng(0).normal(1, 1, (width, size)), basis, 0)
     for _ in range(_MAX_PASSES):
-        state = _with_image(cells, state, "residual")
-        overlaps, energies = _projections(state)
-        eigenvalue, weights = _best_mix(overlaps, energies)
-        if np.sqrt(overlaps[1, 1]) <= _RELATIVE_RESIDUAL * eigenvalue:
-            sign = np.copysign(1, state.agg(F.sum("estimate")).first()[0])
-            entry = F.col("estimate") * float(sign / np.sqrt(overlaps[0, 0]))
-            return eigenvalue, state.select("member", entry.alias("entry"))
-        step = weights * [0, 1, 1]
-        state = state.select(
-            "member",
-            _mix(weights).alias("estimate"),
-            _mix(weights, "_image").alias("estimate_image"),
-            _mix(step).alias("momentum"),
-            _mix(step, "_image").alias("momentum_image"),
-            (_mix(weights, "_image") - eigenvalue * _mix(weights)).alias("residual"),
-        )
+        basis, images = np.vstack([basis, trials]), np.vstack([images, multiply(trials)])
+        values, weights = np.linalg.eigh(basis @ images.T)
+        values, weights = values[-2 * width :], weights[:, -2 * width :].T
+        best, best_images = weights @ basis, weights @ images
+        residuals = (best_images - values[:, None] * best)[-width:]
+        tolerance = _RELATIVE_RESIDUAL * values[-1]
+        if np.linalg.norm(residuals[-1]) <= tolerance:
+            return float(values[-1]), best[-1]
+        if len(basis) >= _PASSES_PER_RESTART * width:
+            basis, images = best, best_images
+        trials = _new_directions(residuals, basis, tolerance / 10)
     raise RuntimeError(f"The eigenvector did not settle within {_MAX_PASSES} passes.")

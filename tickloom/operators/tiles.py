@@ -6,7 +6,6 @@ with BLAS, another adds up the chunks, and the caller reduces the finished block
 wants. Pairs exist only as cells of a block, whose size is set by the tile size.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -93,10 +92,12 @@ def prepare_vectors(cells: DataFrame, chunk_steps: int, keep: Column, value: Col
         F.count("*").alias("size"), F.min("first").alias("first"), F.max("last").alias("last")
     )
     size, first, last = families.agg(F.max("size"), F.min("first"), F.max("last")).first()
-    scaled = lookup(cells, members, ["family", "member"], spread_by="step").select(
-        "family", "member", "chunk", "step", value.alias("value")
+    sizes = families.select("family", F.col("size").alias("family_size"))
+    sized = materialize(lookup(members, sizes, ["family"], spread_by="member"), "members")
+    scaled = lookup(cells, sized, ["family", "member"], spread_by="step").select(
+        "family", "family_size", "member", "chunk", "step", value.alias("value")
     )
-    return Vectors(scaled, members.select("family", "member"), size or 0, first == last)
+    return Vectors(scaled, sized.select("family", "member"), size or 0, first == last)
 
 
 def reduce_blocks(
@@ -106,13 +107,16 @@ def reduce_blocks(
     schema: str,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """Apply ``reduce`` to the block of every two tiles of a family, and of each with itself."""
-    tiles = max(1, math.ceil(vectors.largest_family / tile_size))
+    """Apply ``reduce`` to the block of every two tiles of a family, and of each with itself.
+
+    Each family has only as many tiles as its own size calls for.
+    """
+    tiles = F.ceil(F.col("family_size") / tile_size).cast("int")
     strips = (
-        vectors.cells.groupBy("family", "member", "chunk")
+        vectors.cells.groupBy("family", "family_size", "member", "chunk")
         .agg(F.collect_list(F.struct("step", "value")).alias("cells"))
-        .withColumn("tile", F.pmod(F.hash("member"), F.lit(tiles)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+        .withColumn("tile", F.pmod(F.hash("member"), tiles))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .select(
             "family",
             F.least("tile", "partner").alias("left_tile"),
