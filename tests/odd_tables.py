@@ -52,7 +52,8 @@ class _Maker(random.Random):
 
     def json_text(self, value: dict | list) -> str:
         text = json.dumps(value, ensure_ascii=self.random() < 0.5)
-        return self.sometimes(text, "", "{}", "null", text[:-9], f"{text} x", f"[{text}]")
+        trailing = (f"{text} x", f"{text},null] junk", f"{text} , null ]")
+        return self.sometimes(text, "", "{}", "null", text[:-9], *trailing, f"[{text}]")
 
     def quote(self, _: int) -> tuple:
         symbol = self.choice(_SYMBOLS)
@@ -61,7 +62,8 @@ class _Maker(random.Random):
 
     def message(self, number: int) -> tuple:
         moment = self.moment()
-        tick = self.measures() | {"timestamp": self.time_text(moment)}
+        dated = self.sometimes(moment, moment.replace(year=1969), share=0.01)
+        tick = self.measures() | {"timestamp": self.time_text(dated)}
         tick["source"] = self.sometimes("live", "simulated", "simulated", "LIVE", None, share=0.2)
         tick |= self.sometimes({}, {"price": "12.5"}, {"price": "NaN"}, {"volume": 1.5})
         tick |= self.sometimes({}, {"a.b": [1]}, {"meta": {"price": 1}}, {'"q"': True}, {"": "{"})

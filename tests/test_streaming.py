@@ -18,7 +18,7 @@ from tests.builders import (
     tick,
 )
 from tests.comparing import assert_matches_sql, definitions
-from tickloom import schemas
+from tickloom import schemas, storage
 from tickloom.marts.metric_table import read_metrics
 from tickloom.session import temporary_setting
 from tickloom.sources.tables import TABLES, stream_table, table_path
@@ -179,6 +179,21 @@ def test_a_small_backlog_gets_no_more_state_partitions_than_cores(spark, inbox,
     await_stream(query)
     [state] = query.lastProgress.stateOperators
     assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_state_partitions_grow_with_the_backlog(spark, monkeypatch):
+    monkeypatch.setattr(storage, "size_in_bytes", lambda *_: 2**40)
+    assert StreamSettings.for_backlog(spark, "source", "checkpoint").partitions == 1024
+
+
+def test_ticks_from_before_1970_are_not_late_in_the_first_batch(spark, run, target):
+    old = [tick("A", "10:00", timestamp=f"{year}-12-31T10:00:30") for year in (1700, 1969)]
+    assert run(ingest.start_bar_revisions, old[1:]) == 0
+    assert run(ingest.start_bar_revisions, old[:1]) == 1
+    [(start,)] = rows(ingest.read_current_bars(spark, target), "window_start")
+    assert start == at("12-31 10:00").replace(year=1969)
 
 
 def test_a_failed_write_fails_the_batch_and_the_retry_completes_it(spark, inbox, target, settings):
@@ -366,3 +381,13 @@ def test_a_superseded_revision_leaves_no_trace_in_the_day(spark, inbox, run, run
     run_twice(live_daily.start_live_daily, revised)
     expected = ("A", at("10:00").date(), 3.0, 4.0, 2.0, 2.0, None, 2)
     assert rows(live_daily.read_live_daily(spark, target)) == [expected]
+
+
+def test_a_revision_rewrites_only_its_own_hour(spark, inbox, run, target):
+    inbox.schema = schemas.METRIC
+    run(live_daily.start_live_daily, [metric("A", f"{hour}:00", 1.0) for hour in (10, 11, 12)])
+    before = data_files(f"{target}/bars")
+    run(live_daily.start_live_daily, [metric("A", "11:00", 4.0)])
+    assert len(before - data_files(f"{target}/bars")) == 1
+    daily = live_daily.read_live_daily(spark, target)
+    assert rows(daily, "avg_price", "last_price") == [(2.0, 1.0)]

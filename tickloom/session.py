@@ -11,6 +11,8 @@ SETTINGS = {
     # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows of JSON are costly, so even a few megabytes of them should be split among the cores.
+    "spark.sql.files.openCostInBytes": "256k",
     # Streams and jobs that share a session keep their compiled code from one run to the next.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column costs more than planning a micro-batch.
@@ -27,11 +29,14 @@ def build_session(
 
 
 @contextmanager
-def temporary_setting(spark: SparkSession, name: str, value: str | bool) -> Iterator[None]:
+def temporary_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change one of the session's SQL settings for the length of a ``with`` block."""
-    previous = spark.conf.get(name)
+    previous = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, previous)
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)

@@ -20,9 +20,6 @@ TABLES = {
     "quality_reports": schemas.STORED_OBJECT,
 }
 
-# By default, Spark gives no task less of a file than this.
-_LEAST_SPLIT_BYTES = 4 * 2**20
-
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer recognises and removes from joins and unions."""
@@ -56,12 +53,18 @@ def read_as_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """A Parquet file or folder as a stream, which picks up new files as they appear."""
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if storage.is_file(spark, path):
         # The file source takes a folder or a pattern, so name the file by a pattern of one choice.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
@@ -73,32 +76,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """One of the ``TABLES`` of a data folder.
-
-    Spark reads a few megabytes in one or two tasks, which leaves cores idle if the rows are costly
-    to process, as JSON is. With ``spread``, such a table is first dealt out to all cores. A table
-    that can fill them by itself is never shuffled.
-    """
-    path = table_path(data_dir, name)
-    rows = read_table(spark, path, TABLES[name])
-    return _deal_out(rows) if spread and _leaves_cores_idle(rows, path) else rows
+def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the ``TABLES`` of a data folder."""
+    return read_table(spark, table_path(data_dir, name), TABLES[name])
 
 
-def load_stream(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """One of the ``TABLES`` of a data folder, as a stream. ``spread`` is as for ``load``."""
+def load_stream(
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """One of the ``TABLES`` of a data folder, as a stream."""
     path = table_path(data_dir, name)
-    rows = stream_table(spark, path, TABLES[name])
-    small = spread and _leaves_cores_idle(load(spark, data_dir, name), path)
-    return _deal_out(rows) if small else rows
-
-
-def _leaves_cores_idle(rows: DataFrame, path: str) -> bool:
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    few_files = len(rows.inputFiles()) * 2 <= cores
-    return few_files and storage.size_in_bytes(spark, path) * 2 <= cores * _LEAST_SPLIT_BYTES
-
-
-def _deal_out(rows: DataFrame) -> DataFrame:
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return stream_table(spark, path, TABLES[name], bytes_per_batch=bytes_per_batch)

@@ -48,9 +48,9 @@ def _changes(ticks: DataFrame, symbol_list: DataFrame) -> DataFrame:
 
 def _possibly_open(minutes: DataFrame, earlier: DataFrame, watermark: str | None) -> DataFrame:
     """Leave out the minutes that the watermark of the earlier batches has certainly closed."""
-    if watermark is None:
+    newest = watermark and earlier.agg(F.max(F.unix_seconds("window_start"))).first()[0]
+    if newest is None:
         return minutes
-    newest = earlier.agg(F.max(F.unix_seconds("window_start"))).first()[0] or 0
     behind = F.make_dt_interval(secs=newest - (F.unix_seconds("window_start") + MINUTE))
     return minutes.where(behind < F.expr(f"INTERVAL {watermark}"))
 
@@ -76,7 +76,8 @@ def start_sector_breadth(
             state.save(carried.select(*earlier.columns), batch_id)
 
     ticks = settings.with_watermark(priced_ticks(decode_messages(messages)))
-    return run_stream(_changes(ticks, symbol_list), store, settings)
+    changes = settings.true_times(_changes(ticks, symbol_list), "window_start")
+    return run_stream(changes, store, settings)
 
 
 def read_sector_breadth(spark: SparkSession, target: str) -> DataFrame:

@@ -13,7 +13,6 @@ from tickloom.feed.bars import (
     VolumeAggregate,
     aggregate_bars,
     in_bar_schema,
-    minute_bars,
     to_metric_rows,
 )
 from tickloom.feed.messages import decode_messages
@@ -34,6 +33,8 @@ from tickloom.streaming.runner import (
     run_to_log,
 )
 
+_ARCHIVED_FILE = r"^.*/raw/(\d{4})/(\d\d)/(\d\d)/epoch_(\d+)_(\d\d)(\d\d)(\d\d).*$"
+
 
 def _processed_at(batch: Batch) -> datetime:
     return from_epoch_micros(batch.rows.select(F.unix_micros("processed_at")).first()[0])
@@ -56,16 +57,15 @@ class BarArchive:
         write_records(records, folder, self.file_format)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Every archived revision, with its ``written_at`` and ``batch_id``."""
+        """Every archived revision, with the ``written_at`` and ``batch_id`` of its folder."""
         if not storage.exists(spark, f"{self.root}/raw"):
             return empty_table(spark, f"{schemas.BAR}, written_at TIMESTAMP, batch_id BIGINT")
         reader = spark.read.options(recursiveFileLookup=True, timeZone="UTC")
         bars = reader.load(f"{self.root}/raw", self.file_format, schemas.BAR)
-        folder_suffix = F.substring_index("_metadata.file_path", "/epoch_", -1)
-        return bars.select(
-            "*",
-            F.col("_metadata.file_modification_time").alias("written_at"),
-            F.substring_index(folder_suffix, "_", 1).cast("bigint").alias("batch_id"),
+        moment = F.regexp_replace("_metadata.file_path", _ARCHIVED_FILE, "$1-$2-$3T$5:$6:$7Z")
+        batch_id = F.regexp_extract("_metadata.file_path", _ARCHIVED_FILE, 4)
+        return bars.withColumns(
+            {"written_at": moment.try_cast("timestamp"), "batch_id": batch_id.try_cast("bigint")}
         )
 
 
@@ -91,6 +91,16 @@ class MetricSink:
         return read_table_if_present(spark, self.path, schemas.METRIC)
 
 
+def _bars(
+    messages: DataFrame,
+    settings: StreamSettings,
+    duration: str,
+    volume_agg: VolumeAggregate = "avg",
+) -> DataFrame:
+    ticks = settings.with_watermark(decode_messages(messages))
+    return settings.true_times(aggregate_bars(ticks, duration, volume_agg))
+
+
 def start_ingest(
     messages: DataFrame,
     archive: BarArchive,
@@ -104,7 +114,7 @@ def start_ingest(
     Both name a batch by its id and time, so a replay replaces itself, while a consumer with a new
     checkpoint can carry on in the same outputs.
     """
-    bars = aggregate_bars(settings.with_watermark(decode_messages(messages)), duration, volume_agg)
+    bars = _bars(messages, settings, duration, volume_agg)
     # Within a stream this is the batch's time from the checkpoint, so a replay gets the same one.
     stamped = bars.withColumn("processed_at", F.current_timestamp())
     return run_stream(stamped, fan_out(archive, table), settings)
@@ -131,8 +141,7 @@ def start_bar_revisions(
     messages: DataFrame, target: str, settings: StreamSettings, duration: str = BAR_LENGTH
 ) -> StreamingQuery:
     """Store every revision of every bar, unchanged, in a batch log."""
-    bars = minute_bars(settings.with_watermark(decode_messages(messages)), duration)
-    return run_to_log(bars, target, settings)
+    return run_to_log(in_bar_schema(_bars(messages, settings, duration)), target, settings)
 
 
 def read_current_bars(spark: SparkSession, target: str) -> DataFrame:
@@ -144,5 +153,4 @@ def start_closed_bars(
     messages: DataFrame, target: str, settings: StreamSettings, duration: str = BAR_LENGTH
 ) -> StreamingQuery:
     """Append each bar once, when the watermark closes it. Open bars wait in the checkpoint."""
-    bars = minute_bars(settings.with_watermark(decode_messages(messages)), duration)
-    return run_to_files(bars, target, settings)
+    return run_to_files(in_bar_schema(_bars(messages, settings, duration)), target, settings)

@@ -1,24 +1,27 @@
 """Daily figures kept live from the stream of bar revisions.
 
 A new revision takes back the one before it, even if that was the day's high, which no running
-aggregate can do. So the newest revisions are kept in a table, and the days that a batch touches
-are summarised from it again.
+aggregate can do. So the newest revisions are kept in a table by hour. A batch rewrites and
+summarises only the hours that it touches, and a day's figures follow from those of its hours.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import utc_date
+from tickloom.functions.clock import DAY, HOUR, period_number, utc_date
 from tickloom.functions.market import valid_price
 from tickloom.marts.metric_table import BAR_KEY
 from tickloom.marts.revisions import REVISION_ORDER, names_a_bar
+from tickloom.operators.keyed import latest_by
 from tickloom.schemas import field_types
 from tickloom.sinks.files import overwrite_table, replace_partitions
 from tickloom.sinks.merge import in_partitions, partitions_of, upsert_latest
 from tickloom.sources.tables import read_table, read_table_if_present
 from tickloom.storage import cached
-from tickloom.streaming.runner import StreamSettings, run_stream
+from tickloom.streaming.runner import Batch, StreamSettings, fan_out, run_stream
 
 _SUMMARY = (
     "symbol STRING, trade_day DATE, avg_price DOUBLE, high_price DOUBLE, low_price DOUBLE, "
@@ -26,15 +29,31 @@ _SUMMARY = (
 )
 
 
-def _summarise(newest: DataFrame) -> DataFrame:
-    days = newest.where(valid_price()).groupBy("symbol", "trade_day")
+def _summarise_hours(newest: DataFrame) -> DataFrame:
+    """A row even for an hour without a valid bar, so that it replaces the one stored before."""
+    price, volume, time = (
+        F.when(valid_price(), F.col(name)) for name in ("price", "volume", "event_time")
+    )
+    return newest.groupBy("symbol", "hour").agg(
+        F.sum(price).alias("price_sum"),
+        F.max(price).alias("high_price"),
+        F.min(price).alias("low_price"),
+        F.max_by(price, time).alias("last_price"),
+        F.sum(volume).alias("total_volume"),
+        F.count(price).alias("bar_count"),
+    )
+
+
+def _summarise_days(hours: DataFrame) -> DataFrame:
+    day = utc_date(F.timestamp_seconds(F.col("hour") * HOUR)).alias("trade_day")
+    days = hours.where(F.col("bar_count") > 0).groupBy("symbol", day)
     return days.agg(
-        F.avg("price").alias("avg_price"),
-        F.max("price").alias("high_price"),
-        F.min("price").alias("low_price"),
-        F.max_by("price", "event_time").alias("last_price"),
-        F.sum("volume").alias("total_volume"),
-        F.count("*").alias("bar_count"),
+        (F.sum("price_sum") / F.sum("bar_count")).alias("avg_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("last_price", "hour").alias("last_price"),
+        F.sum("total_volume").alias("total_volume"),
+        F.sum("bar_count").alias("bar_count"),
     )
 
 
@@ -47,21 +66,28 @@ def _replace_days(summaries: DataFrame, path: str, days: set[str]) -> None:
 
 
 def start_live_daily(metrics: DataFrame, root: str, settings: StreamSettings) -> StreamingQuery:
-    """Keep ``root/bars`` and ``root/daily`` current. No revision is ever dropped as late."""
-
-    def update(revisions: DataFrame, _batch_id: int) -> None:
-        days = partitions_of(revisions, "trade_day")
-        if not days:
-            return
-        upsert_latest(revisions, f"{root}/bars", BAR_KEY, REVISION_ORDER, "trade_day")
-        newest = read_table(revisions.sparkSession, f"{root}/bars", revisions.schema)
-        summaries = _summarise(newest.where(in_partitions("trade_day", days)))
-        _replace_days(summaries, f"{root}/daily", days)
-
-    narrow = metrics.where(names_a_bar()).select(
-        *BAR_KEY, *REVISION_ORDER, "price", "volume", utc_date("event_time").alias("trade_day")
-    )
-    return run_stream(narrow, update, settings, "append")
+    """Keep ``bars``, ``hourly`` and ``daily`` under the root current. No revision is ever late."""
+    spark = metrics.sparkSession
+
+    def update(batch: Batch) -> None:
+        hours = partitions_of(batch.rows, "hour")
+        upsert_latest(batch.rows, f"{root}/bars", BAR_KEY, REVISION_ORDER, "hour")
+        newest = read_table(spark, f"{root}/bars", batch.rows.schema)
+        hourly = _summarise_hours(newest.where(in_partitions("hour", hours)))
+        replace_partitions(hourly, f"{root}/hourly", "hour")
+
+        days = {int(hour) * HOUR // DAY for hour in hours}
+        stored = read_table(spark, f"{root}/hourly", hourly.schema)
+        daily = _summarise_days(stored.where(F.floor(F.col("hour") * HOUR / DAY).isin(days)))
+        dates = {str(date(1970, 1, 1) + timedelta(days=day)) for day in days}
+        _replace_days(daily, f"{root}/daily", dates)
+
+    def write(revisions: DataFrame, batch_id: int) -> None:
+        fan_out(update)(latest_by(revisions, BAR_KEY, REVISION_ORDER), batch_id)
+
+    hour = period_number("event_time", HOUR).alias("hour")
+    narrow = metrics.where(names_a_bar()).select(*BAR_KEY, *REVISION_ORDER, "price", "volume", hour)
+    return run_stream(narrow, write, settings, "append")
 
 
 def read_live_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tickloom.sinks.batch_log import read_current
 from tickloom.streaming.runner import StreamSettings, run_to_log
 
 
-def sliding_prices(
+def _sliding_prices(
     ticks: DataFrame, settings: StreamSettings, length: str = "5 minutes", step: str = BAR_LENGTH
 ) -> DataFrame:
     """Mean, high and low price per symbol over overlapping windows."""
@@ -32,7 +32,7 @@ def sliding_prices(
     )
 
 
-def feed_crosscheck(
+def _feed_crosscheck(
     ticks: DataFrame, settings: StreamSettings, quotes: DataFrame, tolerance: float = 0.01
 ) -> DataFrame:
     """The mean polled and published price of each symbol and minute that both feeds cover.
@@ -60,7 +60,7 @@ def feed_crosscheck(
     return covered.withColumn("diverges", distance > tolerance)
 
 
-def message_quality(
+def _message_quality(
     ticks: DataFrame, settings: StreamSettings, length: str = "5 minutes"
 ) -> DataFrame:
     """Rule violations per window of arrival. A failing window is reported and stops nothing."""
@@ -100,7 +100,8 @@ class Monitor:
     ) -> StreamingQuery:
         """Start the stream. Further inputs and options of the aggregate are passed by name."""
         windows = flatten_window(self.aggregate(decode_messages(messages), settings, **arguments))
-        return run_to_log(windows.select(*field_types(self.schema)), target, settings)
+        stored = settings.true_times(windows).select(*field_types(self.schema))
+        return run_to_log(stored, target, settings)
 
     def read(self, spark: SparkSession, target: str) -> DataFrame:
         """The current values of every window stored so far."""
@@ -108,17 +109,17 @@ class Monitor:
 
 
 SLIDING_PRICES = Monitor(
-    sliding_prices,
+    _sliding_prices,
     keys="symbol STRING, window_start TIMESTAMP, window_end TIMESTAMP",
     figures="avg_price DOUBLE, high_price DOUBLE, low_price DOUBLE, ticks BIGINT",
 )
 FEED_CROSSCHECK = Monitor(
-    feed_crosscheck,
+    _feed_crosscheck,
     keys="symbol STRING, window_start TIMESTAMP",
     figures="quotes BIGINT, ticks BIGINT, quote_price DOUBLE, tick_price DOUBLE, diverges BOOLEAN",
 )
 MESSAGE_QUALITY = Monitor(
-    message_quality,
+    _message_quality,
     keys="window_start TIMESTAMP",
     figures=(
         "messages BIGINT, unusable BIGINT, null_symbols BIGINT, bad_prices BIGINT, "

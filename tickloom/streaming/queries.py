@@ -27,7 +27,7 @@ from tickloom.streaming import (
     sessions,
     ticks,
 )
-from tickloom.streaming.runner import WATERMARK, StreamSettings, await_stream
+from tickloom.streaming.runner import WATERMARK, StreamSettings, await_stream, backlog_batch_bytes
 
 
 def _new_run(
@@ -39,22 +39,28 @@ def _new_run(
     return f"{root}/output", settings
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_stream(spark, data_dir, "tick_messages", spread=True)
+def _in_batches(spark: SparkSession, data_dir: str, table: str = "tick_messages") -> DataFrame:
+    """A table in micro-batches of bounded size, for streams that take rows in any order."""
+    return load_stream(spark, data_dir, table, backlog_batch_bytes(spark))
+
+
+def _at_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All messages in one micro-batch, for streams to which a later batch's ticks are late."""
+    return load_stream(spark, data_dir, "tick_messages")
 
 
 def ingest_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer, and return each bar's newest metric row with its archived tick count."""
     root, settings = _new_run(spark, data_dir)
     archive, table = ingest.BarArchive(root), ingest.MetricSink(f"{root}/stock_metrics")
-    await_stream(ingest.start_ingest(_messages(spark, data_dir), archive, table, settings))
+    await_stream(ingest.start_ingest(_in_batches(spark, data_dir), archive, table, settings))
     return ingest.read_ingested(spark, archive, table)
 
 
 def stream_quotes_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run producer, consumer and model refresh in a row, and return the mart of the final bars."""
     root, producing = _new_run(spark, data_dir, "vendor_quotes")
-    quotes = load_stream(spark, data_dir, "vendor_quotes", spread=True)
+    quotes = _in_batches(spark, data_dir, "vendor_quotes")
     topic = scratch_folder(spark, "topic")
     await_stream(producer.start_publishing(quotes, topic, producing, f"{root}/rejected_quotes"))
 
@@ -70,35 +76,35 @@ def stream_quotes_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute bar exactly once, as far as the watermark has closed them."""
     target, settings = _new_run(spark, data_dir, watermark=WATERMARK)
-    await_stream(ingest.start_closed_bars(_messages(spark, data_dir), target, settings))
+    await_stream(ingest.start_closed_bars(_at_once(spark, data_dir), target, settings))
     return read_table_if_present(spark, target, schemas.BAR)
 
 
 def archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every tick by date, and return the archive's inventory."""
     target, settings = _new_run(spark, data_dir)
-    await_stream(ticks.start_tick_archive(_messages(spark, data_dir), target, settings))
+    await_stream(ticks.start_tick_archive(_in_batches(spark, data_dir), target, settings))
     return ticks.archive_inventory(ticks.read_tick_archive(spark, target))
 
 
 def stream_dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks without resends and redeliveries."""
     target, settings = _new_run(spark, data_dir)
-    await_stream(ticks.start_distinct_ticks(_messages(spark, data_dir), target, settings))
+    await_stream(ticks.start_distinct_ticks(_in_batches(spark, data_dir), target, settings))
     return ticks.read_distinct_ticks(spark, target)
 
 
 def stream_latest_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest tick."""
     target, settings = _new_run(spark, data_dir)
-    await_stream(ticks.start_latest_ticks(_messages(spark, data_dir), target, settings))
+    await_stream(ticks.start_latest_ticks(_in_batches(spark, data_dir), target, settings))
     return ticks.read_latest_ticks(spark, target)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures kept from the stream of revisions, each replacing the one before."""
     root, settings = _new_run(spark, data_dir, "stock_metrics")
-    metrics = load_stream(spark, data_dir, "stock_metrics")
+    metrics = _in_batches(spark, data_dir, "stock_metrics")
     await_stream(live_daily.start_live_daily(metrics, root, settings))
     return live_daily.read_live_daily(spark, root)
 
@@ -106,14 +112,14 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each two-percent move of a symbol that had calmed down since its last one."""
     target, settings = _new_run(spark, data_dir)
-    await_stream(alerts.start_price_alerts(_messages(spark, data_dir), target, settings))
+    await_stream(alerts.start_price_alerts(_at_once(spark, data_dir), target, settings))
     return alerts.read_price_alerts(spark, target)
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's stretches of feed, split by silences of more than two minutes."""
     target, settings = _new_run(spark, data_dir, watermark=WATERMARK)
-    await_stream(sessions.start_feed_sessions(_messages(spark, data_dir), target, settings))
+    await_stream(sessions.start_feed_sessions(_at_once(spark, data_dir), target, settings))
     return sessions.read_feed_sessions(spark, target, settings.checkpoint)
 
 
@@ -121,7 +127,7 @@ def _run_monitor(
     monitor: monitors.Monitor, spark: SparkSession, data_dir: str, **other_inputs: DataFrame
 ) -> DataFrame:
     target, settings = _new_run(spark, data_dir)
-    await_stream(monitor.start(_messages(spark, data_dir), target, settings, **other_inputs))
+    await_stream(monitor.start(_in_batches(spark, data_dir), target, settings, **other_inputs))
     return monitor.read(spark, target)
 
 
@@ -133,14 +139,14 @@ def stream_sliding_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sector_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's active symbols and its up, down and flat ticks, minute by minute."""
     target, settings = _new_run(spark, data_dir)
-    messages, symbol_list = _messages(spark, data_dir), load(spark, data_dir, "symbol_list")
+    messages, symbol_list = _in_batches(spark, data_dir), load(spark, data_dir, "symbol_list")
     await_stream(breadth.start_sector_breadth(messages, target, settings, symbol_list))
     return breadth.read_sector_breadth(spark, target)
 
 
 def stream_feed_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polled quotes against published ticks, minute by minute."""
-    quotes = load_stream(spark, data_dir, "vendor_quotes")
+    quotes = _in_batches(spark, data_dir, "vendor_quotes")
     return _run_monitor(monitors.FEED_CROSSCHECK, spark, data_dir, quotes=quotes)
 
 

@@ -2,13 +2,16 @@
 
 import logging
 import math
+import threading
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom import storage
+from tickloom.functions.clock import WEEK, add_seconds
 from tickloom.session import temporary_setting
 from tickloom.sinks.batch_log import append_batch, batch_folders
 
@@ -18,12 +21,35 @@ WATERMARK = "30 seconds"
 TRIGGER = "10 seconds"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_INPUT_BYTES_PER_PARTITION = 8 * 2**20
+_INPUT_BYTES_PER_PARTITION = 2**30
+_BATCH_BYTES_PER_CORE = 2**30
 _MIN_ROWS_PER_FILE = 10_000
 
+# Unless the session says otherwise, state lives on the executors' disks and not on their heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# Spark's first watermark is 1970, and would drop every earlier tick as late. Watermarked times are
+# therefore moved ahead by 1,973 years: whole weeks, and whole windows of any usual length.
+_AHEAD = 720 * 11 * 13 * WEEK
+
+# A stream copies the session's settings as it starts, so those that share one start in turn.
+_starting = threading.Lock()
+
 BatchSink = Callable[[DataFrame, int], None]
 
 
+def backlog_batch_bytes(spark: SparkSession) -> int:
+    """How much stored input a micro-batch should take if no watermark makes its order matter."""
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 @dataclass(frozen=True)
 class StreamSettings:
     """The defaults suit live input.
@@ -44,25 +70,36 @@ class StreamSettings:
     ) -> "StreamSettings":
         """Settings for stored input, which is in no particular order and has an end.
 
-        Spark cannot merge small state partitions at run time, and each one costs files in every
-        batch. So a small source gets only as many as its size or the number of cores calls for.
+        Spark can neither merge nor split state partitions at run time, and each one costs files in
+        every batch. So there is one per core, and more as the size of the source calls for.
         """
         by_size = storage.size_in_bytes(spark, source) // _INPUT_BYTES_PER_PARTITION
-        needed = max(by_size, spark.sparkContext.defaultParallelism)
-        fewer = needed < int(spark.conf.get(_SHUFFLE_PARTITIONS))
-        return cls(checkpoint, watermark, trigger=None, partitions=needed if fewer else None)
+        partitions = max(by_size, spark.sparkContext.defaultParallelism)
+        return cls(checkpoint, watermark, trigger=None, partitions=partitions)
 
     def with_watermark(self, rows: DataFrame, time: str = "event_time") -> DataFrame:
-        """Apply the watermark, if there is one."""
-        return rows if self.watermark is None else rows.withWatermark(time, self.watermark)
+        """Apply the watermark, if any. That moves the time ahead; ``true_times`` moves it back."""
+        if self.watermark is None:
+            return rows
+        return rows.withColumn(time, add_seconds(time, _AHEAD)).withWatermark(time, self.watermark)
+
+    def true_times(self, rows: DataFrame, *times: str) -> DataFrame:
+        """Move back the columns that stem from a watermarked time; by default a window's bounds."""
+        if self.watermark is None:
+            return rows
+        names = times or ("window_start", "window_end")
+        return rows.withColumns({name: add_seconds(name, -_AHEAD) for name in names})
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream on the checkpoint with the trigger."""
         when = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**when)
-        if self.partitions is None:
-            return writer.start()
-        with temporary_setting(spark, _SHUFFLE_PARTITIONS, str(self.partitions)):
+        with _starting, ExitStack() as changes:
+            chosen = {name: spark.conf.get(name, usual) for name, usual in _STATE_SETTINGS.items()}
+            if self.partitions is not None:
+                chosen[_SHUFFLE_PARTITIONS] = self.partitions
+            for name, value in chosen.items():
+                changes.enter_context(temporary_setting(spark, name, value))
             return writer.start()
 
     def refuse_foreign_output(self, spark: SparkSession, batches: str) -> None:

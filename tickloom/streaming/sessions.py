@@ -20,9 +20,10 @@ def start_feed_sessions(
     messages: DataFrame, target: str, settings: StreamSettings, max_silence: str = "120 seconds"
 ) -> StreamingQuery:
     """Append each session once the watermark has closed it. Until then it can grow and merge."""
+    ticks = placed_ticks(decode_messages(messages)).withColumn("clock", F.col("event_time"))
     sessions = (
-        settings.with_watermark(placed_ticks(decode_messages(messages)))
-        .groupBy("symbol", F.session_window("event_time", max_silence))
+        settings.with_watermark(ticks, "clock")
+        .groupBy("symbol", F.session_window("clock", max_silence))
         .agg(
             F.min("event_time").alias("session_start"),
             F.max("event_time").alias("session_end"),

@@ -75,7 +75,7 @@ def start_distinct_ticks(
         .where(F.col("first_seen") == F.current_timestamp())
         .drop("first_seen")
     )
-    return run_to_log(new, target, settings)
+    return run_to_log(settings.true_times(new, "event_time"), target, settings)
 
 
 def read_distinct_ticks(spark: SparkSession, target: str) -> DataFrame:
