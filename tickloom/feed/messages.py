@@ -14,12 +14,20 @@ MESSAGE_ID = ("msg_partition", "msg_offset")
 # The order of a symbol's ticks.
 TICK_ORDER = ("event_time", *MESSAGE_ID)
 
+_QUOTED_MEASURE = r'("(?:price|previous_close|change_pct)":)"(NaN|-?Infinity)"'
 
-def encode_ticks(ticks: DataFrame) -> DataFrame:
-    """The binary ``key`` and ``value`` to publish for each tick."""
+
+def bare_measures(text: Column) -> Column:
+    """JSON as Spark writes it, without the quotes that it puts around NaN and the infinities."""
+    return F.regexp_replace(text, _QUOTED_MEASURE, "$1$2")
+
+
+def encode_ticks(ticks: DataFrame, *keep: str) -> DataFrame:
+    """The binary ``key`` and ``value`` to publish for each tick, and the columns to keep."""
     return ticks.select(
         F.col("symbol").cast("binary").alias("key"),
         to_json_text(*schemas.TICK_COLUMNS).cast("binary").alias("value"),
+        *keep,
     )
 
 

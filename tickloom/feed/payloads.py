@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.feed.messages import MESSAGE_ID, payload_text, with_tick_fields
-from tickloom.functions.json_text import json_type, tag_strings, untag
+from tickloom.functions.json_text import JSON_NUMBER, json_type, tag_strings, untag
 from tickloom.functions.market import valid_price
 from tickloom.operators.records import parse_documents
 
+_PRICE_AS_TEXT = "STRUCT<price: STRING>"
+
 
 def dead_letters(messages: DataFrame) -> DataFrame:
     """Each message that a consumer would lose or misuse, once, with a reason and its own bytes."""
@@ -30,6 +32,22 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     )
 
 
+def mend_letters(letters: DataFrame) -> DataFrame:
+    """Dead letters with their tick's fields, mended from the message alone, and if ``recovered``.
+
+    The key stands in for a missing symbol, and a price that was sent in quotes is read as a number.
+    """
+    key = F.nullif(payload_text("msg_key"), F.lit(""))
+    sent = F.col("as_text.price")
+    quoted_price = F.when(sent.rlike(rf"^{JSON_NUMBER}\z"), sent.try_cast("double"))
+    ticks = parse_documents(with_tick_fields(letters), "as_text", payload_text(), _PRICE_AS_TEXT)
+    mended = ticks.withColumns(
+        {"symbol": F.coalesce("symbol", key), "price": F.coalesce("price", quoted_price)}
+    )
+    usable = F.col("symbol").isNotNull() & F.col("event_time").isNotNull() & valid_price()
+    return mended.withColumn("recovered", usable.eqNullSafe(True)).drop("as_text", "is_object")
+
+
 def field_census(messages: DataFrame) -> DataFrame:
     """Which top-level fields and JSON types occur, how often and when, and whether as expected.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.feed.bars import METRIC_MEASURES, aggregate_bars, to_metric_rows
-from tickloom.feed.messages import priced_ticks
+from tickloom.feed.messages import bare_measures, priced_ticks
 from tickloom.functions.clock import parse_iso_timestamp
 from tickloom.functions.market import valid_price
 from tickloom.marts.metric_table import BAR_KEY
@@ -19,22 +19,21 @@ from tickloom.operators.records import evaluate_once, parse_object_arrays, parse
 REPAIR_SOURCE = "repair"
 
 _ARCHIVE_ORDER = ("written_at", "object_key", "line_no")
-_QUOTED_MEASURE = r'("(?:price|previous_close|change_pct)":)"(NaN|-?Infinity)"'
 
 
 def needed_repairs(ticks: DataFrame, metrics: DataFrame) -> DataFrame:
     """Bars recomputed from valid ticks where the table has none, or none with a usable price.
 
     A mean price below half a cent is stored as null, so a repair can itself lack a price. It is
-    not made again unless its values have changed.
+    left out if the newest row already has the same values.
     """
     recomputed = to_metric_rows(aggregate_bars(priced_ticks(ticks)), source=REPAIR_SOURCE)
-    earlier_repair = F.when(F.col("source") == REPAIR_SOURCE, F.struct(*schemas.MEASURE_COLUMNS))
+    stored = F.struct(*schemas.MEASURE_COLUMNS).alias("stored")
     revisions = metrics.where(names_a_bar()).select(
-        *BAR_KEY, *REVISION_ORDER, valid_price().alias("usable"), earlier_repair.alias("repaired")
+        *BAR_KEY, *REVISION_ORDER, valid_price().alias("usable"), stored
     )
-    same_values = (F.col(c).eqNullSafe(F.col("repaired")[c]) for c in schemas.MEASURE_COLUMNS)
-    settled = F.col("usable") | reduce(and_, same_values, F.col("repaired").isNotNull())
+    same_values = (F.col(c).eqNullSafe(F.col("stored")[c]) for c in schemas.MEASURE_COLUMNS)
+    settled = F.col("usable") | reduce(and_, same_values, F.col("stored").isNotNull())
     reason = F.when(F.col("id").isNull(), "missing").otherwise("bad_price")
     return (
         recomputed.join(latest_revision(revisions), list(BAR_KEY), "left")
@@ -70,12 +69,8 @@ def restored_bars(archived: DataFrame) -> DataFrame:
 
 
 def lines_as_exports(lines: DataFrame) -> DataFrame:
-    """Each line of a JSON-lines export as an array export of one record.
-
-    Spark writes NaN and the infinities in quotes, which are taken off again here.
-    """
-    record = F.regexp_replace("line_text", _QUOTED_MEASURE, "$1$2")
-    body = F.concat(F.lit("["), record, F.lit("]"))
+    """Each line of a JSON-lines export as an array export of one record."""
+    body = F.concat(F.lit("["), bare_measures(F.col("line_text")), F.lit("]"))
     return lines.select("object_key", body.alias("body"), "written_at")
 
 

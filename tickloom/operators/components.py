@@ -7,7 +7,7 @@ in MapReduce and Beyond" (2014). It needs a logarithmic number of passes even on
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.storage import materialize
+from tickloom.storage import iterate
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -15,9 +15,9 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     links = edges.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
     )
-    links = materialize(links.distinct(), "links")
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+    links = iterate(
+        links.distinct(), lambda last: _small_star(_large_star(last)), _only_stars, "links"
+    )
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.unionByName(roots).withColumnRenamed("parent", "component")
 

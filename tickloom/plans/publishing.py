@@ -6,13 +6,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tickloom.feed.messages import encode_ticks
-from tickloom.feed.payloads import dead_letters
+from tickloom import schemas
+from tickloom.feed.messages import MESSAGE_ID, bare_measures, encode_ticks
+from tickloom.feed.payloads import dead_letters, mend_letters
 from tickloom.feed.quotes import normalize_quotes, split_quotes
 from tickloom.functions.clock import instant, iso_timestamp
 from tickloom.sinks.files import overwrite_table, write_document
 from tickloom.sources.kafka import KafkaTopic, append_to_folder
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_table, read_table_if_present
+from tickloom.storage import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -44,6 +46,34 @@ def set_aside_dead_letters(messages: DataFrame, target: str) -> DataFrame:
     return read_table(messages.sparkSession, target, letters.schema)
 
 
+def replay_letters(
+    letters: DataFrame, retry: str, parked: str, topic: KafkaTopic | None = None
+) -> None:
+    """Publish the dead letters that can be mended again, and park the others as they are.
+
+    Mended messages keep their partition and offset and go to the retry folder, which can be read
+    like a topic. The two folders also record what is done, so a rerun handles only new letters. A
+    topic, if given, gets the messages first, with their origin in headers and at least once.
+    """
+    spark, place = letters.sparkSession, list(MESSAGE_ID)
+    for folder in (retry, parked):
+        done = read_table_if_present(spark, folder, schemas.MESSAGE)
+        letters = letters.join(done, place, "left_anti")
+    mended = materialize(mend_letters(letters.dropDuplicates(place)), "mended-letters")
+
+    encoded = encode_ticks(mended.where("recovered"), *place, "broker_ts")
+    value = bare_measures(F.col("value").cast("string")).cast("binary")
+    messages = encoded.withColumn("value", value)
+    if topic is not None:
+        origin = (F.struct(F.lit(name), F.col(name).cast("string")) for name in place)
+        headers = F.array(*origin).cast("ARRAY<STRUCT<key: STRING, value: BINARY>>")
+        topic.send(messages.select("key", "value", headers.alias("headers")))
+    stored = messages.withColumnsRenamed({"key": "msg_key", "value": "msg_value"})
+    stored.write.mode("append").parquet(retry)
+    hopeless = mended.where(~F.col("recovered")).select(*schemas.field_types(schemas.DEAD_LETTER))
+    hopeless.write.mode("append").parquet(parked)
+
+
 def snapshot_symbols(symbol_list: DataFrame, root: str, as_of: datetime) -> DataFrame:
     """Replace ``config/symbols`` by one document with the symbols in list order and the time.
 

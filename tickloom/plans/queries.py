@@ -4,7 +4,6 @@ Each writes to a new folder in the shared scratch space and returns what it stor
 """
 
 from datetime import datetime
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,20 +14,20 @@ from tickloom.feed.queries import decode_ticks
 from tickloom.marts.daily import DAILY_MART, daily_summary
 from tickloom.marts.staging import stage_metrics
 from tickloom.operators.records import parse_objects
-from tickloom.plans import checking, exports, publishing, rebuilds, refresh
+from tickloom.plans import checking, exports, publishing, rebuilds, refresh, serving
 from tickloom.quality.checks import report_rows
 from tickloom.quality.coverage import roll_up_sketches
 from tickloom.quality.suite import consistency_checks
 from tickloom.reporting_period import LAST_GATE_RUN, NIGHTLY_RUN, PREVIOUS_MART_RUN, SNAPSHOT_RUN
-from tickloom.sources.database import Database
+from tickloom.sources.database import Database, embedded_database
 from tickloom.sources.tables import load, read_as_stored, read_table, table_path
-from tickloom.storage import runs_in_one_process, scratch_folder
+from tickloom.storage import materialize, scratch_folder
 
 
 def publish_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the vendor quotes to a folder that stands in for the topic, and read them back."""
     root = scratch_folder(spark, "publish")
-    quotes = load(spark, data_dir, "vendor_quotes", spread=True)
+    quotes = load(spark, data_dir, "vendor_quotes")
     publishing.publish(quotes, f"{root}/topic", f"{root}/rejected")
     messages = read_table(spark, f"{root}/topic", schemas.MESSAGE)
     ticks = parse_objects(messages, payload_text(), schemas.TICK)
@@ -38,11 +37,27 @@ def publish_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the faulty messages, and list them with their reasons."""
     target = f"{scratch_folder(spark, 'dead-letters')}/messages"
-    messages = load(spark, data_dir, "tick_messages", spread=True)
+    messages = load(spark, data_dir, "tick_messages")
     letters = publishing.set_aside_dead_letters(messages, target)
     return letters.select(*MESSAGE_ID, "broker_ts", "reason", "value_bytes")
 
 
+def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the faulty messages and replay them; list each outcome with the new message."""
+    root, place = scratch_folder(spark, "replay"), list(MESSAGE_ID)
+    messages = load(spark, data_dir, "tick_messages")
+    letters = publishing.set_aside_dead_letters(messages, f"{root}/dead_letters")
+    publishing.replay_letters(letters, f"{root}/retry", f"{root}/parked")
+    retried = read_table(spark, f"{root}/retry", schemas.MESSAGE)
+    ticks = parse_objects(retried, payload_text(), schemas.TICK)
+    outcome = F.when(F.col("is_object"), "republished").otherwise("parked").alias("outcome")
+    return (
+        letters.select(*place, "reason")
+        .join(ticks, place, "left")
+        .select(*place, "reason", outcome, F.col("msg_key").cast("string"), *schemas.TICK_COLUMNS)
+    )
+
+
 def symbol_snapshot(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_RUN
 ) -> DataFrame:
@@ -75,7 +90,8 @@ def quality_suite(spark: SparkSession, data_dir: str, as_of: datetime = NIGHTLY_
     """Run the seven standard checks, and return the saved report check by check."""
     metrics = read_as_stored(spark, table_path(data_dir, "stock_metrics"), schemas.METRIC)
     daily = daily_summary(stage_metrics(load(spark, data_dir, "stock_metrics")))
-    return report_rows(checking.run_suite(metrics, daily, scratch_folder(spark, "suite"), as_of))
+    mart = materialize(daily, DAILY_MART)
+    return report_rows(checking.run_suite(metrics, mart, scratch_folder(spark, "suite"), as_of))
 
 
 def custom_checks(spark: SparkSession, data_dir: str, as_of: datetime = NIGHTLY_RUN) -> DataFrame:
@@ -120,29 +136,34 @@ def export_cold_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.cold_storage_manifest(spark, root)
 
 
-def _embedded_database(spark: SparkSession) -> Database:
-    """A new database in the Derby engine that ships with Spark. Only this process can open it."""
-    if not runs_in_one_process(spark):
-        raise ValueError("On a cluster, pass a database that all executors can reach.")
-    folder = urlparse(scratch_folder(spark, "serving")).path
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-    return Database(f"jdbc:derby:{folder}/database;create=true")
-
-
 def load_serving_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
     """Load the metric table into a database, and return control totals of what it then holds."""
     metrics = load(spark, data_dir, "stock_metrics")
-    served = exports.load_database(metrics, database or _embedded_database(spark))
+    served = exports.load_database(metrics, database or embedded_database(spark))
     return exports.control_totals(served)
 
 
+def check_and_export_database(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    as_of: datetime = NIGHTLY_RUN,
+) -> DataFrame:
+    """Load a database and its mart, then run gate, suite and export on it, and sum them up."""
+    database = database or embedded_database(spark)
+    exports.load_database(load(spark, data_dir, "stock_metrics"), database)
+    serving.refresh_served_mart(spark, database)
+    night = serving.check_and_export(spark, database, scratch_folder(spark, "nightly"), as_of)
+    return night.summary()
+
+
 def quotes_to_daily_mart(
     spark: SparkSession, data_dir: str, as_of: datetime = NIGHTLY_RUN
 ) -> DataFrame:
     """Take the vendor quotes through messages, bars and metric rows to the daily mart."""
-    quotes = load(spark, data_dir, "vendor_quotes", spread=True)
+    quotes = load(spark, data_dir, "vendor_quotes")
     daily = rebuilds.rebuild_history(quotes, scratch_folder(spark, "history"), as_of)
     return daily.drop("last_updated")
 
@@ -159,7 +180,7 @@ def repair_missing_bars(
     """Heal a copy of the metric table from the stored messages, and list the repairs."""
     copy = f"{scratch_folder(spark, 'repair')}/stock_metrics"
     load(spark, data_dir, "stock_metrics").write.parquet(copy)
-    repairs = rebuilds.repair_bars(load(spark, data_dir, "tick_messages", spread=True), copy, as_of)
+    repairs = rebuilds.repair_bars(load(spark, data_dir, "tick_messages"), copy, as_of)
     return repairs.select(
         "symbol", "event_time", *schemas.MEASURE_COLUMNS, "repair_reason", "superseded_id"
     )
@@ -168,12 +189,12 @@ def repair_missing_bars(
 def restore_from_bar_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the metric table, one row per bar, from the JSON-lines archive."""
     root = scratch_folder(spark, "restore")
-    lines = load(spark, data_dir, "bar_archive", spread=True)
+    lines = load(spark, data_dir, "bar_archive")
     return rebuilds.restore_from_archive(lines, f"{root}/bars", f"{root}/unusable_lines")
 
 
 def load_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the nightly exports of all sites into one typed history without overlaps."""
     root = scratch_folder(spark, "export-history")
-    files = load(spark, data_dir, "export_files", spread=True)
+    files = load(spark, data_dir, "export_files")
     return rebuilds.load_exports(files, f"{root}/history", f"{root}/unusable_files")

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
@@ -17,11 +17,11 @@ from tickloom.marts.daily import (
 )
 from tickloom.marts.metric_table import BAR_KEY, processed_since
 from tickloom.marts.revisions import REVISION_ORDER, latest_revision
-from tickloom.marts.staging import publish_staging, stage_metrics
+from tickloom.marts.staging import STAGING_VIEW, publish_staging, stage_metrics, staging_query
 from tickloom.sinks.catalog import materialize_table
 from tickloom.sinks.merge import in_partitions, open_for_merge, rewrite_partitions, upsert_latest
 from tickloom.sources.tables import read_table
-from tickloom.storage import materialize
+from tickloom.storage import exists, materialize, qualified
 
 
 def refresh_models(
@@ -34,10 +34,19 @@ def refresh_models(
     """
     if newest_only:
         metrics = latest_revision(metrics.select(*schemas.METRIC_COLUMNS))
-    daily = materialize(daily_summary(publish_staging(metrics)), DAILY_MART)
+    daily = daily_summary(publish_staging(metrics))
+    if exists(metrics.sparkSession, target):
+        daily = materialize(daily, DAILY_MART)
     return order_daily(materialize_table(daily, DAILY_MART, target, database))
 
 
+def store_staging_view(spark: SparkSession, metrics_path: str, database: str) -> DataFrame:
+    """Define the staging view over a Parquet metric table in a database of Spark's catalog."""
+    view, location = f"{database}.{STAGING_VIEW}", qualified(spark, metrics_path).replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {staging_query(f'parquet.`{location}`')}")
+    return spark.table(view)
+
+
 def _stored_form(totals: DataFrame, read_through: Column) -> DataFrame:
     columns = {"read_through": read_through, "trade_day": utc_date("trade_date")}
     return with_daily_means(totals).withColumns(columns)

@@ -25,3 +25,11 @@ SELECT
 FROM means
 LEFT JOIN latest_revisions AS newest ON newest.symbol = means.symbol AND event_time = window_start
 WHERE (newest.price > 0 AND newest.price <= 100000) IS NOT TRUE
+    AND (
+        id IS NULL
+        OR nullif(means.price, 0) IS DISTINCT FROM newest.price
+        OR nullif(means.previous_close, 0) IS DISTINCT FROM newest.previous_close
+        OR nullif(means.change_pct, 0) IS DISTINCT FROM newest.change_pct
+        OR nullif(means.volume, 0) IS DISTINCT FROM newest.volume
+        OR nullif(means.market_cap, 0) IS DISTINCT FROM newest.market_cap
+    )

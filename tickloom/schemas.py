@@ -12,6 +12,8 @@ MESSAGE = (
     "msg_offset BIGINT, msg_partition INT, msg_key BINARY, msg_value BINARY, broker_ts TIMESTAMP"
 )
 
+DEAD_LETTER = f"{MESSAGE}, reason STRING"
+
 MEASURES = (
     "price DOUBLE, previous_close DOUBLE, change_pct DOUBLE, volume BIGINT, market_cap BIGINT"
 )

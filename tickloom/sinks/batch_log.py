@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tickloom import storage
 from tickloom.operators.keyed import latest_by
+from tickloom.sinks.compaction import BatchFolders
 from tickloom.sinks.files import replacing_partitions
-from tickloom.sources.tables import read_table_if_present
 
 
 def batch_folders(path: str) -> str:
-    """The pattern that matches a log's batches."""
-    return f"{path}/batch_id=*"
+    """The pattern that matches a log's batches, and the folder of those that were compacted."""
+    return f"{path}/{{batch_id=*,_compacted}}"
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -26,14 +26,23 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     writer.partitionBy("batch_id").save(format="parquet")
 
 
+def open_log(spark: SparkSession, path: str) -> BatchFolders:
+    """A log that has stored at least one batch, with the schema that its files have."""
+    has_loose_batches = storage.count_matches(spark, f"{path}/batch_id=*")
+    stored = spark.read.parquet(path if has_loose_batches else f"{path}/_compacted/rows")
+    own = stored.drop("batch_id", "partition_date", "run")
+    return BatchFolders(spark, path, f"{own.schema.toDDL()}, batch_id BIGINT")
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Every stored row, with its ``batch_id``."""
-    return read_table_if_present(spark, path, f"{schema}, batch_id BIGINT")
+    """Every stored row, with its ``batch_id``, whether or not its batch was compacted."""
+    return BatchFolders(spark, path, f"{schema}, batch_id BIGINT").read().drop("compacted")
 
 
 def read_current(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
     """The latest row per key of a log whose batches each hold a key at most once."""
     rows = read_batches(spark, path, schema)
-    if storage.count_matches(spark, batch_folders(path)) > 1:
+    compacted = storage.exists(spark, f"{path}/_compacted")
+    if compacted or storage.count_matches(spark, batch_folders(path)) > 1:
         rows = latest_by(rows, keys, ["batch_id"])
     return rows.drop("batch_id")

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +43,12 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The last part of each path that a wildcard pattern matches."""
+    file_system, location = _resolve(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it is already there."""
     file_system, location = _resolve(spark, path)
@@ -79,9 +85,28 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage and survives the loss of any executor. Later steps also get column
     pruning and true size statistics, which a cache or an RDD checkpoint would not give them.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def iterate(
+    rows: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    until: Callable[[DataFrame], bool],
+    label: str,
+) -> DataFrame:
+    """Repeat a step, storing each result as ``materialize`` does and freeing the one before."""
+    spark = rows.sparkSession
+    rows = _written(rows, folder := scratch_folder(spark, label))
+    while not until(rows):
+        file_system, outdated = _resolve(spark, folder)
+        rows = _written(step(rows), folder := scratch_folder(spark, label))
+        file_system.delete(outdated, True)
+    return rows
 
 
 @contextmanager
