@@ -43,7 +43,9 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def verdicts(spark):
-    texts = [f"{prose(n, 30)} {text} {prose(n + 1, 30)}" for n, (text, _) in enumerate(CASES.values())]
+    texts = [
+        f"{prose(n, 30)} {text} {prose(n + 1, 30)}" for n, (text, _) in enumerate(CASES.values())
+    ]
     with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         flagged = flag_leaks(documents(spark, [*texts, SHORT]), table(spark, ITEM, BENCHMARK))
         return rows(flagged, "doc_id", "contaminated", "item_id", "reparameterised", "coverage")

@@ -42,7 +42,9 @@ def test_the_share_of_pairs_that_is_compared_falls_with_size():
 def test_planted_links_are_found_and_none_below_the_threshold(spark):
     generator = np.random.default_rng(2)
     originals = unit(generator.normal(size=(600, 48)))
-    above, below = (turned(part, c, generator) for part, c in zip(np.split(originals, 2), (0.9001, 0.8999)))
+    above, below = (
+        turned(part, c, generator) for part, c in zip(np.split(originals, 2), (0.9001, 0.8999))
+    )
     crowd = turned(np.tile(unit(generator.normal(size=48)), (500, 1)), 0.955, generator)
     chain = [unit(generator.normal(size=48))]
     for _ in range(40):
@@ -86,6 +88,8 @@ def test_odd_vectors_link_with_nothing_and_ids_may_be_null_or_repeated(spark):
 def test_the_sample_matches_brute_force(spark, sample_dir):
     ids, vectors = zip(*rows(queries.load(spark, sample_dir, "embeddings"), "vec_id", "embedding"))
     units = unit(np.array(vectors))
-    expected = [(ids[n], links, ids[root]) for n, links, root in classes_by_hand(units @ units.T >= 0.9)]
+    expected = [
+        (ids[n], links, ids[root]) for n, links, root in classes_by_hand(units @ units.T >= 0.9)
+    ]
     found = queries.near_duplicate_embeddings(spark, sample_dir)
     assert rows(found, "vec_id", "n_links", "component_id") == expected

@@ -55,7 +55,9 @@ def test_a_page_alone_yields_its_article(name):
         ("<p><b>open<p>next</b></i></div> more<p>cut <a href='", "open\nnext more\ncut"),
         ("<p>same<p>same<svg><path/><text>t</text></svg><button>Go</button>", "same\nsame"),
         ("<nav>only a menu</nav>", ""),
-        pytest.param("<div>" * 20_000 + "deep &#" + "9" * 5000, "deep \N{REPLACEMENT CHARACTER}", id="deep"),
+        pytest.param(
+            "<div>" * 20_000 + "deep &#" + "9" * 5000, "deep \N{REPLACEMENT CHARACTER}", id="deep"
+        ),
     ],
 )
 def test_text_is_decoded_and_markup_may_be_broken(markup, text):
@@ -72,12 +74,13 @@ def test_any_markup_gives_trimmed_lines(markup):
 
 
 def misleading_site():
-    """Pages with meaningless classes and a fixed plea. On the last two, readers outwrite the author."""
+    """Pages with meaningless classes and a fixed plea. The last two are mostly comments."""
     for number in range(10):
         story = [prose(number, 30), prose(number + 50, 30)]
         talk = f"<p>{prose(number + 99, 200 if number > 7 else 5)}<p>Agreed."
         markup = f"""<div class="q7 item-{number}"><div class=k><p>{story[0]}
-            <div class=z>Please support us</div><p>{story[1]}</div><div class=m>{talk}</div></div>"""
+            <div class=z>Please support us</div><p>{story[1]}</div>
+            <div class=m>{talk}</div></div>"""
         yield (number, f"https://Blog.example:{number}/{number}", markup), "\n".join(story)
 
 
@@ -87,7 +90,9 @@ def test_the_host_overrules_a_misleading_page_however_often_it_is_copied(spark,
     pages, stories = map(list, zip(*misleading_site()))
     assert alone(pages[-1][2]) != stories[-1]
     other_template = (10, "http://blog.example/about", LAYOUTS["semantic"])
-    found = extract_main_text(table(spark, PAGE, pages + pages[-1:] * 30 + [other_template]).coalesce(2))
+    found = extract_main_text(
+        table(spark, PAGE, pages + pages[-1:] * 30 + [other_template]).coalesce(2)
+    )
     expected = [(story, True) for story in stories + stories[-1:] * 30] + [(TEXT, False)]
     assert [row[1:] for row in rows(found, "page_id", "text", "by_consensus")] == expected
     assert ("salt" in plan_of(found)) == (limit == 0)
@@ -98,7 +103,8 @@ def test_awkward_pages(spark):
     pages = [(1, None, "<p>a"), (1, None, "<p>a"), (2, "::", f"<p>{long_text}"), (3, "//h", "")]
     docs = with_clashing_columns(table(spark, PAGE, [*pages, (None, None, None)])).coalesce(1)
     found = extract_main_text(docs)
-    assert rows(found, "page_id", "text") == [(None, ""), (1, "a"), (1, "a"), (2, long_text), (3, "")]
+    expected = [(None, ""), (1, "a"), (1, "a"), (2, long_text), (3, "")]
+    assert rows(found, "page_id", "text") == expected
     assert untouched(found)
     assert extract_main_text(table(spark, PAGE, [])).isEmpty()
 

@@ -66,6 +66,8 @@ def test_no_rows_give_no_rows(spark):
 
 def test_the_sample_matches_brute_force(spark, sample_dir):
     ids, texts = zip(*rows(queries.load(spark, sample_dir, "documents"), "doc_id", "text"))
-    expected = [(ids[n], links, ids[root]) for n, links, root in classes_by_hand(links_by_hand(texts))]
+    expected = [
+        (ids[n], links, ids[root]) for n, links, root in classes_by_hand(links_by_hand(texts))
+    ]
     found = queries.near_duplicate_texts(spark, sample_dir)
     assert rows(found, "doc_id", "n_links", "class_id") == expected

@@ -39,7 +39,7 @@ def scores_by_hand(training, texts, settings=Settings()):
 
 
 def assert_close(found, expected):
-    """All is exact but the score, which a false positive of the filter may lift for a short text."""
+    """All is exact but the score, which a false positive may lift for a short text."""
     found, expected = np.array(found), np.array(list(expected))
     np.testing.assert_allclose(found[:, :3], expected[:, :3], rtol=1e-9)
     assert np.isclose(found[:, 3], expected[:, 3], rtol=0.03, atol=1).mean() >= 0.99

@@ -62,7 +62,9 @@ def _ballots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     for path, content in contents.items()
                 )
         if ballots:
-            yield pa.record_batch(list(zip(*ballots)), ["host", "path", "content", "page", "chosen"])
+            yield pa.record_batch(
+                list(zip(*ballots)), ["host", "path", "content", "page", "chosen"]
+            )
 
 
 def host_paths(pages: DataFrame, voting: Voting = Voting()) -> DataFrame:
@@ -84,8 +86,9 @@ def host_paths(pages: DataFrame, voting: Voting = Voting()) -> DataFrame:
     merit = F.when(wins, votes / (texts + 2)).otherwise(F.col("pages"))
     rank = F.row_number().over(Window.partitionBy("host", "wins").orderBy(merit.desc(), "path"))
     ranked = notable.withColumn("rank", rank).where(F.col("rank") <= voting.paths_per_host)
+    winners = F.sort_array(F.collect_list(F.when(wins, F.struct("rank", "path"))))
     return ranked.groupBy("host").agg(
-        F.sort_array(F.collect_list(F.when(wins, F.struct("rank", "path"))))["path"].alias("winners"),
+        winners["path"].alias("winners"),
         F.collect_list(F.when(~wins, F.col("path"))).alias("fixed"),
     )
 
@@ -93,7 +96,9 @@ def host_paths(pages: DataFrame, voting: Voting = Voting()) -> DataFrame:
 def _extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         pages = (page.as_py().values() for page in batch)
-        extracts = [Outline(html).extract(won or (), set(fixed or ())) for html, won, fixed in pages]
+        extracts = [
+            Outline(html).extract(won or (), set(fixed or ())) for html, won, fixed in pages
+        ]
         yield pa.array(extracts, _EXTRACT)
 
 

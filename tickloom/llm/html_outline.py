@@ -154,7 +154,7 @@ class Outline:
         return [element for element in found if element.parent is best.parent]
 
     def _text(self, containers: Sequence[Element], without: Collection[int] = ()) -> str:
-        """The blocks in the containers, a line each, but for furniture and the given inner paths."""
+        """The containers' blocks, a line each, but for furniture and the given inner paths."""
         left_out = set()
         for element in self._elements if without else ():
             if element.path in without or element.parent in left_out:

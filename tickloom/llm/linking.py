@@ -93,7 +93,7 @@ def search_tiles(members: DataFrame, search: TileSearch, side_items: int) -> Dat
 
 
 def _roots(links: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix the first row that it can reach, or -1 if it has no link."""
+    """For each row of a symmetric matrix the first row that it can reach, or -1 without a link."""
     roots = np.full(len(links), -1)
     for start in np.flatnonzero(links.any(axis=1)):
         frontier = [start] if roots[start] < 0 else []

@@ -73,7 +73,7 @@ def assign_shards(docs: DataFrame, shards: Sequence[str], slots: int = 65_537) -
 
 
 def gather_shards(placed: DataFrame) -> DataFrame:
-    """Bring each shard's rows together. Adaptive execution spreads a large shard over many tasks."""
+    """Bring each shard's rows together. Adaptive execution splits a large shard among tasks."""
     return placed.hint("rebalance", "shard").sortWithinPartitions("shard")
 
 
