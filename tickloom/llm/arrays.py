@@ -1,6 +1,7 @@
 """NumPy and Arrow helpers for the code that runs inside tasks."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,12 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 
+def batched(values: Iterable, size: int) -> Iterator[list]:
+    """Consecutive values in lists of ``size``; the last may be shorter."""
+    values = iter(values)
+    return iter(lambda: list(islice(values, size)), [])
+
+
 def text_slices(texts: pa.Array, size: int, most_rows: int = 4096) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``size`` bytes, to bound working memory."""
     ends = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())

@@ -11,7 +11,6 @@ distinct n-grams of each batch of texts travel to the pieces and back. The score
 
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.llm.arrays import (
+    batched,
     merge_tallies,
     offsets_of,
     record_array,

@@ -1,28 +1,31 @@
 """Byte-level BPE encoding by segments, which are the stretches that no token can reach across.
 
 The byte-level pre-tokenizer always cuts where white space follows something else, and neither side
-of such a cut affects the other. A text's ids are therefore those of its segments in a row, and a
-task has to ask the tokenizer only once for each distinct segment.
+of such a cut affects the other. A text's ids are therefore those of its segments in a row, and the
+tokenizer has to see each distinct segment only once for many megabytes of text.
 """
 
 import os
-from itertools import batched
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tickloom.llm.arrays import offsets_of, ranges
+from tickloom.llm.arrays import batched, offsets_of, ranges
 
-# Texts are encoded in runs of about this many bytes.
-RUN_BYTES = 2**21
+# Texts are handled in runs of about this many bytes, of which several share one dictionary.
+RUN_BYTES = 2**20
+_RUNS_PER_DICTIONARY = 24
+_SEGMENTS_PER_CALL = 64
 
-# The white space of ASCII, and all else that a regular expression engine may take for white space.
-_ASCII_SPACES = "\t\n\v\f\r "
-_OTHER_SPACES = (
-    "\x1c\x1d\x1e\x1f\x85\xa0\u1680\u180e\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
-    "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+# The code points that a regular expression engine may take for white space.
+_SPACES = (
+    *(0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680, 0x180E),
+    *range(0x2000, 0x200B),
+    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
 
 
@@ -30,18 +33,19 @@ def read_tokenizer(path: str | None = None) -> str:
     """The definition of a byte-level BPE tokenizer, which travels with the job to the executors.
 
     The default is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names. A tokenizer
-    whose tokens could reach across segments is refused.
+    that could lose bytes, or whose tokens could reach across segments, is refused.
     """
     tokenizer = Tokenizer.from_file(
         path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     )
     cutter = tokenizer.pre_tokenizer
     cuts_words = isinstance(cutter, ByteLevel) and cutter.use_regex and not cutter.add_prefix_space
+    has_all_bytes = tokenizer.get_vocab().keys() >= set(ByteLevel.alphabet())
     spans_spaces = any(
         token.lstrip or token.rstrip or token.content.split() != [token.content]
         for token in tokenizer.get_added_tokens_decoder().values()
     )
-    if tokenizer.normalizer is not None or spans_spaces or not cuts_words:
+    if tokenizer.normalizer is not None or spans_spaces or not (cuts_words and has_all_bytes):
         raise ValueError("the tokenizer must be byte-level, without normalizer or prefix space")
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -51,65 +55,96 @@ def read_tokenizer(path: str | None = None) -> str:
 def _space_endings() -> np.ndarray:
     """For each two bytes, whether a white space character can end with them."""
     endings = np.zeros((256, 256), bool)
-    for *before, last in map(str.encode, _ASCII_SPACES + _OTHER_SPACES):
+    for *before, last in (chr(code).encode() for code in _SPACES):
         endings[before[-1] if before else slice(None), last] = True
     return endings
 
 
-def segment(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The segments of texts that are not null, and the offsets of each text's segments."""
+def _concatenated(texts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    """The bytes of all texts in a row, and the offsets of each text."""
     texts = texts.cast(pa.large_string())
     _, offsets, content = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-    content = content[bounds[0] : bounds[-1]]
-    data, bounds = np.frombuffer(content, np.uint8), bounds - bounds[0]
+    return content[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _cut_at(content: pa.Buffer, cuts: np.ndarray) -> pa.Array:
+    return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), content)
+
+
+def _is_cut(content: pa.Buffer) -> np.ndarray:
+    """For each position, the end included, whether ASCII white space follows something else."""
+    data = np.frombuffer(content, np.uint8)
     spaces = np.flatnonzero((data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r"))))
     preceding = data.take(spaces - 2, mode="clip"), data.take(spaces - 1, mode="clip")
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~_space_endings()[preceding]]] = is_cut[bounds] = True
+    is_cut[spaces[~_space_endings()[preceding]]] = True
+    return is_cut
+
+
+def segment(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The segments of texts that are not null, and the offsets of each text's segments."""
+    content, bounds = _concatenated(texts)
+    is_cut = _is_cut(content)
+    is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    segments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-    return segments, np.searchsorted(cuts, bounds)
+    return _cut_at(content, cuts), np.searchsorted(cuts, bounds)
+
+
+@dataclass(frozen=True)
+class EncodedRun:
+    """A run of texts as ``segment`` gives it, and each segment's place in ``dictionary``."""
+
+    segments: pa.Array
+    bounds: np.ndarray
+    dictionary: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    def ids(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the offsets of each text's ids."""
+        ids = self.dictionary[ranges(self.starts, self.lengths)]
+        return ids, offsets_of(self.lengths)[self.bounds]
 
 
 class SegmentEncoder:
-    """A tokenizer for one task, which remembers the ids of segments in about ``memory`` bytes.
+    """A tokenizer for one task.
 
     With ``plain_specials``, the spelling of a special token in a text is encoded as ordinary text.
     """
 
-    _ENTRY_BYTES = 130
-
-    def __init__(self, definition: str, plain_specials: bool = False, memory: int = 2**26):
+    def __init__(self, definition: str, plain_specials: bool = False):
+        # A task has one core, and the tokenizer's own threads never give back their memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = plain_specials
-        self._known: dict[str, bytes] = {}
-        self._memory, self._used = memory, 0
-
-    def lengths(self, segments: pa.Array) -> np.ndarray:
-        """The number of tokens in each segment."""
-        _, offsets, entries = self._dictionary(segments)
-        return np.diff(offsets)[entries]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the offsets of each text's ids."""
-        segments, bounds = segment(texts)
-        ids, offsets, entries = self._dictionary(segments)
-        lengths = np.diff(offsets)[entries]
-        return ids[ranges(offsets[entries], lengths)], offsets_of(lengths)[bounds]
-
-    def _dictionary(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of the distinct segments, their offsets, and which of them each segment is."""
-        coded = segments.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if self._used > self._memory:
-            self._known, self._used = {}, 0
-        packed = list(map(self._known.get, distinct))
-        for places in batched((place for place, ids in enumerate(packed) if ids is None), 2048):
-            new = [distinct[place] for place in places]
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, text, encoding in zip(places, new, encodings):
-                packed[place] = self._known[text] = np.array(encoding.ids, np.uint32).tobytes()
-                self._used += self._ENTRY_BYTES + len(text) + len(packed[place])
-        offsets = offsets_of(np.fromiter(map(len, packed), np.int64, len(packed))) // 4
-        return np.frombuffer(b"".join(packed), np.uint32), offsets, coded.indices.to_numpy()
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(token.content.encode())
+
+    def encode(self, runs: Iterable[pa.Array]) -> Iterator[EncodedRun]:
+        """Encode runs of texts that are not null, in their order."""
+        for group in batched(map(segment, runs), _RUNS_PER_DICTIONARY):
+            coded = pa.chunked_array([segments for segments, _ in group]).dictionary_encode()
+            entries = pa.chunked_array([chunk.indices for chunk in coded.chunks], pa.int32())
+            ids, offsets = self._encode_each(coded.chunk(0).dictionary if coded else group[0][0])
+            lengths = np.diff(offsets)
+            for segments, bounds in group:
+                own, entries = entries[: len(segments)].to_numpy(), entries[len(segments) :]
+                yield EncodedRun(segments, bounds, ids, offsets[own], lengths[own])
+
+    def _encode_each(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of segments in a row, and the offsets of each segment's ids.
+
+        Calls are costly, so neighbours stay joined wherever the tokenizer will part them anyway.
+        """
+        content, bounds = _concatenated(segments)
+        joined = _is_cut(content)[bounds] & (np.arange(len(bounds)) % _SEGMENTS_PER_CALL > 0)
+        parts = [np.empty(0, np.uint32)]
+        for stretches in batched(_cut_at(content, bounds[~joined]).to_pylist(), 16):
+            encodings = self._tokenizer.encode_batch_fast(stretches, add_special_tokens=False)
+            parts += (np.array(encoding.ids, np.uint32) for encoding in encodings)
+        ids = np.concatenate(parts)
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)

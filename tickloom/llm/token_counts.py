@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import offsets_of, ranges, record_array, text_runs, text_slices
 from tickloom.llm.frames import batch_function, text_of, with_fields
-from tickloom.llm.pretokens import RUN_BYTES, SegmentEncoder, read_tokenizer, segment
+from tickloom.llm.pretokens import RUN_BYTES, EncodedRun, SegmentEncoder, read_tokenizer
 
 EDITS = "array<struct<start: long, length: long, replacement: string>>"
 _TREE = "n_tokens long, char_sums array<int>, token_sums array<int>"
@@ -83,19 +83,18 @@ class _Region:
     edits: list[Edit]
 
 
-def _leaves(texts: pa.Array, encoder: SegmentEncoder, room: np.ndarray) -> Iterator[Leaves]:
+def _leaves(run: EncodedRun, room: np.ndarray | int = 0) -> Iterator[Leaves]:
     """The characters and tokens per leaf of each text.
 
     A text is fitted into its ``room`` of leaves unless that would more than double their size.
     """
-    segments, bounds = segment(texts)
-    sizes = np.diff(bounds)
+    sizes = np.diff(run.bounds)
     counts = -(-sizes // _SEGMENTS_PER_LEAF)
     counts = np.where(counts <= 2 * room, np.minimum(counts, room), counts)
-    owners, places = np.repeat(np.arange(len(texts)), counts), ranges(np.zeros_like(counts), counts)
-    starts = bounds[owners] + places * sizes[owners] // counts[owners]
-    chars = np.add.reduceat(pc.utf8_length(segments).to_numpy(), starts).tolist()
-    tokens = np.add.reduceat(encoder.lengths(segments), starts).tolist()
+    owners, places = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
+    starts = run.bounds[owners] + places * sizes[owners] // counts[owners]
+    chars = np.add.reduceat(pc.utf8_length(run.segments).to_numpy(), starts).tolist()
+    tokens = np.add.reduceat(run.lengths, starts).tolist()
     offsets = offsets_of(counts).tolist()
     return ((chars[low:high], tokens[low:high]) for low, high in zip(offsets, offsets[1:]))
 
@@ -118,10 +117,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     definition = read_tokenizer(tokenizer_path)
 
     def build(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = SegmentEncoder(definition)
-        for texts in text_runs(batches, RUN_BYTES):
-            leaves = _leaves(texts, encoder, room=np.zeros(len(texts), np.int64))
-            trees = [_Tree(_heap(chars), _heap(tokens)) for chars, tokens in leaves]
+        for run in SegmentEncoder(definition).encode(text_runs(batches, RUN_BYTES)):
+            trees = [_Tree(_heap(chars), _heap(tokens)) for chars, tokens in _leaves(run)]
             yield record_array(**_tree_columns(trees))
 
     return with_fields(docs, batch_function(_TREE, build)(text_of("text")))
@@ -177,9 +174,9 @@ def _edit_rows(rows: pa.StructArray, encoder: SegmentEncoder) -> pa.StructArray:
         trees.append(tree)
 
     room = np.array([region.last + 1 - region.first for _, region, _ in touched], np.int64)
-    new_leaves = _leaves(pa.array([fresh for *_, fresh in touched], pa.string()), encoder, room)
+    (run,) = encoder.encode([pa.array([fresh for *_, fresh in touched], pa.string())])
     reencoded = np.zeros(len(rows), np.int64)
-    for (row, region, fresh), leaves in zip(touched, new_leaves):
+    for (row, region, fresh), leaves in zip(touched, _leaves(run, room)):
         trees[row].replace(region.first, region.last, leaves)
         reencoded[row] += len(fresh)
     return record_array(text=pa.array(texts), **_tree_columns(trees), reencoded_chars=reencoded)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickloom.llm.arrays import text_slices
+from tickloom.llm.arrays import text_runs
 from tickloom.llm.frames import text_of
 from tickloom.llm.pretokens import RUN_BYTES, SegmentEncoder, read_tokenizer
 from tickloom.storage import exists, materialize, qualified
@@ -49,6 +49,15 @@ def _open(folder: str, name: str) -> pa.NativeFile:
     return opener(f"{root}/{name}")
 
 
+def _listing_docs(batches: Iterator[pa.RecordBatch], doc_file: pa.NativeFile) -> Iterator[pa.Array]:
+    """Pass on the texts, and write their documents' ids on the way."""
+    for batch in batches:
+        docs = np.empty(len(batch), _DOC)
+        docs["id"], docs["is_null"] = batch["doc_id"].fill_null(0), batch["doc_id"].is_null()
+        doc_file.write(docs.tobytes())
+        yield batch["text"]
+
+
 def _write_part(
     batches: Iterator[pa.RecordBatch], encoder: SegmentEncoder, folder: str, width: int, end_id: int
 ) -> dict:
@@ -63,17 +72,12 @@ def _write_part(
         store.open_output_stream(f"{root}/{name}.docs") as doc_file,
     ):
         offset_file.write(bytes(8))
-        for batch in batches:
-            docs = np.empty(len(batch), _DOC)
-            docs["id"], docs["is_null"] = batch["doc_id"].fill_null(0), batch["doc_id"].is_null()
-            doc_file.write(docs.tobytes())
-            n_docs += len(docs)
-            for rows in text_slices(batch["text"], RUN_BYTES):
-                ids, offsets = encoder.encode(batch["text"][rows])
-                id_file.write(np.insert(ids.astype(f"<u{width}"), offsets[1:], end_id))
-                ends = n_tokens + (offsets + np.arange(len(offsets)))[1:]
-                offset_file.write(ends.astype("<u8"))
-                n_tokens = int(ends[-1])
+        for run in encoder.encode(text_runs(_listing_docs(batches, doc_file), RUN_BYTES)):
+            ids, offsets = run.ids()
+            id_file.write(np.insert(ids.astype(f"<u{width}"), offsets[1:], end_id))
+            ends = n_tokens + (offsets + np.arange(len(offsets)))[1:]
+            offset_file.write(ends.astype("<u8"))
+            n_docs, n_tokens = n_docs + len(ends), int(ends[-1])
     return {"part": part, "name": name, "width": width, "n_docs": n_docs, "n_tokens": n_tokens}
 
 
@@ -149,7 +153,7 @@ def _read_part(folder: str, part: dict, with_ids: bool) -> Iterator[pa.RecordBat
 
 
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
-    """A corpus as rows of ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and, if asked, ``ids``.
+    """Rows of ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and, if asked, ``ids``.
 
     ``start`` counts the ids of all earlier documents. The checksum covers the ids as little-endian
     32-bit integers, whatever their stored width. A part whose files are cut short fails the read.
