@@ -5,16 +5,20 @@ Every n-gram of every training text is counted: tasks add up their own, and hash
 pieces add up the rest. A piece holds a filter of its n-grams of two or more tokens, at about ten
 bits each, and the exact counts of its single tokens, which are told apart by 64-bit hashes.
 
-A model within a stated size is broadcast, and scoring then needs no shuffle. For a larger one the
-distinct n-grams of each batch of texts travel to the pieces and back. The scores are the same.
+A model within a stated size is broadcast, and scoring then needs no shuffle. The pieces are sent as
+files, which all workers of an executor map into memory, and so share a single copy. For a larger
+model the distinct n-grams of each batch of texts travel to the pieces and back, with equal scores.
 """
 
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,10 +35,17 @@ from tickloom.llm.arrays import (
     word_hashes,
 )
 from tickloom.llm.bloom import build_filter, estimate_counts, level_floors
+from tickloom.llm.flat_files import create_file, open_file
 from tickloom.llm.frames import batch_function, text_of, unused_name, with_fields
+from tickloom.session import temporary_setting
+from tickloom.storage import qualified
 
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
-_PIECE = "piece int, tokens binary, token_counts binary, cells binary, total long, types long"
+
+# A piece's file is 64-bit values: so many ``types`` of token hashes, their counts, and the filter.
+_PIECE = "piece long, name string, types long, total long, n_bytes long"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_BROADCAST_PIECES = 1024
 
 # No word contains a space, so none can be taken for these.
 _START, _END = b" start", b" end"
@@ -141,56 +152,56 @@ def train_ngram_model(docs: DataFrame, path: str, settings: Settings = Settings(
     they occur. No rows give a model that knows nothing, and scores everything 0.
     """
     texts = docs.select(text_of("text").alias("text"))
-    n_texts, size = _text_totals(texts)
+    spark, (n_texts, size) = docs.sparkSession, _text_totals(texts)
+    folder = qualified(spark, path)
     n_pieces, floors = 8 + size // _PIECE_BYTES, level_floors(settings.base)
 
     def build(rows: pa.Table) -> pa.Table:
         tokens, counts = _added_up(rows.filter(pc.field("length") == 1), np.uint64)
         ngrams = _added_up(rows.filter(pc.field("length") > 1), np.uint32)
-        return pa.table(
-            {
-                "piece": rows["piece"][:1],
-                "tokens": [tokens.tobytes()],
-                "token_counts": [counts.tobytes()],
-                "cells": [build_filter(*ngrams, floors, settings.bits_per_entry).tobytes()],
-                "total": [counts.sum()],
-                "types": [len(tokens)],
-            }
-        )
+        name = f"piece-{uuid.uuid4().hex}"
+        with create_file(folder, name) as file:
+            cells = build_filter(*ngrams, floors, settings.bits_per_entry)
+            n_bytes = sum(file.write(values) for values in (tokens, counts, cells))
+        piece = rows["piece"][0].as_py()
+        figures = {"types": len(tokens), "total": counts.sum(), "n_bytes": n_bytes}
+        return pa.Table.from_pylist([{"piece": piece, "name": name, **figures}])
 
     partial = _partial_counts(texts, settings.order, n_pieces).repartitionById(n_pieces, "piece")
-    partial.groupBy("piece").applyInArrow(build, _PIECE).write.parquet(f"{path}/pieces")
-    stored = sum(F.octet_length(name) for name in ("tokens", "token_counts", "cells"))
-    _pieces(docs.sparkSession, path).agg(
+    # Only the attempts that Spark commits are listed, so the file of a lost task is never read.
+    with temporary_setting(spark, _FREE_SHUFFLE_FILES, True):
+        partial.groupBy("piece").applyInArrow(build, _PIECE).write.parquet(f"{path}/pieces")
+    _pieces(spark, path).agg(
         F.struct(*(F.lit(value).alias(name) for name, value in asdict(settings).items())),
         *(F.lit(count).cast("long") for count in (n_pieces, n_texts)),
-        *(F.coalesce(F.sum(column), F.lit(0)) for column in ("total", "types", stored)),
+        *(F.coalesce(F.sum(column), F.lit(0)) for column in ("total", "types", "n_bytes")),
     ).toDF("settings", "n_pieces", "n_texts", "n_tokens", "n_types", "n_bytes").write.parquet(
         f"{path}/summary"
     )
-    return load_ngram_model(docs.sparkSession, path)
+    return load_ngram_model(spark, path)
 
 
 def load_ngram_model(spark: SparkSession, path: str) -> NgramModel:
     """The model that ``train_ngram_model`` stored in a folder."""
     summary = spark.read.parquet(f"{path}/summary").first().asDict(recursive=True)
-    return NgramModel(path, Settings(**summary.pop("settings")), **summary)
+    return NgramModel(qualified(spark, path), Settings(**summary.pop("settings")), **summary)
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_PIECE).parquet(f"{path}/pieces")
 
 
-def _look_up(piece: dict, length: int, keys: np.ndarray, floors: np.ndarray) -> np.ndarray:
-    """The counts that one piece holds for n-grams of one length."""
-    if length > 1:
-        cells = np.frombuffer(piece.get("cells", bytes(8)), np.uint64)
+def _look_up(
+    piece: np.ndarray, types: int, length: int, keys: np.ndarray, floors: np.ndarray
+) -> np.ndarray:
+    """The counts that the values of a piece's file hold for n-grams of one length."""
+    tokens, counts, cells = np.split(piece, [types, 2 * types])
+    if length > 1 and len(cells):
         return estimate_counts(cells, keys.astype(np.uint32), floors)
-    if not piece.get("tokens"):
+    if length > 1 or not types:
         return np.zeros(len(keys))
-    tokens = np.frombuffer(piece["tokens"], np.uint64)
-    places = np.minimum(np.searchsorted(tokens, keys), len(tokens) - 1)
-    return np.where(tokens[places] == keys, np.frombuffer(piece["token_counts"], "i8")[places], 0.0)
+    places = np.minimum(np.searchsorted(tokens, keys), types - 1)
+    return np.where(tokens[places] == keys, counts[places], 0.0)
 
 
 def _score(
@@ -224,19 +235,22 @@ def _score(
 
 
 def _score_by_broadcast(docs: DataFrame, model: NgramModel) -> DataFrame:
-    stored = _pieces(docs.sparkSession, model.path).toLocalIterator()
-    pieces = {row.piece: docs.sparkSession.sparkContext.broadcast(row.asDict()) for row in stored}
+    listed = _pieces(docs.sparkSession, model.path).select("piece", "name", "types").collect()
+    for row in listed:
+        docs.sparkSession.sparkContext.addFile(quote(f"{model.path}/{row.name}", safe="/:@"))
     floors = level_floors(model.settings.base)
 
-    def counts_of(length: int, keys: np.ndarray) -> np.ndarray:
-        return np.concatenate(
-            [
-                _look_up(pieces[piece].value if piece in pieces else {}, length, keys[own], floors)
-                for piece, own in _by_piece(keys, model.n_pieces)
-            ]
-        )
-
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = [(np.empty(0, np.uint64), 0)] * model.n_pieces
+        for piece, name, types in listed:
+            pieces[piece] = np.asarray(np.memmap(SparkFiles.get(name), np.uint64, "r")), types
+
+        def counts_of(length: int, keys: np.ndarray) -> np.ndarray:
+            stretches = _by_piece(keys, model.n_pieces)
+            return np.concatenate(
+                [_look_up(*pieces[piece], length, keys[own], floors) for piece, own in stretches]
+            )
+
         for texts in text_runs(batches, _RUN_BYTES):
             yield _score(texts, model, counts_of)
 
@@ -256,9 +270,12 @@ def _score_by_routing(docs: DataFrame, model: NgramModel) -> DataFrame:
         return pa.table(list(zip(*questions)), names=["batch", "piece", "length", "keys"])
 
     def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-        piece = stored.to_pylist()[0] if len(stored) else {}
+        piece, types = np.empty(0, np.uint64), 0
+        for row in stored.to_pylist():
+            with open_file(model.path, row["name"]) as file:
+                piece, types = np.frombuffer(file.read_buffer(), np.uint64), row["types"]
         counts = [
-            _look_up(piece, length, np.frombuffer(keys, _key_type(length)), floors).tobytes()
+            _look_up(piece, types, length, np.frombuffer(keys, _key_type(length)), floors).tobytes()
             for length, keys in zip(questions["length"].to_pylist(), questions["keys"].to_pylist())
         ]
         return questions.drop_columns("keys").append_column("counts", pa.array(counts, pa.binary()))
@@ -291,5 +308,6 @@ def score_texts(docs: DataFrame, model: NgramModel, broadcast_bytes: int = 2**28
     empty. Each row is scored by its own text, so ``doc_id`` may be null or repeated. Input columns
     named like the new ones are replaced. No rows give no rows.
     """
-    method = _score_by_broadcast if model.n_bytes <= broadcast_bytes else _score_by_routing
-    return method(docs, model)
+    if model.n_bytes <= broadcast_bytes and model.n_pieces <= _MAX_BROADCAST_PIECES:
+        return _score_by_broadcast(docs, model)
+    return _score_by_routing(docs, model)

@@ -19,13 +19,13 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickloom.llm.arrays import text_runs
+from tickloom.llm.flat_files import create_file, open_file
 from tickloom.llm.frames import text_of
 from tickloom.llm.pretokens import RUN_BYTES, SegmentEncoder, read_tokenizer
 from tickloom.storage import exists, materialize, qualified
@@ -35,20 +35,6 @@ _DOC = np.dtype([("id", "<i8"), ("is_null", "?")])
 _IDS_PER_BATCH = 2**20
 
 
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's view of a Hadoop path, which unlike a URI has no escapes."""
-    if folder.startswith("file:"):
-        return LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
-    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-
-
-def _open(folder: str, name: str) -> pa.NativeFile:
-    """A file as a memory map if it is on a mounted file system, else for ranged reads."""
-    store, root = _locate(folder)
-    opener = pa.memory_map if isinstance(store, LocalFileSystem) else store.open_input_file
-    return opener(f"{root}/{name}")
-
-
 def _listing_docs(batches: Iterator[pa.RecordBatch], doc_file: pa.NativeFile) -> Iterator[pa.Array]:
     """Pass on the texts, and write their documents' ids on the way."""
     for batch in batches:
@@ -63,13 +49,11 @@ def _write_part(
 ) -> dict:
     part = TaskContext.get().partitionId()
     name = f"part-{part:06d}-{uuid.uuid4().hex}"
-    store, root = _locate(folder)
-    store.create_dir(root)
     n_docs = n_tokens = 0
     with (
-        store.open_output_stream(f"{root}/{name}.ids") as id_file,
-        store.open_output_stream(f"{root}/{name}.offsets") as offset_file,
-        store.open_output_stream(f"{root}/{name}.docs") as doc_file,
+        create_file(folder, f"{name}.ids") as id_file,
+        create_file(folder, f"{name}.offsets") as offset_file,
+        create_file(folder, f"{name}.docs") as doc_file,
     ):
         offset_file.write(bytes(8))
         for run in encoder.encode(text_runs(_listing_docs(batches, doc_file), RUN_BYTES)):
@@ -127,9 +111,9 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def _read_part(folder: str, part: dict, with_ids: bool) -> Iterator[pa.RecordBatch]:
     name, width = part["name"], part["width"]
     with (
-        _open(folder, f"{name}.ids") as id_file,
-        _open(folder, f"{name}.offsets") as offset_file,
-        _open(folder, f"{name}.docs") as doc_file,
+        open_file(folder, f"{name}.ids") as id_file,
+        open_file(folder, f"{name}.offsets") as offset_file,
+        open_file(folder, f"{name}.docs") as doc_file,
     ):
         offsets = np.frombuffer(offset_file.read_buffer(), "<i8")
         docs = np.frombuffer(doc_file.read_buffer(), _DOC)
