@@ -1,4 +1,7 @@
-"""Ready-made model runs on a data folder. Models are saved in the shared scratch space."""
+"""Ready-made model runs on a data folder.
+
+Their models last only as long as the application. The ``train`` and ``score`` commands keep theirs.
+"""
 
 from datetime import datetime
 
