@@ -41,8 +41,6 @@ from tickloom.session import temporary_setting
 from tickloom.storage import qualified
 
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
-
-# A piece's file is 64-bit values: so many ``types`` of token hashes, their counts, and the filter.
 _PIECE = "piece long, name string, types long, total long, n_bytes long"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MAX_BROADCAST_PIECES = 1024
@@ -84,6 +82,39 @@ class NgramModel:
     n_bytes: int
 
 
+@dataclass(frozen=True)
+class _Piece:
+    """A filter and ascending token hashes, whose ``codes`` point at the few distinct ``counts``."""
+
+    cells: np.ndarray
+    tokens: np.ndarray
+    counts: np.ndarray
+    codes: np.ndarray
+
+    @classmethod
+    def read(cls, content: pa.Buffer | np.memmap | bytes = bytes(24)) -> "_Piece":
+        """A view of what ``write`` wrote; by default, of a piece that holds nothing."""
+        sizes = np.frombuffer(content, np.int64, 3)
+        values = np.frombuffer(content, np.uint64, sizes.sum(), sizes.nbytes)
+        rest = np.frombuffer(content, np.uint8)[sizes.nbytes + values.nbytes :]
+        return cls(*np.split(values, sizes.cumsum()[:2]), rest.view(np.min_scalar_type(sizes[2])))
+
+    def write(self, file: pa.NativeFile) -> int:
+        """Write three lengths and then the arrays, and return the number of bytes."""
+        wide = self.cells, self.tokens, self.counts
+        codes = self.codes.astype(np.min_scalar_type(len(self.counts)))
+        return sum(map(file.write, (np.array(list(map(len, wide)), np.int64), *wide, codes)))
+
+    def look_up(self, length: int, keys: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """The counts of n-grams of one length."""
+        if length > 1 and len(self.cells):
+            return estimate_counts(self.cells, keys.astype(np.uint32), floors)
+        if length > 1 or len(self.tokens) == 0:
+            return np.zeros(len(keys))
+        places = np.minimum(np.searchsorted(self.tokens, keys), len(self.tokens) - 1)
+        return np.where(self.tokens[places] == keys, self.counts[self.codes[places]], 0.0)
+
+
 def _ngram_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """For each length, the hash of the n-gram that ends at each token; and each text's offsets."""
     hashes = [word_hashes([*text.lower().split(), _END]) for text in _as_bytes(texts)]
@@ -162,7 +193,7 @@ def train_ngram_model(docs: DataFrame, path: str, settings: Settings = Settings(
         name = f"piece-{uuid.uuid4().hex}"
         with create_file(folder, name) as file:
             cells = build_filter(*ngrams, floors, settings.bits_per_entry)
-            n_bytes = sum(file.write(values) for values in (tokens, counts, cells))
+            n_bytes = _Piece(cells, tokens, *np.unique(counts, return_inverse=True)).write(file)
         piece = rows["piece"][0].as_py()
         figures = {"types": len(tokens), "total": counts.sum(), "n_bytes": n_bytes}
         return pa.Table.from_pylist([{"piece": piece, "name": name, **figures}])
@@ -191,19 +222,6 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_PIECE).parquet(f"{path}/pieces")
 
 
-def _look_up(
-    piece: np.ndarray, types: int, length: int, keys: np.ndarray, floors: np.ndarray
-) -> np.ndarray:
-    """The counts that the values of a piece's file hold for n-grams of one length."""
-    tokens, counts, cells = np.split(piece, [types, 2 * types])
-    if length > 1 and len(cells):
-        return estimate_counts(cells, keys.astype(np.uint32), floors)
-    if length > 1 or not types:
-        return np.zeros(len(keys))
-    places = np.minimum(np.searchsorted(tokens, keys), types - 1)
-    return np.where(tokens[places] == keys, counts[places], 0.0)
-
-
 def _score(
     texts: pa.Array, model: NgramModel, counts_of: Callable[[int, np.ndarray], np.ndarray]
 ) -> pa.StructArray:
@@ -235,20 +253,20 @@ def _score(
 
 
 def _score_by_broadcast(docs: DataFrame, model: NgramModel) -> DataFrame:
-    listed = _pieces(docs.sparkSession, model.path).select("piece", "name", "types").collect()
+    listed = _pieces(docs.sparkSession, model.path).select("piece", "name").collect()
     for row in listed:
         docs.sparkSession.sparkContext.addFile(quote(f"{model.path}/{row.name}", safe="/:@"))
     floors = level_floors(model.settings.base)
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = [(np.empty(0, np.uint64), 0)] * model.n_pieces
-        for piece, name, types in listed:
-            pieces[piece] = np.asarray(np.memmap(SparkFiles.get(name), np.uint64, "r")), types
+        pieces = [_Piece.read()] * model.n_pieces
+        for piece, name in listed:
+            pieces[piece] = _Piece.read(np.memmap(SparkFiles.get(name), mode="r"))
 
         def counts_of(length: int, keys: np.ndarray) -> np.ndarray:
             stretches = _by_piece(keys, model.n_pieces)
             return np.concatenate(
-                [_look_up(*pieces[piece], length, keys[own], floors) for piece, own in stretches]
+                [pieces[piece].look_up(length, keys[own], floors) for piece, own in stretches]
             )
 
         for texts in text_runs(batches, _RUN_BYTES):
@@ -270,12 +288,12 @@ def _score_by_routing(docs: DataFrame, model: NgramModel) -> DataFrame:
         return pa.table(list(zip(*questions)), names=["batch", "piece", "length", "keys"])
 
     def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-        piece, types = np.empty(0, np.uint64), 0
+        piece = _Piece.read()
         for row in stored.to_pylist():
             with open_file(model.path, row["name"]) as file:
-                piece, types = np.frombuffer(file.read_buffer(), np.uint64), row["types"]
+                piece = _Piece.read(file.read_buffer())
         counts = [
-            _look_up(piece, types, length, np.frombuffer(keys, _key_type(length)), floors).tobytes()
+            piece.look_up(length, np.frombuffer(keys, _key_type(length)), floors).tobytes()
             for length, keys in zip(questions["length"].to_pylist(), questions["keys"].to_pylist())
         ]
         return questions.drop_columns("keys").append_column("counts", pa.array(counts, pa.binary()))
