@@ -24,9 +24,8 @@ from tickloom.storage import materialize
 
 # Fragments on whose borders the pre-tokenizer changes its mind.
 FRAGMENTS = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "'", "'s"]
-FRAGMENTS += [
-    "ll", "a", "word", " the", "é", "à", "世", "\U0001f600", "12", ".", "!?", "<|endoftext|>"
-]
+FRAGMENTS += ["ll", "a", "word", " the", "é", "à", "я", "世", "\U0001f600", "12"]
+FRAGMENTS += [".", ",", "!?", '"', "_", "×", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -1,16 +1,20 @@
 """Byte-level BPE encoding by segments, which are the stretches that no token can reach across.
 
-The byte-level pre-tokenizer always cuts where white space follows something else, and neither side
-of such a cut affects the other. A text's ids are therefore those of its segments in a row, and the
-tokenizer has to see each distinct segment only once for many megabytes of text.
+The byte-level pre-tokenizer always cuts where white space follows something else, and where
+punctuation follows a letter, and neither side of such a cut affects the other. A text's ids are
+therefore those of its segments in a row, and the tokenizer has to see each distinct segment only
+once for many megabytes of text.
 """
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -27,6 +31,9 @@ _SPACES = (
     *range(0x2000, 0x200B),
     *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
+# Latin and Cyrillic letters on which all versions of Unicode agree, and common punctuation.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ſЀ-џ]"
+_PUNCTUATION = b'!"#$%&)*,.:;?'
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -41,23 +48,30 @@ def read_tokenizer(path: str | None = None) -> str:
     cutter = tokenizer.pre_tokenizer
     cuts_words = isinstance(cutter, ByteLevel) and cutter.use_regex and not cutter.add_prefix_space
     has_all_bytes = tokenizer.get_vocab().keys() >= set(ByteLevel.alphabet())
-    spans_spaces = any(
-        token.lstrip or token.rstrip or token.content.split() != [token.content]
+    adds_only_tags = all(
+        re.fullmatch(r"<[\w|/]+>", token.content) and not (token.lstrip or token.rstrip)
         for token in tokenizer.get_added_tokens_decoder().values()
     )
-    if tokenizer.normalizer is not None or spans_spaces or not (cuts_words and has_all_bytes):
+    if tokenizer.normalizer is not None or not (cuts_words and has_all_bytes and adds_only_tags):
         raise ValueError("the tokenizer must be byte-level, without normalizer or prefix space")
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer.to_str()
 
 
-def _space_endings() -> np.ndarray:
-    """For each two bytes, whether a white space character can end with them."""
-    endings = np.zeros((256, 256), bool)
-    for *before, last in (chr(code).encode() for code in _SPACES):
-        endings[before[-1] if before else slice(None), last] = True
-    return endings
+def _cut_rule() -> np.ndarray:
+    """For a kind of byte (1 white space, 2 punctuation) and the two before it, whether to cut."""
+    letters = re.findall(_LETTER, "".join(map(chr, range(0x800))))
+    rule = np.zeros((3, 256, 256), bool)
+    rule[1] = True
+    for kind, characters, cuts in ((1, map(chr, _SPACES), False), (2, letters, True)):
+        for *before, last in map(str.encode, characters):
+            rule[kind, before[-1] if before else slice(None), last] = cuts
+    return rule
+
+
+_CUT_RULE = _cut_rule()
+_BYTE_KINDS = bytes(bytes([byte]).isspace() + 2 * (byte in _PUNCTUATION) for byte in range(256))
 
 
 def _concatenated(texts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
@@ -73,12 +87,13 @@ def _cut_at(content: pa.Buffer, cuts: np.ndarray) -> pa.Array:
 
 
 def _is_cut(content: pa.Buffer) -> np.ndarray:
-    """For each position, the end included, whether ASCII white space follows something else."""
+    """For each position, the end included, whether the pre-tokenizer is sure to cut there."""
     data = np.frombuffer(content, np.uint8)
-    spaces = np.flatnonzero((data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r"))))
-    preceding = data.take(spaces - 2, mode="clip"), data.take(spaces - 1, mode="clip")
+    kinds = np.frombuffer(content.to_pybytes().translate(_BYTE_KINDS), np.uint8)
+    places = np.flatnonzero(kinds > 0)
+    preceding = data.take(places - 2, mode="clip"), data.take(places - 1, mode="clip")
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~_space_endings()[preceding]]] = True
+    is_cut[places] = _CUT_RULE[kinds[places], *preceding]
     return is_cut
 
 
@@ -123,28 +138,43 @@ class SegmentEncoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[number] = len(token.content.encode())
+        # Printable bytes stand for themselves, and the others for the characters from 256 up.
+        printable = np.isin(np.arange(256), list(map(ord, ByteLevel.alphabet())))
+        self._alphabet = np.where(printable, np.arange(256), 255 + np.cumsum(~printable))
 
     def encode(self, runs: Iterable[pa.Array]) -> Iterator[EncodedRun]:
         """Encode runs of texts that are not null, in their order."""
         for group in batched(map(segment, runs), _RUNS_PER_DICTIONARY):
             coded = pa.chunked_array([segments for segments, _ in group]).dictionary_encode()
             entries = pa.chunked_array([chunk.indices for chunk in coded.chunks], pa.int32())
-            ids, offsets = self._encode_each(coded.chunk(0).dictionary if coded else group[0][0])
-            lengths = np.diff(offsets)
+            distinct = coded.chunk(0).dictionary if coded else group[0][0]
+            ids, starts, lengths = self._encode_each(distinct)
             for segments, bounds in group:
                 own, entries = entries[: len(segments)].to_numpy(), entries[len(segments) :]
-                yield EncodedRun(segments, bounds, ids, offsets[own], lengths[own])
-
-    def _encode_each(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of segments in a row, and the offsets of each segment's ids.
-
-        Calls are costly, so neighbours stay joined wherever the tokenizer will part them anyway.
-        """
+                yield EncodedRun(segments, bounds, ids, starts[own], lengths[own])
+
+    def _encode_each(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all segments, and where each segment's start and how many they are."""
+        is_word = pc.match_substring_regex(segments, f"^ ?{_LETTER}+$").to_numpy(False)
+        words, others = segments.filter(is_word), segments.filter(~is_word)
+        ids = np.fromiter(chain(self._word_ids(words), self._other_ids(others)), np.uint32)
+        _, bounds = _concatenated(pa.concat_arrays([words, others]))
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
+        places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+        return ids, offsets[places], np.diff(offsets)[places]
+
+    def _word_ids(self, words: pa.Array) -> Iterator[int]:
+        """A plain word is one pre-token, so it goes straight to the tokenizer's BPE model."""
+        content, bounds = _concatenated(words)
+        codes = self._alphabet.astype("<u2")[np.frombuffer(content, np.uint8)]
+        spelt, tokenize = codes.tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        spans = pairwise(bounds.tolist())
+        return (token.id for start, end in spans for token in tokenize(spelt[start:end]))
+
+    def _other_ids(self, segments: pa.Array) -> Iterator[int]:
+        """Calls are costly, so neighbours stay joined where the tokenizer will part them anyway."""
         content, bounds = _concatenated(segments)
         joined = _is_cut(content)[bounds] & (np.arange(len(bounds)) % _SEGMENTS_PER_CALL > 0)
-        parts = [np.empty(0, np.uint32)]
         for stretches in batched(_cut_at(content, bounds[~joined]).to_pylist(), 16):
-            encodings = self._tokenizer.encode_batch_fast(stretches, add_special_tokens=False)
-            parts += (np.array(encoding.ids, np.uint32) for encoding in encodings)
-        ids = np.concatenate(parts)
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
+            for encoding in self._tokenizer.encode_batch_fast(stretches, add_special_tokens=False):
+                yield from encoding.ids
