@@ -138,8 +138,8 @@ class Mix:
         generator = np.random.default_rng(recipe.seed)
         self._sources = self._spark.createDataFrame(
             [
-                ((name,), number, sizes[name], targets[name], quota, *_permutation(quota, generator))
-                for number, (name, quota) in enumerate(self.quotas.items())
+                ((name,), at, sizes[name], targets[name], quota, *_permutation(quota, generator))
+                for at, (name, quota) in enumerate(self.quotas.items())
             ],
             "origin struct<name: string>, number long, source_size long, target double, "
             "quota long, stride long, shift long",
@@ -151,7 +151,7 @@ class Mix:
         Beside ``doc_id`` and ``source`` it has its ``size`` in words, its source's ``source_size``
         and ``target``, the words ``taken`` of it, its ``copies``, and the ``shards`` they go to.
         """
-        lined_up = self._lined_up().withColumn("doc", F.struct("doc.doc_id", "doc.source"))
+        lined_up = self._lined_up(F.struct("doc.doc_id", "doc.source"))
         per_document = self._placed(lined_up).groupBy(
             "origin", "stretch", "place", "doc", "size", "source_size", "target", "copies"
         )
@@ -167,8 +167,8 @@ class Mix:
         )
 
     def documents(self, labelled: bool = True) -> DataFrame:
-        """The mix itself: a row per copy, shuffled, if ``labelled`` with ``mix_shard`` and ``mix_pass``."""
-        placed = self._placed(self._lined_up().where("copies > 0"))
+        """A row per copy, shuffled; if ``labelled``, with its ``mix_shard`` and ``mix_pass``."""
+        placed = self._placed(self._lined_up(F.col("doc")).where("copies > 0"))
         copies = placed.select("doc", "shard", "pass", F.xxhash64("ticket", "pass").alias("turn"))
         shuffled = copies.repartitionById(self.shards, "shard").sortWithinPartitions("turn")
         doc = F.col("doc")
@@ -182,14 +182,15 @@ class Mix:
             raise ValueError(f"cannot weigh more than {MAX_SOURCES} sources; group them first")
         return dict(sorted(totals, key=lambda total: _source_order(total[0])))
 
-    def _lined_up(self) -> DataFrame:
-        """Each document with the words before it in its source's line, and its number of copies."""
+    def _lined_up(self, doc: Column) -> DataFrame:
+        """Each ``doc`` with the words before it in its source's line, and its number of copies."""
         earlier = Window.partitionBy("origin").orderBy("stretch")
         bases = self._stretches.withColumn("base", F.sum("words").over(earlier) - F.col("words"))
         bases = broadcast_if_short(bases.join(F.broadcast(self._sources), "origin"), "bases")
         within = Window.partitionBy("origin", "stretch").orderBy("ticket")
         so_far = F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0))
-        rows = self._rows.join(bases, ["origin", "stretch"]).withColumns(
+        rows = self._rows.withColumn("doc", doc).join(bases, ["origin", "stretch"])
+        rows = rows.withColumns(
             {"offset": F.col("base") + so_far - F.col("size"), "place": F.row_number().over(within)}
         )
         # A pass takes a document if the middle of it still lies before the target.
