@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tickloom.llm import linking
 from tickloom.llm.arrays import byte_matrix
 from tickloom.llm.frames import batch_function
+from tickloom.storage import materialize
 
 _SKETCH = pa.struct({"dimension": pa.int32(), "code": pa.binary(), "signs": pa.list_(pa.int64())})
 _VECTORS_AT_ONCE = 1024
@@ -208,7 +209,7 @@ def embedding_classes(embeddings: DataFrame, search: Search = Search()) -> DataF
     items = linking.distinct_items(rows, _sketch(search, *search.layout(embeddings.count())))
     partners = linking.search_tiles(_bucketed(items), least_partners, search.block_items)
     anchored = partners.groupBy("item").agg(F.min("found").alias("anchor"), F.lit(1).alias("load"))
-    blocks = linking.assign_blocks(anchored, search.block_items)
+    blocks = linking.assign_blocks(materialize(anchored, "anchors"), search.block_items)
     suspects = _bucketed(items.join(blocks, "item"), "block")
     visits = linking.search_tiles(suspects, other_blocks, search.block_items)
     return linking.link_classes(rows, items, blocks, visits, test).select(
