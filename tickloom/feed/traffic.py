@@ -11,6 +11,7 @@ from tickloom.feed.messages import MESSAGE_ID
 from tickloom.functions.clock import DAY, MINUTE, as_utc, floor_time, seconds_between, utc_date
 from tickloom.functions.numbers import round_to, rounded_quotient
 from tickloom.operators import bitsets
+from tickloom.operators.crowds import lookup_copies
 from tickloom.operators.keyed import lookup
 from tickloom.operators.series import Series, accumulate, slide
 from tickloom.storage import materialize
@@ -69,7 +70,7 @@ def missing_offsets(messages: DataFrame) -> DataFrame:
     lower, upper, offset = F.col("lower"), F.col("upper"), F.col("msg_offset")
     neighbours = gaps.withColumn("msg_offset", F.explode(F.array(lower, upper)))
     return (
-        messages.join(neighbours, list(MESSAGE_ID))
+        lookup_copies(messages.select(*MESSAGE_ID, "broker_ts"), neighbours, MESSAGE_ID)
         .groupBy(
             "msg_partition",
             (lower + 1).alias("first_missing"),

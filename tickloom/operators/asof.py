@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY
+from tickloom.operators.crowds import number_crowds
 from tickloom.operators.series import BURST_SECONDS, Series, accumulate
 
 
@@ -20,23 +21,28 @@ def asof_join(
     fact: Column,
     name: str,
     block_seconds: int = BURST_SECONDS,
+    lane_rows: int = 100_000,
 ) -> DataFrame:
     """Give each row the greatest ``fact`` of its key known at or before its time, however old.
 
     ``fact`` is usually a struct that leads with the fields that rank it. Rows without a fact get
     null. Each side is reduced to one timeline entry per key and instant, a running maximum
-    answers each instant once, and an equi-join hands the answers back to the rows.
+    answers each instant once, and an equi-join hands the answers back to the rows. An instant with
+    more than ``lane_rows`` rows is answered once for each so many, so that the join can split it.
     """
-    questions = rows.select(*keys, row_time, F.lit(True).alias("_asked"))
+    instant = [*keys, row_time]
+    rows = number_crowds(rows, instant, "_lane", F.lit(1), lane_rows)
+    rows = rows.withColumn("_lane", F.ceil(F.col("_lane") / lane_rows))
+    questions = rows.select(*instant, "_lane", F.lit(True).alias("_asked"))
     news = facts.select(
         *keys, F.col(known_at).alias(row_time), F.lit(False).alias("_asked"), fact.alias(name)
     )
     timeline = (
         questions.unionByName(news, allowMissingColumns=True)
-        .where(reduce(and_, map(F.isnotnull, [*keys, row_time])))
-        .groupBy(row_time, *keys, "_asked")
+        .where(reduce(and_, map(F.isnotnull, instant)))
+        .groupBy(row_time, *keys, "_asked", "_lane")
         .agg(F.max(name).alias(name))
     )
-    series = Series.by_time(keys, [row_time, "_asked"], block_seconds, DAY)
+    series = Series.by_time(keys, [row_time, "_asked", "_lane"], block_seconds, DAY)
     answers = accumulate(timeline, series, maxima={name: name}).where("_asked").drop("_asked")
-    return rows.join(answers, [*keys, row_time], "left")
+    return rows.join(answers, [*instant, "_lane"], "left").drop("_lane")

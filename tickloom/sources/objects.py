@@ -4,10 +4,11 @@ Both readers take a root, a pattern for folders below it and one for file names.
 ``object_key`` is its path below the root.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import storage
+from tickloom.operators.series import Series, accumulate
 
 
 def _read_text(spark: SparkSession, root: str, folders: str, names: str, whole: bool) -> DataFrame:
@@ -35,11 +36,12 @@ def read_objects(
 def read_lines(
     spark: SparkSession, root: str, folders: str = "", names: str = "*.json"
 ) -> DataFrame:
-    """One row per line of files of any size, numbered from 1 within each file."""
-    line_no = F.row_number().over(Window.partitionBy("object_key").orderBy("position"))
-    return _read_text(spark, root, folders, names, whole=False).select(
-        "object_key",
-        line_no.cast("bigint").alias("line_no"),
-        F.col("value").alias("line_text"),
-        "written_at",
+    """One row per line of files of any size, numbered from 1 within each file.
+
+    Each split of a large file is numbered by a task of its own, after the lines of those before.
+    """
+    lines = _read_text(spark, root, folders, names, whole=False)
+    splits = Series(["object_key"], ["position"], F.col("position.file_block_start"))
+    return accumulate(lines, splits, sums={"line_no": F.lit(1)}).select(
+        "object_key", "line_no", F.col("value").alias("line_text"), "written_at"
     )
