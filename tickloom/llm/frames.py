@@ -1,16 +1,20 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.crowds import number_crowds
 from tickloom.storage import materialize
 
 # Tables of narrow rows are broadcast up to this length, which is some tens of megabytes.
 BROADCAST_ROWS = 250_000
 
+# What a row costs a task beside its text, so that very many empty ones count too.
+ROW_BYTES = 64
+
 # A group's salts are the bits of one long.
 _SALTS = 64
 
@@ -67,6 +71,12 @@ def broadcast_if_short(rows: DataFrame, label: str) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def number_twins(rows: DataFrame, keys: Sequence[str], text: Column, most_bytes: int) -> DataFrame:
+    """Add ``twin``, which numbers rows with equal keys if they exceed ``most_bytes``; else 0."""
+    n_bytes = F.coalesce(F.octet_length(text), F.lit(0)) + ROW_BYTES
+    return number_crowds(rows, keys, "twin", n_bytes, most_bytes)
+
+
 def salt_of(*values: Column | str) -> Column:
     """A ``salt`` for ``salted``, from values that vary within a group."""
     return F.pmod(F.xxhash64(*values), F.lit(_SALTS)).cast("int").alias("salt")

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import broadcast_if_short
+from tickloom.llm.frames import broadcast_if_short, number_twins
 from tickloom.storage import materialize
 
 Source = str | None
@@ -33,6 +33,8 @@ MAX_SOURCES = 100_000
 _BLOCKS_PER_SHARD = 1024
 # NumPy draws from fewer than a billion items.
 _MAX_BLOCKS = 500_000_000
+# Beyond so many shards a task writes several, one after the other.
+_MAX_TASKS = 2**17
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,8 @@ class Recipe:
 
     ``weights`` maps sources to weights, or makes that map from the list of sources. A source that
     it leaves out weighs nothing. The mix holds ``scale`` times the words of the input, and no
-    document more than ``max_repeats`` times. A shard holds about ``shard_words`` words.
+    document more than ``max_repeats`` times. A shard holds about ``shard_words`` words. Equal rows
+    stand together in their source's line up to ``twin_bytes``, and are scattered over it beyond.
     """
 
     weights: Weights | Callable[[Sequence[Source]], Weights]
@@ -49,6 +52,7 @@ class Recipe:
     max_repeats: int = 2
     shard_words: int = 4_000_000
     seed: int = 0
+    twin_bytes: int = 2**23
 
 
 def cyclic_weights(*pattern: float) -> Callable[[Sequence[Source]], Weights]:
@@ -119,12 +123,16 @@ class Mix:
         self._recipe, self._spark = recipe, docs.sparkSession
         ticket = F.xxhash64(F.lit(recipe.seed), "doc_id", "text")
         stretch_bits = int(self._spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 3
-        self._rows = docs.select(
+        rows = docs.select(
             F.struct("*").alias("doc"),
             F.struct(F.col("source").cast("string").alias("name")).alias("origin"),
             word_count(F.col("text")).alias("size"),
             ticket.alias("ticket"),
-        ).withColumn("stretch", F.shiftright("ticket", 64 - stretch_bits))
+        )
+        rows = number_twins(rows, ["origin", "ticket"], F.col("doc.text"), recipe.twin_bytes)
+        own = F.when(F.col("twin") > 0, F.xxhash64("ticket", "twin")).otherwise(F.col("ticket"))
+        rows = rows.withColumn("ticket", own).drop("twin")
+        self._rows = rows.withColumn("stretch", F.shiftright("ticket", 64 - stretch_bits))
         stretches = self._rows.groupBy("origin", "stretch").agg(F.sum("size").alias("words"))
         self._stretches = materialize(stretches, "stretches")
 
@@ -170,7 +178,8 @@ class Mix:
         """A row per copy, shuffled; if ``labelled``, with its ``mix_shard`` and ``mix_pass``."""
         placed = self._placed(self._lined_up(F.col("doc")).where("copies > 0"))
         copies = placed.select("doc", "shard", "pass", F.xxhash64("ticket", "pass").alias("turn"))
-        shuffled = copies.repartitionById(self.shards, "shard").sortWithinPartitions("turn")
+        gathered = copies.repartitionById(min(self.shards, _MAX_TASKS), "shard")
+        shuffled = gathered.sortWithinPartitions("shard", "turn")
         doc = F.col("doc")
         if labelled:
             doc = doc.withField("mix_shard", F.col("shard")).withField("mix_pass", F.col("pass"))
@@ -207,6 +216,8 @@ class Mix:
         )
         # Cells about as long as an allotment turn the search for a range into an equi-join.
         cell = F.expr(f"draw div (quota div {self.shards} + 1)")
+        # Rows without a copy may be most of a source, so they get scattered cells that nobody has.
+        cell = F.coalesce(cell, F.bitwise_not(F.shiftrightunsigned("ticket", 1)))
         same_cell = (F.col("number") == F.col("of_number")) & (cell == F.col("cell"))
         inside = F.col("draw").between(F.col("first"), F.col("last"))
         return copies.join(self._allotments(), same_cell & inside, "left")
