@@ -65,6 +65,19 @@ def _write_part(
     return {"part": part, "name": name, "width": width, "n_docs": n_docs, "n_tokens": n_tokens}
 
 
+def _in_ranges(docs: DataFrame) -> DataFrame:
+    """Ids and texts in sorted ranges, which may cut through a hot id and through equal rows.
+
+    The keys are short, to keep Spark's range sample small. The last is the partition that a row
+    comes from. It only orders rows that are equal, so it has no effect on what is written.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
+    rows = rows.withColumns({"hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    order = F.asc_nulls_last("doc_id"), F.substring("text", 1, 32), "hash"
+    ranged = rows.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
+    return ranged.select("doc_id", "text")
+
+
 def write_token_files(
     docs: DataFrame,
     folder: str,
@@ -76,7 +89,8 @@ def write_token_files(
 
     The folder must be one that all executors reach. Ids take two bytes if they all fit, else four.
     A null or empty text gives the end id alone. Null ids come last, and rows with one id all stay,
-    ordered by their text. Other columns are ignored. No rows give an empty manifest.
+    ordered by the opening of their text and then by its hash. Other columns are ignored. No rows
+    give an empty manifest.
     """
     spark = docs.sparkSession
     folder = qualified(spark, folder)
@@ -93,11 +107,7 @@ def write_token_files(
             part = _write_part(chain([first], batches), encoder, folder, width, end_id)
             yield pa.RecordBatch.from_pylist([part])
 
-    rows = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
-    # The opening of a text spreads a hot id over parts, yet keeps Spark's range sample small.
-    by_id, opening = F.asc_nulls_last("doc_id"), F.substring("text", 1, 32)
-    ordered = rows.repartitionByRange(by_id, opening).sortWithinPartitions(by_id, "text")
-    parts = materialize(ordered.mapInArrow(write, _PART), "token-parts")
+    parts = materialize(_in_ranges(docs).mapInArrow(write, _PART), "token-parts")
     base = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
     parts.withColumn("base", base).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
