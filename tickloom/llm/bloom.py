@@ -26,6 +26,11 @@ def level_floors(base: float) -> np.ndarray:
     return np.array(floors)
 
 
+def level_middles(floors: np.ndarray) -> np.ndarray:
+    """The count that each level stands for, in ascending order."""
+    return (floors[:-1] + floors[1:] - 1) / 2
+
+
 def _probe(keys: np.ndarray, level: int, cells: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = scramble(keys.astype(np.uint64) | np.uint64(level << 32))
     bits = np.zeros_like(hashes)
@@ -56,4 +61,4 @@ def estimate_counts(cells: np.ndarray, keys: np.ndarray, floors: np.ndarray) ->
         if len(climbing) == 0:
             break
         levels[climbing] = level
-    return (floors[levels] + floors[levels + 1] - 1) / 2
+    return level_middles(floors)[levels]

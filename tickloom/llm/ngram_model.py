@@ -34,9 +34,16 @@ from tickloom.llm.arrays import (
     text_runs,
     word_hashes,
 )
-from tickloom.llm.bloom import build_filter, estimate_counts, level_floors
+from tickloom.llm.bloom import build_filter, estimate_counts, level_floors, level_middles
 from tickloom.llm.flat_files import create_file, open_file
-from tickloom.llm.frames import batch_function, text_of, unused_name, with_fields
+from tickloom.llm.frames import (
+    ROW_BYTES,
+    batch_function,
+    number_twins,
+    text_of,
+    unused_name,
+    with_fields,
+)
 from tickloom.session import temporary_setting
 from tickloom.storage import qualified
 
@@ -52,6 +59,8 @@ _START, _END = b" start", b" end"
 _RUN_BYTES = 2**21
 _RUNS_PER_TALLY = 8
 _PIECE_BYTES = 2**24
+# Bytes of rows whose n-grams travel to the pieces together.
+_BATCH_BYTES = 2**23
 
 
 @dataclass(frozen=True)
@@ -275,8 +284,26 @@ def _score_by_broadcast(docs: DataFrame, model: NgramModel) -> DataFrame:
     return with_fields(docs, batch_function(_SCORES, score)(text_of("text")))
 
 
+def in_batches(docs: DataFrame, batch_bytes: int = _BATCH_BYTES) -> DataFrame:
+    """Each row as ``doc``, with a ``batch`` of about so many bytes, even if most rows are equal."""
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("key"))
+    count, size = _text_totals(docs)
+    n_batches = 1 + (size + count * ROW_BYTES) // batch_bytes
+    batch = F.pmod(F.xxhash64("key", "twin"), F.lit(n_batches)).alias("batch")
+    return number_twins(rows, ["key"], F.col("doc.text"), batch_bytes).select("doc", batch)
+
+
 def _score_by_routing(docs: DataFrame, model: NgramModel) -> DataFrame:
     floors, name = level_floors(model.settings.base), unused_name(docs, "scores")
+    middles, level_type = level_middles(floors), np.min_scalar_type(len(floors))
+
+    def pack(length: int, counts: np.ndarray) -> bytes:
+        """Counts from the filter travel as their levels, which as a rule take one byte."""
+        packed = counts if length == 1 else np.searchsorted(middles, counts).astype(level_type)
+        return packed.tobytes()
+
+    def unpack(length: int, packed: bytes) -> np.ndarray:
+        return np.frombuffer(packed) if length == 1 else middles[np.frombuffer(packed, level_type)]
 
     def ask(batch: pa.Table) -> pa.Table:
         questions = []
@@ -293,7 +320,7 @@ def _score_by_routing(docs: DataFrame, model: NgramModel) -> DataFrame:
             with open_file(model.path, row["name"]) as file:
                 piece = _Piece.read(file.read_buffer())
         counts = [
-            piece.look_up(length, np.frombuffer(keys, _key_type(length)), floors).tobytes()
+            pack(length, piece.look_up(length, np.frombuffer(keys, _key_type(length)), floors))
             for length, keys in zip(questions["length"].to_pylist(), questions["keys"].to_pylist())
         ]
         return questions.drop_columns("keys").append_column("counts", pa.array(counts, pa.binary()))
@@ -301,15 +328,15 @@ def _score_by_routing(docs: DataFrame, model: NgramModel) -> DataFrame:
     def score(batch: pa.Table, answers: pa.Table) -> pa.Table:
         def counts_of(length: int, keys: np.ndarray) -> np.ndarray:
             own = answers.filter(pc.field("length") == length).sort_by("piece")
-            return np.frombuffer(b"".join(own["counts"].to_pylist()), count=len(keys))
+            return unpack(length, b"".join(own["counts"].to_pylist())).reshape(keys.shape)
 
         return pa.table({"doc": batch["doc"], name: _score(batch["text"], model, counts_of)})
 
-    rows = docs.select(F.struct("*").alias("doc"), text_of("text").alias("text"))
-    n_batches = 1 + _text_totals(rows)[1] // (_RUN_BYTES * 4)
-    rows = rows.withColumn("batch", F.pmod(F.xxhash64("doc.doc_id", "text"), F.lit(n_batches)))
+    batches, text = in_batches(docs), text_of("doc.text").alias("text")
+    # The text is taken out of the row after the shuffle, so that it does not travel twice.
+    texts, rows = batches.select("batch", text), batches.repartition("batch").select("*", text)
     address = "batch long, piece long, length long"
-    questions = rows.drop("doc").groupBy("batch").applyInArrow(ask, f"{address}, keys binary")
+    questions = texts.groupBy("batch").applyInArrow(ask, f"{address}, keys binary")
     stored = _pieces(docs.sparkSession, model.path).withColumn("piece", F.col("piece").cast("long"))
     asked = questions.groupBy("piece").cogroup(stored.groupBy("piece"))
     answers = asked.applyInArrow(answer, f"{address}, counts binary")
