@@ -16,6 +16,8 @@ ORIGINAL = QUESTION.format("Tom", 3, "km", "Ann", "Tom", 3, "km", "Ann", "Tom")
 LONG, SHORT = prose(50, 70, "cc"), "Which river flows through old Zembla?"
 FIGURES = "Add 1 2 3 4 5 6 7 8 9 10 11 12 13 14"
 BENCHMARK = [(1, ORIGINAL), (9, ORIGINAL), (2, LONG), (3, SHORT), (4, FIGURES), (5, "Yes or no?")]
+SHOPPING = "{} spends {} of {} coins, then {} aunt gives {} more so {} counts {} coins again."
+BENCHMARK.append((6, SHOPPING.format("Tom", 4, "his", "his", "him", "he", "his")))
 
 CASES = {
     "verbatim": (ORIGINAL, (1, False)),
@@ -27,6 +29,8 @@ CASES = {
         (1, True),
     ),
     "numbers in words": (ORIGINAL.replace("3 km", "seven yards"), (1, True)),
+    "other pronouns": (SHOPPING.format("Eve", 9, "her", "her", "her", "she", "her"), (6, True)),
+    "other words there": (SHOPPING.format("Eve", 9, "six", "an", "us", "Al", "old"), None),
     "inconsistent slots": (QUESTION.format("Al", 4, "m", "Bo", "Cy", 5, "ft", "Di", "Ed"), None),
     "merged names": (QUESTION.format("Al", 4, "m", "Al", "Al", 4, "m", "Al", "Al"), None),
     "thirteen words": (" ".join(LONG.split()[20:33]), (2, False)),

@@ -4,7 +4,8 @@ Texts become templates, in which those three kinds of word are typed placeholder
 documents' templates are hash-joined with those of the benchmark. The windows that line up at one
 place in a document are an occurrence of the item, and it counts if its slots are consistent: one
 value of the item is always replaced by one value, and two names never merge. Windows that agree
-word for word count in any case, whatever their capitals and punctuation.
+word for word count in any case, whatever their capitals and punctuation. Pronouns change with the
+names, but not one for one ("her" is "him" or "his"), so they are placeholders that go unchecked.
 
 Only built-in functions are used. Windows first pass a broadcast bit filter of fixed size, so only
 those that are likely to match leave the task that reads them.
@@ -40,7 +41,10 @@ UNITS = """
     mph kph % percent ° degree degrees
 """.split()
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+# English pronouns that depend on who is named.
+PRONOUNS = "he she him her his hers himself herself".split()
+
+NUMBER, NAME, UNIT, PRONOUN = "<number>", "<name>", "<unit>", "<pronoun>"
 
 # The filter has at most this many 64-bit cells, which bounds its broadcast.
 _FILTER_CELLS = 2**20
@@ -65,9 +69,14 @@ class Matching:
 
 def _placeholder(token: Column, word: Column) -> Column:
     mixed_case = (token != word) & (token != F.upper(token))
-    listed = F.when(word.isin(NUMBER_WORDS), NUMBER).when(mixed_case, NAME).otherwise(UNIT)
+    listed = (
+        F.when(word.isin(NUMBER_WORDS), NUMBER)
+        .when(word.isin(PRONOUNS), PRONOUN)
+        .when(mixed_case, NAME)
+        .otherwise(UNIT)
+    )
     return (
-        F.when(word.isin(NUMBER_WORDS + UNITS), listed)
+        F.when(word.isin(NUMBER_WORDS + UNITS + PRONOUNS), listed)
         # Of the remaining tokens, only those that start with a digit sort before a colon.
         .when(word < ":", NUMBER)
         .when(mixed_case, NAME)
@@ -112,7 +121,7 @@ def _item_windows(benchmark: DataFrame, rules: Matching) -> DataFrame:
             "kinds": F.slice("template", F.col("item_at") + 1, "width"),
         }
     ).drop("words", "template")
-    fixed = F.size(F.filter("kinds", lambda kind: ~kind.isin(NUMBER, NAME, UNIT)))
+    fixed = F.size(F.filter("kinds", lambda kind: ~kind.isin(NUMBER, NAME, UNIT, PRONOUN)))
     loose = F.when(fixed >= rules.least_fixed, F.col("kinds")).otherwise(F.col("item_words"))
     hashes = F.array_distinct(F.array(F.xxhash64("item_words"), F.xxhash64(loose)))
     return windows.withColumn("hash", F.explode(hashes))
