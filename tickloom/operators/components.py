@@ -9,19 +9,24 @@ from pyspark.sql import functions as F
 
 from tickloom.storage import iterate
 
+_SALTS = 1024
+
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Label each ``node`` that has a neighbour with the smallest node of its ``component``."""
     links = edges.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
     )
-    links = iterate(
-        links.distinct(), lambda last: _small_star(_large_star(last)), _only_stars, "links"
-    )
+    links = iterate(links.distinct(), flatten_once, _only_stars, "links")
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.unionByName(roots).withColumnRenamed("parent", "component")
 
 
+def flatten_once(links: DataFrame) -> DataFrame:
+    """One pass over links from a ``node`` to a smaller ``parent``, which keeps the components."""
+    return _small_star(_large_star(links))
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.union(links.select("parent", "node"))
 
@@ -33,19 +38,26 @@ def _only_stars(links: DataFrame) -> bool:
     return degrees.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
 
 
-def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("least"))
+def _with_least_parent(links: DataFrame, end: str) -> DataFrame:
+    """Add ``least``, the least parent of the named end of each link, or null if that has none.
+
+    A large component turns into one star, so its links are salted. A node's answer is copied only
+    for the salts that its links have.
+    """
+    least = links.groupBy("node").min("parent").toDF(end, "least")
+    salted = links.withColumn("salt", F.pmod(F.xxhash64("node", "parent"), F.lit(_SALTS)))
+    answers = salted.select(end, "salt").distinct().join(least, end)
+    return salted.join(answers, [end, "salt"], "left")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the least node that it can see."""
-    upward = _least_parents(links).withColumnRenamed("node", "parent")
-    moved = links.join(upward, "parent", "left")
+    moved = _with_least_parent(links, "parent")
     return moved.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the least of them."""
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    moved = links.join(_least_parents(links), "node")
+    moved = _with_least_parent(links, "node")
     return moved.select(child.alias("node"), F.col("least").alias("parent")).distinct()
