@@ -5,14 +5,19 @@ from statistics import median
 
 from pyspark.sql import functions as F
 
-from tests.builders import data_files, rows
+from tests.builders import data_files, rows, tick, write_table
 from tests.skew import most_rows_in_a_task, without_rescue
+from tickloom import schemas
 from tickloom.feed.traffic import missing_offsets
 from tickloom.operators.asof import asof_join
+from tickloom.operators.components import flatten_once
 from tickloom.operators.crowds import number_crowds
 from tickloom.session import temporary_setting
 from tickloom.sinks.files import replace_partitions
 from tickloom.sources.objects import read_lines
+from tickloom.sources.tables import stream_table
+from tickloom.streaming.runner import StreamSettings, await_stream
+from tickloom.streaming.ticks import read_tick_archive, start_tick_archive
 
 ROWS = 6000
 COPIES = ROWS // 3
@@ -80,3 +85,26 @@ def test_the_lines_of_a_large_file_are_numbered_split_by_split(spark, root):
         found = rows(lines, "object_key", "line_no", "line_text")
     lengths = {"large.json": ROWS, "small.json": 2}
     assert found == [(name, n + 1, str(n + 1)) for name in lengths for n in range(lengths[name])]
+
+
+def test_the_links_of_a_hub_are_spread(spark):
+    hub = 20_000
+    below = spark.range(2, hub).selectExpr("id AS node", "if(id = 2, 1, 2) AS parent")
+    above = spark.range(hub, 2 * hub).selectExpr(f"{2 * hub}L AS node", "id AS parent")
+    with without_rescue(spark):
+        flattened = flatten_once(below.union(above))
+        assert most_rows_in_a_task(flattened) < hub / 8
+        assert set(rows(flattened, "parent")) == {(1,), (hub,)}
+
+
+def test_the_tick_archive_gathers_a_small_date_and_splits_a_large_one(spark, root):
+    for number in range(8):
+        messages = [tick("A", "10:00", float(n)) for n in range(500)] + [tick("A", "01-01 10:00")]
+        write_table(f"{root}/in/{number}.parquet", schemas.MESSAGE, messages)
+    settings = StreamSettings(f"{root}/checkpoint", trigger=None, partitions=64)
+    with temporary_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k"):
+        stream = stream_table(spark, f"{root}/in", schemas.MESSAGE)
+        await_stream(start_tick_archive(stream, f"{root}/out", settings))
+    late, usual = (data_files(f"{root}/out/event_date=2024-01-0{day}") for day in (1, 2))
+    assert len(late) == 1 < len(usual)
+    assert read_tick_archive(spark, f"{root}/out").count() == 8 * 501

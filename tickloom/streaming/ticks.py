@@ -34,9 +34,13 @@ _ARCHIVED_TICK = (
 def start_tick_archive(
     messages: DataFrame, target: str, settings: StreamSettings
 ) -> StreamingQuery:
-    """Archive one tick per message by event date, so that bars can be recomputed later."""
+    """Archive one tick per message by event date, so that bars can be recomputed later.
+
+    Each batch is gathered by date, or every task would write a file for every date that it sees.
+    Adaptive execution splits a large date among tasks again.
+    """
     ticks = decode_messages(messages).withColumn("event_date", utc_date("event_time"))
-    return run_to_files(ticks, target, settings, "event_date")
+    return run_to_files(ticks.hint("rebalance", "event_date"), target, settings, "event_date")
 
 
 def read_tick_archive(spark: SparkSession, target: str) -> DataFrame:
