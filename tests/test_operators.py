@@ -145,6 +145,11 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     assert rows(result) == [(node, max(node // 100 * 100, 1)) for node in nodes]
 
 
+def test_nodes_need_not_be_numbers(spark):
+    edges = table(spark, "a STRING, b STRING", list(itertools.pairwise("abcd")))
+    assert rows(connected_components(edges, "a", "b")) == [(node, "a") for node in "abcd"]
+
+
 @pytest.mark.parametrize("chunk_steps", [7, 1000])
 def test_blocks_cover_each_pair_of_a_family_once(spark, chunk_steps):
     generator = np.random.default_rng(6)

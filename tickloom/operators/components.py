@@ -44,7 +44,7 @@ def _with_least_parent(links: DataFrame, end: str) -> DataFrame:
     A large component turns into one star, so its links are salted. A node's answer is copied only
     for the salts that its links have.
     """
-    least = links.groupBy("node").min("parent").toDF(end, "least")
+    least = links.groupBy("node").agg(F.min("parent")).toDF(end, "least")
     salted = links.withColumn("salt", F.pmod(F.xxhash64("node", "parent"), F.lit(_SALTS)))
     answers = salted.select(end, "salt").distinct().join(least, end)
     return salted.join(answers, [end, "salt"], "left")
