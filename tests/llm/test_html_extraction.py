@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -98,6 +99,33 @@ def test_the_host_overrules_a_misleading_page_however_often_it_is_copied(spark,
     assert ("salt" in plan_of(found)) == (limit == 0)
 
 
+@pytest.mark.parametrize("limit", [1000, 0], ids=["broadcast", "salted"])
+def test_a_host_keeps_the_winning_and_fixed_paths_of_all_its_templates(spark, monkeypatch, limit):
+    monkeypatch.setattr(html_extraction, "BROADCAST_ROWS", limit)
+    pages, expected = [(None, None, None)], [(None, "", False)]
+    for topic in map("".join, product("bcdfghj", repeat=2)):
+        for (_, url, markup), story in misleading_site():
+            expected.append((len(pages), story, True))
+            pages.append((len(pages), url, markup.replace("q7", f"topic-{topic}")))
+    expected.append((len(pages), alone(pages[-1][2]), False))
+    pages.append((len(pages), "https://other.example/", pages[-1][2]))
+    found = extract_main_text(with_clashing_columns(table(spark, PAGE, pages)).coalesce(2))
+    assert rows(found, "page_id", "text", "by_consensus") == expected
+    assert untouched(found)
+
+
+@pytest.mark.parametrize("limit", [1000, 0], ids=["broadcast", "salted"])
+def test_a_page_with_two_winners_takes_the_better_proven(spark, monkeypatch, limit):
+    monkeypatch.setattr(html_extraction, "BROADCAST_ROWS", limit)
+    box = "<div class={}><p>{}<p>{}</div>".format
+    both = box("k", ONE, ONE) + box("m", OTHER, OTHER)
+    pages = [(1, "//a.example", both), (2, "//b.example", both)]
+    for url, classes in (("//a.example", "kkkkkkmm"), ("//b.example", "kkmmmmmm")):
+        pages += [(None, url, box(name, prose(n, 9), TWO)) for n, name in enumerate(classes)]
+    found = extract_main_text(table(spark, PAGE, pages).coalesce(1)).where("page_id > 0")
+    assert rows(found, "page_id", "path") == [(1, "body>div.k"), (2, "body>div.m")]
+
+
 def test_awkward_pages(spark):
     long_text = prose(4, 100_000)
     pages = [(1, None, "<p>a"), (1, None, "<p>a"), (2, "::", f"<p>{long_text}"), (3, "//h", "")]

@@ -3,19 +3,21 @@
 One page can mislead: its comments or a notice may be longer than its article. A host's pages share
 templates, though. So each page scores its containers and votes for the generalised tag-and-class
 path of the best, Spark counts the votes per host, and each page is then read again by the paths
-that won. Votes combine before the shuffle and pages stay where they are, so a hot host is harmless.
+that won. A host may have any number of those, since a page looks up only the paths that it has.
+Votes combine before the shuffle and lookups are broadcast or salted, so a hot host is harmless.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.frames import (
     BROADCAST_ROWS,
     batch_function,
+    digest,
     salt_of,
     salted,
     salts_seen,
@@ -28,6 +30,7 @@ from tickloom.storage import materialize
 
 _BALLOT = "host long, path long, content long, page long, chosen boolean"
 _EXTRACT = pa.struct({"text": pa.string(), "path": pa.string(), "by_consensus": pa.bool_()})
+_EXTRACT_SCHEMA = "text string, path string, by_consensus boolean"
 
 
 @dataclass(frozen=True)
@@ -35,13 +38,12 @@ class Voting:
     """Pages with one text vote once, so neither copies nor a fixed notice can carry a vote.
 
     A path wins with ``least_votes`` and a majority of the pages that have it. A path whose text is
-    the same beside ``least_repeats`` different articles belongs to the template. A host keeps its
-    ``paths_per_host`` best of either kind, and pages with none of those rely on their own scores.
+    the same beside ``least_repeats`` different articles belongs to the template. Pages with no
+    winning path rely on their own scores.
     """
 
     least_votes: int = 2
     least_repeats: int = 5
-    paths_per_host: int = 32
 
 
 def host_of(url: Column) -> Column:
@@ -68,7 +70,7 @@ def _ballots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def host_paths(pages: DataFrame, voting: Voting = Voting()) -> DataFrame:
-    """For each ``host``, the hashes of its ``winners``, best first, and of its ``fixed`` paths."""
+    """A row per winning or fixed ``path`` of each ``host``. Only winners have a ``merit``."""
     voters = pages.select(host_of(F.col("url")).alias("host"), text_of("html").alias("html"))
     ballots = voters.where(F.col("host").isNotNull()).mapInArrow(_ballots, _BALLOT).distinct()
     per_text = ballots.groupBy("host", "path", "content").agg(
@@ -83,35 +85,73 @@ def host_paths(pages: DataFrame, voting: Voting = Voting()) -> DataFrame:
     per_path = per_path.withColumn("wins", (votes >= voting.least_votes) & (2 * votes > texts))
     notable = per_path.where(wins | ((texts == 1) & (F.col("pages") >= voting.least_repeats)))
     # Two imagined votes against keep a path that few pages have from outranking a proven one.
-    merit = F.when(wins, votes / (texts + 2)).otherwise(F.col("pages"))
-    rank = F.row_number().over(Window.partitionBy("host", "wins").orderBy(merit.desc(), "path"))
-    ranked = notable.withColumn("rank", rank).where(F.col("rank") <= voting.paths_per_host)
-    winners = F.sort_array(F.collect_list(F.when(wins, F.struct("rank", "path"))))
-    return ranked.groupBy("host").agg(
-        winners["path"].alias("winners"),
-        F.collect_list(F.when(~wins, F.col("path"))).alias("fixed"),
-    )
+    return notable.select("host", "path", F.when(wins, votes / (texts + 2)).alias("merit"))
+
+
+def _extract(html: str, merits: Mapping[int, float | None]) -> tuple[str, str | None, bool]:
+    outline = Outline(html)
+    known = {path for path in outline.paths() if path in merits}
+    fixed = {path for path in known if merits[path] is None}
+    return outline.extract(sorted(known - fixed, key=lambda path: (-merits[path], path)), fixed)
+
+
+def _extract_by_broadcast(pages: DataFrame, paths: DataFrame) -> DataFrame:
+    """Send a short table of ``host_paths`` to the pages, which stay where they are."""
+    by_host = {}
+    for host, path, merit in paths.collect():
+        by_host.setdefault(host, {})[path] = merit
+    shared = pages.sparkSession.sparkContext.broadcast(by_host)
+
+    def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            rows = (page.as_py().values() for page in batch)
+            extracts = [_extract(html, shared.value.get(host, {})) for html, host in rows]
+            yield pa.array(extracts, _EXTRACT)
+
+    page = F.struct(text_of("html").alias("html"), host_of(F.col("url")).alias("host"))
+    return with_fields(pages, batch_function(_EXTRACT_SCHEMA, extract)(page))
 
 
-def _extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _own_paths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
-        pages = (page.as_py().values() for page in batch)
-        extracts = [
-            Outline(html).extract(won or (), set(fixed or ())) for html, won, fixed in pages
-        ]
-        yield pa.array(extracts, _EXTRACT)
+        paths = [sorted(Outline(html.as_py()).paths()) for html in batch]
+        yield pa.array(paths, pa.list_(pa.int64()))
+
+
+def _page_merits(pages: DataFrame, paths: DataFrame, key: Column) -> DataFrame:
+    """Each page's ``key``, with a list of the rows of ``host_paths`` for its own containers."""
+    host = host_of(F.col("url"))
+    outlines = pages.where(host.isNotNull()).select(
+        key.alias("page"),
+        host.alias("host"),
+        batch_function("array<long>", _own_paths)(text_of("html")).alias("paths"),
+    )
+    own = materialize(outlines.distinct(), "page-paths").select(
+        "page", "host", salt_of("page"), F.explode("paths").alias("path")
+    )
+    salts = own.groupBy("host", "path").agg(salts_seen())
+    known = own.join(salted(paths.join(salts, ["host", "path"])), ["host", "path", "salt"])
+    return known.groupBy("page").agg(F.collect_list(F.struct("path", "merit")))
+
+
+def _extract_by_join(pages: DataFrame, paths: DataFrame) -> DataFrame:
+    """Join pages to ``host_paths`` of any length, at the cost of parsing them once more."""
 
+    def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            rows = (page.as_py().values() for page in batch)
+            extracts = [
+                _extract(html, {entry["path"]: entry["merit"] for entry in entries or ()})
+                for html, entries in rows
+            ]
+            yield pa.array(extracts, _EXTRACT)
 
-def _with_host_paths(pages: DataFrame, paths: DataFrame, name: str) -> DataFrame:
-    """Add each page's row of ``host_paths`` as a struct: by broadcast if few, else salted."""
-    host, salt = host_of(F.col("url")), salt_of("page_id", "url")
-    (entries,) = paths.agg(F.sum(1 + F.size("winners") + F.size("fixed"))).first()
-    if (entries or 0) <= BROADCAST_ROWS:
-        known = F.broadcast(paths.select(F.struct("*").alias(name)))
-        return pages.join(known, host == F.col(name)["host"], "left")
-    salts = pages.select(host.alias("host"), salt).groupBy("host").agg(salts_seen())
-    known = salted(paths.join(salts, "host")).select(F.struct("*").alias(name))
-    return pages.join(known, (host == F.col(name)["host"]) & (salt == F.col(name)["salt"]), "left")
+    name, merits = unused_name(pages, "page"), unused_name(pages, "merits")
+    key = digest(F.col("page_id"), text_of("url"), text_of("html"))
+    per_page = _page_merits(pages, paths, key).toDF(name, merits)
+    known = pages.withColumn(name, key).join(per_page, name, "left")
+    page = F.struct(text_of("html").alias("html"), merits)
+    return with_fields(known, batch_function(_EXTRACT_SCHEMA, extract)(page)).drop(name, merits)
 
 
 def extract_main_text(pages: DataFrame, voting: Voting = Voting()) -> DataFrame:
@@ -125,8 +165,6 @@ def extract_main_text(pages: DataFrame, voting: Voting = Voting()) -> DataFrame:
     judged alone. Ties go to the first container. Repeated rows all stay, and vote once. Input
     columns named like the new ones are replaced. No rows give no rows.
     """
-    name = unused_name(pages, "paths")
-    known = _with_host_paths(pages, materialize(host_paths(pages, voting), "host-paths"), name)
-    page = F.struct(text_of("html").alias("html"), f"{name}.winners", f"{name}.fixed")
-    extract = batch_function("text string, path string, by_consensus boolean", _extract)
-    return with_fields(known, extract(page)).drop(name)
+    paths = materialize(host_paths(pages, voting), "host-paths")
+    extract = _extract_by_broadcast if paths.count() <= BROADCAST_ROWS else _extract_by_join
+    return extract(pages, paths)

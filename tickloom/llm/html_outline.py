@@ -168,6 +168,10 @@ class Outline:
             if not element.furniture and element not in left_out
         )
 
+    def paths(self) -> set[int]:
+        """The paths of all containers, with or without text. No others matter to ``extract``."""
+        return {element.path for element in self._elements if element.tag in _CONTAINERS}
+
     def fingerprints(self) -> dict[int, int]:
         """For each container path, a hash of all text on it."""
         sums = [0]
