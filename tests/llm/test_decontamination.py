@@ -18,6 +18,17 @@ FIGURES = "Add 1 2 3 4 5 6 7 8 9 10 11 12 13 14"
 BENCHMARK = [(1, ORIGINAL), (9, ORIGINAL), (2, LONG), (3, SHORT), (4, FIGURES), (5, "Yes or no?")]
 SHOPPING = "{} spends {} of {} coins, then {} aunt gives {} more so {} counts {} coins again."
 BENCHMARK.append((6, SHOPPING.format("Tom", 4, "his", "his", "him", "he", "his")))
+RUNNING = (
+    "{} ran {} km in {} minutes on Monday and {} km in {} minutes on Friday. "
+    "How many km did {} run?"
+)
+MEAN = "Find the mean of these: " + "{} " * 30
+PRICES = "Ann pays {} for the tickets that the school had ordered early: ${}, ${}, ${}, ${}."
+BENCHMARK += [
+    (7, RUNNING.format("Tom", 5, 20, 8, 35, "Tom")),
+    (8, MEAN.format(*range(100, 130))),
+    (10, PRICES.format(9, 1, 2, 3, 3)),
+]
 
 CASES = {
     "verbatim": (ORIGINAL, (1, False)),
@@ -42,6 +53,12 @@ CASES = {
     "other figures": ("Take " + " ".join(map(str, range(20, 40))), None),
     "the same figures": (FIGURES, (4, False)),
     "too short to tell": ("Yes or no?", None),
+    "dense in quantities": (RUNNING.format("Eve", 6, 25, 9, 40, "Eve"), (7, True)),
+    "dense and inconsistent": (RUNNING.format("Eve", 6, 25, 9, 40, "Al"), None),
+    "three ordinary words": ("6 km in 25 minutes on Monday and 9 km", None),
+    "a question on other figures": (MEAN.format(*range(200, 230)), (8, True)),
+    "figures after three of its words": (MEAN[9:].format(*range(200, 230)), None),
+    "consistent but for its figures": (PRICES.format(22, 4, 5, 6, 7), (10, True)),
 }
 
 
@@ -61,6 +78,11 @@ def test_verdict(verdicts, number, name):
     assert verdicts[number][1:4] == (bool(expected), *(expected or (None, False)))
 
 
+@pytest.mark.parametrize("name", ["dense in quantities", "a question on other figures"])
+def test_windows_with_few_ordinary_words_are_covered_too(verdicts, name):
+    assert verdicts[list(CASES).index(name)][4] == 1.0
+
+
 def test_an_item_may_be_the_whole_document(verdicts):
     assert verdicts[-1][1:] == (True, 3, False, 1.0)
 

@@ -55,9 +55,10 @@ class Matching:
     """What counts as a leak.
 
     Windows have ``window`` tokens; a shorter item is one window, and one of fewer than
-    ``least_item`` tokens is too short to tell. A template window needs ``least_fixed`` ordinary
-    words, or any list of names or figures would match it. A document leaks an item if matching
-    windows cover ``enough_tokens`` of the item's tokens or ``enough_share`` of them.
+    ``least_item`` tokens is too short to tell. An occurrence with other values needs
+    ``least_fixed`` ordinary words in all its windows together, or any list of names or figures
+    would be one. A document leaks an item if matching windows cover ``enough_tokens`` of the item's
+    tokens or ``enough_share`` of them.
     """
 
     window: int = 8
@@ -102,13 +103,21 @@ def _starts(last: Column) -> Column:
     return F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
 
 
+def _is_fixed(kind: Column) -> Column:
+    return ~kind.isin(NUMBER, NAME, UNIT, PRONOUN)
+
+
 def _item_windows(benchmark: DataFrame, rules: Matching) -> DataFrame:
-    """Each window of each distinct item, under the hash of its words and that of its template."""
+    """Each window of each distinct item, under the hash of its words and that of its template.
+
+    A ``telling`` window has enough ordinary words by itself, and a ``bare`` template has none.
+    """
     items = templates(benchmark, F.col("item_id")).groupBy("words", "template")
     items = items.agg(F.min("item_id").alias("item_id")).withColumns(
         {
             "item": F.xxhash64("words", "template"),
             "item_tokens": F.size("words"),
+            "item_fixed": F.size(F.filter("template", _is_fixed)),
             "width": F.least(F.size("words"), F.lit(rules.window)),
         }
     )
@@ -121,10 +130,12 @@ def _item_windows(benchmark: DataFrame, rules: Matching) -> DataFrame:
             "kinds": F.slice("template", F.col("item_at") + 1, "width"),
         }
     ).drop("words", "template")
-    fixed = F.size(F.filter("kinds", lambda kind: ~kind.isin(NUMBER, NAME, UNIT, PRONOUN)))
-    loose = F.when(fixed >= rules.least_fixed, F.col("kinds")).otherwise(F.col("item_words"))
-    hashes = F.array_distinct(F.array(F.xxhash64("item_words"), F.xxhash64(loose)))
-    return windows.withColumn("hash", F.explode(hashes))
+    fixed, literal = F.size(F.filter("kinds", _is_fixed)), F.xxhash64("item_words")
+    loose = F.when(F.col("item_fixed") >= rules.least_fixed, F.xxhash64("kinds")).otherwise(literal)
+    hashed = windows.withColumn("hash", F.explode(F.array_distinct(F.array(literal, loose))))
+    telling = fixed >= rules.least_fixed
+    bare = ~telling & (fixed == 0) & (F.col("hash") != literal)
+    return hashed.withColumns({"telling": telling, "bare": bare}).drop("item_fixed")
 
 
 def _matches(docs: DataFrame, windows: DataFrame, rules: Matching) -> DataFrame:
@@ -142,7 +153,16 @@ def _matches(docs: DataFrame, windows: DataFrame, rules: Matching) -> DataFrame:
     likely = probes.join(F.broadcast(cells), is_set).select(
         "doc", "at", "hash", F.slice("words", F.col("at") + 1, rules.window).alias("doc_words")
     )
-    return lookup(likely, windows, ["hash"], spread_by="doc")
+    likely = materialize(likely, "likely-windows")
+    anchors = lookup(likely, windows.where(~F.col("bare")), ["hash"], spread_by="doc")
+    anchors = anchors.withColumn("shift", F.col("at") - F.col("item_at"))
+
+    # Bare templates fit everywhere in a table of figures, but count only in line with other
+    # windows. Looking for them just there avoids pairing each of them with each such place.
+    begun = anchors.select("doc", "item", "shift").distinct()
+    wanted = lookup(begun, windows.where("bare"), ["item"], spread_by="doc")
+    wanted = wanted.withColumn("at", F.col("shift") + F.col("item_at"))
+    return anchors.unionByName(wanted.join(likely, ["doc", "at", "hash"]))
 
 
 def _distinct(slots: Column, *fields: str) -> Column:
@@ -150,12 +170,25 @@ def _distinct(slots: Column, *fields: str) -> Column:
     return F.size(F.array_distinct(values))
 
 
-def _occurrences(matches: DataFrame) -> DataFrame:
-    """The item positions that each occurrence covers. All lists are bounded by the item's size."""
+def _consistent(slots: Column) -> Column:
+    names = F.filter(slots, lambda slot: slot["kind"] == NAME)
+    one_value_each = _distinct(slots, "kind", "was") == F.size(slots)
+    return one_value_each & (_distinct(names, "now") == F.size(names))
+
+
+def _reading(covered: str, slots: Column) -> Column:
+    changed = F.exists(slots, lambda slot: slot["was"] != slot["now"])
+    return F.struct(F.col(covered).alias("covered"), changed.alias("changed"))
+
+
+def _occurrences(matches: DataFrame, rules: Matching) -> DataFrame:
+    """The item positions that each occurrence covers. All lists are bounded by the item's size.
+
+    If it does not count as a whole, its firm windows may: those that are telling or word for word.
+    """
     step = F.col("step")
     tokens = matches.withColumn("step", _starts(F.col("width") - 1)).withColumns(
         {
-            "shift": F.col("at") - F.col("item_at"),
             "position": F.col("item_at") + step,
             "literal": F.slice("doc_words", 1, "width") == F.col("item_words"),
             "kind": F.get("kinds", step),
@@ -164,26 +197,30 @@ def _occurrences(matches: DataFrame) -> DataFrame:
         }
     )
     slot = F.when(F.col("kind").isin(NUMBER, NAME, UNIT), F.struct("kind", "was", "now"))
+    position, is_firm = F.col("position"), F.col("telling") | F.col("literal")
     found = tokens.groupBy("doc", "item", "item_id", "item_tokens", "shift").agg(
-        F.collect_set("position").alias("matched"),
-        F.collect_set(F.when(F.col("literal"), F.col("position"))).alias("verbatim"),
+        F.collect_set(position).alias("matched"),
+        F.collect_set(F.when(_is_fixed(F.col("kind")), position)).alias("fixed"),
+        F.collect_set(F.when(is_firm, position)).alias("firm"),
+        F.collect_set(F.when(F.col("literal"), position)).alias("verbatim"),
         F.collect_set(slot).alias("slots"),
+        F.collect_set(F.when(is_firm, slot)).alias("firm_slots"),
     )
-    slots, names = F.col("slots"), F.filter("slots", lambda slot: slot["kind"] == NAME)
-    one_value_each = _distinct(slots, "kind", "was") == F.size(slots)
-    consistent = one_value_each & (_distinct(names, "now") == F.size(names))
-    return found.withColumns(
-        {
-            "covered": F.when(consistent, F.col("matched")).otherwise(F.col("verbatim")),
-            "changed": consistent & F.exists(slots, lambda slot: slot["was"] != slot["now"]),
-        }
+    slots, firm_slots = F.col("slots"), F.col("firm_slots")
+    counts_whole = (F.size("fixed") >= rules.least_fixed) & _consistent(slots)
+    reading = (
+        F.when(counts_whole, _reading("matched", slots))
+        .when(_consistent(firm_slots), _reading("firm", firm_slots))
+        .otherwise(F.struct(F.col("verbatim").alias("covered"), F.lit(False).alias("changed")))
     )
+    return with_fields(found, reading)
 
 
 def _findings(docs: DataFrame, benchmark: DataFrame, rules: Matching) -> DataFrame:
     """The key of each leaking document, and a struct that describes its worst leak."""
     windows = materialize(_item_windows(benchmark, rules), "benchmark-windows")
-    covered = _occurrences(_matches(docs, windows, rules)).withColumn("place", F.explode("covered"))
+    occurrences = _occurrences(_matches(docs, windows, rules), rules)
+    covered = occurrences.withColumn("place", F.explode("covered"))
     per_item = covered.groupBy("doc", "item", "item_id", "item_tokens").agg(
         F.size(F.collect_set("place")).alias("tokens"), F.max("changed").alias("reparameterised")
     )
