@@ -30,6 +30,15 @@ def test_prefixes_are_shortened_only_as_far_as_the_corpus_needs():
         Forest(threshold=0.1)
 
 
+def test_weak_links_are_found_among_many_close_copies(spark):
+    copies = [case(prose(seed, 20)) for seed in range(300) for case in (str.lower, str.upper)]
+    # Each of these pairs is right at the threshold, and shares no whole path in any trie.
+    weak = [prose(seed, words) for seed in (1641, 1947, 1953) for words in (8, 9)]
+    found = jaccard_classes(documents(spark, copies + weak).coalesce(2))
+    expected = [(number, 1, number - number % 2) for number in range(606)]
+    assert rows(found, "doc_id", "n_links", "class_id") == expected
+
+
 def test_similarities_are_exact():
     generator = np.random.default_rng(1)
     sets = [np.unique(generator.integers(90, size=n, dtype=np.uint64)) for n in range(1, 200, 5)]

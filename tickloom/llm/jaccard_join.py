@@ -2,10 +2,10 @@
 
 A text's MinHash signature is a path in each of several prefix tries, and two texts of similarity s
 share the first d steps of a path with probability s ** d. The search starts from whole paths and
-shortens the prefix that has to match until the target recall is reached, judged by the weakest
-links of probe texts that are compared with all others. A corpus of close copies thus keeps long,
-selective prefixes. Below a shared prefix the trie is kept as a sorted array, in which each text
-goes from its longest match to shorter ones until it finds a partner or runs out of texts.
+shortens the prefix that has to match until even a link right at the threshold is found with the
+target recall. Whether two texts are linked thus does not depend on the rest of the corpus. Below a
+shared prefix the trie is kept as a sorted array, in which each text goes from its longest match to
+shorter ones until it finds a partner or runs out of texts.
 
 Signatures only nominate. Every link is decided by the exact Jaccard similarity of the two sets of
 n-grams, which are told apart by 64-bit hashes.
@@ -53,8 +53,8 @@ _CELLS_AT_ONCE = 2**21
 class Forest:
     """Link texts whose sets of ``ngram`` words have a similarity of ``threshold`` or more.
 
-    There are ``trees`` tries of ``depth`` levels. The prefix length is fitted to ``recall`` on at
-    most ``probes`` texts; all texts are indexed and searched. ``block_items`` bounds a task's work.
+    There are ``trees`` tries of ``depth`` levels. All texts are indexed and searched, and ``recall``
+    is the least chance of any one link to be found. ``block_items`` bounds a task's work.
     """
 
     threshold: float = 0.8
@@ -62,7 +62,6 @@ class Forest:
     recall: float = 0.9999
     trees: int = 32
     depth: int = 8
-    probes: int = 512
     block_items: int = linking.BLOCK_ITEMS
     seed: int = 0
 
@@ -128,7 +127,7 @@ def shortened_prefix(weakest_links: Sequence[float], forest: Forest) -> int:
     """The longest prefix that reaches the target recall on links of these estimated similarities.
 
     Each estimate is lowered by its margin of error, and one link right at the threshold is added,
-    so that a few lucky probes cannot stop the search early.
+    so that a few close links cannot stop the search early.
     """
     similarities = np.maximum(np.array([*weakest_links, 0]) - forest.margin, forest.threshold)
     prefix = forest.depth
@@ -137,26 +136,6 @@ def shortened_prefix(weakest_links: Sequence[float], forest: Forest) -> int:
     return prefix
 
 
-def _weakest_links(items: DataFrame, forest: Forest) -> list[float]:
-    """For each probe that seems to have links, the estimated similarity of its weakest."""
-    drawn = items.select("item", "sketch.path").orderBy("item").take(forest.probes)
-    probes = [(item, np.frombuffer(path, np.uint8)) for item, path in drawn]
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weakest = np.full(len(probes), np.inf)
-        for batch in batches:
-            names, paths = batch["item"].to_numpy(), byte_matrix(batch["path"])
-            for number, (item, path) in enumerate(probes):
-                shares = _agreement(paths, path)
-                is_link = (shares >= forest.threshold - forest.margin / 2) & (names != item)
-                weakest[number] = shares[is_link].min(initial=weakest[number])
-        yield pa.record_batch({"probe": np.arange(len(probes)), "share": weakest})
-
-    shares = items.select("item", "sketch.path").mapInArrow(compare, "probe long, share double")
-    weakest = shares.where("share <= 1").groupBy("probe").min("share")
-    return sorted(share for _, share in weakest.collect())
-
-
 def _shared_nodes(items: DataFrame, prefix: int, forest: Forest) -> DataFrame:
     """Store the items below each trie node that has several, and that node's ``least`` item."""
     start = F.col("tree") * forest.depth + 1
@@ -248,7 +227,7 @@ def exact_similarities(
 def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
     rows = docs.select(F.col("doc_id").alias("id"), text_of("text").alias("content"))
     items = linking.distinct_items(rows, _sketch(forest))
-    nodes = _shared_nodes(items, shortened_prefix(_weakest_links(items, forest), forest), forest)
+    nodes = _shared_nodes(items, shortened_prefix([forest.threshold], forest), forest)
     loads = items.select("item", F.ceil(F.col("sketch.size") / _ITEM_SHINGLES).alias("load"))
     anchored = nodes.groupBy("item").agg(F.min("least").alias("anchor")).join(loads, "item")
     blocks = linking.assign_blocks(anchored, forest.block_items)
