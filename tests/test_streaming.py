@@ -185,7 +185,18 @@ def test_a_small_backlog_gets_no_more_state_partitions_than_cores(spark, inbox,
 
 def test_state_partitions_grow_with_the_backlog(spark, monkeypatch):
     monkeypatch.setattr(storage, "size_in_bytes", lambda *_: 2**40)
-    assert StreamSettings.for_backlog(spark, "source", "checkpoint").partitions == 1024
+    assert StreamSettings.for_backlog(spark, "source", "checkpoint").partitions == 65536
+
+
+@pytest.mark.parametrize(
+    "size, batch, partitions", [(2**33, 2**34, 512), (2**36, 2**34, 1024), (2**42, 2**34, 4096)]
+)
+def test_a_state_partition_gets_a_bounded_share_of_each_batch_and_of_the_backlog(
+    spark, monkeypatch, size, batch, partitions
+):
+    monkeypatch.setattr(storage, "size_in_bytes", lambda *_: size)
+    sized = StreamSettings.for_backlog(spark, "source", "checkpoint", bytes_per_batch=batch)
+    assert sized.partitions == partitions
 
 
 def test_ticks_from_before_1970_are_not_late_in_the_first_batch(spark, run, target):

@@ -30,13 +30,25 @@ from tickloom.streaming import (
 from tickloom.streaming.runner import WATERMARK, StreamSettings, await_stream, backlog_batch_bytes
 
 
+def _run_on(spark: SparkSession, source: str, **options) -> tuple[str, StreamSettings]:
+    """An output folder and the settings for streaming a file or folder as a backlog."""
+    root = scratch_folder(spark, "stream")
+    settings = StreamSettings.for_backlog(spark, source, f"{root}/checkpoint", **options)
+    return f"{root}/output", settings
+
+
 def _new_run(
-    spark: SparkSession, data_dir: str, table: str = "tick_messages", watermark: str | None = None
+    spark: SparkSession, data_dir: str, table: str = "tick_messages"
 ) -> tuple[str, StreamSettings]:
-    """An output folder and the settings for streaming one of the tables as a backlog."""
-    root, source = scratch_folder(spark, "stream"), table_path(data_dir, table)
-    settings = StreamSettings.for_backlog(spark, source, f"{root}/checkpoint", watermark)
-    return f"{root}/output", settings
+    """A run that reads one of the tables ``_in_batches``."""
+    return _run_on(spark, table_path(data_dir, table), bytes_per_batch=backlog_batch_bytes(spark))
+
+
+def _new_run_at_once(
+    spark: SparkSession, data_dir: str, watermark: str | None = None
+) -> tuple[str, StreamSettings]:
+    """A run that reads all messages ``_at_once``."""
+    return _run_on(spark, table_path(data_dir, "tick_messages"), watermark=watermark)
 
 
 def _in_batches(spark: SparkSession, data_dir: str, table: str = "tick_messages") -> DataFrame:
@@ -75,7 +87,7 @@ def stream_quotes_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute bar exactly once, as far as the watermark has closed them."""
-    target, settings = _new_run(spark, data_dir, watermark=WATERMARK)
+    target, settings = _new_run_at_once(spark, data_dir, WATERMARK)
     await_stream(ingest.start_closed_bars(_at_once(spark, data_dir), target, settings))
     return read_table_if_present(spark, target, schemas.BAR)
 
@@ -111,14 +123,14 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each two-percent move of a symbol that had calmed down since its last one."""
-    target, settings = _new_run(spark, data_dir)
+    target, settings = _new_run_at_once(spark, data_dir)
     await_stream(alerts.start_price_alerts(_at_once(spark, data_dir), target, settings))
     return alerts.read_price_alerts(spark, target)
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's stretches of feed, split by silences of more than two minutes."""
-    target, settings = _new_run(spark, data_dir, watermark=WATERMARK)
+    target, settings = _new_run_at_once(spark, data_dir, WATERMARK)
     await_stream(sessions.start_feed_sessions(_at_once(spark, data_dir), target, settings))
     return sessions.read_feed_sessions(spark, target, settings.checkpoint)
 
