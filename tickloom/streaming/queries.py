@@ -76,9 +76,10 @@ def stream_quotes_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = scratch_folder(spark, "topic")
     await_stream(producer.start_publishing(quotes, topic, producing, f"{root}/rejected_quotes"))
 
-    root, consuming = _new_run(spark, data_dir, "vendor_quotes")
+    batch_bytes = backlog_batch_bytes(spark)
+    root, consuming = _run_on(spark, topic, bytes_per_batch=batch_bytes)
     archive, table = ingest.BarArchive(root), ingest.MetricSink(f"{root}/stock_metrics")
-    messages = stream_table(spark, topic, schemas.MESSAGE)
+    messages = stream_table(spark, topic, schemas.MESSAGE, bytes_per_batch=batch_bytes)
     await_stream(ingest.start_ingest(messages, archive, table, consuming))
 
     mart = refresh_models(table.read(spark), f"{root}/{DAILY_MART}", newest_only=True)
