@@ -2,8 +2,10 @@
 
 import pytest
 
+from tests.builders import at, rows, tick, write_table
 from tests.comparing import assert_matches_sql, definitions
-from tickloom import storage
+from tickloom import schemas, storage
+from tickloom.sources.tables import table_path
 from tickloom.streaming import queries
 from tickloom.streaming.runner import await_stream
 
@@ -44,3 +46,16 @@ def test_the_consumer_of_published_quotes_takes_bounded_batches(
     mart = queries.stream_quotes_to_mart(spark, odd_dir)
     assert len(batches) > 1
     assert_matches_sql(mart, odd_dir, definitions()["stream_quotes_to_mart"])
+
+
+def test_distinct_ticks_of_a_large_backlog_are_spread_beyond_the_cores(
+    spark, root, batches, monkeypatch
+):
+    shares = spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr(storage, "size_in_bytes", lambda *_: shares * 2**24)
+    times = [f"10:{minute:02}" for minute in range(40)]
+    resent = [tick("A", time) for time in times * 2]
+    write_table(table_path(root, "tick_messages"), schemas.MESSAGE, resent)
+    distinct = queries.stream_dedup_ticks(spark, root)
+    assert state_partitions(batches) == {shares}
+    assert rows(distinct, "event_time") == [(at(time),) for time in times]
