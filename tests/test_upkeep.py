@@ -2,6 +2,7 @@
 
 import math
 import shutil
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
@@ -15,6 +16,7 @@ from tickloom.feed.payloads import dead_letters
 from tickloom.learning.models import MODELS
 from tickloom.marts.staging import stage_metrics
 from tickloom.plans import exports, publishing, serving
+from tickloom.sinks import compaction
 from tickloom.sinks.batch_log import append_batch, read_batches, read_current
 from tickloom.sinks.compaction import BatchFolders
 from tickloom.sinks.database import replace_rows
@@ -90,6 +92,28 @@ def test_compaction_keeps_every_row_and_frees_the_folded_folders(spark, log, roo
     assert rows(read_current(spark, root, READING, ["symbol"]), "price")[-1] == (4.0,)
 
 
+def test_a_folded_folder_is_never_opened_again(spark, log, root):
+    before = rows(read_batches(spark, root, READING))
+    assert log.compact("seen", at("01-03 00:00")) == 2
+    # A damaged file, made up for the test.
+    Path(root, "batch_id=0", "part-damaged.parquet").write_text("not a Parquet file")
+    assert rows(read_batches(spark, root, READING)) == before
+    assert log.compact("seen", at("01-05 00:00")) == 5
+    assert rows(read_batches(spark, root, READING)) == before
+
+
+def test_oddly_named_batches_are_folded_once_over_several_scans(spark, root, monkeypatch):
+    monkeypatch.setattr(compaction, "_FOLDERS_PER_SCAN", 3)
+    names, schema = ["a b", "a+b", "a%2Bb", "raw/1:2", "{x,y}*"], f"{READING}, batch STRING"
+    readings = [("A", at(f"1{hour}:00"), 1.0, name) for hour, name in enumerate(names)]
+    table(spark, schema, readings).write.parquet(f"{root}/log", partitionBy="batch")
+    output = BatchFolders(spark, f"{root}/log", schema, "batch")
+    assert [output.compact("seen", at(cutoff)) for cutoff in ("11:00", "14:00")] == [1, 3]
+    assert rows(output.read()) == [(*reading, reading is not readings[-1]) for reading in readings]
+    entries = sorted(entry.name for entry in Path(root, "log").glob("[!.]*"))
+    assert sorted(storage.names_in(spark, f"{root}/log", page=4)) == entries
+
+
 @pytest.mark.parametrize("fault", ["crash", "mismatch"])
 def test_a_failed_compaction_changes_nothing_for_readers(log, monkeypatch, fault):
     def crash(*_):
