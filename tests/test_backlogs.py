@@ -5,6 +5,7 @@ import pytest
 from tests.builders import at, rows, tick, write_table
 from tests.comparing import assert_matches_sql, definitions
 from tickloom import schemas, storage
+from tickloom.session import temporary_setting
 from tickloom.sources.tables import table_path
 from tickloom.streaming import queries
 from tickloom.streaming.runner import await_stream
@@ -27,6 +28,13 @@ def state_partitions(batches) -> set[int]:
     return {state.numShufflePartitions for batch in batches for state in batch.stateOperators}
 
 
+def scan_tasks(spark, batches) -> int:
+    """The number of tasks that read the input of the last batch."""
+    tracker = spark.sparkContext.statusTracker()
+    last_job = tracker.getJobInfo(max(tracker.getJobIdsForGroup(str(batches[-1].runId))))
+    return tracker.getStageInfo(min(last_job.stageIds)).numTasks
+
+
 def test_the_consumer_of_published_quotes_is_sized_by_its_topic(
     spark, odd_dir, batches, monkeypatch
 ):
@@ -59,3 +67,21 @@ def test_distinct_ticks_of_a_large_backlog_are_spread_beyond_the_cores(
     distinct = queries.stream_dedup_ticks(spark, root)
     assert state_partitions(batches) == {shares}
     assert rows(distinct, "event_time") == [(at(time),) for time in times]
+
+
+@pytest.mark.parametrize("session_factor", [0, 2])
+def test_a_large_backlog_is_read_in_shares_as_small_as_those_of_its_state(
+    spark, root, batches, monkeypatch, session_factor
+):
+    shares = 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(storage, "size_in_bytes", lambda *_: shares * 2**24)
+    source = table_path(root, "tick_messages")
+    resent = [tick("A", "10:00"), tick("A", "10:01")]
+    for number in range(2 * shares):
+        write_table(f"{source}/{number}.parquet", schemas.MESSAGE, resent)
+    asked = max(1, session_factor * shares)
+    with temporary_setting(spark, "spark.sql.files.minPartitionNum", asked):
+        distinct = queries.stream_dedup_ticks(spark, root)
+        assert spark.conf.get("spark.sql.files.minPartitionNum") == str(asked)
+    assert scan_tasks(spark, batches) == max(shares, asked)
+    assert rows(distinct, "event_time") == [(at("10:00"),), (at("10:01"),)]

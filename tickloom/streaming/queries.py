@@ -4,6 +4,9 @@ Each reads its table as one backlog, writes to a new folder in the shared scratc
 returns what it stored there.
 """
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
@@ -30,23 +33,25 @@ from tickloom.streaming import (
 from tickloom.streaming.runner import WATERMARK, StreamSettings, await_stream, backlog_batch_bytes
 
 
-def _run_on(spark: SparkSession, source: str, **options) -> tuple[str, StreamSettings]:
-    """An output folder and the settings for streaming a file or folder as a backlog."""
+@contextmanager
+def _run_on(spark: SparkSession, source: str, **options) -> Iterator[tuple[str, StreamSettings]]:
+    """An output folder and the settings for a block that streams a file or folder as a backlog."""
     root = scratch_folder(spark, "stream")
     settings = StreamSettings.for_backlog(spark, source, f"{root}/checkpoint", **options)
-    return f"{root}/output", settings
+    with settings.bounded_scans(spark):
+        yield f"{root}/output", settings
 
 
 def _new_run(
     spark: SparkSession, data_dir: str, table: str = "tick_messages"
-) -> tuple[str, StreamSettings]:
+) -> AbstractContextManager[tuple[str, StreamSettings]]:
     """A run that reads one of the tables ``_in_batches``."""
     return _run_on(spark, table_path(data_dir, table), bytes_per_batch=backlog_batch_bytes(spark))
 
 
 def _new_run_at_once(
     spark: SparkSession, data_dir: str, watermark: str | None = None
-) -> tuple[str, StreamSettings]:
+) -> AbstractContextManager[tuple[str, StreamSettings]]:
     """A run that reads all messages ``_at_once``."""
     return _run_on(spark, table_path(data_dir, "tick_messages"), watermark=watermark)
 
@@ -63,24 +68,24 @@ def _at_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer, and return each bar's newest metric row with its archived tick count."""
-    root, settings = _new_run(spark, data_dir)
-    archive, table = ingest.BarArchive(root), ingest.MetricSink(f"{root}/stock_metrics")
-    await_stream(ingest.start_ingest(_in_batches(spark, data_dir), archive, table, settings))
+    with _new_run(spark, data_dir) as (root, settings):
+        archive, table = ingest.BarArchive(root), ingest.MetricSink(f"{root}/stock_metrics")
+        await_stream(ingest.start_ingest(_in_batches(spark, data_dir), archive, table, settings))
     return ingest.read_ingested(spark, archive, table)
 
 
 def stream_quotes_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run producer, consumer and model refresh in a row, and return the mart of the final bars."""
-    root, producing = _new_run(spark, data_dir, "vendor_quotes")
-    quotes = _in_batches(spark, data_dir, "vendor_quotes")
-    topic = scratch_folder(spark, "topic")
-    await_stream(producer.start_publishing(quotes, topic, producing, f"{root}/rejected_quotes"))
+    with _new_run(spark, data_dir, "vendor_quotes") as (root, producing):
+        quotes = _in_batches(spark, data_dir, "vendor_quotes")
+        topic = scratch_folder(spark, "topic")
+        await_stream(producer.start_publishing(quotes, topic, producing, f"{root}/rejected_quotes"))
 
     batch_bytes = backlog_batch_bytes(spark)
-    root, consuming = _run_on(spark, topic, bytes_per_batch=batch_bytes)
-    archive, table = ingest.BarArchive(root), ingest.MetricSink(f"{root}/stock_metrics")
-    messages = stream_table(spark, topic, schemas.MESSAGE, bytes_per_batch=batch_bytes)
-    await_stream(ingest.start_ingest(messages, archive, table, consuming))
+    with _run_on(spark, topic, bytes_per_batch=batch_bytes) as (root, consuming):
+        archive, table = ingest.BarArchive(root), ingest.MetricSink(f"{root}/stock_metrics")
+        messages = stream_table(spark, topic, schemas.MESSAGE, bytes_per_batch=batch_bytes)
+        await_stream(ingest.start_ingest(messages, archive, table, consuming))
 
     mart = refresh_models(table.read(spark), f"{root}/{DAILY_MART}", newest_only=True)
     return mart.drop("last_updated")
@@ -88,59 +93,59 @@ def stream_quotes_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute bar exactly once, as far as the watermark has closed them."""
-    target, settings = _new_run_at_once(spark, data_dir, WATERMARK)
-    await_stream(ingest.start_closed_bars(_at_once(spark, data_dir), target, settings))
+    with _new_run_at_once(spark, data_dir, WATERMARK) as (target, settings):
+        await_stream(ingest.start_closed_bars(_at_once(spark, data_dir), target, settings))
     return read_table_if_present(spark, target, schemas.BAR)
 
 
 def archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every tick by date, and return the archive's inventory."""
-    target, settings = _new_run(spark, data_dir)
-    await_stream(ticks.start_tick_archive(_in_batches(spark, data_dir), target, settings))
+    with _new_run(spark, data_dir) as (target, settings):
+        await_stream(ticks.start_tick_archive(_in_batches(spark, data_dir), target, settings))
     return ticks.archive_inventory(ticks.read_tick_archive(spark, target))
 
 
 def stream_dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks without resends and redeliveries."""
-    target, settings = _new_run(spark, data_dir)
-    await_stream(ticks.start_distinct_ticks(_in_batches(spark, data_dir), target, settings))
+    with _new_run(spark, data_dir) as (target, settings):
+        await_stream(ticks.start_distinct_ticks(_in_batches(spark, data_dir), target, settings))
     return ticks.read_distinct_ticks(spark, target)
 
 
 def stream_latest_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest tick."""
-    target, settings = _new_run(spark, data_dir)
-    await_stream(ticks.start_latest_ticks(_in_batches(spark, data_dir), target, settings))
+    with _new_run(spark, data_dir) as (target, settings):
+        await_stream(ticks.start_latest_ticks(_in_batches(spark, data_dir), target, settings))
     return ticks.read_latest_ticks(spark, target)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures kept from the stream of revisions, each replacing the one before."""
-    root, settings = _new_run(spark, data_dir, "stock_metrics")
-    metrics = _in_batches(spark, data_dir, "stock_metrics")
-    await_stream(live_daily.start_live_daily(metrics, root, settings))
+    with _new_run(spark, data_dir, "stock_metrics") as (root, settings):
+        metrics = _in_batches(spark, data_dir, "stock_metrics")
+        await_stream(live_daily.start_live_daily(metrics, root, settings))
     return live_daily.read_live_daily(spark, root)
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each two-percent move of a symbol that had calmed down since its last one."""
-    target, settings = _new_run_at_once(spark, data_dir)
-    await_stream(alerts.start_price_alerts(_at_once(spark, data_dir), target, settings))
+    with _new_run_at_once(spark, data_dir) as (target, settings):
+        await_stream(alerts.start_price_alerts(_at_once(spark, data_dir), target, settings))
     return alerts.read_price_alerts(spark, target)
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's stretches of feed, split by silences of more than two minutes."""
-    target, settings = _new_run_at_once(spark, data_dir, WATERMARK)
-    await_stream(sessions.start_feed_sessions(_at_once(spark, data_dir), target, settings))
+    with _new_run_at_once(spark, data_dir, WATERMARK) as (target, settings):
+        await_stream(sessions.start_feed_sessions(_at_once(spark, data_dir), target, settings))
     return sessions.read_feed_sessions(spark, target, settings.checkpoint)
 
 
 def _run_monitor(
     monitor: monitors.Monitor, spark: SparkSession, data_dir: str, **other_inputs: DataFrame
 ) -> DataFrame:
-    target, settings = _new_run(spark, data_dir)
-    await_stream(monitor.start(_in_batches(spark, data_dir), target, settings, **other_inputs))
+    with _new_run(spark, data_dir) as (target, settings):
+        await_stream(monitor.start(_in_batches(spark, data_dir), target, settings, **other_inputs))
     return monitor.read(spark, target)
 
 
@@ -151,9 +156,9 @@ def stream_sliding_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sector_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's active symbols and its up, down and flat ticks, minute by minute."""
-    target, settings = _new_run(spark, data_dir)
-    messages, symbol_list = _in_batches(spark, data_dir), load(spark, data_dir, "symbol_list")
-    await_stream(breadth.start_sector_breadth(messages, target, settings, symbol_list))
+    with _new_run(spark, data_dir) as (target, settings):
+        messages, symbol_list = _in_batches(spark, data_dir), load(spark, data_dir, "symbol_list")
+        await_stream(breadth.start_sector_breadth(messages, target, settings, symbol_list))
     return breadth.read_sector_breadth(spark, target)
 
 
