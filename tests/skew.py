@@ -29,10 +29,19 @@ def _shuffles(node) -> Iterator:
         yield from _shuffles(node.children().apply(place))
 
 
-def most_rows_in_a_task(result: DataFrame) -> int:
-    """Run the result, and return the length of the longest partition in any of its shuffles."""
+def _partition_lengths(result: DataFrame) -> list[int]:
     plan = result._jdf.queryExecution().executedPlan()
     plan.execute().count()
     length = result.sparkSession._jvm.java.lang.reflect.Array.getLength
     shuffled = (stage.execute().glom().collect() for stage in _shuffles(plan.executedPlan()))
-    return max(length(partition) for partitions in shuffled for partition in partitions)
+    return [length(partition) for partitions in shuffled for partition in partitions]
+
+
+def most_rows_in_a_task(result: DataFrame) -> int:
+    """Run the result, and return the length of the longest partition in any of its shuffles."""
+    return max(_partition_lengths(result))
+
+
+def rows_shuffled(result: DataFrame) -> int:
+    """Run the result, and return how many rows it reads from all of its shuffles."""
+    return sum(_partition_lengths(result))

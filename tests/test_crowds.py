@@ -54,6 +54,16 @@ def test_the_asof_join_spreads_a_crowded_instant(spark):
         assert rows(joined, "n", "best") == [(n, n // 100 * 100) for n, in rows(crowded(spark))]
 
 
+def test_the_asof_join_spreads_a_busy_hour_and_facts_known_at_once(spark):
+    numbers = spark.range(ROWS, numPartitions=16).selectExpr("'a' AS key", "id")
+    asked = numbers.selectExpr("key", "timestamp_seconds(id div 2) AS asked")
+    known = numbers.withColumn("at", F.timestamp_seconds(F.lit(0)))
+    with temporary_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        joined = asof_join(asked, known, ["key"], "asked", "at", F.col("id"), "best", lane_rows=50)
+        assert most_rows_in_a_task(joined) < ROWS / 4
+        assert rows(joined, "best") == [(ROWS - 1,)] * ROWS
+
+
 def test_a_much_redelivered_message_beside_a_gap_is_spread(spark):
     messages = crowded(spark).selectExpr(
         "0 AS msg_partition", "if(n = 0, -5, n - n div 3) AS msg_offset", "timestamp_seconds(n) t"

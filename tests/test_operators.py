@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.builders import at, rows, table
+from tests.skew import rows_shuffled, without_rescue
 from tickloom.operators.asof import asof_join
 from tickloom.operators.components import connected_components
 from tickloom.operators.eigen import block_lanczos
@@ -136,6 +137,48 @@ def test_asof_join_finds_the_best_fact_known_by_then(spark):
     assert rows(joined) == expected
 
 
+@pytest.mark.parametrize("lane_rows", [100, 4], ids=["quiet hours", "a busy hour"])
+def test_asof_join_keeps_repeats_and_nulls_and_carries_facts_across_hours(spark, lane_rows):
+    facts = [
+        (None, at("09:00"), 99),
+        ("a", None, 99),
+        ("a", at("08:30"), 2),
+        ("a", at("10:00:05"), 1),
+        *[("a", at("10:30"), 5)] * 2,
+        ("a", at("10:59:59.999999"), 6),
+        ("a", at("11:00"), None),
+        ("a", at("12:00"), 7),
+    ]
+    expected = [
+        (None, None, 1, None),
+        (None, at("10:00"), 1, None),
+        ("a", None, 1, None),
+        ("a", at("08:29:59.999999"), 1, None),
+        ("a", at("10:00"), None, 2),
+        ("a", at("10:15"), 1, 2),
+        *[("a", at("10:30"), 1, 5)] * 5,
+        ("a", at("10:30"), 2, 5),
+        *[("a", at("11:00"), 1, 6)] * 2,
+        ("a", at("12:00"), 1, 7),
+        ("a", at("03-01 00:00"), 1, 7),
+        ("b", at("10:30"), 1, None),
+    ]
+    asked = table(spark, "key STRING, asked TIMESTAMP, n INT", [row[:3] for row in expected])
+    known = table(spark, "key STRING, known TIMESTAMP, rank INT", facts)
+    matching = (["key"], "asked", "known", F.col("rank"), "best")
+    assert rows(asof_join(asked, known, *matching, lane_rows=lane_rows)) == expected
+    unanswered = asof_join(asked, known.limit(0), *matching, lane_rows=lane_rows)
+    assert rows(unanswered) == [(*row[:3], None) for row in expected]
+
+
+def test_asof_join_shuffles_rows_and_facts_once(spark):
+    asked = spark.range(2000).selectExpr("id % 2 AS key", "timestamp_seconds(id * 6) AS asked")
+    known = spark.range(2000).selectExpr("id % 2 AS key", "timestamp_seconds(id * 7) AS at", "id")
+    with without_rescue(spark):
+        joined = asof_join(asked, known, ["key"], "asked", "at", F.col("id"), "best")
+        assert rows_shuffled(joined) < 1.1 * (asked.count() + known.count())
+
+
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(4).sample(range(100, 140), 40)
     star = [(299, leaf) for leaf in range(200, 230)]

quotes_asof_metrics: shuffle quotes and metrics once

Symptom: The as-of join wrote 361 MB of shuffle and read 470 MB for 0.04 GB of input.
Evidence: 2.44 million rows fall into 2.03 million ten-second blocks, so the block summaries were nearly as large as the data; they crossed several of the 14 exchanges, and the answers were then joined back to the quotes.
Fix: Open each symbol's hour with the best fact of the earlier hours and answer its quotes in one window. Only hours of more than 100,000 rows are still cut into blocks and lanes.
Effect: at 1 GB of input CPU 749 -> 348 s, shuffle 3.93 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.44 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 2939 -> 906 s, shuffle 24.44 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.59 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 705 -> 470 MB; with hot keys, at 1 GB of input CPU 633 -> 341 s, shuffle 3.53 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.43 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY
-from tickloom.operators.crowds import number_crowds
-from tickloom.operators.series import BURST_SECONDS, Series, accumulate
+from tickloom.functions.clock import HOUR, WEEK, period_number
+from tickloom.operators.crowds import lookup_copies, number_crowds
+from tickloom.operators.series import BURST_SECONDS, Series, accumulate, so_far
+from tickloom.storage import materialize
 
 
 def asof_join(
@@ -26,23 +27,73 @@ def asof_join(
     """Give each row the greatest ``fact`` of its key known at or before its time, however old.
 
     ``fact`` is usually a struct that leads with the fields that rank it. Rows without a fact get
-    null. Each side is reduced to one timeline entry per key and instant, a running maximum
-    answers each instant once, and an equi-join hands the answers back to the rows. An instant with
-    more than ``lane_rows`` rows is answered once for each so many, so that the join can split it.
+    null. Rows and facts share one timeline, on which each hour of a key opens with the greatest
+    fact of all earlier hours. A running maximum within the hour then answers its rows, in a single
+    shuffle. An hour with more than ``lane_rows`` entries is too busy for one task, and is cut into
+    blocks of ``block_seconds``.
+    """
+    hour = [*keys, "_hour"]
+    is_placed = reduce(and_, map(F.isnotnull, [*keys, row_time]))
+    unasked = F.lit(False).alias("_asked")
+    news = facts.select(*keys, F.col(known_at).alias(row_time), unasked, fact.alias(name))
+    timeline = (
+        rows.withColumn("_asked", F.lit(True))
+        .unionByName(news.where(is_placed), allowMissingColumns=True)
+        .withColumn("_hour", period_number(row_time, HOUR))
+    )
+    hours = materialize(
+        timeline.where(is_placed)
+        .groupBy(*hour)
+        .agg(F.count("*").alias("_size"), F.min(row_time).alias(row_time), F.max(name).alias(name)),
+        "hours",
+    )
+    history = Series.by_time(keys, [row_time], WEEK)
+    openings = accumulate(hours, history, maxima={name: name}, inclusive=False)
+    openings = openings.select(*hour, row_time, unasked, name)
+    timeline = timeline.unionByName(openings, allowMissingColumns=True)
+
+    busy, quiet = _split(timeline, hours.where(F.col("_size") > lane_rows).select(*hour))
+    known = F.max(name).over(so_far(Window.partitionBy(*hour).orderBy(row_time, "_asked")))
+    return (
+        _answer_in_blocks(busy, hour, row_time, name, block_seconds, lane_rows)
+        .unionByName(quiet.withColumn(name, known).where("_asked"))
+        .drop("_hour", "_asked")
+    )
+
+
+def _split(timeline: DataFrame, hours: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries that lie in the given hours, and all others."""
+    hours = materialize(hours, "busy-hours")
+    if hours.isEmpty():
+        return timeline.limit(0), timeline
+    return (
+        lookup_copies(timeline, hours, hours.columns, "left_semi"),
+        lookup_copies(timeline, hours, hours.columns, "left_anti"),
+    )
+
+
+def _answer_in_blocks(
+    timeline: DataFrame,
+    keys: Sequence[str],
+    row_time: str,
+    name: str,
+    block_seconds: int,
+    lane_rows: int,
+) -> DataFrame:
+    """The rows of a timeline with their facts, however closely they crowd together.
+
+    Each side is reduced to one entry per key and instant, a running maximum answers each instant
+    once, and an equi-join hands the answers back to the rows. An instant with more than
+    ``lane_rows`` rows is answered once for each so many, so that the join can split it.
     """
     instant = [*keys, row_time]
-    rows = number_crowds(rows, instant, "_lane", F.lit(1), lane_rows)
+    rows = number_crowds(timeline.where("_asked").drop(name), instant, "_lane", F.lit(1), lane_rows)
     rows = rows.withColumn("_lane", F.ceil(F.col("_lane") / lane_rows))
-    questions = rows.select(*instant, "_lane", F.lit(True).alias("_asked"))
-    news = facts.select(
-        *keys, F.col(known_at).alias(row_time), F.lit(False).alias("_asked"), fact.alias(name)
-    )
-    timeline = (
-        questions.unionByName(news, allowMissingColumns=True)
-        .where(reduce(and_, map(F.isnotnull, instant)))
+    instants = (
+        rows.unionByName(timeline.where(~F.col("_asked")), allowMissingColumns=True)
         .groupBy(row_time, *keys, "_asked", "_lane")
         .agg(F.max(name).alias(name))
     )
-    series = Series.by_time(keys, [row_time, "_asked", "_lane"], block_seconds, DAY)
-    answers = accumulate(timeline, series, maxima={name: name}).where("_asked").drop("_asked")
+    series = Series.by_time(keys, [row_time, "_asked", "_lane"], block_seconds)
+    answers = accumulate(instants, series, maxima={name: name}).where("_asked").drop("_asked")
     return rows.join(answers, [*instant, "_lane"], "left").drop("_lane")
