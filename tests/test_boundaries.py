@@ -71,6 +71,35 @@ def test_candles_exclude_their_end_and_break_ties_by_place_in_the_topic(spark):
     ]
 
 
+def test_candles_order_ticks_far_apart_in_the_topic_and_keep_odd_message_ids(spark):
+    schema = (
+        "symbol STRING, event_time TIMESTAMP, msg_partition INT, msg_offset BIGINT, price DOUBLE"
+    )
+    ticks = [
+        ("A", at("10:00:01"), 1, 1, 4.0),
+        ("A", at("10:00:01"), 0, 10**9, 3.0),
+        ("A", at("10:00:30"), 0, 5, 9.0),
+        ("A", at("10:00:30"), 0, 5, 1.0),
+        ("A", at("10:00:59"), 0, 10**6, 6.0),
+        ("A", at("10:00:59"), 0, 7, 5.0),
+        ("B", at("10:59"), 0, 8, 2.0),
+        ("B", at("10:59"), 0, None, 1.0),
+        ("B", at("11:00"), 0, -1, 3.0),
+        ("B", at("11:00"), None, 9, 4.0),
+        (None, at("10:00"), 0, 10, 1.0),
+        ("C", None, 0, 11, 1.0),
+        ("C", at("10:00"), 0, 12, None),
+    ]
+    assert rows(charts.candles(table(spark, schema, ticks * 2), (7, 60))) == [
+        ("A", 7, at("09:58"), 3.0, 9.0, 1.0, 6.0, 6),
+        ("A", 60, at("10:00"), 3.0, 9.0, 1.0, 6.0, 6),
+        ("B", 7, at("10:54"), 1.0, 4.0, 1.0, 3.0, 4),
+        ("B", 60, at("10:00"), 1.0, 2.0, 1.0, 2.0, 2),
+        ("B", 60, at("11:00"), 4.0, 4.0, 3.0, 3.0, 2),
+    ]
+    assert charts.candles(table(spark, schema, [])).isEmpty()
+
+
 def test_a_price_holds_until_the_next_poll_a_minute_or_midnight(spark):
     twice = [("23:50:00", 1.0), ("23:50:00", 1.0), ("23:50:00", 3.0)]
     quotes = polls(spark, *twice, ("23:50:30", 4.0), ("23:59:50", 10.0), ("01-03 00:00:05", 7.0))

@@ -9,6 +9,7 @@ from tests.builders import data_files, rows, tick, write_table
 from tests.skew import most_rows_in_a_task, without_rescue
 from tickloom import schemas
 from tickloom.feed.traffic import missing_offsets
+from tickloom.marts.charts import candles
 from tickloom.operators.asof import asof_join
 from tickloom.operators.components import flatten_once
 from tickloom.operators.crowds import number_crowds
@@ -74,6 +75,21 @@ def test_a_much_redelivered_message_beside_a_gap_is_spread(spark):
         assert rows(gaps, "first_missing", "last_missing", "missing_count") == [(-4, 0, 5)]
 
 
+def test_candles_count_a_much_redelivered_tick_once_without_gathering_its_copies(spark):
+    ticks = crowded(spark).selectExpr(
+        "string(n % 500) AS symbol",
+        "timestamp_seconds(0) AS event_time",
+        "0 AS msg_partition",
+        "n AS msg_offset",
+        "n + 1D AS price",
+    )
+    expected = ticks.groupBy("symbol").agg(F.max("price"), F.count_distinct("msg_offset"))
+    with without_rescue(spark):
+        found = candles(ticks, [1])
+        assert most_rows_in_a_task(found) < COPIES / 2
+        assert rows(found, "symbol", "close_price", "ticks") == rows(expected)
+
+
 def test_a_crowded_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, root):
     dated = spark.range(600_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 150) AS day")
     with (

@@ -1,4 +1,6 @@
 from tests.builders import at, ordered_rows, rows
+from tests.skew import rows_shuffled, without_rescue
+from tickloom.marts.charts import candles
 from tickloom.marts.daily import daily_candles, daily_summary, order_daily
 from tickloom.marts.metric_table import append_metrics, read_metrics
 from tickloom.marts.revisions import final_bars, latest_revision
@@ -49,6 +51,19 @@ def test_recent_rows_include_the_cutoff_and_skip_older_partitions(spark, worked_
     assert "GreaterThanOrEqual(processed_at" in scan and ">= 2024-01-02" in scan
 
 
+def test_candles_shuffle_each_tick_and_each_minute_once(spark):
+    ticks = spark.range(3000).selectExpr(
+        "'A' AS symbol",
+        "timestamp_seconds(id * 10) AS event_time",
+        "0 AS msg_partition",
+        # A bare id would tell Spark that the ticks are already partitioned by offset.
+        "id + 1 AS msg_offset",
+        "1D AS price",
+    )
+    with without_rescue(spark):
+        assert rows_shuffled(candles(ticks)) <= 3000 + 500
+
+
 def test_final_bars_read_only_the_columns_they_need(spark, sample_dir):
     scan = scan_details(final_bars(load(spark, sample_dir, "stock_metrics")))
     assert "IsNotNull(symbol)" in scan and "market_cap" not in scan and "source" not in scan

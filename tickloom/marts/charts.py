tick_candles: keep a minute's ticks together and shuffle twice

Symptom: Building candles wrote and read 198 MB of shuffle for 0.06 GB of messages.
Evidence: Dropping redeliveries scattered each minute's ticks over all tasks, so the next two aggregates hardly combined anything: 2.00, 1.66 and 1.61 million rows crossed the three shuffles (49, 89 and 60 MB).
Fix: Drop redeliveries per symbol and bounded run of offsets, build the minute candles in the same task, and expand them to the intervals only after one more shuffle.
Effect: at 1 GB of input CPU 639 -> 586 s, shuffle 2.14 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 2911 -> 2273 s, shuffle 13.85 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 2.89 GB, longest task 48 -> 50 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 544 -> 597 s, shuffle 2.14 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 403 -> 201 MB.

@@ -1,5 +1,6 @@
 """Price series for charts, from single minutes up to months."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,31 +24,58 @@ from tickloom.marts.daily import price_range
 from tickloom.marts.revisions import final_bars
 from tickloom.operators.series import BURST_SECONDS, Series, slide
 
+# A symbol's ticks are gathered by runs of so many offsets, which bounds a group however busy it is.
+_RUN_OFFSETS = 8192
 
-def _combined_range(order: str) -> list[Column]:
+
+def _combined_range(opened: Column | str, closed: Column | str) -> list[Column]:
     """Aggregates: one candle from the shorter candles inside it."""
     return [
-        F.min_by("open_price", order).alias("open_price"),
+        F.min_by("open_price", opened).alias("open_price"),
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
-        F.max_by("close_price", order).alias("close_price"),
+        F.max_by("close_price", closed).alias("close_price"),
     ]
 
 
+def _minute_pieces(ticks: DataFrame) -> DataFrame:
+    """A candle per symbol, minute and run of a partition's offsets, counting redeliveries once.
+
+    ``distinct`` would scatter a minute's ticks over all tasks. A set per run keeps them together,
+    and still drops the copies of a much redelivered message before the shuffle.
+    """
+    run = ["run", "msg_partition", "symbol"]
+    return (
+        ticks.withColumn("run", F.floor(F.col("msg_offset") / _RUN_OFFSETS))
+        .groupBy(*run)
+        .agg(F.collect_set(F.struct("event_time", "msg_offset", "price")).alias("distinct_ticks"))
+        .select(*run, F.inline("distinct_ticks"))
+        .groupBy(floor_time("event_time", MINUTE).alias("minute"), *run)
+        .agg(
+            *price_range(F.struct(*TICK_ORDER)),
+            F.count("*").alias("ticks"),
+            F.min("event_time").alias("opened"),
+            F.max("event_time").alias("closed"),
+        )
+    )
+
+
 def candles(ticks: DataFrame, interval_minutes: Sequence[int] = (1, 5, 60)) -> DataFrame:
     """True candles from ticks, counting redeliveries once. Longer ones are built from minutes."""
-    minutes = (
-        priced_ticks(ticks)
-        .select("symbol", *TICK_ORDER, "price")
-        .distinct()
-        .groupBy(floor_time("event_time", MINUTE).alias("minute"), "symbol")
-        .agg(*price_range(F.struct(*TICK_ORDER)), F.count("*").alias("ticks"))
-    )
-    candle_start = floor_time("minute", F.col("interval_minutes") * MINUTE)
+    # No candle crosses the border of a span, so one shuffle of the minutes serves all intervals.
+    span = period_number("opened", math.lcm(*interval_minutes) * MINUTE)
+    # The rows multiply after that shuffle, so Spark must not merge its partitions by their size.
+    partitions = int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    candle_start = floor_time("opened", F.col("interval_minutes") * MINUTE)
+    opened, closed = (F.struct(time, "msg_partition", "run") for time in ("opened", "closed"))
     return (
-        minutes.withColumn("interval_minutes", F.explode(F.lit(list(interval_minutes))))
-        .groupBy("symbol", "interval_minutes", candle_start.alias("candle_start"))
-        .agg(*_combined_range("minute"), F.sum("ticks").alias("ticks"))
+        _minute_pieces(priced_ticks(ticks))
+        .withColumn("span", span)
+        .repartition(partitions, "symbol", "span")
+        .withColumn("interval_minutes", F.explode(F.lit(list(interval_minutes))))
+        .groupBy("span", "symbol", "interval_minutes", candle_start.alias("candle_start"))
+        .agg(*_combined_range(opened, closed), F.sum("ticks").alias("ticks"))
+        .drop("span")
     )
 
 
@@ -61,7 +89,7 @@ def period_candles(metrics: DataFrame) -> DataFrame:
     periods = (
         days.select("*", F.inline(calendar_periods(F.col("day"), "week", "month")))
         .groupBy("symbol", "period_type", "period_start")
-        .agg(*_combined_range("day"), F.count("*").alias("trading_days"))
+        .agg(*_combined_range("day", "day"), F.count("*").alias("trading_days"))
     )
     history = Window.partitionBy("symbol", "period_type").orderBy("period_start")
     week_before, month_before = F.date_sub("period_start", 7), F.add_months("period_start", -1)
